@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of that name."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The named statement as one self-contained query over the input tables."""
     text = _FILES[name].read_text(encoding="utf-8")

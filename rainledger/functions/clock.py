@@ -34,7 +34,8 @@ def try_iso_date(text: Column) -> Column:
 
 def hour_number(time: str) -> Column:
     """Wall-clock hours since 1970, so that consecutive hours are consecutive integers."""
-    return F.expr(f"timestampdiff(HOUR, {_EPOCH}, {time})")
+    # timestampdiff would pass through the session's zone and lose the hour that daylight saving skips.
+    return F.expr(f"unix_date(CAST({time} AS date)) * 24L + hour({time})")
 
 
 def from_hour_number(hours: Column) -> Column:

@@ -1,5 +1,6 @@
 """Request URLs for the weather service."""
 
+import os
 from dataclasses import dataclass
 from urllib.parse import urlencode
 
@@ -18,6 +19,13 @@ class Endpoint:
     timezone: str = "America/Belem"
     wind_speed_unit: str = "ms"
 
+    @classmethod
+    def from_environment(cls) -> "Endpoint":
+        """The service at WEATHER_URL."""
+        if not os.environ.get("WEATHER_URL"):
+            raise OSError("Set WEATHER_URL to the address of the weather service.")
+        return cls(os.environ["WEATHER_URL"])
+
     def request_url(self) -> Column:
         """The URL for a row with ``latitude``, ``longitude``, ``start_date`` and ``end_date``."""
         shared = {

@@ -1,5 +1,6 @@
 """Load payloads from outside the schedule: hand-made keyed URLs, and JSON files saved earlier."""
 
+import dataclasses
 import logging
 import uuid
 
@@ -12,7 +13,7 @@ from rainledger.functions.urls import without_secrets
 from rainledger.operators.payloads import bronze_rows, parse_payloads, require_sound
 from rainledger.plans.report import LoadReport, report_load
 from rainledger.session import materialize
-from rainledger.sources.http import HttpService, Transport, http_get
+from rainledger.sources.http import HttpService
 from rainledger.sources.json_files import read_documents
 from rainledger.sources.service import ADHOC_POLICY, HTTP_OK
 from rainledger.sources.warehouse import Warehouse
@@ -33,9 +34,10 @@ class AdhocIngest:
         self.failures = warehouse.table("audit", "adhoc_failures")
         self._access_key = access_key
 
-    def run(self, urls: DataFrame, transport: Transport = http_get) -> LoadReport:
+    def run(self, urls: DataFrame, service: HttpService | None = None) -> LoadReport:
         """Fetch each ``url``, with the key in place of ``{api_key}``, and load the answers."""
-        return self.load(HttpService(ADHOC_POLICY, access_key=self._access_key, transport=transport)(urls))
+        keyed = dataclasses.replace(service or HttpService(ADHOC_POLICY), access_key=self._access_key)
+        return self.load(keyed(urls))
 
     def load(self, exchanges: DataFrame) -> LoadReport:
         """Land the non-empty answers as JSON, read them back and append the sound ones."""

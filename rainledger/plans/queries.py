@@ -26,7 +26,7 @@ from rainledger.sources.dataset import read_bronze, read_locations, read_table,
 from rainledger.sources.http import HttpService
 from rainledger.sources.jdbc import Database
 from rainledger.sources.recordings import adhoc_exchanges, replay_backfill, replay_daily
-from rainledger.sources.service import Service
+from rainledger.sources.service import BACKFILL_POLICY, Service
 from rainledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -161,9 +161,13 @@ def unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_names(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
 
 
-def live_fetch(spark: SparkSession, data_dir: str, service: HttpService, endpoint: Endpoint) -> DataFrame:
-    """How a live service answers every planned backfill request. Each is sent once; nothing is loaded."""
-    requests = backfill_requests(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir), endpoint)
+def live_fetch(
+    spark: SparkSession, data_dir: str, service: HttpService | None = None, endpoint: Endpoint | None = None
+) -> DataFrame:
+    """How the live service answers every planned backfill request. The answers are stored, not loaded."""
+    service = service or HttpService.from_environment(BACKFILL_POLICY, spark.sparkContext.defaultParallelism)
+    calls, locations = read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir)
+    requests = backfill_requests(calls, locations, endpoint or Endpoint.from_environment())
     exchanges = Warehouse.scratch(spark).table("bronze", "backfill_exchanges")
     exchanges.replace(service(requests))
     return judge_chunks(exchanges.read()).select(*BACKFILL_REQUEST, "status", "outcome", "reason", "hours")

@@ -1,6 +1,8 @@
-WITH numbers AS (SELECT nullif(COLUMNS(* EXCLUDE ("time", timezone, _loaded_at, _source)), 'NaN'::DOUBLE) AS '\0' FROM raw_hourly),
-cells AS (
-    SELECT column_name, value FROM numbers UNPIVOT (value FOR column_name IN (COLUMNS(*)))
+WITH cells AS (
+    SELECT column_name, value
+    FROM (SELECT * EXCLUDE ("time", timezone, _loaded_at, _source) FROM raw_hourly)
+    UNPIVOT (value FOR column_name IN (COLUMNS(*)))
+    WHERE NOT isnan(value)
     UNION ALL SELECT 'time', NULL FROM raw_hourly WHERE "time" IS NOT NULL
     UNION ALL SELECT 'timezone', NULL FROM raw_hourly WHERE timezone IS NOT NULL
     UNION ALL SELECT '_loaded_at', NULL FROM raw_hourly WHERE _loaded_at IS NOT NULL

@@ -16,11 +16,21 @@ SCAN_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Settings that only take effect when a session starts. The jobs run many plans of similar shape, and
+# these let all of them, restarted streams included, share their generated code.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session tuned for this workload. The library also runs on any other session."""
-    builder = SparkSession.builder.appName("rainledger").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    """Start a session tuned for this workload, unless one is active. The library runs on any session."""
+    if active := SparkSession.getActiveSession():
+        return active
+    spark = SparkSession.builder.appName("rainledger").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SCAN_DEFAULTS.items():
         if not configured.contains(key):

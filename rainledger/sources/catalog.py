@@ -29,6 +29,10 @@ class CatalogEntry:
     def identifier(self) -> str:
         return f"{quoted(self.namespace)}.{quoted(self.name)}"
 
+    @property
+    def exists(self) -> bool:
+        return self.spark.catalog.tableExists(self.identifier)
+
     def publish_view(self, query: str) -> None:
         """Create the entry as a view, or redefine it."""
         if self._current_kind() == "EXTERNAL":
@@ -54,4 +58,4 @@ class CatalogEntry:
         if not catalog.databaseExists(quoted(self.namespace)):
             location = text_literal(self.namespace_folder)
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.namespace)} LOCATION {location}")
-        return catalog.getTable(self.identifier).tableType if catalog.tableExists(self.identifier) else None
+        return catalog.getTable(self.identifier).tableType if self.exists else None

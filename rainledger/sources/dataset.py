@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.operators.frames import literal_rows
 from rainledger.operators.readings import latest_readings
 from rainledger.schema import BRONZE_SCHEMA
 
@@ -21,6 +22,20 @@ SCHEMAS = {
     "weather_documents": "document_id bigint, saved_at timestamp, body string",
 }
 
+# Short name, label, latitude and longitude of the municipalities watched by default, by priority.
+DEFAULT_LOCATIONS = (
+    ("tome_acu", "Tomé-Açu", -2.42, -48.15),
+    ("tailandia", "Tailândia", -2.93, -48.95),
+    ("acara", "Acará", -1.96, -48.20),
+    ("moju", "Moju", -1.88, -48.77),
+)
+
+
+def default_locations(spark: SparkSession) -> DataFrame:
+    """A locations table for a deployment that has none of its own."""
+    rows = [(location_id, *location) for location_id, location in enumerate(DEFAULT_LOCATIONS, 1)]
+    return literal_rows(spark, rows, SCHEMAS["locations"])
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where an input table lies: a single file or a folder of files."""

@@ -7,6 +7,7 @@ exchanges with one action and work from the stored copy.
 import datetime
 import http.client
 import json
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -70,12 +71,17 @@ class HttpService:
     """
 
     policy: FetchPolicy
-    connections: int = 8
+    connections: int = 1
     token: str | None = field(default=None, repr=False)
     access_key: str | None = field(default=None, repr=False)
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
+    @classmethod
+    def from_environment(cls, policy: FetchPolicy, connections: int = 1) -> "HttpService":
+        """A service that sends WEATHER_TOKEN, if that is set."""
+        return cls(policy, connections, token=os.environ.get("WEATHER_TOKEN"))
+
     def __call__(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
         fetched = requests.repartition(self.connections).mapInArrow(self._fetch_partition, schema)
