@@ -61,7 +61,8 @@ def _daily(args: argparse.Namespace) -> int:
     """Fetch yesterday and today, append bronze and rebuild the layers. Exits with 1 if a run added nothing."""
     service, endpoint = HttpService.from_environment(DAILY_POLICY, args.connections), Endpoint.from_environment()
     run_dates = args.date or [datetime.date.today()]
-    return int(run_daily(_warehouse(args), _locations(args), service, run_dates, endpoint, retry_failed=True).failed > 0)
+    options = {"retry_failed": True, "count_reloads": not args.count_once}
+    return int(run_daily(_warehouse(args), _locations(args), service, run_dates, endpoint, **options).failed > 0)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -92,7 +93,7 @@ def _watch(args: argparse.Namespace) -> None:
 
 def _build(args: argparse.Namespace) -> None:
     """Rebuild and check all layers, or the given ones."""
-    Layers(_warehouse(args), _locations(args)).build(args.model or MODELS).show()
+    Layers(_warehouse(args), _locations(args), count_reloads=not args.count_once).build(args.model or MODELS).show()
 
 
 def _check(args: argparse.Namespace) -> int:
@@ -137,10 +138,11 @@ def _queries(args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rainledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    stored, located, fetching = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    stored, located, fetching, building = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     located.add_argument("--locations", help="Parquet table of locations, instead of the built-in four")
     fetching.add_argument("--connections", type=int, default=1, help="calls under way at once")
+    building.add_argument("--count-once", action="store_true", help="let gold count only each hour's last load")
     date = datetime.date.fromisoformat
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -148,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    daily = command("daily", _daily, stored, located, fetching)
+    daily = command("daily", _daily, stored, located, fetching, building)
     daily.add_argument("--date", type=date, action="append", help="run date, by default today; may be repeated")
 
     backfill = command("backfill", _backfill, stored, located, fetching)
@@ -168,8 +170,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("inbox")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute', instead of once")
 
-    for name, run in (("build", _build), ("check", _check)):
-        command(name, run, stored, located).add_argument("--model", choices=MODELS, action="append")
+    command("build", _build, stored, located, building).add_argument("--model", choices=MODELS, action="append")
+    command("check", _check, stored, located).add_argument("--model", choices=MODELS, action="append")
     command("compact", _compact, stored)
 
     export = command("export", _export, stored)

@@ -26,6 +26,11 @@ def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.long_table(records)
 
 
+def wide_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved documents as a row per record and a dotted column per path found in them."""
+    return flatten.wide_table(materialize(split_records(read_table(spark, data_dir, "weather_documents"))))
+
+
 def document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the saved documents have, how often they are filled and with which kinds of value."""
     return flatten.profile_paths(split_records(read_table(spark, data_dir, "weather_documents")))

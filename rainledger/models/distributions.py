@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.clock import month_start
 from rainledger.functions.statistics import clamp, exact_mean, gamma_cdf, normal_quantile
+from rainledger.operators.frames import join_on
 from rainledger.schema import SITE, SITE_MONTH
 from rainledger.session import materialize
 
@@ -41,7 +42,7 @@ def standardized_index(months: DataFrame) -> DataFrame:
 
     wet_share_below = gamma_cdf(F.greatest(rain.cast("double"), F.lit(0.0)), shape, F.col("scale"))
     probability = F.col("dry_share") + (1 - F.col("dry_share")) * wet_share_below
-    scored = pooled.join(fits, "pool").withColumn("probability", probability)
+    scored = join_on(pooled, fits, ["pool"]).withColumn("probability", probability)
     return scored.withColumn("quantile", normal_quantile(clamp(F.col("probability"), 0.0, 1.0))).select(
         *SITE_MONTH,
         rain,

@@ -30,7 +30,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which null keys match each other. The keys appear once."""
+    """An inner or left join in which null keys match each other. The keys appear once.
+
+    This is also the way to join a per-key summary back to rows with a hot key. Adaptive execution only
+    splits a skewed join whose sides both come straight from a shuffle. A plain join would reuse the
+    summary's partitioning and forfeit that; null-safe keys give it a small shuffle of its own.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())

@@ -40,10 +40,11 @@ _MATCH_SITES = f"""
     GROUP BY site.latitude, site.longitude
 """
 
+# Null-safe keys let adaptive execution split a heavily reloaded site; see ``frames.join_on``.
 _LABEL_BY_SITE = f"""
     SELECT site.*, coalesce(found.label, '{UNKNOWN_LABEL}') AS nome_localidade
     FROM {{rows}} AS site
-    LEFT JOIN ({_MATCH_SITES}) AS found ON site.latitude = found.latitude AND site.longitude = found.longitude
+    LEFT JOIN ({_MATCH_SITES}) AS found ON site.latitude <=> found.latitude AND site.longitude <=> found.longitude
 """
 
 _LABEL_BY_BROADCAST = f"""

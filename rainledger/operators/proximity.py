@@ -83,7 +83,8 @@ def near_pairs(probes: DataFrame, points: DataFrame, space: Space, by: Sequence[
 
     For results to which every neighbour contributes its own term. Otherwise use :class:`PointGrid`.
     """
-    return _meet_points(space.in_reachable_cells(probes), points, space, by, level=0)
+    # Spark's size estimates ignore that the probes are repeated, so it must not choose to broadcast them.
+    return _meet_points(space.in_reachable_cells(probes).hint("merge"), points, space, by, level=0)
 
 
 class PointGrid:

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.clock import monthly_chunks, try_iso_date
 from rainledger.functions.urls import DEFAULT_ENDPOINT, Endpoint
+from rainledger.operators.frames import join_on, without_keys
+from rainledger.session import shuffle_partitions
 
 DAILY_REQUEST = ("run_date", "location_id")
 BACKFILL_REQUEST = ("backfill_id", "location_id", "start_date", "end_date")
 
 DEFAULT_BACKFILL_MONTHS = 24
 
-# A call for all locations is dealt into this many shares, so that no task has to expand it alone.
-_LOCATION_SHARES = 1024
+_SHARES_PER_TASK = 8
 
 _OUTER_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
@@ -64,18 +65,21 @@ def _listed_names() -> Column:
 
 def with_selected_locations(calls: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per call and location that it names, or per location if it names none."""
-    named = calls.withColumn("nome", F.explode(F.array_distinct(_listed_names()))).drop("localidades")
-    shares = F.explode(F.sequence(F.lit(0), F.lit(_LOCATION_SHARES - 1)))
-    unnamed = calls.where(_left_out("localidades")).drop("localidades").withColumn("_share", shares)
-    dealt = locations.withColumn("_share", F.pmod(F.hash("location_id"), F.lit(_LOCATION_SHARES)))
-    return named.join(locations, "nome").unionByName(unnamed.join(dealt, "_share").drop("_share"))
+    named = calls.withColumn("nome", F.explode(F.array_distinct(_listed_names()))).join(locations, "nome")
+    # A call for all locations meets them in shares, so that no task has to expand it alone. The number
+    # of tasks is fixed because Spark would size them by the small inputs, not the large output.
+    tasks = shuffle_partitions(calls.sparkSession)
+    shares = F.lit(tasks * _SHARES_PER_TASK)
+    unnamed = calls.where(_left_out("localidades")).withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    dealt = locations.withColumn("_share", F.pmod(F.hash("location_id"), shares)).repartition(tasks, "_share")
+    return named.unionByName(unnamed.join(dealt.hint("merge"), "_share").drop("_share")).drop("localidades")
 
 
 def unknown_names(calls: DataFrame, locations: DataFrame) -> DataFrame:
     """Each ``name`` that a call lists but no location has, with its number of ``mentions``."""
     listed = calls.select("backfill_id", F.explode(_listed_names()).alias("name"))
     mentions = listed.groupBy("backfill_id", "name").agg(F.count("*").alias("mentions"))
-    return mentions.join(locations.select("nome").distinct(), F.col("name") == F.col("nome"), "left_anti")
+    return without_keys(mentions, locations.select(F.col("nome").alias("name")).distinct(), ["name"])
 
 
 def backfill_requests(calls: DataFrame, locations: DataFrame, endpoint: Endpoint = DEFAULT_ENDPOINT) -> DataFrame:
@@ -96,3 +100,18 @@ def backfill_requests(calls: DataFrame, locations: DataFrame, endpoint: Endpoint
         "end_date",
         endpoint.request_url().alias("url"),
     )
+
+
+def summarise_calls(calls: DataFrame, locations: DataFrame) -> DataFrame:
+    """A dry run: each call's date range and its numbers of locations, chunks and requests, unexpanded."""
+    per_name = locations.groupBy("nome").agg(F.count("*").alias("sharing"))
+    listed = calls.select("backfill_id", F.explode(F.array_distinct(_listed_names())).alias("nome"))
+    matched = join_on(listed, per_name, ["nome"]).groupBy("backfill_id").agg(F.sum("sharing").alias("matched"))
+    selected = F.when(_left_out("localidades"), locations.agg(F.count("*")).scalar()).otherwise(F.zeroifnull("matched"))
+    chunks = F.zeroifnull(F.array_size(monthly_chunks(F.col("first_day"), F.col("last_day"))))
+    return (
+        with_date_range(calls)
+        .join(matched, "backfill_id", "left")
+        .select("backfill_id", "first_day", "last_day", selected.alias("locations"), chunks.alias("chunks"))
+        .withColumn("requests", F.col("locations") * F.col("chunks"))
+    )

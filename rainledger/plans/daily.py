@@ -102,12 +102,13 @@ class DailyLoad:
         retry_failed: bool = False,
     ) -> LoadReport:
         """Extract and load the runs that are not finished; with ``retry_failed``, fetch failed ones anew."""
-        states, extracted = self.finished.marks, set(self.requests.parts)
-        unfinished = [day for day in run_dates if str(day) not in states]
-        retried = [day for day in run_dates if retry_failed and states.get(str(day), LOADED) != LOADED]
-        if to_fetch := [day for day in unfinished if str(day) not in extracted] + retried:
+        states, extracted, appended = self.finished.marks, self.requests.parts, self.warehouse.bronze.marks
+        reopened = {day for day, state in states.items() if retry_failed and state != LOADED}
+        refetched = {day for day in reopened if _BATCH_PREFIX + day not in appended}
+        due = [day for day in run_dates if str(day) not in states or str(day) in reopened]
+        if to_fetch := [day for day in due if str(day) not in extracted or str(day) in refetched]:
             self.extract(locations, service, to_fetch, endpoint)
-        verdicts = self.judge(unfinished + retried)
+        verdicts = self.judge(due)
         rows_loaded = self.append(verdicts)
         self.record(verdicts)
         return report_load("Daily", self.warehouse, rows_loaded, sum(it.state != LOADED for it in verdicts))
@@ -121,10 +122,10 @@ class DailyLoad:
     ) -> None:
         """Fetch the runs, land their non-empty answers and keep every request's outcome and status."""
         parts = [str(day) for day in run_dates]
-        answers = materialize(classify_answers(service(daily_requests(locations, run_dates, endpoint))))
+        answers = materialize(classify_answers(service(daily_requests(locations, run_dates, endpoint))).drop("url"))
         landed = answers.where("outcome = 'landed'").select(*DAILY_REQUEST, "nome", "fetched_at", "body")
         self.landing.replace_parts(landed, parts)
-        self.requests.replace_parts(answers.drop("url", "body"), parts)
+        self.requests.replace_parts(answers.drop("body"), parts)
 
     def judge(self, run_dates: Collection[datetime.date]) -> list[Verdict]:
         """Read the landed files back and decide on each extracted run, in date order."""
@@ -197,8 +198,9 @@ def run_daily(
     run_dates: Collection[datetime.date],
     endpoint: Endpoint = DEFAULT_ENDPOINT,
     retry_failed: bool = False,
+    count_reloads: bool = True,
 ) -> LoadReport:
     """Load the runs into the warehouse, then rebuild and check silver and gold over all of bronze."""
     report = DailyLoad(warehouse).run(locations, service, run_dates, endpoint, retry_failed)
-    Layers(warehouse, locations).build(DERIVED_MODELS)
+    Layers(warehouse, locations, count_reloads=count_reloads).build(DERIVED_MODELS)
     return report

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from rainledger.functions.urls import Endpoint
 from rainledger.operators.daily import newest_day_first
 from rainledger.operators.monthly import by_label_newest_first, summarise_months
-from rainledger.operators.requests import BACKFILL_REQUEST, backfill_requests, daily_requests, unknown_names
+from rainledger.operators.requests import (
+    BACKFILL_REQUEST,
+    backfill_requests,
+    daily_requests,
+    summarise_calls,
+    unknown_names,
+)
 from rainledger.plans import maintenance
 from rainledger.plans.adhoc import AdhocIngest
 from rainledger.plans.backfill import Backfill, judge_chunks
@@ -84,6 +90,13 @@ def monthly_water_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_label_newest_first(layers.read("monthly"))
 
 
+def deduplicated_water_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report with each hour counted once, so that overlapping loads cannot hide a drought."""
+    layers = Layers(_warehouse_with_history(spark, data_dir), read_locations(spark, data_dir), count_reloads=False)
+    layers.build(["daily", "monthly"])
+    return by_label_newest_first(layers.read("monthly"))
+
+
 def checked_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every null check made while rebuilding all layers."""
     return _layers(spark, data_dir).build()
@@ -110,6 +123,12 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read("gold", "daily_climate", split_by="data_medicao")
 
 
+def daily_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request URL that each recorded run date calls for at every location."""
+    locations, _, run_dates = _recorded_runs(spark, data_dir)
+    return daily_requests(locations, run_dates).drop("nome")
+
+
 def daily_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every daily request, after retries, with the answers landed as JSON."""
     load = DailyLoad(Warehouse.scratch(spark))
@@ -156,6 +175,11 @@ def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_requests(calls, locations).drop("nome")
 
 
+def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date range and number of requests that each backfill call comes to, before anything is sent."""
+    return summarise_calls(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
+
+
 def unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names in backfill calls that match no configured location."""
     return unknown_names(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))

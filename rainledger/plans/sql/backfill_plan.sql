@@ -1,12 +1,7 @@
-WITH RECURSIVE ranges AS (
-    SELECT backfill_id,
-           CASE WHEN coalesce(data_inicio, '') = '' THEN (run_date - 1 - INTERVAL 2 YEAR)::DATE
-                WHEN regexp_full_match(data_inicio, '\d{4}-\d\d-\d\d') THEN try_cast(data_inicio AS DATE) END AS first_day,
-           CASE WHEN coalesce(data_fim, '') = '' THEN run_date - 1
-                WHEN regexp_full_match(data_fim, '\d{4}-\d\d-\d\d') THEN try_cast(data_fim AS DATE) END AS final_day
-    FROM backfill_runs
-), chunks AS (
-    SELECT backfill_id, 1 AS chunk_no, first_day AS start_date, final_day FROM ranges WHERE first_day <= final_day
+WITH RECURSIVE chunks AS (
+    SELECT backfill_id, 1 AS chunk_no, first_day AS start_date, final_day
+    FROM {{backfill_ranges}}
+    WHERE first_day <= final_day
     UNION ALL
     SELECT backfill_id, chunk_no + 1, (start_date + INTERVAL 1 MONTH)::DATE, final_day
     FROM chunks WHERE start_date + INTERVAL 1 MONTH <= final_day

@@ -12,6 +12,7 @@ from rainledger.functions.clock import (
     utc_date,
 )
 from rainledger.functions.feeds import backfill_source, daily_source
+from rainledger.operators.frames import join_on
 from rainledger.operators.readings import HOURS_PER_DAY, measures_of
 from rainledger.operators.requests import DEFAULT_BACKFILL_MONTHS, default_range
 from rainledger.schema import SITE
@@ -76,7 +77,7 @@ def feed_freshness(bronze: DataFrame, locations: DataFrame) -> DataFrame:
         last_rain.alias("last_rain_reading"),
     )
     behind = F.datediff(_last_load_day(bronze), utc_date(F.col("last_loaded_at")))
-    return locations.join(feeds, daily_source(F.col("nome")) == F.col("_source"), "left").select(
+    return join_on(locations.withColumn("_source", daily_source(F.col("nome"))), feeds, ["_source"], "left").select(
         "location_id",
         F.zeroifnull("loads").alias("loads"),
         "last_loaded_at",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from rainledger.functions.names import quoted, text_literal
+from rainledger.operators.frames import join_on
 from rainledger.operators.labels import UNKNOWN_LABEL, match_sites
 from rainledger.operators.series import running_totals
 from rainledger.schema import SITE
@@ -47,7 +48,7 @@ def audit_loads(bronze: DataFrame) -> DataFrame:
         )
     ).withColumn("position", F.unix_micros("_loaded_at"))
     totals = running_totals(loads.groupBy("position").agg(F.sum("rows_loaded").alias("amount")))
-    return loads.join(totals, "position").select(
+    return join_on(loads, totals, ["position"]).select(
         "_source",
         "_loaded_at",
         "rows_loaded",

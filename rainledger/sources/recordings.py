@@ -37,7 +37,8 @@ def replay_daily(responses: DataFrame, policy: FetchPolicy = DAILY_POLICY) -> Se
     failed = F.col("body").isNull()
     order = [failed, ~allowed, F.when(failed, F.col("attempt")).desc(), "attempt", "response_id"]
     final = first_per_key(attempts, DAILY_REQUEST, order).select(*DAILY_REQUEST, *EXCHANGE)
-    return lambda requests: requests.join(final, list(DAILY_REQUEST))
+    # Spark takes the requests to be as small as the locations they were expanded from, and would broadcast them.
+    return lambda requests: requests.join(final.hint("merge"), list(DAILY_REQUEST))
 
 
 def replay_backfill(responses: DataFrame, restarted: bool = False) -> Service:

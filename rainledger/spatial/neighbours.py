@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import geo
+from rainledger.operators.frames import join_on
 from rainledger.operators.proximity import POINTS_PER_CELL, PointGrid, Space, near_pairs
 from rainledger.schema import SITE
 from rainledger.session import materialize
@@ -35,7 +36,7 @@ def find_nearest(
     place = F.row_number().over(Window.partitionBy(*geo.AXES).orderBy("distance_m", *SITE))
     in_reach = candidates.where(F.col("distance_m") <= radius_km * 1000)
     nearest = in_reach.withColumn("place", place).where(F.col("place") <= count)
-    return placed.join(nearest, list(geo.AXES)).select("location_id", "place", *SITE, "distance_m")
+    return join_on(placed, nearest, geo.AXES).select("location_id", "place", *SITE, "distance_m")
 
 
 def correlate_rain(complete_days: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:

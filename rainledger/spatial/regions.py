@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import geo
 from rainledger.functions.water import DEFAULT_NEEDS, HUNDREDTHS, WaterNeeds
+from rainledger.operators.frames import join_on
 from rainledger.operators.labels import BAND_DEGREES
 from rainledger.operators.proximity import POINTS_PER_CELL, PointGrid, Space
 from rainledger.schema import SITE, SITE_MONTH
@@ -27,7 +28,7 @@ def find_drought_regions(
         F.count("*").alias("region_sites"),
         F.sum(-needs.balance(F.col("rain_mm"))).cast(HUNDREDTHS).alias("region_deficit_mm"),
     )
-    return members.join(regions, "cluster").select(
+    return join_on(members, regions, ["cluster"]).select(
         "mes",
         *SITE,
         *(F.col(f"lowest.{axis}").alias(f"region_{axis}") for axis in SITE),
@@ -42,7 +43,7 @@ def group_overlapping(locations: DataFrame, points_per_cell: int = POINTS_PER_CE
     grid = PointGrid(places, Space.squares(SITE, 2 * BAND_DEGREES), points_per_cell=points_per_cell)
     members = materialize(grid.clusters())
     groups = members.groupBy("cluster").agg(F.min("lowest_id").alias("group_id"), F.sum("weight").alias("group_size"))
-    return locations.join(members.join(groups, "cluster"), list(SITE), "left").select(
+    return locations.join(join_on(members, groups, ["cluster"]), list(SITE), "left").select(
         "location_id",
         F.coalesce("group_id", "location_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.session import scratch_folder
+from rainledger.session import overridden, scratch_folder, shuffle_partitions
 from rainledger.sources.files import Files
 from rainledger.sources.stored import JSON_OPTIONS
 from rainledger.streaming.live import LiveTable, watch_folder
@@ -30,8 +30,13 @@ def replay(
         names = ["empty"]
         rows.write.save(f"{waiting}/empty", file_format)
 
+    # Every partition of a stream's state writes files in every batch, so there should be no idle ones.
+    useful = max(spark.sparkContext.defaultParallelism, len(files.names(f"{waiting}/{names[0]}")))
+    state_partitions = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), useful)}
     files.make_folder(inbox)
     for number, name in enumerate(names):
         files.move(f"{waiting}/{name}", f"{inbox}/{number}")
-        live.start(watch_folder(spark, inbox, rows.schema, file_format)).awaitTermination()
+        with overridden(spark, state_partitions):
+            stream = live.start(watch_folder(spark, inbox, rows.schema, file_format))
+        stream.awaitTermination()
     return live.read()

@@ -108,3 +108,18 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         if not got[name].equals(wanted[name].cast(got[name].type)):
             for row, pair in enumerate(zip(got[name].to_pylist(), wanted[name].to_pylist())):
                 assert _same(*pair), f"{name}: {tuples(got.slice(row, 1))} instead of {tuples(wanted.slice(row, 1))}"
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*arguments, **options) -> None:
+    """Put in place of a step to stop the job there."""
+    raise Stopped("stopped by the test")
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that computing the frame ended up with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
