@@ -58,6 +58,12 @@ def month_key(time: str) -> Column:
     return F.substring(F.col(time).cast("date").cast("string"), 1, 7)
 
 
+def quarter_key(time: str) -> Column:
+    """``YYYY-Qn`` of a date or wall-clock column."""
+    day = F.col(time).cast("date")
+    return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
+
+
 def utc_date(instant: Column) -> Column:
     """The date of an instant in UTC."""
     micros, per_day = F.unix_micros(instant), F.lit(24 * MICROS_PER_HOUR)

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from rainledger.schema import VARIABLES
 
 
+def _without_exponent(number: str) -> Column:
+    # A cast would spell a place 80 m from the equator as 7.0E-4.
+    return F.regexp_replace(F.format_string("%.20f", number), r"(\.\d+?)0*\z", "$1")
+
+
 @dataclass(frozen=True)
 class Endpoint:
     """Where the service is and what to ask it for. The default address is only a placeholder."""
@@ -33,11 +38,15 @@ class Endpoint:
             "timezone": self.timezone,
             "wind_speed_unit": self.wind_speed_unit,
         }
-        own = [
-            F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
-            for name in ("latitude", "longitude", "start_date", "end_date")
-        ]
-        return F.concat(F.lit(f"{self.base_url}?"), F.concat_ws("&", *own, F.lit(urlencode(shared, safe=",/"))))
+        return F.format_string(
+            "%s?latitude=%s&longitude=%s&start_date=%s&end_date=%s&%s",
+            F.lit(self.base_url),
+            _without_exponent("latitude"),
+            _without_exponent("longitude"),
+            F.col("start_date").cast("string"),
+            F.col("end_date").cast("string"),
+            F.lit(urlencode(shared, safe=",/")),
+        )
 
 
 DEFAULT_ENDPOINT = Endpoint()

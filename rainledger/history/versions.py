@@ -2,6 +2,7 @@
 
 import datetime
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -13,7 +14,10 @@ from rainledger.session import materialize
 
 # A site with more load times than this has its history cut into blocks instead of sorted in one task.
 BUSY_SITE_LOADS = 20_000
-_BLOCKS_PER_BUSY_SITE = 256
+
+# Both the number of blocks and the most sites treated as busy. Either way no window is left with more
+# than a thousandth of all load times.
+_BLOCKS = 1000
 
 
 def build_versions(bronze: DataFrame, busy_site_loads: int = BUSY_SITE_LOADS) -> DataFrame:
@@ -22,12 +26,17 @@ def build_versions(bronze: DataFrame, busy_site_loads: int = BUSY_SITE_LOADS) ->
     A load opens a version if any measure differs from the load before it. The last has no end.
     """
     loads = keep_winners(usable_readings(bronze), (*SITE_HOUR, "_loaded_at"))
-    load_times = _load_times(bronze)
-    busy = materialize(load_times.groupBy(*SITE).count().where(F.col("count") > busy_site_loads).drop("count"))
-    if busy.isEmpty():
+    load_times, site = _load_times(bronze), F.xxhash64(*SITE)
+    counts = load_times.groupBy(site.alias("site")).count().where(F.col("count") > busy_site_loads)
+    busiest = [row.site for row in counts.orderBy(F.desc("count")).take(_BLOCKS)]
+    if not busiest:
         return _versions(loads)
-    in_blocks = loads.join(_load_blocks(load_times.join(busy, list(SITE))), [*SITE, "_loaded_at"])
-    return _versions(loads.join(busy, list(SITE), "left_anti")).unionByName(_versions_by_block(in_blocks))
+
+    is_busy, seconds = site.isin(busiest), F.col("_loaded_at").cast("double")
+    cutter = QuantileDiscretizer(numBuckets=_BLOCKS, relativeError=0.1 / _BLOCKS, inputCol="seconds", outputCol="block")
+    blocks = cutter.fit(load_times.where(is_busy).withColumn("seconds", seconds))
+    in_blocks = blocks.transform(loads.where(is_busy).withColumn("seconds", seconds))
+    return _versions(loads.where(~is_busy)).unionByName(_versions_by_block(in_blocks))
 
 
 def as_known_at(versions: DataFrame, instant: datetime.datetime) -> DataFrame:
@@ -41,14 +50,6 @@ def _load_times(bronze: DataFrame) -> DataFrame:
     return bronze.select(*SITE, "_loaded_at").distinct().selectExpr(*site, "_loaded_at").dropna()
 
 
-def _load_blocks(load_times: DataFrame) -> DataFrame:
-    """Number each site's load times into ordered blocks of about equal size."""
-    cuts = [index / _BLOCKS_PER_BUSY_SITE for index in range(1, _BLOCKS_PER_BUSY_SITE)]
-    bounds = materialize(load_times.groupBy(*SITE).agg(F.percentile_approx("_loaded_at", cuts).alias("bounds")))
-    block = F.size(F.filter("bounds", lambda bound: bound <= F.col("_loaded_at")))
-    return load_times.distinct().join(bounds, list(SITE)).select(*SITE, "_loaded_at", block.alias("block"))
-
-
 def _opens_version(history: WindowSpec) -> dict[str, Column]:
     values = F.struct(*MEASURE_NAMES)
     return {"opens": ~values.eqNullSafe(F.lag(values).over(history))}
@@ -82,8 +83,9 @@ def _versions_by_block(loads: DataFrame) -> DataFrame:
         F.lead("start").over(across).alias("next_start"),
     )
     within = Window.partitionBy(*key).orderBy("_loaded_at")
+    # A merge join spreads the rows by block; a broadcast could leave them gathered by hour, as the context is.
     return _published(
-        changes.join(context, key),
+        changes.join(context.hint("merge"), key),
         version=F.col("earlier_versions") + F.row_number().over(within),
         valid_to=F.coalesce(F.lead("_loaded_at").over(within), "next_start"),
     )

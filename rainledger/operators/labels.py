@@ -64,17 +64,16 @@ def _listed_by_cell(places: DataFrame) -> DataFrame:
 
 
 def _distinct_places(locations: DataFrame) -> DataFrame:
-    places = locations.groupBy(*SITE).agg(
+    return locations.groupBy(*SITE).agg(
         F.count("*").alias("locations"),
         F.min("location_id").alias("location_id"),
         F.min_by("label", "location_id").alias("label"),
     )
-    return _listed_by_cell(places)
 
 
 def match_sites(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Each matched site with its number of ``matches`` and the winner's ``location_id`` and ``label``."""
-    return rows.sparkSession.sql(_MATCH_SITES, rows=rows, lookup=_distinct_places(locations))
+    return rows.sparkSession.sql(_MATCH_SITES, rows=rows, lookup=_listed_by_cell(_distinct_places(locations)))
 
 
 @dataclass(frozen=True)
@@ -90,15 +89,18 @@ class Labels:
         A small, well-spread list becomes one row per cell and is broadcast, so labelling needs no
         shuffle. Any other list is matched against the distinct sites, which are then joined back.
         """
-        cells = _listed_by_cell(locations).groupBy("latitude_cell", "longitude_cell")
-        sizes = cells.agg(
-            F.count("*").alias("places"), F.sum(F.octet_length("label") + _BYTES_PER_PLACE).alias("bytes")
-        )
-        fullest, total_bytes = sizes.agg(F.max("places"), F.sum("bytes")).first()
-        if (fullest or 0) > _PLACES_PER_CELL_LIMIT or (total_bytes or 0) > broadcast_limit_bytes:
-            return cls(_distinct_places(locations))
-        by_priority = F.sort_array(F.collect_list(F.struct("location_id", *SITE, "label")))
-        return cls(cells.agg(by_priority.alias("nearby")))
+        # Of locations at the same coordinates only the first can win, so a second try leaves out the rest.
+        for places in (locations, _distinct_places(locations)):
+            listed = _listed_by_cell(places)
+            cells = listed.groupBy("latitude_cell", "longitude_cell")
+            sizes = cells.agg(
+                F.count("*").alias("places"), F.sum(F.octet_length("label") + _BYTES_PER_PLACE).alias("bytes")
+            )
+            fullest, total_bytes = sizes.agg(F.max("places"), F.sum("bytes")).first()
+            if (fullest or 0) <= _PLACES_PER_CELL_LIMIT and (total_bytes or 0) <= broadcast_limit_bytes:
+                by_priority = F.sort_array(F.collect_list(F.struct("location_id", *SITE, "label")))
+                return cls(cells.agg(by_priority.alias("nearby")))
+        return cls(listed)
 
     @property
     def sql_template(self) -> str:

@@ -98,7 +98,8 @@ class PointGrid:
         self._space, self._by = space, list(by)
         weighted = points if "weight" in points.columns else points.withColumn("weight", F.lit(1))
         clique = F.struct(*by, space.cell(1).alias("cell"))
-        self._points = materialize(weighted.where(space.is_placed()).withColumn("_clique", clique))
+        # Filtering afterwards keeps Spark from pushing the test, trigonometry and all, into the hourly scan.
+        self._points = materialize(weighted.withColumn("_clique", clique)).where(space.is_placed())
         self._depth = self._levels_needed(points_per_cell)
 
     def nearest_candidates(self, probes: DataFrame, count: int, slack: float = 0.0) -> DataFrame:

@@ -89,10 +89,6 @@ class Backfill:
             return requests
         return requests.join(self.ledger.read().where("outcome = 'loaded'"), list(BACKFILL_REQUEST), "left_anti")
 
-    def last_rows(self) -> DataFrame:
-        """The bronze rows that the latest pass added."""
-        return chunk_rows(self._answers(self.ledger.version).read())
-
     def account(self, calls: DataFrame) -> DataFrame:
         """Write what is still owed to ``audit.backfill_owed`` and sum up where each call stands."""
         owed = self.warehouse.table("audit", "backfill_owed")

@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.clock import month_key
+from rainledger.functions.clock import month_key, quarter_key
 from rainledger.functions.water import DEFAULT_NEEDS, WaterNeeds
 from rainledger.operators.daily import DAILY_COLUMNS, day_totals, merge_totals, with_figures
 from rainledger.operators.frames import join_on, stack, with_keys, without_keys
@@ -66,7 +66,7 @@ class DailyTable:
     """``gold.daily_climate_live``: the daily figures, with the exact totals that let a day be reopened."""
 
     def __init__(self, warehouse: Warehouse, locations: DataFrame):
-        self.table = warehouse.table("gold", "daily_climate_live", month_key("data_medicao"))
+        self.table = warehouse.table("gold", "daily_climate_live", quarter_key("data_medicao"))
         self._labels = Labels.index(locations)
 
     def refresh(self, bronze: DataFrame) -> None:

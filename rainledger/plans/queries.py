@@ -55,6 +55,11 @@ def _recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Servi
     return read_locations(spark, data_dir), replay_daily(responses), run_dates
 
 
+def _backfill_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+    service = replay_backfill(read_table(spark, data_dir, "backfill_responses"))
+    return service(backfill_requests(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir)))
+
+
 def _recorded_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Backfill:
     backfill = Backfill(warehouse, read_locations(spark, data_dir))
     service = replay_backfill(read_table(spark, data_dir, "backfill_responses"))
@@ -225,10 +230,9 @@ def adhoc_ingest(spark: SparkSession, data_dir: str, access_key: str | None = "r
 def bronze_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source before and after bronze is recreated from all recorded payloads."""
     locations, daily_service, run_dates = _recorded_runs(spark, data_dir)
-    backfill_service = replay_backfill(read_table(spark, data_dir, "backfill_responses"))
     rows = maintenance.rows_from_exchanges(
         daily=daily_service(daily_requests(locations, run_dates)),
-        backfill=backfill_service(backfill_requests(read_table(spark, data_dir, "backfill_runs"), locations)),
+        backfill=_backfill_exchanges(spark, data_dir),
         adhoc=adhoc_exchanges(read_table(spark, data_dir, "adhoc_responses")),
     )
     return maintenance.replace_bronze(_warehouse_with_history(spark, data_dir).bronze, rows)
@@ -264,9 +268,8 @@ def daily_climate_incremental(
 
 def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored monthly report that the recorded backfills add or change."""
-    warehouse = _warehouse_with_history(spark, data_dir)
-    report = MonthlyReport(warehouse, read_locations(spark, data_dir))
-    report.days.add(warehouse.bronze.read())
+    report = MonthlyReport(Warehouse.scratch(spark), read_locations(spark, data_dir))
+    report.days.add(read_bronze(spark, data_dir))
     report.rebuild()
-    late_rows = _recorded_backfill(spark, data_dir, warehouse).last_rows()
+    late_rows = chunk_rows(judge_chunks(_backfill_exchanges(spark, data_dir)))
     return report.restate(report.days.add(late_rows))

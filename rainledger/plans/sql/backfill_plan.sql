@@ -12,7 +12,9 @@ WITH RECURSIVE chunks AS (
 )
 SELECT backfill_id, location_id, chunk_no, start_date,
        least((start_date + INTERVAL 1 MONTH)::DATE - 1, final_day) AS end_date,
-       concat('https://archive.weather.example/v1/archive?latitude=', latitude, '&longitude=', longitude,
+       concat('https://archive.weather.example/v1/archive',
+              '?latitude=', regexp_replace(latitude::VARCHAR::DECIMAL(38, 20)::VARCHAR, '(\.\d+?)0*$', '\1'),
+              '&longitude=', regexp_replace(longitude::VARCHAR::DECIMAL(38, 20)::VARCHAR, '(\.\d+?)0*$', '\1'),
               '&start_date=', start_date, '&end_date=', end_date,
               '&hourly=temperature_2m,apparent_temperature,relativehumidity_2m,dewpoint_2m,precipitation,',
               'windspeed_10m,windgusts_10m,winddirection_10m,pressure_msl,shortwave_radiation',

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rainledger.operators.frames import conform, without_keys
-from rainledger.session import materialize
 from rainledger.sources.catalog import CatalogEntry
 from rainledger.sources.files import Files
 
@@ -163,18 +162,20 @@ class StoredTable:
         kept = [folder for folder in base.folders if folder.part not in parts]
         self._commit(base, schema, kept + self._write_files(conform(rows, written)), marks)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> list[str]:
-        """Put the rows in place of all stored rows with the same keys, and name the parts rewritten.
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None, scope: DataFrame | None = None
+    ) -> None:
+        """Put the rows in place of all stored rows whose keys occur in ``scope``, by default in the rows.
 
-        The keys must determine the part. Null keys match each other.
+        A key in scope that has no new row is thus deleted. The keys must determine the part, and null keys
+        match each other. The scope is read more than once, so it should be materialized.
         """
         if not self.exists:
             self.append(rows, marks)
-            return self.parts
-        rows = materialize(rows)
-        parts = self.parts_of(rows)
-        self.replace_parts(without_keys(self.read(parts), rows, keys).unionByName(rows), parts, marks)
-        return parts
+            return
+        scope = rows if scope is None else scope
+        parts = self.parts_of(scope)
+        self.replace_parts(without_keys(self.read(parts), scope, keys).unionByName(rows), parts, marks)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or unfinished writes, which can go once no job is using the table."""

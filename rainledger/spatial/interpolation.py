@@ -47,7 +47,7 @@ def _with_nodes_around(sites: DataFrame, radius_km: float) -> DataFrame:
     """Repeat each positioned row for the grid nodes in the box around its circle."""
     reach = radius_km / geo.EARTH_RADIUS_KM * 1.001
     per_radian, pole, half_turn = math.degrees(NODES_PER_DEGREE), 90 * NODES_PER_DEGREE, 180 * NODES_PER_DEGREE
-    north, east = F.atan2("z", F.hypot("x", "y")), F.atan2("y", "x")
+    north, east = F.col("north"), F.col("east")
     # A circle spans more longitude the nearer it is to a pole, and all of it once it covers one.
     half_width = F.when(F.cos(north) > math.sin(reach), F.asin(math.sin(reach) / F.cos(north))).otherwise(math.pi)
     first_column = F.floor((east - half_width) * per_radian)
@@ -55,10 +55,11 @@ def _with_nodes_around(sites: DataFrame, radius_km: float) -> DataFrame:
     rows = F.sequence(F.floor((north - reach) * per_radian), F.floor((north + reach) * per_radian))
     wrapped = F.pmod(F.col("column") + half_turn, F.lit(2 * half_turn)) - half_turn
     return (
-        sites.withColumns({"rows": rows, "columns": F.sequence(first_column, last_column)})
-        .withColumn("row", F.explode("rows"))
+        sites.withColumns({"north": F.atan2("z", F.hypot("x", "y")), "east": F.atan2("y", "x")})
+        .withColumns({"first_column": first_column, "last_column": last_column})
+        .withColumn("row", F.explode(rows))
         .where(F.abs("row") <= pole)
-        .withColumn("column", F.explode("columns"))
+        .withColumn("column", F.explode(F.sequence("first_column", "last_column")))
         .withColumns({"node_latitude": F.col("row") / NODES_PER_DEGREE, "node_longitude": wrapped / NODES_PER_DEGREE})
     )
 
@@ -67,7 +68,7 @@ def interpolate_grid(months: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM)
     """Monthly rain at the nodes of a quarter-degree grid. Each site lists the nodes it reaches; no join."""
     node = geo.position(*_NODE)
     return (
-        _with_nodes_around(materialize(months).withColumns(geo.position()), radius_km)
+        _with_nodes_around(materialize(months.withColumns(geo.position())), radius_km)
         .withColumn("chord", geo.length(*(F.col(axis) - node[axis] for axis in geo.AXES)))
         .where(F.col("chord") <= geo.chord_km(radius_km))
         .groupBy(*_NODE, "mes")

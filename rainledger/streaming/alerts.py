@@ -1,112 +1,117 @@
 """Rain alerts that are raised and withdrawn as loads and revisions arrive."""
 
 from abc import abstractmethod
-from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.clock import from_hour_number, month_key, month_start
+from rainledger.functions.clock import from_hour_number, hour_number, month_start, quarter_key
 from rainledger.functions.water import DEFAULT_NEEDS, HUNDREDTHS, WaterNeeds
+from rainledger.operators.frames import with_keys
 from rainledger.operators.readings import COVERED_MONTH_HOURS, HOURS_PER_DAY, precedence, usable_readings
-from rainledger.schema import SITE, SITE_DAY
+from rainledger.schema import SITE
+from rainledger.session import materialize
 from rainledger.sources.stored import Marks
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming.live import LiveTable
 
 HEAVY_RAIN_MM = 50
 
-# A day is stored as four quarters, and a heavy-rain window starts with each of them.
-_QUARTER_HOURS = 6
-_QUARTERS = HOURS_PER_DAY // _QUARTER_HOURS
+# Rain is kept in slots of six hours, of which both months and heavy-rain windows consist.
+_SLOT_HOURS = 6
+_SLOTS_PER_WINDOW = HOURS_PER_DAY // _SLOT_HOURS
 
 
-def _quarter_sql(quarter: int) -> str:
-    rains = [f"hour_{quarter * _QUARTER_HOURS + offset}.chuva_mm" for offset in range(_QUARTER_HOURS)]
-    total = " + ".join(f"coalesce({rain}, 0.0)" for rain in rains)
-    hours = " + ".join(f"int({rain} IS NOT NULL)" for rain in rains)
-    return f"struct({total} AS rain_mm, {hours} AS rain_hours, greatest({', '.join(rains)}) AS peak_mm)"
-
-
-def _with_adjacent(months: Collection[str], step: int) -> set[str]:
-    """The ``YYYY-MM`` months together with the month before (-1) or after (1) each."""
-    numbers = (int(month[:4]) * 12 + int(month[5:]) - 1 + step for month in months)
-    return {*months, *(f"{year:04d}-{month + 1:02d}" for year, month in (divmod(number, 12) for number in numbers))}
+def _slot_starts(steps: range) -> Column:
+    return F.array(*(F.timestamp_add("HOUR", F.lit(step * _SLOT_HOURS), "slot_start") for step in steps))
 
 
 class _RainAlerts(LiveTable):
-    """Keeps each site day's rain, with every hour counted once, and derives alerts from the changed months.
+    """Keeps each site's rain by slot, with every hour counted once, and rejudges the periods that change.
 
-    The stream's state is one row per site and day that holds the winner of each hour. A reload replaces
+    The stream's state is one row per site and slot that holds the winner of each hour. A reload replaces
     its hour there, and copies are merged before the shuffle.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, time: str):
-        super().__init__(warehouse, warehouse.table("gold", name, month_key(time)))
-        self._days = warehouse.state(f"{name}_days", month_key("data_medicao"))
+    def __init__(self, warehouse: Warehouse, name: str, period: str):
+        super().__init__(warehouse, warehouse.table("gold", name, F.year(period).cast("string")))
+        self._slots = warehouse.state(f"{name}_slots", quarter_key("slot_start"))
+        self._period = period
+
+    @abstractmethod
+    def _periods(self) -> Column:
+        """An array of the periods that a slot counts towards."""
+
+    @abstractmethod
+    def _related_slots(self) -> Column:
+        """An array of times that between them are in every stored part that a slot's periods draw on."""
+
+    @abstractmethod
+    def _alerts(self, totals: DataFrame) -> DataFrame:
+        """The alerts among periods with their ``rain_mm``, ``rain_hours`` and ``peak_mm``."""
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         readings = usable_readings(arrivals, "chuva_mm")
-        hours = readings.select(
+        hours = readings.select(*SITE, hour_number("medido_em").alias("hour"), precedence(readings).alias("reading"))
+        placed = hours.withColumn("place", F.pmod("hour", F.lit(_SLOT_HOURS)))
+        winners = (f"max(reading) FILTER (WHERE place = {place}) AS hour_{place}" for place in range(_SLOT_HOURS))
+        slots = placed.groupBy(*SITE, F.expr("hour - place AS first_hour")).agg(*map(F.expr, winners))
+        rains = [F.col(f"hour_{place}.chuva_mm") for place in range(_SLOT_HOURS)]
+        return slots.select(
             *SITE,
-            F.col("medido_em").cast("date").alias("data_medicao"),
-            F.hour("medido_em").alias("hora"),
-            precedence(readings).alias("reading"),
+            from_hour_number(F.col("first_hour")).alias("slot_start"),
+            sum(map(F.zeroifnull, rains)).alias("rain_mm"),
+            sum(rain.isNotNull().cast("int") for rain in rains).alias("rain_hours"),
+            F.greatest(*rains).alias("peak_mm"),
         )
-        winners = (f"max(reading) FILTER (WHERE hora = {hour}) AS hour_{hour}" for hour in range(HOURS_PER_DAY))
-        days = hours.groupBy(*SITE_DAY).agg(*map(F.expr, winners))
-        return days.selectExpr(*SITE_DAY, f"array({', '.join(map(_quarter_sql, range(_QUARTERS)))}) AS quarters")
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        self._revise(self._days.upsert(changes, SITE_DAY), marks)
-
-    @abstractmethod
-    def _revise(self, months: Collection[str], marks: Marks) -> None:
-        """Replace every alert that the days of these months bear on."""
-
-    def _quarters(self, months: Collection[str]) -> DataFrame:
-        quarters = self._days.read(months).select(*SITE_DAY, F.posexplode("quarters").alias("quarter", "rain"))
-        return quarters.select(*SITE_DAY, "quarter", "rain.*")
+        changed = materialize(changes)
+        self._slots.upsert(changed, [*SITE, "slot_start"])
+
+        key, periods = [*SITE, self._period], F.explode(self._periods())
+        touched = changed.withColumn(self._period, periods).select(*key).distinct()
+        related = self._slots.parts_of(changed.select(F.explode(self._related_slots()).alias("slot_start")))
+        slots = with_keys(self._slots.read(related).withColumn(self._period, periods), touched, key)
+        totals = slots.groupBy(*key).agg(
+            F.sum("rain_mm").cast(HUNDREDTHS).alias("rain_mm"),
+            F.sum("rain_hours").alias("rain_hours"),
+            F.max("peak_mm").alias("peak_mm"),
+        )
+        self.table.upsert(self._alerts(totals), key, marks, scope=touched)
 
 
 class DroughtAlerts(_RainAlerts):
     """The covered site months whose rain is below the demand."""
 
     def __init__(self, warehouse: Warehouse, needs: WaterNeeds = DEFAULT_NEEDS):
-        super().__init__(warehouse, "drought_alerts", time="mes")
+        super().__init__(warehouse, "drought_alerts", period="mes")
         self._needs = needs
 
-    def _revise(self, months: Collection[str], marks: Marks) -> None:
+    def _periods(self) -> Column:
+        return F.array(month_start("slot_start"))
+
+    def _related_slots(self) -> Column:
+        return F.array("slot_start")
+
+    def _alerts(self, totals: DataFrame) -> DataFrame:
         rain = F.col("rain_mm")
-        totals = (
-            self._quarters(months)
-            .groupBy(*SITE, month_start("data_medicao").alias("mes"))
-            .agg(F.sum(rain).cast(HUNDREDTHS).alias("rain_mm"), F.sum("rain_hours").alias("rain_hours"))
-        )
         stressed = totals.where((F.col("rain_hours") >= COVERED_MONTH_HOURS) & (rain < self._needs.demand_mm))
-        self.table.replace_parts(stressed.withColumn("status_hidrico", self._needs.status(rain)), months, marks)
+        return stressed.drop("peak_mm").withColumn("status_hidrico", self._needs.status(rain))
 
 
 class HeavyRainAlerts(_RainAlerts):
     """The 24-hour windows, starting every six hours, in which a site had at least ``threshold_mm`` of rain."""
 
     def __init__(self, warehouse: Warehouse, threshold_mm: int = HEAVY_RAIN_MM):
-        super().__init__(warehouse, "heavy_rain_alerts", time="window_start")
+        super().__init__(warehouse, "heavy_rain_alerts", period="window_start")
         self._threshold_mm = threshold_mm
 
-    def _revise(self, months: Collection[str], marks: Marks) -> None:
-        # A window can run from the last day of one month into the next.
-        affected = _with_adjacent(months, -1)
-        quarter = F.unix_date("data_medicao") * _QUARTERS + F.col("quarter")
-        windows = (
-            self._quarters(_with_adjacent(affected, 1))
-            .withColumn("first_quarter", F.explode(F.sequence(quarter - _QUARTERS + 1, quarter)))
-            .groupBy(*SITE, from_hour_number(F.col("first_quarter") * _QUARTER_HOURS).alias("window_start"))
-            .agg(
-                F.sum("rain_mm").cast(HUNDREDTHS).alias("rain_mm"),
-                F.sum("rain_hours").alias("rain_hours"),
-                F.max("peak_mm").alias("peak_mm"),
-            )
-        )
-        heavy = windows.where((F.col("rain_mm") >= self._threshold_mm) & month_key("window_start").isin(affected))
-        self.table.replace_parts(heavy, affected, marks)
+    def _periods(self) -> Column:
+        return _slot_starts(range(1 - _SLOTS_PER_WINDOW, 1))
+
+    def _related_slots(self) -> Column:
+        return _slot_starts(range(1 - _SLOTS_PER_WINDOW, _SLOTS_PER_WINDOW))
+
+    def _alerts(self, totals: DataFrame) -> DataFrame:
+        return totals.where(F.col("rain_mm") >= self._threshold_mm)

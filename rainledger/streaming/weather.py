@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rainledger.operators.readings import usable_readings
 from rainledger.plans.incremental import DailyTable
 from rainledger.schema import MEASURE_NAMES, SITE
+from rainledger.session import materialize
 from rainledger.sources.stored import Marks
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming.live import LiveTable
@@ -26,7 +27,7 @@ class CurrentConditions(LiveTable):
         return sites.select(*SITE, *(f"newest.{name}" for name in ("medido_em", *MEASURE_NAMES, "_loaded_at")))
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        self.table.upsert(changes, SITE, marks)
+        self.table.upsert(materialize(changes), SITE, marks)
 
 
 class DailyClimate(LiveTable):

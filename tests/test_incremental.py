@@ -28,15 +28,16 @@ def test_hourly_merges_ignore_order_and_repetition(spark, warehouse):
     assert hourly.read(changes_after_version=2).where("change != 'untouched'").isEmpty()
 
 
-def test_a_refresh_leaves_other_months_alone_and_a_second_does_nothing(spark, warehouse):
+def test_a_refresh_leaves_other_quarters_alone_and_a_second_does_nothing(spark, warehouse):
     daily = DailyTable(warehouse, default_locations(spark))
     rows = [raw_row(time, temperature_2m=20.0, _loaded_at=EARLY) for time in ("2021-01-01T00:00", "2024-01-01T00:00")]
     daily.refresh(bronze_frame(spark, rows))
-    untouched = daily.table.read(["2024-01"]).inputFiles()
+    untouched = daily.table.read(["2024-Q1"]).inputFiles()
+    assert untouched
     grown = bronze_frame(spark, [*rows, raw_row("2021-01-01T01:00", temperature_2m=20.1, _loaded_at=LATE)])
     daily.refresh(grown)
     daily.refresh(grown)
-    assert daily.table.version == 2 and daily.table.read(["2024-01"]).inputFiles() == untouched
+    assert daily.table.version == 2 and daily.table.read(["2024-Q1"]).inputFiles() == untouched
     found = daily.changes_since(LATE).selectExpr("string(temperatura_media_c)", "horas_com_dados", "change")
     assert sorted(tuples(found)) == [("20.0", 1, "untouched"), ("20.1", 2, "updated")]
 

@@ -44,10 +44,13 @@ def test_upsert_rewrites_only_the_touched_parts(spark, warehouse):
     table = warehouse.table("gold", "pairs", part=F.coalesce(F.substring("key", 1, 1), F.lit("none")))
     table.append(frame(spark, [("a1", 1), ("a2", 2), ("b1", 3), (None, 4)], PAIRS))
     untouched = table.read(["b"]).inputFiles()
-    assert table.upsert(frame(spark, [("a1", 5), (None, 6), ("c1", 7)], PAIRS), ["key"]) == ["a", "c", "none"]
+    table.upsert(frame(spark, [("a1", 5), (None, 6), ("c1", 7)], PAIRS), ["key"])
+    assert table.parts == ["a", "b", "c", "none"]
     assert stored(table) == [("a1", 5), ("a2", 2), ("b1", 3), ("c1", 7), (None, 6)]
     assert table.read(["b"]).inputFiles() == untouched
     assert_same_rows(spark.table(table.entry.identifier), table.read())
+    table.upsert(frame(spark, [], PAIRS), ["key"], scope=frame(spark, [("a2",), ("c1",)], "key string"))
+    assert stored(table) == [("a1", 5), ("b1", 3), (None, 6)]
 
 
 def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch):
