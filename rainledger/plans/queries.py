@@ -23,7 +23,7 @@ from rainledger.operators.requests import (
 )
 from rainledger.plans import maintenance
 from rainledger.plans.adhoc import AdhocIngest
-from rainledger.plans.backfill import Backfill, judge_chunks
+from rainledger.plans.backfill import Backfill, chunk_rows, judge_chunks
 from rainledger.plans.daily import LOADED, DailyLoad, run_daily
 from rainledger.plans.incremental import DailyTable, HourlyTable, MonthlyReport
 from rainledger.plans.layers import DERIVED_MODELS, Layers
