@@ -18,12 +18,10 @@ from rainledger.session import ship_with_tasks
 FEWEST_HOURS = 20
 FEWEST_DAYS = 30
 
-# The distance that one in a thousand normally distributed days exceeds, with eleven features.
-UNUSUAL_SCORE = 5.6
-
-_AVERAGED = [name for name in MEASURE_NAMES if name not in (RAIN.name, WIND_DIRECTION.name)]
-_FEATURE_MEASURES = [*_AVERAGED, RAIN.name, WIND_DIRECTION.name, WIND_DIRECTION.name]
+# The distance that one in a thousand normally distributed days exceeds, with ten features.
+UNUSUAL_SCORE = 5.44
 
+_BEARING = MEASURE_NAMES.index(WIND_DIRECTION.name)
 _FEWEST_DAYS_FOR_SEASONS = 180
 _CORE_SHARE = 0.95
 _REFITS = 3
@@ -34,24 +32,24 @@ _SCORED = "latitude decimal(10,6), longitude decimal(10,6), data_medicao date, s
 
 
 def day_features(readings: DataFrame) -> DataFrame:
-    """Per site and day, an array of daily means. A measure with too few hours is NaN in it."""
+    """Per site and day, an array of the ten measures' means. A measure with too few hours is NaN in it."""
     bearing = F.radians(WIND_DIRECTION.name)
-    values = [
-        *map(exact_mean, _AVERAGED),
-        F.log1p(F.greatest(HOURS_PER_DAY * exact_mean(RAIN.name), F.lit(0.0))),
-        F.avg(F.sin(bearing)),
-        F.avg(F.cos(bearing)),
-    ]
-    features = [
-        F.when(F.count(measure) >= FEWEST_HOURS, value).otherwise(float("nan"))
-        for measure, value in zip(_FEATURE_MEASURES, values)
-    ]
+    means = {name: exact_mean(name) for name in MEASURE_NAMES}
+    means[RAIN.name] = F.log1p(F.greatest(HOURS_PER_DAY * means[RAIN.name], F.lit(0.0)))
+    means[WIND_DIRECTION.name] = F.atan2(F.sum(F.sin(bearing)), F.sum(F.cos(bearing)))
+    features = [F.when(F.count(name) >= FEWEST_HOURS, mean).otherwise(float("nan")) for name, mean in means.items()]
     days = readings.groupBy(*SITE, F.col("medido_em").cast("date").alias("data_medicao")).agg(
         F.array(*features).alias("features")
     )
     return days.where(~F.isnan(F.array_min("features")))
 
 
+def _off_prevailing(bearings: np.ndarray) -> np.ndarray:
+    """Each bearing as its angle from the prevailing wind, so that 359° and 1° are close."""
+    arrows = np.cos(bearings) + 1j * np.sin(bearings)
+    return np.angle(arrows * np.nansum(arrows).conjugate())
+
+
 def _residuals(features: np.ndarray, day_numbers: np.ndarray, core: np.ndarray) -> np.ndarray:
     """Each feature less its level and yearly cycle, in units of its spread over the core days."""
     angle = 2 * np.pi * day_numbers / 365.25
@@ -83,6 +81,7 @@ def _score_site(days: pa.Table) -> pa.Table:
     if len(days) >= FEWEST_DAYS:
         days = days.sort_by("data_medicao")
         features = np.stack(days["features"].to_numpy())
+        features[:, _BEARING] = _off_prevailing(features[:, _BEARING])
         day_numbers = days["data_medicao"].cast(pa.int32()).to_numpy()
         core = np.ones(len(days), dtype=bool)
         # Refitting without the oddest days keeps them from widening the pattern that should expose them.
@@ -91,14 +90,14 @@ def _score_site(days: pa.Table) -> pa.Table:
             squared = terms.sum(axis=1)
             core = squared <= np.quantile(squared, _CORE_SHARE)
         scores = pa.array(np.sqrt(np.maximum(squared, 0.0)))
-        measures = pa.array(_FEATURE_MEASURES).take(terms.argmax(axis=1))
+        measures = pa.array(MEASURE_NAMES).take(terms.argmax(axis=1))
     return days.select(SITE_DAY).append_column("score", scores).append_column("main_measure", measures)
 
 
 def rank_days(readings: DataFrame) -> DataFrame:
     """Every measured day with its ``score``, the measure that adds most to it, and its ``place`` at the site.
 
-    ``unusual`` marks the days worth reviewing. Sites with too few days to learn from get no scores.
+    ``unusual`` marks the days worth a closer look. Sites with too few days to learn from get no scores.
     """
     scored = day_features(readings).groupBy(*SITE).applyInArrow(_score_site, _SCORED)
     place = F.row_number().over(Window.partitionBy(*SITE).orderBy(F.desc("score"), "data_medicao"))

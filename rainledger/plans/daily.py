@@ -84,14 +84,18 @@ def _batch_name() -> Column:
 
 
 class DailyLoad:
-    """The steps that take daily runs into bronze. All state is stored, so any step can be repeated."""
+    """The steps that take daily runs into bronze. All state is stored, so any step can be repeated.
+
+    ``audit.daily_requests`` has every request with its last HTTP status, and ``audit.daily_runs`` the
+    verdict on every attempt at a run.
+    """
 
     def __init__(self, warehouse: Warehouse):
         by_run = F.col("run_date").cast("string")
         self.warehouse = warehouse
         self.landing = warehouse.landing("daily", by_run)
-        self.requests = warehouse.state("daily_requests", by_run)
-        self.finished = warehouse.state("daily_runs", by_run)
+        self.requests = warehouse.table("audit", "daily_requests", by_run)
+        self.finished = warehouse.table("audit", "daily_runs")
 
     def run(
         self,
@@ -157,8 +161,7 @@ class DailyLoad:
             if verdict.state != LOADED:
                 log.warning("Run %s added nothing: %s (%s)", verdict.run_date, verdict.state, verdict.reason)
         if states := {str(verdict.run_date): verdict.state for verdict in verdicts}:
-            rows = literal_rows(self.warehouse.spark, verdicts, _VERDICT_SCHEMA)
-            self.finished.replace_parts(rows, states.keys(), marks=states)
+            self.finished.append(literal_rows(self.warehouse.spark, verdicts, _VERDICT_SCHEMA), marks=states)
 
     def extract_report(self) -> DataFrame:
         """Every stored request with its outcome, and ``run_ok`` if no request of its run failed."""

@@ -26,7 +26,7 @@ WRITE_MODES = ("append", "replace", "fail")
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 
 # A column of this name says which part each written row goes to. It is not stored.
-PART = "_part"
+PART = "table_part"
 
 Marks = Mapping[str, int | str]
 

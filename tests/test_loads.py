@@ -132,7 +132,10 @@ def test_a_failed_run_adds_nothing_until_it_is_retried(warehouse, locations):
     load = DailyLoad(warehouse)
     flaky = service(DAILY_POLICY, {("2.0", "2024-03-01"): (401, "no"), ("2.0", "2024-03-02"): (200, "{}")})
     assert load.run(locations, flaky, RUN_DATES) == (2, 1, 2)
-    assert tuples(load.finished.read(["2024-03-01"])) == [(RUN_DATES[0], "fetch_failed", "location 2: HTTP 401", 0)]
+    assert sorted(tuples(load.finished.read())) == [
+        (RUN_DATES[0], "fetch_failed", "location 2: HTTP 401", 0),
+        (RUN_DATES[1], "loaded", None, 2),
+    ]
     [landed] = Path(warehouse.root).glob("landing/daily/data/*/*2024-03-02/*.json")
     assert json.loads(landed.read_text(encoding="utf-8"))["body"] == payload("2024-03-02")
 

@@ -129,3 +129,10 @@ def test_database_write_modes_keep_values_intact(spark):
     assert database.read("gold", "a_b").count() == 4
     assert database.write(rows, "gold", "a_b", "replace") == 2
     assert_same_rows(database.read("gold", "a_b", split_by="day"), rows)
+
+
+def test_a_load_doubled_by_a_retried_task_is_staged_again(spark, monkeypatch):
+    rows, fill = frame(spark, [("a", 1)], PAIRS), Database._fill
+    arrivals = [rows.union(rows), rows]
+    monkeypatch.setattr(Database, "_fill", lambda database, staged, _: fill(database, staged, arrivals.pop(0)))
+    assert Database.in_process(spark).write(rows, "gold", "pairs") == 1
