@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     stored, located, fetching, building = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     located.add_argument("--locations", help="Parquet table of locations, instead of the built-in four")
-    fetching.add_argument("--connections", type=int, default=1, help="calls under way at once")
+    fetching.add_argument("--connections", type=int, help="calls under way at once, by default one per core")
     building.add_argument("--count-once", action="store_true", help="let gold count only each hour's last load")
     date = datetime.date.fromisoformat
 

@@ -10,7 +10,7 @@ from rainledger.functions.clock import month_number
 from rainledger.functions.statistics import exact_mean
 from rainledger.functions.water import DEFAULT_NEEDS, HUNDREDTHS, TENTHS, WaterNeeds, percent_of
 from rainledger.operators.monthly import YEAR_LENGTH, rolling_rain, water_indicators
-from rainledger.operators.series import with_run_ids
+from rainledger.operators.series import with_gaps_filled, with_run_ids
 from rainledger.schema import SITE, SITE_MONTH
 from rainledger.session import materialize
 
@@ -18,10 +18,8 @@ from rainledger.session import materialize
 def calendar_report(rain_months: DataFrame, needs: WaterNeeds = DEFAULT_NEEDS) -> DataFrame:
     """The water report per site with missing months filled in, so that windows span calendar months."""
     series = Window.partitionBy(*SITE).orderBy("mes")
-    months_to_next = F.coalesce(F.lead(month_number("mes")).over(series) - month_number("mes"), F.lit(1))
-    spaced = rain_months.withColumn("span", months_to_next)
     read = F.col("step") == 0
-    calendar = spaced.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+    calendar = with_gaps_filled(rain_months, SITE, month_number("mes")).select(
         *SITE,
         F.add_months("mes", "step").alias("mes"),
         F.when(read, F.col("rain_hours")).otherwise(0).alias("rain_hours"),

@@ -16,10 +16,17 @@ SHORTEST_HEAT_WAVE_DAYS = 3
 
 def typical_day(readings: DataFrame) -> DataFrame:
     """Temperature, humidity and the chance of rain per site, calendar month and hour of day."""
-    return readings.groupBy(*SITE, F.month("medido_em").alias("month"), F.hour("medido_em").alias("hora")).agg(
+    key = [*SITE, "month", "hora"]
+    # Ranking finds the middle values in one sort; Spark's median would keep a hash map for every small group.
+    by_value = Window.partitionBy(*key).orderBy(F.asc_nulls_last("temperatura_c"))
+    values = F.count("temperatura_c").over(by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    middle = F.when(F.abs(2 * F.row_number().over(by_value) - values - 1) <= 1, F.col("temperatura_c"))
+    hours = readings.withColumns({"month": F.month("medido_em"), "hora": F.hour("medido_em")})
+    ranked = hours.withColumn("middle", middle)
+    return ranked.groupBy(*key).agg(
         F.count("*").alias("readings"),
         exact_mean("temperatura_c").alias("mean_temperature_c"),
-        F.median("temperatura_c").alias("median_temperature_c"),
+        exact_mean("middle").alias("median_temperature_c"),
         exact_mean("umidade_pct").alias("mean_humidity_pct"),
         F.try_divide(F.count_if(F.col("chuva_mm") > 0), F.count("chuva_mm")).alias("rain_share"),
     )

@@ -2,16 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import from_hour_number, hour_number
-from rainledger.operators.series import with_run_ids
+from rainledger.functions.decimals import from_units_sql
+from rainledger.operators.series import with_gaps_filled, with_run_ids
 from rainledger.schema import SITE
 
 STORM_PAUSE_HOURS = 6
 DURATIONS_HOURS = (1, 3, 6, 24, 72)
 
+_HOURS_IN_LEAP_YEAR = 366 * 24
+
 
 def find_storms(readings: DataFrame, pause_hours: int = STORM_PAUSE_HOURS) -> DataFrame:
     """Group a site's rainy hours that are at most ``pause_hours`` apart, with each group's total and peak."""
@@ -37,29 +40,42 @@ def find_storms(readings: DataFrame, pause_hours: int = STORM_PAUSE_HOURS) -> Da
 
 
 def yearly_maxima(readings: DataFrame, durations: Sequence[int] = DURATIONS_HOURS) -> DataFrame:
-    """Each site's wettest stretch of each duration, per year in which it ends; the earliest on ties."""
-    series = Window.partitionBy(*SITE).orderBy("hour")
-    hours = readings.where("chuva_mm IS NOT NULL").select(
-        *SITE, F.year("medido_em").alias("year"), hour_number("medido_em").alias("hour"), "chuva_mm"
+    """Each site's wettest stretch of each duration, per year in which it ends; the earliest on ties.
+
+    Spark adds a sliding frame up anew for every row. Here a stretch is the difference of two running
+    totals instead, and gaps are padded so that the earlier one lies a fixed number of rows back.
+    """
+    series, hour = Window.partitionBy(*SITE).orderBy("hour"), F.col("hour")
+    totals = (
+        readings.where("chuva_mm IS NOT NULL")
+        .select(*SITE, F.year("medido_em").alias("year"), hour_number("medido_em").alias("hour"), "chuva_mm")
+        .withColumns(
+            {
+                "rain": F.sum((F.col("chuva_mm") * 100).cast("bigint")).over(series),
+                "readings": F.row_number().over(series),
+            }
+        )
     )
-    stretches = {
-        f"last_{duration}": F.struct(
-            F.sum("chuva_mm").over(series.rangeBetween(1 - duration, 0)).alias("max_rain_mm"),
-            (-F.col("hour")).alias("earliness"),
-            F.count("*").over(series.rangeBetween(1 - duration, 0)).cast("int").alias("hours_present"),
+    padded = with_gaps_filled(totals, SITE, hour, lambda gap: F.least(gap, F.lit(max(durations) - 1)))
+    stretches = padded.withColumn("hour", hour + F.col("step")).withColumns(
+        {
+            f"{total}_{duration}": F.col(total) - F.lag(total, duration, 0).over(series)
+            for total in ("rain", "readings")
+            for duration in durations
+        }
+    )
+
+    def wettest(duration: int) -> Column:
+        merit = F.col(f"rain_{duration}") * _HOURS_IN_LEAP_YEAR - hour
+        return F.struct(
             F.lit(duration).alias("duration_hours"),
+            F.expr(from_units_sql(f"max(rain_{duration})", precision=18, scale=2)).alias("max_rain_mm"),
+            from_hour_number(F.max_by(hour, merit)).alias("window_end"),
+            F.max_by(f"readings_{duration}", merit).alias("hours_present"),
         )
-        for duration in durations
-    }
-    wettest = hours.withColumns(stretches).groupBy(*SITE, "year").agg(F.array(*map(F.max, stretches)).alias("best"))
-    return wettest.select(*SITE, "year", F.inline("best")).select(
-        *SITE,
-        "year",
-        "duration_hours",
-        "max_rain_mm",
-        from_hour_number(-F.col("earliness")).alias("window_end"),
-        "hours_present",
-    )
+
+    years = stretches.where("step = 0").groupBy(*SITE, "year").agg(F.array(*map(wettest, durations)).alias("best"))
+    return years.select(*SITE, "year", F.inline("best"))
 
 
 def find_dry_spells(complete_days: DataFrame) -> DataFrame:

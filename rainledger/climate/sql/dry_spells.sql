@@ -1,9 +1,11 @@
 WITH complete AS {{complete_days}}, spells AS (
-    SELECT latitude, longitude, min(data_medicao) AS start_date, max(data_medicao) AS end_date, count(*)::INTEGER AS days
+    SELECT latitude, longitude, min(data_medicao) AS start_date, max(data_medicao) AS end_date,
+           count(*)::INTEGER AS days
     FROM (
-        SELECT *, data_medicao - (row_number() OVER (PARTITION BY latitude, longitude ORDER BY data_medicao))::INTEGER AS run
+        SELECT *, data_medicao - (row_number() OVER site)::INTEGER AS run
         FROM complete
         WHERE rain_mm <= 0
+        WINDOW site AS (PARTITION BY latitude, longitude ORDER BY data_medicao)
     )
     GROUP BY latitude, longitude, run
 )

@@ -4,7 +4,8 @@ WITH highs AS (
     GROUP BY ALL
     HAVING count(temperatura_c) = 24
 ), thresholds AS (
-    SELECT latitude, longitude, list(high ORDER BY high)[(9 * count(*) + 9) // 10] AS threshold_c FROM highs GROUP BY ALL
+    SELECT latitude, longitude, list(high ORDER BY high)[(9 * count(*) + 9) // 10] AS threshold_c
+    FROM highs GROUP BY ALL
 ), hot AS (
     SELECT *, day - (row_number() OVER (PARTITION BY latitude, longitude ORDER BY day))::INTEGER AS run
     FROM highs JOIN thresholds USING (latitude, longitude)

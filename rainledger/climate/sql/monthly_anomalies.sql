@@ -9,5 +9,6 @@ WITH covered AS {{covered_months}}, compared AS (
     GROUP BY own.latitude, own.longitude, own.mes, own.rain_mm
 )
 SELECT * EXCLUDE (drier_years), (rain_mm - normal_mm)::DECIMAL(18, 2) AS anomaly_mm,
-       if(normal_mm > 0, 100 * rain_mm / normal_mm, NULL)::DECIMAL(27, 9)::DECIMAL(18, 1) AS percent_of_normal, drier_years
+       if(normal_mm > 0, 100 * rain_mm / normal_mm, NULL)::DECIMAL(27, 9)::DECIMAL(18, 1) AS percent_of_normal,
+       drier_years
 FROM compared

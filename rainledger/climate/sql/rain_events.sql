@@ -1,6 +1,7 @@
 WITH rainy AS (
     SELECT latitude, longitude, medido_em, chuva_mm,
-           count(*) OVER (PARTITION BY latitude, longitude ORDER BY medido_em RANGE INTERVAL 6 HOUR PRECEDING) = 1 AS opens
+           count(*) OVER (PARTITION BY latitude, longitude ORDER BY medido_em RANGE INTERVAL 6 HOUR PRECEDING) = 1
+               AS opens
     FROM {{latest_hourly}}
     WHERE chuva_mm > 0
 ), grouped AS (

@@ -11,4 +11,5 @@ WITH stretches AS (
                        RANGE to_hours(duration_hours - 1) PRECEDING)
 )
 SELECT * FROM stretches
-QUALIFY row_number() OVER (PARTITION BY latitude, longitude, year, duration_hours ORDER BY max_rain_mm DESC, window_end) = 1
+QUALIFY row_number()
+    OVER (PARTITION BY latitude, longitude, year, duration_hours ORDER BY max_rain_mm DESC, window_end) = 1

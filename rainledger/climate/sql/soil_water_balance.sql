@@ -4,8 +4,8 @@ WITH listed AS (
     FROM {{complete_days}}
 ), levels AS (
     SELECT * EXCLUDE (nets),
-           (list_reduce([10000] || nets[:-2], lambda reserve, net: least(greatest(reserve + net, 0), 10000)) + nets[-1]) * 0.01
-               AS level
+           (list_reduce([10000] || nets[:-2], lambda reserve, net: least(greatest(reserve + net, 0), 10000))
+               + nets[-1]) * 0.01 AS level
     FROM listed
 )
 SELECT * EXCLUDE (level), least(greatest(level, 0), 100)::DECIMAL(18, 2) AS storage_mm,

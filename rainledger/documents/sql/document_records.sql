@@ -3,5 +3,7 @@ WITH documents AS (
 ), listed AS (
     SELECT document_id, if(json_type(doc) = 'ARRAY', json_extract(doc, '$[*]'), [doc]) AS elements FROM documents
 )
-SELECT * FROM (SELECT document_id, generate_subscripts(elements, 1)::INTEGER AS record_no, unnest(elements) AS node FROM listed)
+SELECT * FROM (
+    SELECT document_id, generate_subscripts(elements, 1)::INTEGER AS record_no, unnest(elements) AS node FROM listed
+)
 WHERE json_type(node) = 'OBJECT'

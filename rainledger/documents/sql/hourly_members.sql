@@ -5,7 +5,8 @@ WITH members AS (
     FROM {{payloads}}
     WHERE status = 200 AND json_type(doc, '$.hourly') = 'OBJECT'
 ), looked_up AS (
-    SELECT * EXCLUDE (units), json_extract(units, '$.*')[list_position(json_keys(units), variable)] AS given FROM members
+    SELECT * EXCLUDE (units), json_extract(units, '$.*')[list_position(json_keys(units), variable)] AS given
+    FROM members
 )
 SELECT * EXCLUDE (given), CASE WHEN json_type(given) = 'VARCHAR' THEN json_extract_string(given, '$') END AS unit
 FROM looked_up

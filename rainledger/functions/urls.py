@@ -11,8 +11,8 @@ from rainledger.schema import VARIABLES
 
 
 def _without_exponent(number: str) -> Column:
-    # A cast would spell a place 80 m from the equator as 7.0E-4.
-    return F.regexp_replace(F.format_string("%.20f", number), r"(\.\d+?)0*\z", "$1")
+    # A cast would spell a place 80 m from the equator as 7.0E-4. Adding zero turns -0.0 into 0.0.
+    return F.regexp_replace(F.format_string("%.20f", F.col(number) + 0.0), r"(\.\d+?)0*\z", "$1")
 
 
 @dataclass(frozen=True)

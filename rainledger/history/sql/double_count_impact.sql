@@ -1,5 +1,6 @@
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY latitude, longitude, medido_em ORDER BY _loaded_at DESC, tie_rank DESC) = 1 AS wins
+    SELECT *, row_number()
+        OVER (PARTITION BY latitude, longitude, medido_em ORDER BY _loaded_at DESC, tie_rank DESC) = 1 AS wins
     FROM {{usable_readings}}
 ), months AS (
     SELECT latitude, longitude, date_trunc('month', medido_em)::DATE AS mes,

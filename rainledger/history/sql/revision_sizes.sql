@@ -7,7 +7,8 @@ WITH reloaded AS (
 ), paired AS (
     SELECT hora,
            unnest(['temperatura_c', 'temperatura_sensacao_c', 'chuva_mm', 'umidade_pct', 'orvalho_c',
-                   'vento_velocidade_ms', 'vento_rajada_ms', 'vento_direcao_graus', 'pressao_mb', 'radiacao_wm2']) AS measure,
+                   'vento_velocidade_ms', 'vento_rajada_ms', 'vento_direcao_graus', 'pressao_mb', 'radiacao_wm2'])
+                       AS measure,
            nullif(unnest(earliest), -1e9)::DECIMAL(10, 2) AS was,
            nullif(unnest(latest), -1e9)::DECIMAL(10, 2) AS became
     FROM reloaded

@@ -9,7 +9,8 @@ WITH arrivals AS (
     QUALIFY row_number() OVER (PARTITION BY latitude, longitude, medido_em, known_on
                                ORDER BY _loaded_at DESC, tie_rank DESC) = 1
 ), classed AS (
-    SELECT latitude, longitude, mes, known_on, count(chuva_mm) AS rain_hours, sum(chuva_mm)::DECIMAL(18, 1) AS chuva_total_mm,
+    SELECT latitude, longitude, mes, known_on, count(chuva_mm) AS rain_hours,
+           sum(chuva_mm)::DECIMAL(18, 1) AS chuva_total_mm,
            if(chuva_total_mm < 80, 'CRÍTICO', if(chuva_total_mm < 120, 'ATENÇÃO', 'NORMAL')) AS status_hidrico
     FROM known
     GROUP BY latitude, longitude, mes, known_on

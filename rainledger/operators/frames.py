@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from rainledger.functions.names import quoted
 
@@ -17,16 +17,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows with exactly the schema's columns. Absent ones are null; unknown ones are an error."""
-    present = set(rows.columns)
-    if unknown := present - set(schema.names):
+    present = {column.name: column.dataType for column in rows.schema.toNullable()}
+    if unknown := present.keys() - set(schema.names):
         raise ValueError(f"Unknown columns: {', '.join(sorted(unknown))}")
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(column.name) if column.name in present else 'NULL'} "
-            f"AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
-            for column in schema
-        )
-    )
+
+    def fitted(column: StructField) -> Column:
+        value = F.col(quoted(column.name)) if column.name in present else F.lit(None)
+        return value if present.get(column.name) == column.dataType else value.cast(column.dataType).alias(column.name)
+
+    return rows.select(*map(fitted, schema.toNullable()))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -56,7 +56,7 @@ def parse_payloads(exchanges: DataFrame) -> DataFrame:
     wrong_type = (
         _has_other_type(typed["timezone"], "STRING")
         | _has_other_type(typed["hourly"]["time"], "ARRAY<STRING>", "ARRAY<VOID>")
-        | F.array_contains(lengths, _NOT_AN_ARRAY)
+        | F.coalesce(F.array_contains(lengths, _NOT_AN_ARRAY), typed["hourly"].isNotNull())
     )
     defect = F.when(typed.isNull(), unparsed).when(wrong_type, "wrong type").when(F.size(lengths) > 1, "ragged arrays")
     members = (

@@ -9,9 +9,22 @@ _BLOCK_BITS = 22
 _SIGN_BIT = -(2**63)
 
 
-def with_run_ids(rows: DataFrame, series: Sequence[str], step: Column) -> DataFrame:
-    """Add ``run``, equal on the rows of a series whose distinct integer steps follow without a gap."""
-    return rows.withColumn("run", step - F.row_number().over(Window.partitionBy(*series).orderBy(step)))
+def with_run_ids(rows: DataFrame, series: Sequence[str], position: Column) -> DataFrame:
+    """Add ``run``, equal on the rows of a series whose distinct integer positions follow without a gap."""
+    return rows.withColumn("run", position - F.row_number().over(Window.partitionBy(*series).orderBy(position)))
+
+
+def with_gaps_filled(
+    rows: DataFrame, series: Sequence[str], position: Column, copies: Callable[[Column], Column] = lambda gap: gap
+) -> DataFrame:
+    """Follow each row with a copy for every integer position that its series skips before the next row.
+
+    Adds ``gap``, the number skipped, and ``step``, which is 0 on the row itself and counts its copies.
+    ``copies`` can ask for fewer than the whole gap.
+    """
+    following = F.lead(position).over(Window.partitionBy(*series).orderBy(position))
+    spaced = rows.withColumn("gap", F.zeroifnull(following - position - 1))
+    return spaced.withColumn("step", F.explode(F.sequence(F.lit(0), copies(F.col("gap")))))
 
 
 def with_trailing(

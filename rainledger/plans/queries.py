@@ -194,7 +194,7 @@ def live_fetch(
     spark: SparkSession, data_dir: str, service: HttpService | None = None, endpoint: Endpoint | None = None
 ) -> DataFrame:
     """How the live service answers every planned backfill request. The answers are stored, not loaded."""
-    service = service or HttpService.from_environment(BACKFILL_POLICY, spark.sparkContext.defaultParallelism)
+    service = service or HttpService.from_environment(BACKFILL_POLICY)
     calls, locations = read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir)
     requests = backfill_requests(calls, locations, endpoint or Endpoint.from_environment())
     exchanges = Warehouse.scratch(spark).table("bronze", "backfill_exchanges")

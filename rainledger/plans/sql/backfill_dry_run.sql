@@ -5,7 +5,9 @@ WITH RECURSIVE starts AS (
 ), chunked AS (
     SELECT backfill_id, count(*) FILTER (start_date <= final_day)::INTEGER AS chunks FROM starts GROUP BY ALL
 ), named AS (
-    SELECT backfill_id, count(DISTINCT location_id) AS n FROM {{listed_names}} JOIN locations ON nome = name GROUP BY ALL
+    SELECT backfill_id, count(DISTINCT location_id) AS n
+    FROM {{listed_names}} JOIN locations ON nome = name
+    GROUP BY ALL
 ), planned AS (
     SELECT backfill_id, count(*) AS n FROM {{backfill_plan}} GROUP BY ALL
 )

@@ -12,7 +12,7 @@ WITH answers AS (
     LEFT JOIN answers USING (run_date, location_id)
 )
 SELECT run_date, location_id, run_date - 1 AS start_date, run_date AS end_date, outcome, response_id, attempt,
-       CASE WHEN outcome <> 'landed' THEN 0 WHEN json_type(doc) = 'ARRAY' THEN json_array_length(doc) ELSE 1 END::INTEGER
-           AS records,
+       CASE WHEN outcome <> 'landed' THEN 0 WHEN json_type(doc) = 'ARRAY' THEN json_array_length(doc)
+            ELSE 1 END::INTEGER AS records,
        bool_and(outcome <> 'failed') OVER (PARTITION BY run_date) AS run_ok
 FROM requests

@@ -1,4 +1,5 @@
-SELECT nome_localidade, latitude, longitude, elevacao_m, fuso_horario, date_trunc('month', days.data_medicao)::DATE AS mes,
+SELECT nome_localidade, latitude, longitude, elevacao_m, fuso_horario,
+       date_trunc('month', days.data_medicao)::DATE AS mes,
        sum(days.chuva_total_mm)::DECIMAL(18, 1) AS chuva_total_mm,
        avg(days.chuva_total_mm)::DECIMAL(27, 9)::DECIMAL(18, 1) AS chuva_media_diaria_mm,
        count(*) FILTER (days.chuva_total_mm > 0) AS dias_com_chuva,

@@ -2,7 +2,8 @@
 WITH listed AS (
     SELECT *, list_reverse(list(chuva_total_mm) OVER (
                   PARTITION BY nome_localidade
-                  ORDER BY mes, latitude NULLS LAST, longitude NULLS LAST, elevacao_m NULLS LAST, fuso_horario NULLS LAST
+                  ORDER BY mes, latitude NULLS LAST, longitude NULLS LAST, elevacao_m NULLS LAST,
+                           fuso_horario NULLS LAST
                   ROWS 11 PRECEDING)) AS rains
     FROM {{monthly_climate}}
 )

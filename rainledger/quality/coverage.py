@@ -15,6 +15,7 @@ from rainledger.functions.feeds import backfill_source, daily_source
 from rainledger.operators.frames import join_on
 from rainledger.operators.readings import HOURS_PER_DAY, measures_of
 from rainledger.operators.requests import DEFAULT_BACKFILL_MONTHS, default_range
+from rainledger.operators.series import with_gaps_filled
 from rainledger.schema import SITE
 
 LONGEST_FILLED_GAP_HOURS = 6
@@ -47,16 +48,15 @@ def find_gaps(readings: DataFrame) -> DataFrame:
 
 def fill_gaps(readings: DataFrame, measure: str, longest_gap: int = LONGEST_FILLED_GAP_HOURS) -> DataFrame:
     """A measure's values, plus ``interpolated`` ones on the straight line across each short gap."""
-    series = Window.partitionBy(*SITE).orderBy("hour")
-    value, span, step = F.col(measure).cast("double"), F.col("span"), F.col("step")
+    value, step = F.col(measure), F.col("step")
     known = (
-        readings.where(F.col(measure).isNotNull())
-        .select(*SITE, hour_number("medido_em").alias("hour"), measure)
-        .withColumns({"span": F.lead("hour").over(series) - F.col("hour"), "next": F.lead(measure).over(series)})
+        readings.where(value.isNotNull())
+        .select(*SITE, hour_number("medido_em").alias("hour"), value.cast("double").alias(measure))
+        .withColumn("next", F.lead(value).over(Window.partitionBy(*SITE).orderBy("hour")))
     )
-    missing = F.when(span - 1 <= longest_gap, span - 1).otherwise(0)
-    on_line = value + (F.col("next").cast("double") - value) * step / span
-    return known.withColumn("step", F.explode(F.sequence(F.lit(0), missing))).select(
+    hours = with_gaps_filled(known, SITE, F.col("hour"), lambda gap: F.when(gap <= longest_gap, gap).otherwise(0))
+    on_line = value + (F.col("next") - value) * step / (F.col("gap") + 1)
+    return hours.select(
         *SITE,
         from_hour_number(F.col("hour") + step).alias("medido_em"),
         F.when(step == 0, value).otherwise(on_line).alias(measure),

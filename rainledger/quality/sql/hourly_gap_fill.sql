@@ -1,6 +1,7 @@
 WITH known AS (
     SELECT latitude, longitude, medido_em, temperatura_c::DOUBLE AS value,
-           (lead(temperatura_c) OVER site)::DOUBLE AS next_value, date_diff('hour', medido_em, lead(medido_em) OVER site) AS span
+           (lead(temperatura_c) OVER site)::DOUBLE AS next_value,
+           date_diff('hour', medido_em, lead(medido_em) OVER site) AS span
     FROM {{latest_hourly}}
     WHERE temperatura_c IS NOT NULL
     WINDOW site AS (PARTITION BY latitude, longitude ORDER BY medido_em)

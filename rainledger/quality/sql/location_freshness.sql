@@ -4,7 +4,8 @@ WITH feeds AS (
     FROM {{timed_rows}}
     GROUP BY ALL
 ), aged AS (
-    SELECT *, (timezone('UTC', max(last_loaded_at) OVER ())::DATE - timezone('UTC', last_loaded_at)::DATE)::INTEGER AS days_behind
+    SELECT *, (timezone('UTC', max(last_loaded_at) OVER ())::DATE - timezone('UTC', last_loaded_at)::DATE)::INTEGER
+        AS days_behind
     FROM feeds
 )
 SELECT location_id, coalesce(loads, 0) AS loads, last_loaded_at, last_rain_reading, days_behind,

@@ -3,7 +3,7 @@ SELECT * EXCLUDE (medido_em),
            if(medido_em IS NULL, 'time', NULL),
            if(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, NULL, 'site'),
            if(NOT isnan(temperature_2m) AND (temperature_2m < -90 OR temperature_2m > 60), 'temperature', NULL),
-           if(NOT isnan(relativehumidity_2m) AND (relativehumidity_2m < 0 OR relativehumidity_2m > 100), 'humidity', NULL),
+           if(NOT isnan(relativehumidity_2m) AND relativehumidity_2m NOT BETWEEN 0 AND 100, 'humidity', NULL),
            if(NOT isnan(dewpoint_2m) AND dewpoint_2m > temperature_2m, 'dewpoint', NULL),
            if(precipitation < 0, 'rain', NULL),
            if(least(windspeed_10m, windgusts_10m) < 0, 'wind', NULL),

@@ -11,33 +11,34 @@ from rainledger.schema import SITE, SITE_HOUR, SITE_MONTH
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
-# Percentiles are off by at most 1/1000 in rank. Distinct counts have a standard error of 0.8 percent.
-_PERCENTILE_ACCURACY = 1000
-_SKETCH_LOG_SIZE = 14
+# These sizes keep percentiles within about 0.1 percent in rank, and give distinct counts a standard
+# error of 0.8 percent.
+_QUANTILE_SKETCH_SIZE = 4096
+_DISTINCT_SKETCH_BITS = 14
 
 
 def monthly_percentiles(readings: DataFrame, percents: Sequence[int] = PERCENTS) -> DataFrame:
-    """Approximate percentiles of each measure in each month, with the exact number of values."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = ", ".join(
-        f"struct('{name}' AS measure, count({name}) AS value_count,"
-        f" approx_percentile(double({name}), array({shares}), {_PERCENTILE_ACCURACY}) AS estimates)"
-        for name in measures_of(readings)
+    """Percentiles of each measure in each month from a KLL sketch, with the exact number of values."""
+    measures = measures_of(readings)
+    months = readings.groupBy(month_start("medido_em").alias("mes")).agg(
+        *(F.kll_sketch_agg_double(F.col(name).cast("double"), _QUANTILE_SKETCH_SIZE).alias(name) for name in measures)
     )
-    months = readings.groupBy(month_start("medido_em").alias("mes")).agg(F.expr(f"array({summaries}) AS summaries"))
-    estimates = months.select("mes", F.inline("summaries")).select(
-        "*", F.posexplode("estimates").alias("index", "estimate")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percent / 100 for percent in percents]))
+    return (
+        months.unpivot("mes", measures, "measure", "sketch")
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+        .where("value_count > 0")
+        .select("*", F.inline(F.arrays_zip(F.lit(list(percents)), estimates)).alias("percent", "estimate"))
+        .select("mes", "measure", "percent", "value_count", "estimate")
     )
-    percent = F.get(F.lit(list(percents)), "index")
-    return estimates.select("mes", "measure", percent.alias("percent"), "value_count", "estimate")
 
 
 def monthly_sketches(readings: DataFrame) -> DataFrame:
     """Per month, the row count and HyperLogLog sketches of its sites and site hours."""
     return readings.groupBy(month_start("medido_em").alias("mes")).agg(
         F.count("*").alias("row_count"),
-        F.hll_sketch_agg(F.xxhash64(*SITE), _SKETCH_LOG_SIZE).alias("sites"),
-        F.hll_sketch_agg(F.xxhash64(*SITE_HOUR), _SKETCH_LOG_SIZE).alias("site_hours"),
+        F.hll_sketch_agg(F.xxhash64(*SITE), _DISTINCT_SKETCH_BITS).alias("sites"),
+        F.hll_sketch_agg(F.xxhash64(*SITE_HOUR), _DISTINCT_SKETCH_BITS).alias("site_hours"),
     )
 
 

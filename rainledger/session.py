@@ -31,7 +31,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for this workload, unless one is active. The library runs on any session."""
     if active := SparkSession.getActiveSession():
         return active
-    spark = SparkSession.builder.appName("rainledger").config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    builder = SparkSession.builder.appName("rainledger")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     configured = spark.sparkContext.getConf()
     for key, value in SCAN_DEFAULTS.items():
         if not configured.contains(key):

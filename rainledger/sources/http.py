@@ -64,27 +64,28 @@ def _is_json(body: str) -> bool:
 
 @dataclass(frozen=True)
 class HttpService:
-    """Fetches the ``url`` of every request, with at most ``connections`` calls under way at once.
+    """Fetches the ``url`` of every request, over ``connections`` tasks or else one per core.
 
     ``token`` is sent as a header. ``access_key`` fills ``{api_key}`` in a URL at the moment of the
     call. Neither ever enters a column, a plan or a log.
     """
 
     policy: FetchPolicy
-    connections: int = 1
+    connections: int | None = None
     token: str | None = field(default=None, repr=False)
     access_key: str | None = field(default=None, repr=False)
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
 
     @classmethod
-    def from_environment(cls, policy: FetchPolicy, connections: int = 1) -> "HttpService":
+    def from_environment(cls, policy: FetchPolicy, connections: int | None = None) -> "HttpService":
         """A service that sends WEATHER_TOKEN, if that is set."""
         return cls(policy, connections, token=os.environ.get("WEATHER_TOKEN"))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
-        fetched = requests.repartition(self.connections).mapInArrow(self._fetch_partition, schema)
+        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
+        fetched = requests.repartition(tasks).mapInArrow(self._fetch_partition, schema)
         identified = fetched.withColumn("response_id", F.xxhash64(*requests.columns, "fetched_at"))
         return identified.select(*requests.columns, *EXCHANGE)
 

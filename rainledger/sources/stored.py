@@ -70,6 +70,7 @@ class StoredTable:
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
         self._part = part
+        self._seen = _Commit()
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
@@ -211,16 +212,20 @@ class StoredTable:
         names = [name for name in self._files.names(parent) if name.startswith(f"{PART}=")]
         return [_Folder(name.removeprefix(f"{PART}="), f"{parent}/{name}") for name in names]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010d}.json"
+
     def _last_commit(self) -> _Commit:
-        last = self._files.last_name(f"{self.root}/commits/*.json")
-        if last is None:
-            return _Commit()
-        stored = json.loads(self._files.read_text(f"{self.root}/commits/{last}"))
-        return _Commit(**{**stored, "folders": [_Folder(*folder) for folder in stored["folders"]]})
+        if self._files.exists(self._commit_path(self._seen.number + 1)):
+            last = self._files.last_name(f"{self.root}/commits/*.json")
+            stored = json.loads(self._files.read_text(f"{self.root}/commits/{last}"))
+            self._seen = _Commit(**{**stored, "folders": [_Folder(*folder) for folder in stored["folders"]]})
+        return self._seen
 
     def _commit(self, base: _Commit, schema: StructType, folders: list[_Folder], marks: Marks | None) -> None:
         commit = _Commit(base.number + 1, schema.toNullable().jsonValue(), folders, {**base.marks, **(marks or {})})
-        self._files.create_text(f"{self.root}/commits/{commit.number:010d}.json", json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
+        self._seen = commit
         self._publish(commit)
 
     def _publish(self, commit: _Commit) -> None:

@@ -2,13 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions import geo
 from rainledger.operators.frames import stack
 from rainledger.operators.proximity import Space, near_pairs
 from rainledger.operators.readings import HOURS_PER_DAY
+from rainledger.operators.series import with_gaps_filled
 from rainledger.schema import SITE, SITE_DAY
 from rainledger.session import materialize
 from rainledger.spatial.neighbours import NEIGHBOUR_RADIUS_KM
@@ -21,9 +22,7 @@ _NODE = ("node_latitude", "node_longitude")
 def fill_from_neighbours(rain_days: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """Estimate each missing or incomplete day within a site's record from near sites' complete days."""
     days = materialize(rain_days)
-    following = F.lead("data_medicao").over(Window.partitionBy(*SITE).orderBy("data_medicao"))
-    spaced = days.withColumn("span", F.coalesce(F.datediff(following, "data_medicao"), F.lit(1)))
-    calendar = spaced.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+    calendar = with_gaps_filled(days, SITE, F.unix_date("data_medicao")).select(
         *SITE,
         F.date_add("data_medicao", "step").alias("data_medicao"),
         F.when(F.col("step") == 0, F.col("rain_hours")).otherwise(0).alias("rain_hours"),

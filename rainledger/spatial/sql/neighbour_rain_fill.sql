@@ -3,7 +3,8 @@ WITH days AS (
     FROM {{latest_hourly}}
     GROUP BY ALL
 ), calendar AS (
-    SELECT latitude, longitude, unnest(generate_series(min(data_medicao), max(data_medicao), INTERVAL 1 DAY))::DATE AS data_medicao
+    SELECT latitude, longitude,
+           unnest(generate_series(min(data_medicao), max(data_medicao), INTERVAL 1 DAY))::DATE AS data_medicao
     FROM days
     GROUP BY latitude, longitude
 ), offers AS (

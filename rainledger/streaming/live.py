@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rainledger.operators.frames import stack
 from rainledger.sources.stored import JSON_OPTIONS, Marks, StoredTable
 from rainledger.sources.warehouse import Warehouse
 
@@ -52,4 +53,4 @@ class LiveTable(ABC):
             batch.write.format("noop").mode("append").save()
             return
         # A stateful stream's session has adaptive execution off. A union runs in its left side's session.
-        self.apply(spark.read.schema(batch.schema).parquet().unionByName(batch), {mark: batch_id})
+        self.apply(stack([spark.range(0).drop("id").limit(0), batch]), {mark: batch_id})

@@ -13,6 +13,10 @@ from rainledger.streaming.weather import CurrentConditions, DailyClimate
 _LOAD = ("_source", "_loaded_at")
 
 
+def _readings_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_bronze(spark, data_dir).drop("elevation", "timezone")
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze after every daily response has arrived in a JSON file and was loaded once or set aside."""
     ingest = BronzeIngest(Warehouse.scratch(spark), read_locations(spark, data_dir))
@@ -21,7 +25,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest weather at every site."""
-    return replay(CurrentConditions(Warehouse.scratch(spark)), read_bronze(spark, data_dir), _LOAD)
+    return replay(CurrentConditions(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), _LOAD)
 
 
 def stream_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +36,12 @@ def stream_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drought_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site months still in water stress once all loads and revisions have arrived."""
-    return replay(DroughtAlerts(Warehouse.scratch(spark)), read_bronze(spark, data_dir), _LOAD)
+    return replay(DroughtAlerts(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), _LOAD)
 
 
 def stream_heavy_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding 24-hour windows that still hold at least 50 mm once all revisions have arrived."""
-    return replay(HeavyRainAlerts(Warehouse.scratch(spark)), read_bronze(spark, data_dir), _LOAD)
+    return replay(HeavyRainAlerts(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), _LOAD)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

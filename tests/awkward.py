@@ -20,7 +20,7 @@ REMOTE_SITES = [(10.1, 179.9), (10.05, -179.95), (89.8, 10.0), (89.9, -170.0)]
 ODD_VALUES = [None, NAN, 0.0, -0.0, 0.004, 0.005, 0.15, -0.25, 1.005, 2.675, 1.1499999999999997, 360.0, 348.75]
 
 SOUND_BODIES = [
-    '{"hourly": {"time": ["2024-03-10T02:00", null], "precipitation": [1, 2.5e0]}, "latitude": 10.1, "longitude": 179.9}',
+    '{"hourly":{"time":["2024-03-10T02:00",null],"precipitation":[1,2.5e0]},"latitude":10.1,"longitude":179.9}',
     '\n{\n  "timezone": null,\n  "hourly": {"temperature_2m": [null, 20.05], "precipitation": null}\n}\n',
     '{"hourly": {"sky": ["fog", 3, {"a": 1}, true, [1]]}, "hourly_units": {"sky": 7}, "_more": [1]}',
     '{"hourly": {"Time": [1], "a.b": [2]}, "hourly_units": {"a.b": "µg/m³"}}',
@@ -68,12 +68,12 @@ def _raw_hourly(unreadable: bool) -> list[dict]:
             rows += raw_hours(start, hours, latitude=latitude, longitude=longitude, _source="meteo_far_backfill")
 
     sites = [(0.0, 0.0), (-0.0, 4e-7), (5.0000005, 5.0), (5.000001, 5.0), (NAN, 0.0), (None, 0.0)]
-    times = ["2023-03-12T02:00", "2023-03-12 02:00:00", "2023-03-12T03:00", "2023-03-12T03:30", "2023-12-31T23:00", None]
+    times = ["2023-03-12T02:00", "2023-03-12 02:00:00", "2023-03-12T03:00", "2023-03-12T03:30", "2023-12-31T23:00"]
     loads = ["1969-12-31T23:59:59.5", "2024-01-01T00:00", "2024-01-02T12:00", "2024-01-03T23:59:59", "2024-02-15T00:00"]
     for _ in range(600):
         latitude, longitude = chance.choice(sites)
         row = raw_row(
-            chance.choice(times),
+            chance.choice([*times, None]),
             **{name: chance.choice(ODD_VALUES[: chance.choice([2, 3, len(ODD_VALUES)])]) for name in VARIABLES},
             latitude=latitude,
             longitude=longitude,
@@ -85,8 +85,9 @@ def _raw_hourly(unreadable: bool) -> list[dict]:
         rows += [row] * chance.choice([1, 1, 3])
 
     if unreadable:
-        bad_times = ["", "soon", "2023-02-30T00:00", "2023-01-01", "2023-01-01T24:00", "2023-01-01T05:00:00Z", "2023-13"]
-        rows += [raw_row(time, precipitation=1.0, _source="meteo_zero") for time in [*bad_times, "2023-01-01T05:00\n"]]
+        bad_times = ["", "soon", "2023-02-30T00:00", "2023-01-01", "2023-01-01T24:00", "2023-01-01T05:00:00Z"]
+        bad_times += ["2023-13", "2023-01-01T05:00\n"]
+        rows += [raw_row(time, precipitation=1.0, _source="meteo_zero") for time in bad_times]
         rows += [raw_row(temperature_2m=value) for value in (99999.94, 99999.95, -INFINITY)]
         rows += [raw_row(temperature_2m=99999.9, shortwave_radiation=1e6), raw_row(latitude=1e4)]
     return rows

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from rainledger.session import build_session
 from rainledger.sources.warehouse import Warehouse
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,18 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def readable_tables(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The input tables plus odd rows that silver can still read."""
+    return awkward.write_tables(data_dir, tmp_path_factory.mktemp("readable"), unreadable=False)
+
+
+@pytest.fixture(scope="session")
+def dirty_tables(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The input tables plus odd rows, unreadable times and overflowing numbers included."""
+    return awkward.write_tables(data_dir, tmp_path_factory.mktemp("dirty"), unreadable=True)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

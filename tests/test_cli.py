@@ -14,7 +14,7 @@ def offline(monkeypatch):
     hourly = {"time": ["2024-03-01T00:00"], "precipitation": [20.0]}
     body = json.dumps({"latitude": -1.88, "longitude": -48.77, "hourly": hourly})
 
-    def service(policy, connections):
+    def service(policy, connections=None):
         return HttpService(policy, connections, transport=lambda *call: (200, body), sleep=lambda seconds: None)
 
     monkeypatch.setenv("WEATHER_URL", "https://weather.example/v1")
@@ -26,7 +26,7 @@ def test_a_warehouse_is_loaded_built_checked_and_compacted(spark, tmp_path, offl
         assert main([*arguments, "--warehouse", str(tmp_path)]) == 0
 
     def report():
-        return tuple(spark.sql("SELECT nome_localidade, chuva_total_mm, status_hidrico FROM gold.monthly_water").first())
+        return spark.sql("SELECT nome_localidade, chuva_total_mm, status_hidrico FROM gold.monthly_water").first()
 
     run("backfill", "2024-01-01", "2024-01-02", "--names", "moju")
     run("daily", "--date", "2024-03-01")

@@ -61,5 +61,6 @@ def test_wide_documents_agree_with_pandas(spark, data_dir):
 
 
 def test_a_repeated_variable_keeps_its_last_array(spark):
-    responses = frame(spark, [(1, 200, '{"hourly": {"a": [1, 2], "a": [3]}}')], "response_id int, status int, body string")
+    body = '{"hourly": {"a": [1, 2], "a": [3]}}'
+    responses = frame(spark, [(1, 200, body)], "response_id int, status int, body string")
     assert tuples(unpack_variables(responses)) == [(1, "a", 1, None, 3.0, None)]

@@ -5,6 +5,7 @@ import datetime
 import math
 import random
 from collections import defaultdict
+from decimal import Decimal
 from statistics import NormalDist, fmean
 
 import numpy as np
@@ -13,26 +14,27 @@ from pyspark.sql import functions as F
 
 from rainledger.crosscheck import statement
 from rainledger.models import forecasts, queries, unusual
+from rainledger.models.distributions import standardized_index
 from rainledger.models.linear import LinearModel
 from rainledger.models.zones import FEATURES, ZoneModel
-from rainledger.operators.readings import latest_readings
+from rainledger.operators.readings import latest_readings, usable_readings
 from rainledger.quality import queries as quality
-from rainledger.quality.summaries import sample_site_months
+from rainledger.quality.summaries import monthly_percentiles, sample_site_months
 from rainledger.schema import VARIABLES
 from rainledger.sources.dataset import read_bronze, read_latest
-from tests.support import assert_same_rows, bronze_frame, day, frame, raw_hours, run_sql, tuples
+from tests.support import assert_same_rows, bronze_frame, day, decimals, frame, raw_hours, run_sql, tuples
 
 
 def exact(name, data_dir, query="SELECT * FROM result"):
     return tuples(run_sql(f"WITH result AS ({statement(name)}) {query}", data_dir))
 
 
-def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    cells = "SELECT date_trunc('month', medido_em)::DATE AS mes, measures.* FROM result"
-    lists = f"SELECT mes, name, list(value::DOUBLE ORDER BY value) FROM (UNPIVOT ({cells}) ON * EXCLUDE mes) GROUP BY ALL"
-    values = {(mes, name): found for mes, name, found in exact("usable_readings", data_dir, lists)}
+def test_percentiles_are_within_half_a_percent_in_rank(spark, dirty_tables):
+    cells = "UNPIVOT (SELECT date_trunc('month', medido_em)::DATE AS mes, measures.* FROM result) ON * EXCLUDE mes"
+    lists = f"SELECT mes, name, list(value::DOUBLE ORDER BY value) FROM ({cells}) GROUP BY ALL"
+    values = {(mes, name): found for mes, name, found in exact("usable_readings", dirty_tables, lists)}
     estimates = defaultdict(dict)
-    for mes, measure, percent, count, estimate in tuples(quality.approx_measure_quantiles(spark, data_dir)):
+    for mes, measure, percent, count, estimate in tuples(quality.approx_measure_quantiles(spark, dirty_tables)):
         own = values[mes, measure]
         below, up_to = bisect.bisect_left(own, estimate), bisect.bisect_right(own, estimate)
         assert count == len(own) and below < up_to
@@ -43,24 +45,30 @@ def test_percentiles_are_within_half_a_percent_in_rank(spark, data_dir):
         assert [found[percent] for percent in (1, 5, 25, 50, 75, 95, 99)] == sorted(found.values())
 
 
-def test_distinct_counts_are_within_five_percent(spark, data_dir):
+def test_a_measure_without_values_has_no_percentiles(spark):
+    rows = raw_hours("2024-01-01", [{"precipitation": rain} for rain in (1.005, None, math.nan, 3.0, 3.0)])
+    found = monthly_percentiles(usable_readings(bronze_frame(spark, rows)), percents=[1, 50])
+    assert tuples(found) == [(day("2024-01-01"), "chuva_mm", 1, 3, 1.01), (day("2024-01-01"), "chuva_mm", 50, 3, 3.0)]
+
+
+def test_distinct_counts_are_within_five_percent(spark, dirty_tables):
     counts = """
         SELECT period, count(*), count(DISTINCT (latitude, longitude)), count(DISTINCT (latitude, longitude, medido_em))
         FROM (SELECT *, unnest([strftime(medido_em, '%Y-%m'), strftime(medido_em, '%Y'), 'all']) AS period FROM result)
         GROUP BY period ORDER BY period
     """
-    found = sorted(tuples(quality.approx_distinct_hours(spark, data_dir)))
-    for estimated, true in zip(found, exact("usable_readings", data_dir, counts), strict=True):
+    found = sorted(tuples(quality.approx_distinct_hours(spark, dirty_tables)))
+    for estimated, true in zip(found, exact("usable_readings", dirty_tables, counts), strict=True):
         assert estimated[:2] == true[:2]
         assert estimated[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
 
-def test_the_audit_sample_is_even_whole_and_repeatable(spark, data_dir):
+def test_the_audit_sample_is_even_whole_and_repeatable(spark, dirty_tables):
     months = defaultdict(set)
     columns = "SELECT latitude, longitude, medido_em, temperatura_c, chuva_mm FROM result"
-    for latitude, longitude, *reading in exact("latest_hourly", data_dir, columns):
+    for latitude, longitude, *reading in exact("latest_hourly", dirty_tables, columns):
         months[latitude, longitude, reading[0].date().replace(day=1)].add(tuple(reading))
-    sample, drawn = quality.audit_sample(spark, data_dir), defaultdict(dict)
+    sample, drawn = quality.audit_sample(spark, dirty_tables), defaultdict(dict)
     for row in tuples(sample):
         assert row[4] == len(months[row[:3]]) and row[5:] in months[row[:3]]
         drawn[row[:3]][row[5]] = row[3]
@@ -70,23 +78,24 @@ def test_the_audit_sample_is_even_whole_and_repeatable(spark, data_dir):
         shares = [fmean(is_early(reading[0]) for reading in months[key]) for key in months]
         expected = fmean(shares, weights=[len(drawn[key]) for key in months])
         assert fmean(is_early(at) for picks in drawn.values() for at in picks) == pytest.approx(expected, abs=0.03)
-    shuffled = read_bronze(spark, data_dir).repartition(5)
+    shuffled = read_bronze(spark, dirty_tables).repartition(5)
     assert_same_rows(sample_site_months(latest_readings(shuffled, "temperatura_c", "chuva_mm")), sample)
 
 
 def gamma_share(shape, x):
     """The regularised lower incomplete gamma function, by its power series."""
-    return sum(math.exp((shape + n) * math.log(x) - x - math.lgamma(shape + n + 1)) for n in range(3000)) if x > 0 else 0
+    terms = (math.exp((shape + n) * math.log(x) - x - math.lgamma(shape + n + 1)) for n in range(3000))
+    return sum(terms) if x > 0 else 0
 
 
-def test_the_rain_index_follows_each_pool_s_gamma(spark, data_dir):
+def test_the_rain_index_follows_each_pool_s_gamma(spark, dirty_tables):
     def pool_of(row):
         return math.floor(row[0]), math.floor(row[1]), row[2].month
 
-    months, pools = sorted(exact("covered_months", data_dir)), defaultdict(list)
+    months, pools = sorted(exact("covered_months", dirty_tables)), defaultdict(list)
     for month in months:
         pools[pool_of(month)].append(float(month[3]))
-    found = sorted(tuples(queries.standardized_rain_index(spark, data_dir)))
+    found = sorted(tuples(queries.standardized_rain_index(spark, dirty_tables)))
     assert [row[:4] for row in found] == [month[:4] for month in months]
     assert {row[-1] is None for row in found} == {True, False}
     for row in found:
@@ -101,32 +110,43 @@ def test_the_rain_index_follows_each_pool_s_gamma(spark, data_dir):
         assert list(row[4:]) == pytest.approx([len(pool), *fitted])
 
 
+def test_rainless_months_share_the_bottom_of_the_index(spark):
+    rains = enumerate(decimals("-0.1", "0", "10", "20", "30", "40", "50", "50"), 2001)
+    rows = [(Decimal("-0.3"), Decimal(0), day(f"{year}-01-01"), rain) for year, rain in rains]
+    months = frame(spark, rows, "latitude decimal(10,6), longitude decimal(10,6), mes date, rain_mm decimal(18,2)")
+    rainless = standardized_index(months).where("rain_mm <= 0").select("pool_size", "probability", "rain_index")
+    assert tuples(rainless) == [pytest.approx((8, 0.25, NormalDist().inv_cdf(0.25)))] * 2
+    assert standardized_index(months.where("rain_mm != 10")).where("probability IS NOT NULL").isEmpty()
+
+
 def assert_beats_base_rate(scored, examples, factor):
     """``examples`` are rows of site, date, ..., outcome; ``scored`` adds a probability to those of 2024."""
     base_rate = fmean(row[-1] for row in examples if row[2] < queries.TEST_FROM)
     found = sorted(tuples(scored))
     assert [row[:-1] for row in found] == sorted(row for row in examples if row[2] >= queries.TEST_FROM)
     assert all(0 <= row[-1] <= 1 for row in found)
-    assert fmean((row[-1] - row[-2]) ** 2 for row in found) < factor * fmean((base_rate - row[-2]) ** 2 for row in found)
+    outcomes, chances = np.array([row[-2:] for row in found], dtype=float).T
+    assert ((chances - outcomes) ** 2).mean() < factor * ((base_rate - outcomes) ** 2).mean()
 
 
-def test_the_rain_forecast_beats_the_base_rate(spark, data_dir):
+def test_the_rain_forecast_beats_the_base_rate(spark, dirty_tables):
     examples = """
         SELECT latitude, longitude, data_medicao, rain_mm > 0 FROM result
         SEMI JOIN (SELECT latitude, longitude, data_medicao + 1 AS data_medicao FROM result)
         USING (latitude, longitude, data_medicao)
     """
-    assert_beats_base_rate(queries.rain_tomorrow_model(spark, data_dir), exact("complete_days", data_dir, examples), 1)
+    scored = queries.rain_tomorrow_model(spark, dirty_tables)
+    assert_beats_base_rate(scored, exact("complete_days", dirty_tables, examples), 1)
 
 
-def test_the_drought_outlook_beats_the_base_rate(spark, data_dir):
+def test_the_drought_outlook_beats_the_base_rate(spark, dirty_tables):
     examples = """
         SELECT latitude, longitude, date_trunc('month', medido_em)::DATE,
                sum(chuva_mm) FILTER (day(medido_em) <= 10), sum(chuva_mm) < 120
         FROM result GROUP BY ALL HAVING count(chuva_mm) >= 480
     """
-    scored = queries.drought_outlook_model(spark, data_dir)
-    assert_beats_base_rate(scored, exact("latest_hourly", data_dir, examples), 0.9)
+    scored = queries.drought_outlook_model(spark, dirty_tables)
+    assert_beats_base_rate(scored, exact("latest_hourly", dirty_tables, examples), 0.9)
 
 
 def test_the_temperature_forecast_beats_yesterday(spark, data_dir):
@@ -161,6 +181,15 @@ def test_features_do_not_see_the_future(spark, data_dir, forecast, unknown_from,
     assert_same_rows(same, expected)
 
 
+def test_an_untrained_temperature_forecast_repeats_yesterday(spark, tmp_path):
+    values = [20.0, None, 22.0, *[math.nan] * 21, 25.0, 26.0, None]
+    readings = latest_readings(bronze_frame(spark, raw_hours("2024-01-01", [{"temperature_2m": it} for it in values])))
+    path = str(tmp_path / "model.json")
+    scored, evaluation = forecasts.backtest(forecasts.TEMPERATURE_TOMORROW, readings, queries.TEST_FROM, path)
+    assert tuples(scored.select("actual_c", "yesterday_c", "forecast_c")) == [(25, 20, 20.0)]
+    assert evaluation == (1, 5.0, 5.0)
+
+
 def test_models_without_two_outcomes_to_learn_from(spark, tmp_path):
     rows = frame(spark, [(1.0, True), (2.0, True)], "x double, y boolean")
     untrained = LinearModel.fit(rows.where("x > 5"), ["x"], F.col("y"), logistic=True)
@@ -171,7 +200,9 @@ def test_models_without_two_outcomes_to_learn_from(spark, tmp_path):
 
 
 def test_zones_are_tight_and_every_site_is_in_its_nearest(spark, data_dir):
-    means = "SELECT latitude, longitude, avg(temperatura_c), avg(umidade_pct), 24 * avg(chuva_mm) FROM result GROUP BY ALL"
+    means = """
+        SELECT latitude, longitude, avg(temperatura_c), avg(umidade_pct), 24 * avg(chuva_mm) FROM result GROUP BY ALL
+    """
     found = np.array(sorted(tuples(queries.climate_zones(spark, data_dir))), dtype=float)
     assert found[:, :5] == pytest.approx(np.array(sorted(exact("latest_hourly", data_dir, means)), dtype=float))
     features, zones = found[:, 2:5], found[:, 5].astype(int)

@@ -49,11 +49,12 @@ def test_nan_is_null_and_overflow_fails_unless_lenient(spark):
 
 def test_quotients_go_away_from_zero_on_a_half(spark):
     pairs = [(5, 2), (-5, 2), (7, 5), (-8, 5), (0, 3), (None, 0)]
-    assert evaluate(spark, pairs, "a bigint, b bigint", F.expr(rounded_quotient_sql("a", "b"))) == [3, -3, 1, -2, 0, None]
+    quotient = F.expr(rounded_quotient_sql("a", "b"))
+    assert evaluate(spark, pairs, "a bigint, b bigint", quotient) == [3, -3, 1, -2, 0, None]
 
 
 def test_percentages_are_rounded_only_once(spark):
-    pairs = [tuple(decimals(*pair)) for pair in [("-0.5", "1000.1"), ("-0.5", "1000.0"), ("1.0", "0.0"), ("1.0", "-1.0")]]
+    pairs = [tuple(decimals(*pair)) for pair in [("-0.5", "1000.1"), ("-0.5", "1000"), ("1", "0"), ("1", "-1")]]
     found = evaluate(spark, pairs, "a decimal(19,1), b decimal(18,1)", percent_of(F.col("a"), F.col("b")))
     assert found == decimals("0.0", "-0.1", None, None)
 
@@ -103,12 +104,13 @@ def test_json_is_read_strictly(spark):
 
 
 def test_request_urls_carry_the_place_range_and_units(spark):
-    request = (-2.42, -48.15, day("2024-01-31"), day("2024-02-28"))
+    request = (-0.0007, -48.15, day("2024-01-31"), day("2024-02-28"))
     schema = "latitude double, longitude double, start_date date, end_date date"
-    [url] = evaluate(spark, [request], schema, Endpoint("https://weather.example/v1", timezone="Etc/GMT+3").request_url())
+    endpoint = Endpoint("https://weather.example/v1", timezone="Etc/GMT+3")
+    [url] = evaluate(spark, [request], schema, endpoint.request_url())
     assert url.startswith("https://weather.example/v1?")
     assert {name: value for name, [value] in parse_qs(urlsplit(url).query).items()} == {
-        "latitude": "-2.42",
+        "latitude": "-0.0007",
         "longitude": "-48.15",
         "start_date": "2024-01-31",
         "end_date": "2024-02-28",

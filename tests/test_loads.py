@@ -39,7 +39,7 @@ def service(policy, answers=None):
         asked = dict(parse_qsl(urlsplit(url).query))
         return (answers or {}).get((asked["latitude"], asked["end_date"]), (200, payload(asked["end_date"])))
 
-    return HttpService(policy, transport=transport, sleep=lambda seconds: None)
+    return HttpService(policy, connections=2, transport=transport, sleep=lambda seconds: None)
 
 
 @pytest.fixture
