@@ -110,7 +110,7 @@ def plan_refetch(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     wanted = locations.select("location_id", "nome", F.explode(months).alias("mes"))
     start, end = F.greatest("mes", first), F.least(F.last_day("mes"), last)
     days = F.transform(F.sequence(F.lit(0), F.datediff(end, start)), lambda step: F.date_add(start, step))
-    lacking = wanted.join(_complete_days_per_name(bronze, locations, first), ["nome", "mes"], "left").select(
+    lacking = join_on(wanted, _complete_days_per_name(bronze, locations, first), ["nome", "mes"], "left").select(
         "location_id", F.array_except(days, F.coalesce("complete", F.array())).alias("lacking")
     )
 

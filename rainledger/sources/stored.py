@@ -71,6 +71,7 @@ class StoredTable:
         self.root = self._files.absolute(root)
         self._part = part
         self._seen = _Commit()
+        self._published_number = 0
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
@@ -187,7 +188,10 @@ class StoredTable:
 
     def publish(self) -> None:
         """Bring the catalog entry up to date, as needed in a session whose catalog started empty."""
-        self._publish(self._last_commit())
+        commit = self._last_commit()
+        if self.entry is not None and commit.number > self._published_number:
+            self._point_entry_at(commit)
+            self._published_number = commit.number
 
     def _refuse_existing(self) -> None:
         if self.exists:
@@ -226,11 +230,9 @@ class StoredTable:
         commit = _Commit(base.number + 1, schema.toNullable().jsonValue(), folders, {**base.marks, **(marks or {})})
         self._files.create_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
         self._seen = commit
-        self._publish(commit)
+        self.publish()
 
-    def _publish(self, commit: _Commit) -> None:
-        if self.entry is None or commit.schema is None:
-            return
+    def _point_entry_at(self, commit: _Commit) -> None:
         schema = StructType.fromJson(commit.schema)
         paths = [folder.path for folder in commit.folders]
         if not paths:
