@@ -20,8 +20,10 @@ from rainledger.operators.frames import literal_rows
 from rainledger.plans.adhoc import AdhocIngest, load_files
 from rainledger.plans.backfill import run_backfill
 from rainledger.plans.daily import run_daily
+from rainledger.plans.incremental import MonthlyReport
 from rainledger.plans.layers import MODELS, Layers
 from rainledger.plans.maintenance import compact
+from rainledger.schema import BRONZE_SCHEMA
 from rainledger.session import build_session
 from rainledger.sources.dataset import SCHEMAS, default_locations
 from rainledger.sources.http import HttpService
@@ -105,6 +107,13 @@ def _check(args: argparse.Namespace) -> int:
     return int(not all(check.passed for check in checks))
 
 
+def _refresh(args: argparse.Namespace) -> None:
+    """Take new loads into the live daily and monthly tables, without a rebuild."""
+    warehouse = _warehouse(args)
+    restated = MonthlyReport(warehouse, _locations(args)).refresh(warehouse.bronze.read())
+    print(f"Restated {restated.count()} monthly rows.")
+
+
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite bronze into month folders, and list the folders that are no longer in use."""
     bronze = _warehouse(args).bronze
@@ -112,6 +121,15 @@ def _compact(args: argparse.Namespace) -> None:
     print(*bronze.unused_folders(), sep="\n")
 
 
+def _import(args: argparse.Namespace) -> None:
+    """Append raw hourly rows that are kept in PostgreSQL to bronze."""
+    bronze = _warehouse(args).bronze
+    rows = Database.from_environment(bronze.spark).read(args.schema, args.table, args.split_by, instants=True)
+    bronze.create_if_absent(BRONZE_SCHEMA)
+    bronze.append(rows)
+    print(f"Bronze holds {bronze.read().count()} rows.")
+
+
 def _export(args: argparse.Namespace) -> None:
     """Copy a stored table to PostgreSQL."""
     warehouse = _warehouse(args)
@@ -172,8 +190,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("build", _build, stored, located, building).add_argument("--model", choices=MODELS, action="append")
     command("check", _check, stored, located).add_argument("--model", choices=MODELS, action="append")
+    command("refresh", _refresh, stored, located)
     command("compact", _compact, stored)
 
+    from_database = command("import", _import, stored)
+    from_database.add_argument("schema")
+    from_database.add_argument("table")
+    from_database.add_argument("--split-by", default="_loaded_at", help="column whose ranges are read in parallel")
+
     export = command("export", _export, stored)
     export.add_argument("layer")
     export.add_argument("table")

@@ -182,7 +182,10 @@ class DailyLoad:
         )
 
     def stored_runs(self) -> DataFrame:
-        """Each finished run with the rows found for it in bronze, and bronze's size up to that run."""
+        """Each finished run with the rows found for it in bronze, and bronze's size up to that run.
+
+        A run's rows are known by their folder, so after a compaction they count as earlier history.
+        """
         runs = sorted(self.finished.marks.items())
         found = dict(self.warehouse.bronze.rows_per_part().collect())
         stored = [found.pop(f"{_BATCH_PREFIX}{day}", 0) for day, _ in runs]

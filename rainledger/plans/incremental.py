@@ -17,9 +17,17 @@ from rainledger.operators.monthly import summarise_months, water_report
 from rainledger.operators.readings import keep_winners, precedence, usable_readings
 from rainledger.schema import MEASURE_NAMES, POINT_DAY, POINT_MONTH, SITE_HOUR
 from rainledger.session import materialize
-from rainledger.sources.stored import Marks
+from rainledger.sources.stored import Marks, StoredTable
 from rainledger.sources.warehouse import Warehouse
 
+# The mark under which a table keeps the newest load time it has taken in.
+_REACHED = "loaded_through_micros"
+
+
+def _is_new_to(table: StoredTable, load_time: str) -> Column:
+    reached = table.marks.get(_REACHED)
+    return F.lit(True) if reached is None else F.col(load_time) > F.timestamp_micros(F.lit(reached))
+
 
 class HourlyTable:
     """``silver.latest_hourly``: the winning reading of every site and hour."""
@@ -74,12 +82,12 @@ class DailyTable:
 
         Loads must reach bronze in the order of their load times; others have to go through :meth:`add`.
         """
-        if (reached := self.table.marks.get("loaded_through_micros")) is not None:
-            bronze = bronze.where(F.col("_loaded_at") > F.timestamp_micros(F.lit(reached)))
-        totals = materialize(day_totals(bronze, self._labels))
+        if self.table.parts and _REACHED not in self.table.marks:
+            raise RuntimeError("This table was filled batch by batch; a refresh would count those rows again.")
+        totals = materialize(day_totals(bronze.where(_is_new_to(self.table, "_loaded_at")), self._labels))
         newest = totals.agg(F.unix_micros(F.max("_last_loaded_at"))).first()[0]
         if newest is not None:
-            self._merge(totals, {"loaded_through_micros": newest})
+            self._merge(totals, {_REACHED: newest})
         elif not self.table.exists:
             self._merge(totals, None)
 
@@ -126,9 +134,21 @@ class MonthlyReport:
 
     def rebuild(self) -> None:
         """Compute the whole report from the stored days."""
-        self.table.replace(water_report(summarise_months(self.days.read()), self._needs))
+        report = water_report(summarise_months(self.days.read()), self._needs)
+        self.table.replace_parts(report, self.table.parts, self.days.table.marks)
+
+    def refresh(self, bronze: DataFrame) -> DataFrame:
+        """Take in bronze's new loads and return the restated rows.
+
+        The report keeps its own load time, so a stop between the two tables is made good next time.
+        """
+        self.days.refresh(bronze)
+        if not self.table.exists:
+            self.rebuild()
+        touched = self.days.table.read().where(_is_new_to(self.table, "_last_loaded_at"))
+        return self.restate(touched, self.days.table.marks)
 
-    def restate(self, touched: DataFrame) -> DataFrame:
+    def restate(self, touched: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Recompute the labels in ``touched``, upsert the rows that differ and return them.
 
         A label is recomputed whole, because a late month moves the rolling windows of those after it.
@@ -145,5 +165,5 @@ class MonthlyReport:
                 F.col("old.status_hidrico").alias("old_status_hidrico"),
             )
         )
-        self.table.upsert(restated.select(*new.columns), POINT_MONTH)
+        self.table.upsert(restated.select(*new.columns), POINT_MONTH, marks)
         return restated

@@ -48,6 +48,16 @@ class _Commit:
     marks: dict[str, int | str] = field(default_factory=dict)
 
 
+def _rebased(path: str, old_root: str, new_root: str) -> str:
+    return new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path
+
+
+def check_write_mode(mode: str) -> None:
+    """Raise unless the mode is one of :data:`WRITE_MODES`."""
+    if mode not in WRITE_MODES:
+        raise ValueError(f"Unknown write mode {mode!r}; choose one of {', '.join(WRITE_MODES)}.")
+
+
 class StoredTable:
     """A Parquet or JSON table under ``root``.
 
@@ -102,9 +112,9 @@ class StoredTable:
         folders = [folder for folder in commit.folders if parts is None or folder.part in parts]
         return self._scan(folders, StructType.fromJson(commit.schema))
 
-    def rows_per_part(self, parts: Collection[str] | None = None) -> DataFrame:
+    def rows_per_part(self) -> DataFrame:
         """``part`` and ``row_count``, counted from the files."""
-        files = self.read(parts).groupBy(F.col("_metadata.file_path").alias("path")).count()
+        files = self.read().groupBy(F.col("_metadata.file_path").alias("path")).count()
         part = F.regexp_extract("path", f"/{PART}=([^/]+)/[^/]+$", 1)
         return files.groupBy(part.alias("part")).agg(F.sum("count").alias("row_count"))
 
@@ -134,8 +144,7 @@ class StoredTable:
 
     def write(self, rows: DataFrame, mode: str = "append") -> None:
         """Write in one of :data:`WRITE_MODES`. Each creates the table if it is absent."""
-        if mode not in WRITE_MODES:
-            raise ValueError(f"Unknown write mode {mode!r}; choose one of {', '.join(WRITE_MODES)}.")
+        check_write_mode(mode)
         if mode == "fail":
             self._refuse_existing()
         if mode == "append":
@@ -181,10 +190,12 @@ class StoredTable:
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced or unfinished writes, which can go once no job is using the table."""
-        data = f"{self.root}/data"
-        paths = [folder.path for folder in self._last_commit().folders]
-        in_use = {path.removeprefix(f"{data}/").partition("/")[0] for path in paths}
-        return [f"{data}/{name}" for name in self._files.names(data) if name not in in_use]
+        in_use, unused = {folder.path for folder in self._last_commit().folders}, []
+        for name in self._files.names(f"{self.root}/data"):
+            write = f"{self.root}/data/{name}"
+            parts = {folder.path for folder in self._part_folders(write)}
+            unused += sorted(parts - in_use) if write in in_use or parts & in_use else [write]
+        return unused
 
     def publish(self) -> None:
         """Bring the catalog entry up to date, as needed in a session whose catalog started empty."""
@@ -223,12 +234,15 @@ class StoredTable:
         if self._files.exists(self._commit_path(self._seen.number + 1)):
             last = self._files.last_name(f"{self.root}/commits/*.json")
             stored = json.loads(self._files.read_text(f"{self.root}/commits/{last}"))
-            self._seen = _Commit(**{**stored, "folders": [_Folder(*folder) for folder in stored["folders"]]})
+            folders = [_Folder(part, _rebased(path, ".", self.root)) for part, path in stored["folders"]]
+            self._seen = _Commit(**{**stored, "folders": folders})
         return self._seen
 
     def _commit(self, base: _Commit, schema: StructType, folders: list[_Folder], marks: Marks | None) -> None:
         commit = _Commit(base.number + 1, schema.toNullable().jsonValue(), folders, {**base.marks, **(marks or {})})
-        self._files.create_text(self._commit_path(commit.number), json.dumps(asdict(commit)))
+        # The table's own folders are listed relative to it, so that it can be copied or moved.
+        listed = [(part, _rebased(path, self.root, ".")) for part, path in folders]
+        self._files.create_text(self._commit_path(commit.number), json.dumps({**asdict(commit), "folders": listed}))
         self._seen = commit
         self.publish()
 

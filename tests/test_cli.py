@@ -7,6 +7,8 @@ import pytest
 from rainledger.cli import main
 from rainledger.plans.queries import backfill_plan, live_fetch
 from rainledger.sources.http import HttpService
+from rainledger.sources.jdbc import Database
+from tests.support import assert_same_rows, bronze_frame, raw_row
 
 
 @pytest.fixture
@@ -38,6 +40,16 @@ def test_a_warehouse_is_loaded_built_checked_and_compacted(spark, tmp_path, offl
     run("check")
 
 
+def test_rows_from_a_database_are_refreshed_and_exported_back(spark, tmp_path, monkeypatch):
+    database, raw = Database.in_process(spark), bronze_frame(spark, [raw_row(precipitation=2.5)] * 2)
+    monkeypatch.setattr(Database, "from_environment", lambda session: database)
+    database.write(raw, "old", "raw")
+    for command in (["import", "old", "raw"], ["refresh"], ["export", "gold", "monthly_water_live"]):
+        assert main([*command, "--warehouse", str(tmp_path)]) == 0
+    assert_same_rows(spark.table("bronze.raw_hourly"), raw)
+    assert database.read("gold", "monthly_water_live").first().chuva_total_mm == 5
+
+
 def test_fetching_needs_the_service_s_address(spark, tmp_path, monkeypatch):
     monkeypatch.delenv("WEATHER_URL", raising=False)
     with pytest.raises(OSError, match="WEATHER_URL"):

@@ -52,6 +52,17 @@ def test_restating_reaches_later_months_and_equals_a_rebuild(spark, warehouse):
     upserted = report.table.read()
     report.rebuild()
     assert_same_rows(upserted, report.table.read())
+    with pytest.raises(RuntimeError, match="count those rows again"):
+        report.refresh(bronze_frame(spark, rows))
+
+
+def test_a_refresh_stopped_between_days_and_months_is_completed_by_the_next(spark, warehouse):
+    report = MonthlyReport(warehouse, default_locations(spark))
+    rows = [raw_row(precipitation=50.0, _loaded_at=EARLY), raw_row(precipitation=40.0, _loaded_at=LATE)]
+    assert report.refresh(bronze_frame(spark, rows[:1])).isEmpty()
+    report.days.refresh(bronze_frame(spark, rows))
+    restated = report.refresh(bronze_frame(spark, rows))
+    assert tuples(restated.select("old_status_hidrico", "status_hidrico")) == [("CRÍTICO", "ATENÇÃO")]
 
 
 def test_versions_reproduce_what_was_known(spark):

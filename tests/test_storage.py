@@ -1,6 +1,7 @@
 """Stored tables, bronze maintenance and the database sink."""
 
 import datetime
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -48,6 +49,7 @@ def test_upsert_rewrites_only_the_touched_parts(spark, warehouse):
     assert table.parts == ["a", "b", "c", "none"]
     assert stored(table) == [("a1", 5), ("a2", 2), ("b1", 3), ("c1", 7), (None, 6)]
     assert table.read(["b"]).inputFiles() == untouched
+    assert [folder.rpartition("=")[2] for folder in table.unused_folders()] == ["a", "none"]
     assert_same_rows(spark.table(table.entry.identifier), table.read())
     table.upsert(frame(spark, [], PAIRS), ["key"], scope=frame(spark, [("a2",), ("c1",)], "key string"))
     assert stored(table) == [("a1", 5), ("b1", 3), (None, 6)]
@@ -70,6 +72,13 @@ def test_the_later_of_two_overlapping_writers_is_refused(spark, tmp_path):
     assert stored(table) == [("b", 2)]
 
 
+def test_a_copied_table_uses_its_own_files(spark, tmp_path):
+    StoredTable(spark, str(tmp_path / "original")).append(frame(spark, [("a", 1)], PAIRS))
+    copy = StoredTable(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "copy")))
+    assert stored(copy) == [("a", 1)] and copy.unused_folders() == []
+    assert all("/copy/" in path for path in copy.read().inputFiles())
+
+
 def test_adopted_files_are_never_written_to(spark, tmp_path):
     archive = tmp_path / "old archive"
     bronze_frame(spark, [raw_row()]).write.parquet(str(archive))
