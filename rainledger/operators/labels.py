@@ -2,21 +2,25 @@
 
 The service answers with the coordinates of its own grid cell, not the requested point. A site takes
 the label of the first location, by ``location_id``, that lies within a square band around it.
-
-The join is SQL text because the silver view and DataFrame jobs both run it.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.operators.proximity import POINTS_PER_CELL, PointGrid, Space
 from rainledger.schema import SITE
 
+# Stores a frame as a table with the given name, and returns what SQL calls that table.
+Store = Callable[[str, DataFrame], str]
+
 UNKNOWN_LABEL = "Desconhecido"
 BAND_DEGREES = 0.05
 
-# The lookup is broadcast only if its measured size and its fullest cell are within these limits.
+# The locations are broadcast only if their measured size and their fullest cell are within these limits.
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 _PLACES_PER_CELL_LIMIT = 32
 _BYTES_PER_PLACE = 128
@@ -32,30 +36,6 @@ def _in_band(place: str) -> str:
     return " AND ".join(f"abs(site.{axis} - {place}.{axis}) < {BAND_DEGREES}D" for axis in SITE)
 
 
-_MATCH_SITES = f"""
-    SELECT site.latitude, site.longitude, sum(place.locations) AS matches,
-           min(place.location_id) AS location_id, min_by(place.label, place.location_id) AS label
-    FROM (SELECT DISTINCT latitude, longitude FROM {{rows}}) AS site
-    JOIN {{lookup}} AS place ON {_SAME_CELL} AND {_in_band("place")}
-    GROUP BY site.latitude, site.longitude
-"""
-
-# Null-safe keys let adaptive execution split a heavily reloaded site; see ``frames.join_on``.
-_LABEL_BY_SITE = f"""
-    SELECT site.*, coalesce(found.label, '{UNKNOWN_LABEL}') AS nome_localidade
-    FROM {{rows}} AS site
-    LEFT JOIN ({_MATCH_SITES}) AS found ON site.latitude <=> found.latitude AND site.longitude <=> found.longitude
-"""
-
-_LABEL_BY_BROADCAST = f"""
-    SELECT /*+ BROADCAST(place) */ site.*,
-           coalesce(get(filter(place.nearby, near -> {_in_band("near")}), 0).label, '{UNKNOWN_LABEL}')
-               AS nome_localidade
-    FROM {{rows}} AS site
-    LEFT JOIN {{lookup}} AS place ON {_SAME_CELL}
-"""
-
-
 def _listed_by_cell(places: DataFrame) -> DataFrame:
     for axis in SITE:
         low, high = (f"floor(({axis} {sign} {_REACH_DEGREES}D) * {_CELLS_PER_DEGREE})" for sign in "-+")
@@ -63,50 +43,102 @@ def _listed_by_cell(places: DataFrame) -> DataFrame:
     return places
 
 
-def _distinct_places(locations: DataFrame) -> DataFrame:
-    return locations.groupBy(*SITE).agg(
-        F.count("*").alias("locations"),
-        F.min("location_id").alias("location_id"),
-        F.min_by("label", "location_id").alias("label"),
-    )
+def distinct_places(locations: DataFrame) -> DataFrame:
+    """Each pair of coordinates with its number of locations as ``weight`` and their lowest id as ``rank``."""
+    return locations.groupBy(*SITE).agg(F.count("*").alias("weight"), F.min("location_id").alias("rank"))
 
 
-def match_sites(rows: DataFrame, locations: DataFrame) -> DataFrame:
-    """Each matched site with its number of ``matches`` and the winner's ``location_id`` and ``label``."""
-    return rows.sparkSession.sql(_MATCH_SITES, rows=rows, lookup=_listed_by_cell(_distinct_places(locations)))
+def _first_at_each_place(locations: DataFrame) -> DataFrame:
+    first = F.min(F.struct("location_id", "label"))
+    return locations.groupBy(*SITE).agg(first.alias("first")).select(*SITE, "first.*")
 
 
-@dataclass(frozen=True)
-class Labels:
-    """The locations, indexed by grid cell for labelling rows with raw ``latitude`` and ``longitude``."""
+def match_sites(rows: DataFrame, locations: DataFrame, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
+    """Add to each row the number of locations it ``matches``, the first one's id and ``nome_localidade``."""
+    grid = PointGrid(distinct_places(locations), Space.squares(SITE, BAND_DEGREES), points_per_cell=points_per_cell)
+    found = grid.near_totals(rows.select(*SITE).distinct()).select(
+        *SITE, F.col("near_weight").alias("matches"), F.col("near_rank").alias("location_id")
+    )
+    labelled = found.join(locations.select("location_id", F.col("label").alias("nome_localidade")), "location_id")
+    return rows.join(labelled, list(SITE), "left").fillna({"matches": 0, "nome_localidade": UNKNOWN_LABEL})
 
-    lookup: DataFrame
 
-    @classmethod
-    def index(cls, locations: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> "Labels":
-        """Measure the locations and build the lookup that suits their size.
+class Labels(ABC):
+    """The locations, prepared for labelling rows by their raw ``latitude`` and ``longitude``."""
 
-        A small, well-spread list becomes one row per cell and is broadcast, so labelling needs no
-        shuffle. Any other list is matched against the distinct sites, which are then joined back.
-        """
+    @staticmethod
+    def index(locations: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES) -> "Labels":
+        """Measure the locations and choose the way of labelling that suits them."""
         # Of locations at the same coordinates only the first can win, so a second try leaves out the rest.
-        for places in (locations, _distinct_places(locations)):
-            listed = _listed_by_cell(places)
-            cells = listed.groupBy("latitude_cell", "longitude_cell")
+        for places in (locations, _first_at_each_place(locations)):
+            cells = _listed_by_cell(places).groupBy("latitude_cell", "longitude_cell")
             sizes = cells.agg(
                 F.count("*").alias("places"), F.sum(F.octet_length("label") + _BYTES_PER_PLACE).alias("bytes")
             )
             fullest, total_bytes = sizes.agg(F.max("places"), F.sum("bytes")).first()
             if (fullest or 0) <= _PLACES_PER_CELL_LIMIT and (total_bytes or 0) <= broadcast_limit_bytes:
                 by_priority = F.sort_array(F.collect_list(F.struct("location_id", *SITE, "label")))
-                return cls(cells.agg(by_priority.alias("nearby")))
-        return cls(listed)
-
-    @property
-    def sql_template(self) -> str:
-        """The join as SQL in which ``{rows}`` and ``{lookup}`` stand for the two tables."""
-        return _LABEL_BY_BROADCAST if "nearby" in self.lookup.columns else _LABEL_BY_SITE
+                return BroadcastLabels(cells.agg(by_priority.alias("nearby")))
+        return JoinedLabels(locations)
 
+    @abstractmethod
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add ``nome_localidade``. No row is added or dropped."""
-        return rows.sparkSession.sql(self.sql_template, rows=rows, lookup=self.lookup)
+
+    @abstractmethod
+    def view_sql(self, table: str, store: Store) -> str:
+        """:meth:`apply` as SQL over a catalog table, which also labels the rows appended to it later."""
+
+
+@dataclass(frozen=True)
+class BroadcastLabels(Labels):
+    """For a small, well-spread list: a broadcast row per cell, so that labelling needs no shuffle."""
+
+    cells: DataFrame
+
+    _SQL = f"""
+        SELECT /*+ BROADCAST(place) */ site.*,
+               coalesce(get(filter(place.nearby, near -> {_in_band("near")}), 0).label, '{UNKNOWN_LABEL}')
+                   AS nome_localidade
+        FROM {{rows}} AS site
+        LEFT JOIN {{cells}} AS place ON {_SAME_CELL}
+    """
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.sparkSession.sql(self._SQL, rows=rows, cells=self.cells)
+
+    def view_sql(self, table: str, store: Store) -> str:
+        # The view gets its own copy of the cells, so the size that was measured cannot grow under it.
+        return self._SQL.format(rows=table, cells=store("label_cells", self.cells))
+
+
+@dataclass(frozen=True)
+class JoinedLabels(Labels):
+    """For a list of any size and density: the distinct sites are matched, then joined back to the rows."""
+
+    locations: DataFrame
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return match_sites(rows, self.locations).select(*rows.columns, "nome_localidade")
+
+    def view_sql(self, table: str, store: Store) -> str:
+        # A view cannot split crowded cells as it goes. It looks up the sites known today, and compares
+        # only those that appear before it is next published with the locations of their cell.
+        known = store("site_labels", self.apply(self.locations.sparkSession.table(table).select(*SITE).distinct()))
+        places = store("label_places", _listed_by_cell(_first_at_each_place(self.locations)))
+        return f"""
+            SELECT site.*, coalesce(found.label, '{UNKNOWN_LABEL}') AS nome_localidade
+            FROM {table} AS site
+            LEFT JOIN (
+                SELECT latitude, longitude, min_by(label, location_id) AS label
+                FROM (
+                    SELECT latitude, longitude, nome_localidade AS label, 0L AS location_id FROM {known}
+                    UNION ALL
+                    SELECT site.latitude, site.longitude, place.label, place.location_id
+                    FROM (SELECT DISTINCT latitude, longitude FROM {table}
+                          EXCEPT SELECT latitude, longitude FROM {known}) AS site
+                    JOIN {places} AS place ON {_SAME_CELL} AND {_in_band("place")}
+                )
+                GROUP BY latitude, longitude
+            ) AS found ON site.latitude = found.latitude AND site.longitude = found.longitude
+        """

@@ -90,16 +90,16 @@ def near_pairs(probes: DataFrame, points: DataFrame, space: Space, by: Sequence[
 class PointGrid:
     """Points at distinct positions, in cells that are split until none holds over ``points_per_cell``.
 
-    An optional ``weight`` column says how many rows a position stands for. Only points that agree on
-    the ``by`` columns are near each other.
+    A point may have a ``weight``, the number of rows it stands for, and an integer ``rank``. Only points
+    that agree on the ``by`` columns are near each other.
     """
 
     def __init__(self, points: DataFrame, space: Space, by: Sequence[str] = (), points_per_cell: int = POINTS_PER_CELL):
         self._space, self._by = space, list(by)
-        weighted = points if "weight" in points.columns else points.withColumn("weight", F.lit(1))
+        defaults = {name: F.lit(1) for name in ("weight", "rank") if name not in points.columns}
         clique = F.struct(*by, space.cell(1).alias("cell"))
         # Filtering afterwards keeps Spark from pushing the test, trigonometry and all, into the hourly scan.
-        self._points = materialize(weighted.withColumn("_clique", clique)).where(space.is_placed())
+        self._points = materialize(points.withColumns({**defaults, "_clique": clique})).where(space.is_placed())
         self._depth = self._levels_needed(points_per_cell)
 
     def nearest_candidates(self, probes: DataFrame, count: int, slack: float = 0.0) -> DataFrame:
@@ -118,33 +118,41 @@ class PointGrid:
             searches = materialize(promising.select(*searches.columns))
         return _meet_points(searches, self._points, self._space, self._by, self._depth)
 
+    def near_totals(self, probes: DataFrame) -> DataFrame:
+        """Each distinct probe that has points near it, with their summed ``near_weight`` and least ``near_rank``."""
+        blocks = self._near_blocks(probes.where(self._space.is_placed())).groupBy(*probes.columns)
+        return blocks.agg(F.sum("_weight").alias("near_weight"), F.min("_rank").alias("near_rank"))
+
     def clusters(self) -> DataFrame:
         """The points with their ``cluster``, shared along chains of near points, and their ``near_weight``.
 
         That is the summed weight of all points near this one, itself included.
         """
-        reached = materialize(
-            self._near_blocks()
-            .groupBy(*self._points.columns)
-            .agg(F.sum("_weight").alias("near_weight"), F.collect_set("_reached").alias("_reached"))
-        )
+        point = self._points.columns
+        blocks = self._near_blocks(self._points)
+        reached = materialize(blocks.groupBy(*point, "_reached").agg(F.sum("_weight").alias("_weight")))
         # Each level-1 cell is connected in itself, so the graph needs only cells, each with few neighbours.
-        edges = reached.select(F.col("_clique").alias("node"), F.explode("_reached").alias("neighbour"))
-        components = connected_components(edges).withColumnRenamed("node", "_clique")
-        labelled = reached.join(components, "_clique", "left").withColumn("cluster", F.coalesce("component", "_clique"))
-        return labelled.drop("_clique", "_reached", "component")
-
-    def _near_blocks(self) -> DataFrame:
-        """Each point with disjoint blocks of points that together are exactly those near it."""
-        columns, blocks = self._points.columns, []
-        searches = self._space.in_reachable_cells(self._points)
+        edges = reached.select(F.col("_clique").alias("node"), F.col("_reached").alias("neighbour"))
+        return (
+            reached.groupBy(*point)
+            .agg(F.sum("_weight").alias("near_weight"))
+            .join(connected_components(edges).withColumnRenamed("node", "_clique"), "_clique", "left")
+            .withColumn("cluster", F.coalesce("component", "_clique"))
+            .drop("_clique", "component")
+        )
+
+    def _near_blocks(self, probes: DataFrame) -> DataFrame:
+        """Each probe with disjoint blocks of points that together are exactly those near it."""
+        searches, blocks = self._space.in_reachable_cells(probes), []
         for level in range(1, self._depth + 1):
             boxes = materialize(self._meet_boxes(searches, level))
             wholly_near = self._space.is_near("_farthest")
-            blocks.append(boxes.where(wholly_near).select(*columns, "_weight", "_reached"))
+            blocks.append(boxes.where(wholly_near).select(*probes.columns, "_weight", "_rank", "_reached"))
             searches = boxes.where(~wholly_near).select(*searches.columns)
-        singles = _meet_points(searches, self._points, self._space, self._by, self._depth)
-        return stack([*blocks, singles.selectExpr(*columns, "other.weight AS _weight", "other._clique AS _reached")])
+        singles = _meet_points(searches, self._points, self._space, self._by, self._depth).selectExpr(
+            *probes.columns, "other.weight AS _weight", "other.rank AS _rank", "other._clique AS _reached"
+        )
+        return stack([*blocks, singles])
 
     def _meet_boxes(self, searches: DataFrame, level: int) -> DataFrame:
         """Move each search down to the occupied cells of this level that are not wholly out of its reach."""
@@ -152,6 +160,7 @@ class PointGrid:
         cells = [space.cell(level - 1).alias("_cell"), space.cell(level).alias("_child")]
         boxes = self._points.groupBy(*self._by, *cells, F.col("_clique").alias("_reached")).agg(
             F.sum("weight").alias("_weight"),
+            F.min("rank").alias("_rank"),
             F.struct(*(F.min(axis).alias(axis) for axis in space.axes)).alias("_low"),
             F.struct(*(F.max(axis).alias(axis) for axis in space.axes)).alias("_high"),
         )

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from rainledger.functions.names import quoted, text_literal
 from rainledger.operators.frames import join_on
-from rainledger.operators.labels import UNKNOWN_LABEL, match_sites
+from rainledger.operators.labels import match_sites
 from rainledger.operators.series import running_totals
 from rainledger.schema import SITE
 from rainledger.session import materialize
@@ -64,11 +64,5 @@ def audit_labels(bronze: DataFrame, locations: DataFrame) -> DataFrame:
     sites = materialize(
         bronze.groupBy(*SITE).agg(F.count("*").alias("row_count"), F.count_distinct("_source").alias("sources"))
     )
-    return sites.join(match_sites(sites, locations), list(SITE), "left").select(
-        *SITE,
-        F.zeroifnull("matches").alias("matches"),
-        "location_id",
-        F.coalesce("label", F.lit(UNKNOWN_LABEL)).alias("nome_localidade"),
-        "row_count",
-        "sources",
-    )
+    matched = match_sites(sites, locations)
+    return matched.select(*SITE, "matches", "location_id", "nome_localidade", "row_count", "sources")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rainledger.functions import geo
 from rainledger.functions.water import DEFAULT_NEEDS, HUNDREDTHS, WaterNeeds
 from rainledger.operators.frames import join_on
-from rainledger.operators.labels import BAND_DEGREES
+from rainledger.operators.labels import BAND_DEGREES, distinct_places
 from rainledger.operators.proximity import POINTS_PER_CELL, PointGrid, Space
 from rainledger.schema import SITE, SITE_MONTH
 from rainledger.session import materialize
@@ -39,10 +39,9 @@ def find_drought_regions(
 
 def group_overlapping(locations: DataFrame, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
     """Group the locations whose label bands overlap. A group is named after its lowest ``location_id``."""
-    places = locations.groupBy(*SITE).agg(F.count("*").alias("weight"), F.min("location_id").alias("lowest_id"))
-    grid = PointGrid(places, Space.squares(SITE, 2 * BAND_DEGREES), points_per_cell=points_per_cell)
+    grid = PointGrid(distinct_places(locations), Space.squares(SITE, 2 * BAND_DEGREES), points_per_cell=points_per_cell)
     members = materialize(grid.clusters())
-    groups = members.groupBy("cluster").agg(F.min("lowest_id").alias("group_id"), F.sum("weight").alias("group_size"))
+    groups = members.groupBy("cluster").agg(F.min("rank").alias("group_id"), F.sum("weight").alias("group_size"))
     return locations.join(join_on(members, groups, ["cluster"]), list(SITE), "left").select(
         "location_id",
         F.coalesce("group_id", "location_id").alias("group_id"),

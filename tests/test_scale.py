@@ -6,19 +6,19 @@ import math
 import random
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rainledger.history.versions import build_versions
-from rainledger.operators import silver
 from rainledger.operators.components import connected_components
 from rainledger.operators.frames import join_on
-from rainledger.operators.labels import Labels
+from rainledger.operators.labels import Labels, match_sites
 from rainledger.operators.readings import latest_readings
 from rainledger.operators.series import running_totals, with_trailing
+from rainledger.plans.layers import Layers
 from rainledger.session import overridden
-from rainledger.sources.dataset import read_bronze, read_locations
+from rainledger.sources.dataset import read_bronze, read_locations, table_path
+from rainledger.sources.warehouse import Warehouse
 from rainledger.spatial.neighbours import find_nearest
 from rainledger.spatial.regions import find_drought_regions, group_overlapping
 from tests.support import (
@@ -144,6 +144,17 @@ def test_overlapping_locations_in_a_crowd(spark):
     assert sorted(tuples(group_overlapping(locations, points_per_cell=3))) == expected
 
 
+def test_labels_in_a_crowd_of_both_sites_and_locations(spark):
+    sites, places = ([(float(north), round(float(east), 2)) for north, east in crowded_places(n, 100)] for n in (1, 2))
+    expected = []
+    for site in sites:
+        ids = [number for number, place in enumerate(places) if all(abs(a - b) < 0.05 for a, b in zip(site, place))]
+        expected.append((*site, len(ids), str(ids[0]) if ids else "Desconhecido"))
+    locations = locations_frame(spark, [(number, "", str(number), *place) for number, place in enumerate(places)])
+    found = match_sites(frame(spark, sites, "latitude double, longitude double"), locations, points_per_cell=8)
+    assert sorted(tuples(found.select("latitude", "longitude", "matches", "nome_localidade"))) == sorted(expected)
+
+
 def test_a_summary_joined_back_to_a_hot_key_is_split(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS filler")
     with overridden(spark, SMALL_LIMITS):
@@ -166,15 +177,10 @@ def test_copies_are_dropped_before_the_only_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in before_shuffle and "umidade_pct" not in before_shuffle
 
 
-@pytest.fixture
-def stored_labels(spark, data_dir, warehouse):
-    lookup = warehouse.state("lookup")
-    lookup.replace(Labels.index(read_locations(spark, data_dir)).lookup)
-    return Labels(lookup.read())
-
-
-def test_silver_needs_no_shuffle_and_reads_only_what_is_selected(spark, data_dir, stored_labels):
-    readings = silver.clean(read_bronze(spark, data_dir), stored_labels)
+def test_silver_needs_no_shuffle_and_reads_only_what_is_selected(spark, data_dir):
+    layers = Layers(Warehouse.scratch(spark, table_path(data_dir, "raw_hourly")), read_locations(spark, data_dir))
+    layers.publish("silver")
+    readings = layers.read("silver")
     with overridden(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         plan = executed_plan(readings.where("_source = 'meteo'").select("nome_localidade", "chuva_mm"))
     assert "hashpartitioning" not in plan and "Python" not in plan
