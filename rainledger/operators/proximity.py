@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import geo
 from rainledger.operators.components import connected_components
-from rainledger.operators.frames import stack
+from rainledger.operators.frames import stack, without_keys
 from rainledger.session import materialize
 
 # The widest cells are 2.25 reaches across, so a probe touches at most two per axis. Each level is four
@@ -120,39 +120,35 @@ class PointGrid:
 
     def near_totals(self, probes: DataFrame) -> DataFrame:
         """Each distinct probe that has points near it, with their summed ``near_weight`` and least ``near_rank``."""
-        blocks = self._near_blocks(probes.where(self._space.is_placed())).groupBy(*probes.columns)
-        return blocks.agg(F.sum("_weight").alias("near_weight"), F.min("_rank").alias("near_rank"))
+        searches, settled = self._space.in_reachable_cells(probes.where(self._space.is_placed())), []
+        for level in range(1, self._depth + 1):
+            boxes = materialize(self._meet_boxes(searches, level))
+            wholly_near = self._space.is_near("_farthest")
+            settled.append(boxes.where(wholly_near))
+            searches = boxes.where(~wholly_near).select(*searches.columns)
+        singles = _meet_points(searches, self._points, self._space, self._by, self._depth)
+        return (
+            stack([*settled, singles.selectExpr("*", "other.weight AS _weight", "other.rank AS _rank")])
+            .groupBy(*probes.columns)
+            .agg(F.sum("_weight").alias("near_weight"), F.min("_rank").alias("near_rank"))
+        )
 
     def clusters(self) -> DataFrame:
-        """The points with their ``cluster``, shared along chains of near points, and their ``near_weight``.
+        """The points with their ``cluster``, which is shared along chains of near points.
 
-        That is the summed weight of all points near this one, itself included.
+        Each level-1 cell is connected in itself, so the graph needs only cells, and the search between
+        two of them ends at the first link.
         """
-        point = self._points.columns
-        blocks = self._near_blocks(self._points)
-        reached = materialize(blocks.groupBy(*point, "_reached").agg(F.sum("_weight").alias("_weight")))
-        # Each level-1 cell is connected in itself, so the graph needs only cells, each with few neighbours.
-        edges = reached.select(F.col("_clique").alias("node"), F.col("_reached").alias("neighbour"))
-        return (
-            reached.groupBy(*point)
-            .agg(F.sum("_weight").alias("near_weight"))
-            .join(connected_components(edges).withColumnRenamed("node", "_clique"), "_clique", "left")
-            .withColumn("cluster", F.coalesce("component", "_clique"))
-            .drop("_clique", "component")
-        )
-
-    def _near_blocks(self, probes: DataFrame) -> DataFrame:
-        """Each probe with disjoint blocks of points that together are exactly those near it."""
-        searches, blocks = self._space.in_reachable_cells(probes), []
+        searches, link, links = self._space.in_reachable_cells(self._points), ["_clique", "_reached"], []
         for level in range(1, self._depth + 1):
             boxes = materialize(self._meet_boxes(searches, level))
-            wholly_near = self._space.is_near("_farthest")
-            blocks.append(boxes.where(wholly_near).select(*probes.columns, "_weight", "_rank", "_reached"))
-            searches = boxes.where(~wholly_near).select(*searches.columns)
-        singles = _meet_points(searches, self._points, self._space, self._by, self._depth).selectExpr(
-            *probes.columns, "other.weight AS _weight", "other.rank AS _rank", "other._clique AS _reached"
-        )
-        return stack([*blocks, singles])
+            links.append(boxes.where(self._space.is_near("_farthest")).select(*link).distinct())
+            searches = without_keys(boxes, links[-1], link).select(*searches.columns)
+        singles = _meet_points(searches, self._points, self._space, self._by, self._depth)
+        edges = stack([*links, singles.selectExpr("_clique", "other._clique AS _reached").distinct()])
+        components = connected_components(edges.toDF("node", "neighbour")).withColumnRenamed("node", "_clique")
+        labelled = self._points.join(components, "_clique", "left")
+        return labelled.withColumn("cluster", F.coalesce("component", "_clique")).drop("_clique", "component")
 
     def _meet_boxes(self, searches: DataFrame, level: int) -> DataFrame:
         """Move each search down to the occupied cells of this level that are not wholly out of its reach."""

@@ -39,10 +39,12 @@ def find_drought_regions(
 
 def group_overlapping(locations: DataFrame, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
     """Group the locations whose label bands overlap. A group is named after its lowest ``location_id``."""
-    grid = PointGrid(distinct_places(locations), Space.squares(SITE, 2 * BAND_DEGREES), points_per_cell=points_per_cell)
+    places = distinct_places(locations)
+    grid = PointGrid(places, Space.squares(SITE, 2 * BAND_DEGREES), points_per_cell=points_per_cell)
     members = materialize(grid.clusters())
     groups = members.groupBy("cluster").agg(F.min("rank").alias("group_id"), F.sum("weight").alias("group_size"))
-    return locations.join(join_on(members, groups, ["cluster"]), list(SITE), "left").select(
+    described = join_on(members, groups, ["cluster"]).join(grid.near_totals(places.select(*SITE)), list(SITE))
+    return locations.join(described, list(SITE), "left").select(
         "location_id",
         F.coalesce("group_id", "location_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
