@@ -57,7 +57,7 @@ def running_totals(amounts: DataFrame, position_bits: int = 64) -> DataFrame:
     """Add ``total``, the sum of ``amount`` up to each distinct bigint ``position``, over a whole table.
 
     Positions that share their high bits form a block, and the blocks' totals are summed the same way,
-    so no window ever holds more than 2**22 rows.
+    so no window ever holds more than 2**22 rows. Non-negative positions of fewer bits need fewer levels.
     """
     unsigned = F.col("position").bitwiseXOR(F.lit(_SIGN_BIT))
     blocked = amounts.withColumn("_block", F.shiftrightunsigned(unsigned, _BLOCK_BITS))

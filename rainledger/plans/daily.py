@@ -18,6 +18,7 @@ from rainledger.functions.urls import DEFAULT_ENDPOINT, Endpoint
 from rainledger.operators.frames import literal_rows
 from rainledger.operators.payloads import bronze_rows, parse_payloads
 from rainledger.operators.requests import DAILY_REQUEST, daily_requests
+from rainledger.operators.series import running_totals
 from rainledger.plans.layers import DERIVED_MODELS, Layers
 from rainledger.plans.report import LoadReport, report_load
 from rainledger.schema import BRONZE_SCHEMA
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 LOADED, FETCH_FAILED, LOAD_FAILED = "loaded", "fetch_failed", "load_failed"
 
 _BATCH_PREFIX = "daily-"
+_DATE_BITS = datetime.date.max.toordinal().bit_length()
 _VERDICT_SCHEMA = "run_date date, state string, reason string, row_count bigint"
 
 
@@ -87,7 +89,7 @@ class DailyLoad:
     """The steps that take daily runs into bronze. All state is stored, so any step can be repeated.
 
     ``audit.daily_requests`` has every request with its last HTTP status, and ``audit.daily_runs`` the
-    verdict on every attempt at a run.
+    latest verdict on every run.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -161,7 +163,7 @@ class DailyLoad:
             if verdict.state != LOADED:
                 log.warning("Run %s added nothing: %s (%s)", verdict.run_date, verdict.state, verdict.reason)
         if states := {str(verdict.run_date): verdict.state for verdict in verdicts}:
-            self.finished.append(literal_rows(self.warehouse.spark, verdicts, _VERDICT_SCHEMA), marks=states)
+            self.finished.upsert(literal_rows(self.warehouse.spark, verdicts, _VERDICT_SCHEMA), ["run_date"], states)
 
     def extract_report(self) -> DataFrame:
         """Every stored request with its outcome, and ``run_ok`` if no request of its run failed."""
@@ -186,15 +188,17 @@ class DailyLoad:
 
         A run's rows are known by their folder, so after a compaction they count as earlier history.
         """
-        runs = sorted(self.finished.marks.items())
-        found = dict(self.warehouse.bronze.rows_per_part().collect())
-        stored = [found.pop(f"{_BATCH_PREFIX}{day}", 0) for day, _ in runs]
-        total, rows = sum(found.values()), []
-        for (day, state), count in zip(runs, stored):
-            total += count
-            rows.append((day, state, count, total))
-        schema = "run_date date, state string, rows_stored bigint, bronze_total bigint"
-        return literal_rows(self.warehouse.spark, rows, schema)
+        runs = self.finished.read().select("run_date", "state", _batch_name().alias("part"))
+        # Rows that belong to no run take position 0, before every date.
+        position = F.zeroifnull(F.datediff("run_date", F.lit("0001-01-01")) + 1).cast("bigint")
+        parts = materialize(
+            runs.join(self.warehouse.bronze.rows_per_part(), "part", "full").select(
+                "run_date", "state", F.zeroifnull("row_count").alias("rows_stored"), position.alias("position")
+            )
+        )
+        totals = running_totals(parts.groupBy("position").agg(F.sum("rows_stored").alias("amount")), _DATE_BITS)
+        counted = parts.where("run_date IS NOT NULL").join(totals, "position")
+        return counted.select("run_date", "state", "rows_stored", F.col("total").alias("bronze_total")).sort("run_date")
 
 
 def run_daily(

@@ -104,7 +104,10 @@ def deduplicated_water_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checked_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every null check made while rebuilding all layers."""
-    return _layers(spark, data_dir).build()
+    layers = _layers(spark, data_dir)
+    report = layers.warehouse.table("audit", "layer_checks")
+    report.replace(layers.build())
+    return report.read()
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
