@@ -164,6 +164,7 @@ class DailyLoad:
                 log.warning("Run %s added nothing: %s (%s)", verdict.run_date, verdict.state, verdict.reason)
         if states := {str(verdict.run_date): verdict.state for verdict in verdicts}:
             self.finished.upsert(literal_rows(self.warehouse.spark, verdicts, _VERDICT_SCHEMA), ["run_date"], states)
+        self.finished.create_if_absent(_VERDICT_SCHEMA)
 
     def extract_report(self) -> DataFrame:
         """Every stored request with its outcome, and ``run_ok`` if no request of its run failed."""

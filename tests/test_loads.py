@@ -154,6 +154,12 @@ def test_a_stopped_daily_load_resumes_without_fetching_or_doubling(warehouse, lo
     assert tuples(restarted.stored_runs()) == [(RUN_DATES[0], "loaded", 4, 4), (RUN_DATES[1], "loaded", 4, 8)]
 
 
+def test_a_load_without_runs_reports_none(warehouse, locations):
+    load = DailyLoad(warehouse)
+    assert load.run(locations, stop, []) == (0, 0, 0)
+    assert load.stored_runs().isEmpty()
+
+
 def test_a_missing_landed_file_fails_only_its_run(warehouse, locations, tmp_path):
     run_dates = [*RUN_DATES, day("2024-03-03")]
     load = DailyLoad(warehouse)
