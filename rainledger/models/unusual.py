@@ -1,10 +1,14 @@
 """Rank the days that depart from their site's usual joint pattern of all ten measures.
 
 A day can be odd although each measure is ordinary, such as heavy rain under full sun. Its score is the
-Mahalanobis distance from the site's own pattern, after the yearly cycle is taken out. Spark reduces
-hours to days; each site's days, which the calendar bounds, are then fitted in one small NumPy step.
+Mahalanobis distance from the site's own pattern, after the yearly cycle is taken out. Every site has the
+same model, which starts from the pattern pooled over all sites and gives way to the site's own days as
+they accumulate. Spark reduces hours to days and pools them; each site's days, which the calendar bounds,
+are then fitted in one small NumPy step.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,16 +17,16 @@ from pyspark.sql import functions as F
 from rainledger.functions.statistics import exact_mean
 from rainledger.operators.readings import HOURS_PER_DAY
 from rainledger.schema import MEASURE_NAMES, RAIN, SITE, SITE_DAY, WIND_DIRECTION
-from rainledger.session import ship_with_tasks
-
-FEWEST_HOURS = 20
-FEWEST_DAYS = 30
+from rainledger.session import materialize, ship_with_tasks
 
 # The distance that one in a thousand normally distributed days exceeds, with ten features.
 UNUSUAL_SCORE = 5.44
 
-_BEARING = MEASURE_NAMES.index(WIND_DIRECTION.name)
-_FEWEST_DAYS_FOR_SEASONS = 180
+# How many of a site's own days count as much as the pooled level, no yearly cycle, and the pooled covariance.
+_LEVEL_PRIOR_DAYS = 0.1
+_CYCLE_PRIOR_DAYS = 2.0
+_COVARIANCE_PRIOR_DAYS = 10.0
+
 _CORE_SHARE = 0.95
 _REFITS = 3
 _SHRINKAGE = 0.05
@@ -31,78 +35,107 @@ _SMALLEST_DEVIATION = 0.02
 _SCORED = "latitude decimal(10,6), longitude decimal(10,6), data_medicao date, score double, main_measure string"
 
 
+@dataclass(frozen=True)
+class _Pattern:
+    """The mean of each feature over all sites, and how features vary together around their own site's means."""
+
+    means: np.ndarray
+    covariance: np.ndarray
+
+
 def day_features(readings: DataFrame) -> DataFrame:
-    """Per site and day, an array of the ten measures' means. A measure with too few hours is NaN in it."""
+    """Per site and day with any value, the ten measures' means as ``features`` and their ``hours``."""
     bearing = F.radians(WIND_DIRECTION.name)
     means = {name: exact_mean(name) for name in MEASURE_NAMES}
-    means[RAIN.name] = F.log1p(F.greatest(HOURS_PER_DAY * means[RAIN.name], F.lit(0.0)))
+    means[RAIN.name] = F.log1p(HOURS_PER_DAY * F.when(means[RAIN.name] < 0, 0.0).otherwise(means[RAIN.name]))
     means[WIND_DIRECTION.name] = F.atan2(F.sum(F.sin(bearing)), F.sum(F.cos(bearing)))
-    features = [F.when(F.count(name) >= FEWEST_HOURS, mean).otherwise(float("nan")) for name, mean in means.items()]
     days = readings.groupBy(*SITE, F.col("medido_em").cast("date").alias("data_medicao")).agg(
-        F.array(*features).alias("features")
+        F.array(*map(F.count, MEASURE_NAMES)).alias("hours"), *(mean.alias(name) for name, mean in means.items())
     )
-    return days.where(~F.isnan(F.array_min("features")))
+    # A bearing is taken as its angle from the site's prevailing wind, so that 359° and 1° are close.
+    site, bearing = Window.partitionBy(*SITE), F.col(WIND_DIRECTION.name)
+    turn = bearing - F.atan2(F.sum(F.sin(bearing)).over(site), F.sum(F.cos(bearing)).over(site))
+    turned = days.where(F.array_max("hours") > 0).withColumn(WIND_DIRECTION.name, F.atan2(F.sin(turn), F.cos(turn)))
+    return turned.select(*SITE_DAY, "hours", F.array(*MEASURE_NAMES).alias("features"))
 
 
-def _off_prevailing(bearings: np.ndarray) -> np.ndarray:
-    """Each bearing as its angle from the prevailing wind, so that 359° and 1° are close."""
-    arrows = np.cos(bearings) + 1j * np.sin(bearings)
-    return np.angle(arrows * np.nansum(arrows).conjugate())
+def _features_and_trust(days: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A few hours say little about a day's mean, so a feature counts by the square of its share of the day."""
+    features, hours = (np.stack(days[name].to_numpy()) for name in ("features", "hours"))
+    return np.nan_to_num(features), (hours / HOURS_PER_DAY) ** 2
 
 
-def _residuals(features: np.ndarray, day_numbers: np.ndarray, core: np.ndarray) -> np.ndarray:
-    """Each feature less its level and yearly cycle, in units of its spread over the core days."""
+def _site_moments(days: pa.Table) -> pa.Table:
+    features, trust = _features_and_trust(days)
+    weights, sums = (trust**2).sum(axis=0), (trust**2 * features).sum(axis=0)
+    centred = trust * (features - sums / np.where(weights > 0, weights, 1))
+    moments = np.vstack([weights, sums, centred.T @ centred]).ravel()
+    return pa.table({"place": np.arange(len(moments)), "moment": moments})
+
+
+def _pooled_pattern(days: DataFrame) -> _Pattern:
+    size = len(MEASURE_NAMES)
+    moments = np.zeros((size + 2, size))
+    per_site = days.groupBy(*SITE).applyInArrow(_site_moments, "place long, moment double")
+    for place, moment in per_site.groupBy("place").sum("moment").collect():
+        moments.flat[place] = moment
+    weights = np.where(moments[0] > 0, moments[0], 1)
+    return _Pattern(moments[1] / weights, moments[2:] / np.sqrt(np.outer(weights, weights)))
+
+
+def _residuals(offsets: np.ndarray, trust: np.ndarray, day_numbers: np.ndarray, core: np.ndarray) -> np.ndarray:
+    """What is left of each feature's offset from the pooled mean after a ridge fit of level and yearly cycle."""
     angle = 2 * np.pi * day_numbers / 365.25
-    cycle = np.column_stack([np.ones_like(angle), np.sin(angle), np.cos(angle)])
-    residuals = np.full_like(features, np.nan)
-    for column, values in enumerate(features.T):
-        fitted_on = core & ~np.isnan(values)
-        if fitted_on.sum() > 1:
-            terms = cycle if fitted_on.sum() >= _FEWEST_DAYS_FOR_SEASONS else cycle[:, :1]
-            left = values - terms @ np.linalg.lstsq(terms[fitted_on], values[fitted_on], rcond=None)[0]
-            residuals[:, column] = left / max(left[fitted_on].std(), _SMALLEST_DEVIATION)
-    return residuals
-
-
-def _contributions(residuals: np.ndarray, core: np.ndarray) -> np.ndarray:
+    terms = np.column_stack([np.ones_like(angle), np.sin(angle), np.cos(angle)])
+    prior = np.diag([_LEVEL_PRIOR_DAYS, _CYCLE_PRIOR_DAYS, _CYCLE_PRIOR_DAYS])
+    fitted = np.empty_like(offsets)
+    for column, values in enumerate(offsets.T):
+        weighted = terms.T * (core * trust[:, column] ** 2)
+        fitted[:, column] = terms @ np.linalg.solve(weighted @ terms + prior, weighted @ values)
+    return trust * (offsets - fitted)
+
+
+def _contributions(residuals: np.ndarray, trust: np.ndarray, core: np.ndarray, pooled: _Pattern) -> np.ndarray:
     """Each feature's term in each day's squared distance. A day is measured on the features it has."""
-    filled, known = np.nan_to_num(residuals), ~np.isnan(residuals)
-    correlation = (1 - _SHRINKAGE) * filled[core].T @ filled[core] / core.sum()
-    np.fill_diagonal(correlation, 1.0)
-    terms = np.zeros_like(filled)
+    weights = (trust[core] ** 2).sum(axis=0) + _COVARIANCE_PRIOR_DAYS
+    scatter = residuals[core].T @ residuals[core] + _COVARIANCE_PRIOR_DAYS * pooled.covariance
+    covariance = scatter / np.sqrt(np.outer(weights, weights))
+    covariance = (1 - _SHRINKAGE) * covariance + np.diag(_SHRINKAGE * np.diag(covariance) + _SMALLEST_DEVIATION**2)
+    terms, known = np.zeros_like(residuals), trust > 0
     for pattern in np.unique(known, axis=0):
         cells = np.ix_((known == pattern).all(axis=1), pattern)
-        terms[cells] = filled[cells] * (filled[cells] @ np.linalg.inv(correlation[np.ix_(pattern, pattern)]))
+        terms[cells] = residuals[cells] * (residuals[cells] @ np.linalg.inv(covariance[np.ix_(pattern, pattern)]))
     return terms
 
 
-def _score_site(days: pa.Table) -> pa.Table:
-    scores, measures = pa.nulls(len(days), pa.float64()), pa.nulls(len(days), pa.string())
-    if len(days) >= FEWEST_DAYS:
-        days = days.sort_by("data_medicao")
-        features = np.stack(days["features"].to_numpy())
-        features[:, _BEARING] = _off_prevailing(features[:, _BEARING])
-        day_numbers = days["data_medicao"].cast(pa.int32()).to_numpy()
-        core = np.ones(len(days), dtype=bool)
-        # Refitting without the oddest days keeps them from widening the pattern that should expose them.
-        for _ in range(_REFITS):
-            terms = _contributions(_residuals(features, day_numbers, core), core)
-            squared = terms.sum(axis=1)
-            core = squared <= np.quantile(squared, _CORE_SHARE)
-        scores = pa.array(np.sqrt(np.maximum(squared, 0.0)))
-        measures = pa.array(MEASURE_NAMES).take(terms.argmax(axis=1))
-    return days.select(SITE_DAY).append_column("score", scores).append_column("main_measure", measures)
+def _score_site(days: pa.Table, pooled: _Pattern) -> pa.Table:
+    days = days.sort_by("data_medicao")
+    features, trust = _features_and_trust(days)
+    day_numbers = days["data_medicao"].cast(pa.int32()).to_numpy()
+    core = np.ones(len(days), dtype=bool)
+    # Refitting without the oddest days keeps them from widening the pattern that should expose them.
+    for _ in range(_REFITS):
+        terms = _contributions(_residuals(features - pooled.means, trust, day_numbers, core), trust, core, pooled)
+        squared = terms.sum(axis=1)
+        core = squared <= np.quantile(squared, _CORE_SHARE)
+    scored = days.select(SITE_DAY).append_column("score", pa.array(np.sqrt(np.maximum(squared, 0.0))))
+    return scored.append_column("main_measure", pa.array(MEASURE_NAMES).take(terms.argmax(axis=1)))
 
 
 def rank_days(readings: DataFrame) -> DataFrame:
     """Every measured day with its ``score``, the measure that adds most to it, and its ``place`` at the site.
 
-    ``unusual`` marks the days worth a closer look. Sites with too few days to learn from get no scores.
+    ``unusual`` marks the days worth a closer look, and ``site_days`` says how much the site had to learn from.
     """
-    scored = day_features(readings).groupBy(*SITE).applyInArrow(_score_site, _SCORED)
-    place = F.row_number().over(Window.partitionBy(*SITE).orderBy(F.desc("score"), "data_medicao"))
+    days = materialize(day_features(readings))
+    pooled, site = _pooled_pattern(days), Window.partitionBy(*SITE)
+    scored = days.groupBy(*SITE).applyInArrow(lambda own: _score_site(own, pooled), _SCORED)
     return scored.withColumns(
-        {"place": F.when(F.col("score").isNotNull(), place), "unusual": F.zeroifnull("score") > UNUSUAL_SCORE}
+        {
+            "place": F.row_number().over(site.orderBy(F.desc("score"), "data_medicao")),
+            "unusual": F.col("score") > UNUSUAL_SCORE,
+            "site_days": F.count("*").over(site),
+        }
     )
 
 

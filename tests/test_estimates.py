@@ -233,9 +233,12 @@ def test_a_day_that_breaks_the_joint_pattern_ranks_first(spark):
         if number == 71:
             values["precipitation"] = None
         rows += raw_hours(str(day("2023-01-01") + datetime.timedelta(days=number)), [values] * 24)
-    rows += raw_hours("2023-01-01", [{"temperature_2m": 20.0}] * 24, latitude=9.0)
-    ranked = unusual.rank_days(latest_readings(bronze_frame(spark, rows))).orderBy("place").collect()
-    too_new, first = ranked[:2]
-    assert len(ranked) == 201 and (too_new.latitude, too_new.score, too_new.unusual) == (9, None, False)
+    # A new site with five whole days, one of them odd, and a single hour of a sixth.
+    at_new_site = [{"temperature_2m": 32.0 if hour // 24 == 2 else 20.0} for hour in range(121)]
+    rows += raw_hours("2023-01-01", at_new_site, latitude=9.0)
+    ranked = unusual.rank_days(latest_readings(bronze_frame(spark, rows))).orderBy("place", "latitude").collect()
+    first, at_new_site = ranked[:2]
+    assert len(ranked) == 206 and all(row.score >= 0 for row in ranked)
+    assert (at_new_site.data_medicao, at_new_site.site_days, at_new_site.unusual) == (day("2023-01-03"), 6, True)
     assert (first.data_medicao, first.unusual) == (day("2023-03-12"), True)
     assert first.main_measure.startswith("temperatura") and sum(row.unusual for row in ranked) <= 3
