@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import geo
 from rainledger.operators.components import connected_components
-from rainledger.operators.frames import stack, without_keys
-from rainledger.session import materialize
+from rainledger.operators.frames import join_on, stack, without_keys
+from rainledger.session import materialize, shuffle_partitions
 
 # The widest cells are 2.25 reaches across, so a probe touches at most two per axis. Each level is four
 # times finer, and from level 1 on all points of a cell are within reach of each other.
@@ -78,13 +78,20 @@ def _meet_points(searches: DataFrame, points: DataFrame, space: Space, by: Seque
     return met.where(space.is_near("distance")).drop("_cell")
 
 
-def near_pairs(probes: DataFrame, points: DataFrame, space: Space, by: Sequence[str] = ()) -> DataFrame:
-    """Each probe with every near point that agrees on ``by``, as the struct ``other`` and its ``distance``.
+def near_pairs(probes: DataFrame, points: DataFrame, space: Space, points_per_cell: int = POINTS_PER_CELL) -> DataFrame:
+    """Each probe with every near point, as the struct ``other`` and its ``distance``.
 
-    For results to which every neighbour contributes its own term. Otherwise use :class:`PointGrid`.
+    For results to which every neighbour contributes its own term. Otherwise use :class:`PointGrid`. A
+    crowded cell's points are dealt into shares of about ``points_per_cell``, which different tasks take.
     """
-    # Spark's size estimates ignore that the probes are repeated, so it must not choose to broadcast them.
-    return _meet_points(space.in_reachable_cells(probes).hint("merge"), points, space, by, level=0)
+    cells = points.withColumn("_cell", space.cell(0))
+    shares = cells.groupBy("_cell").agg(F.ceil(F.count("*") / points_per_cell).alias("_shares"))
+    dealt = join_on(cells, shares, ["_cell"]).withColumn("_share", F.pmod(F.xxhash64(*space.axes), "_shares"))
+    searches = join_on(space.in_reachable_cells(probes), shares, ["_cell"])
+    searches = searches.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    # The number of tasks is fixed because Spark would size them by the small inputs, not the large output.
+    searches = searches.repartition(shuffle_partitions(probes.sparkSession), "_share", "_cell").hint("merge")
+    return _meet_points(searches, dealt.drop("_cell", "_shares"), space, ["_share"], level=0).drop("_share", "_shares")
 
 
 class PointGrid:

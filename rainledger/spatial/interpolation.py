@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions import geo
+from rainledger.functions.clock import month_start
 from rainledger.operators.frames import stack
-from rainledger.operators.proximity import Space, near_pairs
 from rainledger.operators.readings import HOURS_PER_DAY
 from rainledger.operators.series import with_gaps_filled
 from rainledger.schema import SITE, SITE_DAY
 from rainledger.session import materialize
-from rainledger.spatial.neighbours import NEIGHBOUR_RADIUS_KM
+from rainledger.spatial.neighbours import NEIGHBOUR_RADIUS_KM, rain_by_month, site_pairs, with_neighbours_rain
 
 NODES_PER_DEGREE = 4
 
@@ -28,16 +28,20 @@ def fill_from_neighbours(rain_days: DataFrame, radius_km: float = NEIGHBOUR_RADI
         F.when(F.col("step") == 0, F.col("rain_hours")).otherwise(0).alias("rain_hours"),
     )
     complete = F.col("rain_hours") == HOURS_PER_DAY
-    gaps = calendar.where(~complete).withColumns(geo.position())
-    donors = days.where(complete).withColumns(geo.position()).select("data_medicao", "rain_mm", *geo.AXES)
-    donations = near_pairs(gaps, donors, Space.globe(radius_km), by=["data_medicao"])
+    gaps, donors = calendar.where(~complete), rain_by_month(days.where(complete))
+    gaps_by_month = gaps.groupBy(*SITE, month_start("data_medicao").alias("mes")).agg(
+        F.collect_list(F.struct("data_medicao", "rain_hours")).alias("gaps")
+    )
+    offers = with_neighbours_rain(gaps_by_month, site_pairs(gaps, donors, radius_km), donors)
+    rain = F.get("other_rain", F.day("data_medicao") - 1)
+    donations = offers.select("*", F.inline("gaps")).withColumn("rain_mm", rain).where("rain_mm IS NOT NULL")
     # Adding the bare gaps keeps those that no site can help.
     return (
         stack([donations, gaps])
         .groupBy(*SITE_DAY, "rain_hours")
         .agg(
             F.count("distance").alias("donors"),
-            geo.inverse_distance_mean(F.col("other.rain_mm"), geo.arc_km(F.col("distance"))).alias("estimate_mm"),
+            geo.inverse_distance_mean(F.col("rain_mm"), geo.arc_km(F.col("distance"))).alias("estimate_mm"),
         )
     )
 

@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import geo
+from rainledger.functions.clock import month_start
 from rainledger.operators.frames import join_on
 from rainledger.operators.proximity import POINTS_PER_CELL, PointGrid, Space, near_pairs
 from rainledger.schema import SITE
-from rainledger.session import materialize
+from rainledger.session import materialize, shuffle_partitions
 
 NEIGHBOUR_RADIUS_KM = 50
 FEWEST_SHARED_DAYS = 10
+OTHER_SITE = ("other_latitude", "other_longitude")
 
 # Distances are compared in whole metres, so the search must look a little beyond any exact bound.
 _ROUNDING_KM = 0.002
@@ -39,20 +41,44 @@ def find_nearest(
     return join_on(placed, nearest, geo.AXES).select("location_id", "place", *SITE, "distance_m")
 
 
+def site_pairs(probes: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
+    """Each distinct site of the probes with each near one of the points, and their ``distance``."""
+    here, there = (materialize(rows.select(*SITE).distinct().withColumns(geo.position())) for rows in (probes, points))
+    others = (F.col(f"other.{axis}").alias(name) for axis, name in zip(SITE, OTHER_SITE))
+    return near_pairs(here, there, Space.globe(radius_km)).select(*SITE, *others, "distance")
+
+
+def rain_by_month(days: DataFrame) -> DataFrame:
+    """Per site and ``mes``, an array with the ``rain`` of each day of the month, or null where it is not given."""
+    known = F.map_from_entries(F.collect_list(F.struct(F.day("data_medicao"), F.col("rain_mm").cast("double"))))
+    months = days.groupBy(*SITE, month_start("data_medicao").alias("mes")).agg(known.alias("rain"))
+    return materialize(months.withColumn("rain", F.expr("transform(sequence(1, 31), day -> rain[day])")))
+
+
+def with_neighbours_rain(months: DataFrame, pairs: DataFrame, rain: DataFrame) -> DataFrame:
+    """Repeat each site's months for every paired site that has rain in them, adding that as ``other_rain``."""
+    theirs = rain.select(*SITE, "mes", "rain").toDF(*OTHER_SITE, "mes", "other_rain")
+    tasks = shuffle_partitions(months.sparkSession)
+    paired = pairs.repartition(tasks, *SITE).hint("merge").join(months, list(SITE))
+    return paired.join(theirs, [*OTHER_SITE, "mes"])
+
+
 def correlate_rain(complete_days: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
     """The Pearson correlation of daily rain for each pair of near sites that share enough days.
 
-    Sites meet by cell and date, so a crowded cell is spread over as many tasks as it has days, and the
-    pairs are summed as they are made.
+    Each pair is found once, and meets its days a month at a time.
     """
-    days = materialize(complete_days.withColumns({"rain_mm": F.col("rain_mm").cast("double"), **geo.position()}))
-    here, there = F.col("rain_mm"), F.col("other.rain_mm")
+    months = rain_by_month(complete_days)
+    pairs = site_pairs(months, months, radius_km).where("(latitude, longitude) < (other_latitude, other_longitude)")
+    days = with_neighbours_rain(months, pairs, months).select(
+        *SITE, *OTHER_SITE, F.inline(F.arrays_zip("rain", "other_rain")).alias("here", "there")
+    )
+    here, there = F.col("here"), F.col("there")
     both_vary = (F.min(here) < F.max(here)) & (F.min(there) < F.max(there))
     correlation = F.covar_pop(here, there) / (F.stddev_pop(here) * F.stddev_pop(there))
     return (
-        near_pairs(days, days, Space.globe(radius_km), by=["data_medicao"])
-        .where("(latitude, longitude) < (other.latitude, other.longitude)")
-        .groupBy(*SITE, *(F.col(f"other.{axis}").alias(f"other_{axis}") for axis in SITE))
+        days.where(here.isNotNull() & there.isNotNull())
+        .groupBy(*SITE, *OTHER_SITE)
         .agg(
             F.count("*").alias("days"),
             F.count_if((here > 0) & (there > 0)).alias("both_rainy"),
