@@ -1,7 +1,8 @@
 """Load hourly weather into a warehouse and build reports on it.
 
-The service's address is read from WEATHER_URL, an optional token from WEATHER_TOKEN, the key for ad hoc
-URLs from API_KEY, and the database from DB_USER, DB_PASSWORD, DB_NAME, DB_HOST and DB_PORT.
+The service's address is read from WEATHER_URL, an optional token from WEATHER_TOKEN, further variables
+to ask for from WEATHER_VARIABLES, the key for ad hoc URLs from API_KEY, and the database from DB_USER,
+DB_PASSWORD, DB_NAME, DB_HOST and DB_PORT.
 """
 
 import argparse
@@ -14,21 +15,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.documents.loading import DocumentLoad
 from rainledger.functions.feeds import ADHOC_SOURCE
 from rainledger.functions.urls import Endpoint
 from rainledger.operators.frames import literal_rows
 from rainledger.plans.adhoc import AdhocIngest, load_files
 from rainledger.plans.backfill import run_backfill
+from rainledger.plans.compaction import compact
 from rainledger.plans.daily import run_daily
 from rainledger.plans.incremental import MonthlyReport
 from rainledger.plans.layers import MODELS, Layers
-from rainledger.plans.maintenance import compact
+from rainledger.plans.rollback import Rollback, faulty_loads
 from rainledger.schema import BRONZE_SCHEMA
 from rainledger.session import build_session
 from rainledger.sources.dataset import SCHEMAS, default_locations
-from rainledger.sources.http import HttpService
+from rainledger.sources.http import DEFAULT_CONNECTIONS, HttpService
 from rainledger.sources.jdbc import Database
-from rainledger.sources.service import BACKFILL_POLICY, DAILY_POLICY
+from rainledger.sources.service import ADHOC_POLICY, BACKFILL_POLICY, DAILY_POLICY
 from rainledger.sources.stored import WRITE_MODES
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming.ingest import BronzeIngest
@@ -63,22 +66,22 @@ def _daily(args: argparse.Namespace) -> int:
     """Fetch yesterday and today, append bronze and rebuild the layers. Exits with 1 if a run added nothing."""
     service, endpoint = HttpService.from_environment(DAILY_POLICY, args.connections), Endpoint.from_environment()
     run_dates = args.date or [datetime.date.today()]
-    options = {"retry_failed": True, "count_reloads": not args.count_once}
+    options = {"retry_failed": True, "count_reloads": not args.count_once, "keep_new_variables": args.new_variables}
     return int(run_daily(_warehouse(args), _locations(args), service, run_dates, endpoint, **options).failed > 0)
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """Load a range of history into bronze, skipping chunks that fail."""
     service, endpoint = HttpService.from_environment(BACKFILL_POLICY, args.connections), Endpoint.from_environment()
-    arguments = (args.start, args.end, args.names)
-    run_backfill(_warehouse(args), _locations(args), service, *arguments, backfill_id=args.resume, endpoint=endpoint)
+    options = {"backfill_id": args.resume, "endpoint": endpoint, "keep_new_variables": args.new_variables}
+    run_backfill(_warehouse(args), _locations(args), service, args.start, args.end, args.names, **options)
 
 
 def _adhoc(args: argparse.Namespace) -> int:
     """Load the payloads of URLs in which {api_key} stands for the key. Exits with 1 if a call failed."""
-    ingest = AdhocIngest(_warehouse(args), os.environ.get("API_KEY"))
+    ingest = AdhocIngest(_warehouse(args), os.environ.get("API_KEY"), args.new_variables)
     urls = literal_rows(ingest.warehouse.spark, [[url] for url in args.urls], "url string")
-    return int(ingest.run(urls).failed > 0)
+    return int(ingest.run(urls, HttpService(ADHOC_POLICY, args.connections)).failed > 0)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -110,17 +113,31 @@ def _check(args: argparse.Namespace) -> int:
 def _refresh(args: argparse.Namespace) -> None:
     """Take new loads into the live daily and monthly tables, without a rebuild."""
     warehouse = _warehouse(args)
-    restated = MonthlyReport(warehouse, _locations(args)).refresh(warehouse.bronze.read())
+    restated = MonthlyReport(warehouse, _locations(args)).refresh(warehouse.bronze)
     print(f"Restated {restated.count()} monthly rows.")
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite bronze into month folders, and list the folders that are no longer in use."""
+    """Move bronze's new rows into month folders, and list the folders that are no longer in use."""
     bronze = _warehouse(args).bronze
     compact(bronze)
     print(*bronze.unused_folders(), sep="\n")
 
 
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take loads out of bronze, keep them in audit.withdrawn_rows, and repair the gold tables."""
+    layers = Layers(_warehouse(args), _locations(args), count_reloads=not args.count_once)
+    loads = faulty_loads(layers.read("bronze")) if args.faulty else layers.warehouse.spark.read.parquet(args.loads)
+    Rollback(layers).withdraw(loads)
+
+
+def _documents(args: argparse.Namespace) -> None:
+    """Append a Parquet table of saved JSON documents of any shape to bronze.documents."""
+    warehouse = _warehouse(args)
+    saved = warehouse.spark.read.schema(SCHEMAS["weather_documents"]).parquet(args.path)
+    DocumentLoad(warehouse).append(saved, args.source)
+
+
 def _import(args: argparse.Namespace) -> None:
     """Append raw hourly rows that are kept in PostgreSQL to bronze."""
     bronze = _warehouse(args).bronze
@@ -159,7 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     stored, located, fetching, building = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     stored.add_argument("--warehouse", required=True, help="folder that holds the tables")
     located.add_argument("--locations", help="Parquet table of locations, instead of the built-in four")
-    fetching.add_argument("--connections", type=int, help="calls under way at once, by default one per core")
+    fetching.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="calls under way at once")
+    fetching.add_argument("--new-variables", action="store_true", help="give unknown hourly variables a bronze column")
     building.add_argument("--count-once", action="store_true", help="let gold count only each hour's last load")
     date = datetime.date.fromisoformat
 
@@ -177,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--names", help="comma-separated short names, by default all locations")
     backfill.add_argument("--resume", type=int, metavar="ID", help="fetch only what this backfill is still owed")
 
-    command("adhoc", _adhoc, stored).add_argument("urls", nargs="+")
+    command("adhoc", _adhoc, stored, fetching).add_argument("urls", nargs="+")
 
     load = command("load", _load, stored)
     load.add_argument("path", help="file, folder or pattern")
@@ -193,6 +211,14 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, stored, located)
     command("compact", _compact, stored)
 
+    withdrawn = command("withdraw", _withdraw, stored, located, building).add_mutually_exclusive_group(required=True)
+    withdrawn.add_argument("--loads", help="Parquet table with the _source and _loaded_at of each load")
+    withdrawn.add_argument("--faulty", action="store_true", help="every load that holds an impossible measure")
+
+    documents = command("documents", _documents, stored)
+    documents.add_argument("path")
+    documents.add_argument("--source", default=ADHOC_SOURCE, help="tag for the _source column")
+
     from_database = command("import", _import, stored)
     from_database.add_argument("schema")
     from_database.add_argument("table")

@@ -1,28 +1,44 @@
 """Long, wide and summary views of the records that :func:`split_records` finds."""
 
-from collections.abc import Iterable
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
-from rainledger.session import materialize
+from rainledger.functions.names import ORIGINAL_NAME, column_names
+from rainledger.session import materialize, ship_with_tasks
 
-MAX_WIDE_COLUMNS = 1000
+RECORD_KEY = ("document_id", "record_no")
 
-_RECORD_KEY = ("document_id", "record_no")
-_OVERFLOW = "_other"
 _KINDS = ("array", "boolean", "number", "string")
+_CELLS_PER_BATCH = 2_000_000
 
 
 def malformed_documents(records: DataFrame) -> DataFrame:
-    """The ``document_id`` of each body that is missing or not valid JSON."""
-    return records.where("record_no IS NULL").select("document_id")
+    """The ``document_id`` and ``problem`` of each body that could not be read."""
+    return records.where("record_no IS NULL").select("document_id", "problem")
+
+
+def _paths(records: DataFrame) -> DataFrame:
+    return records.select(*RECORD_KEY, F.explode("leaves").alias("path", "values"))
+
+
+def colliding_paths(records: DataFrame) -> DataFrame:
+    """The ``kinds`` and ``texts`` of all leaves that share a ``path`` in a record. A column holds only one."""
+    shared = _paths(records).where("size(values) > 1")
+    return shared.selectExpr(*RECORD_KEY, "path", "values.kind AS kinds", "values.text AS texts")
 
 
 def long_table(records: DataFrame) -> DataFrame:
     """One row per record and leaf, with its ``path``, ``kind`` and value."""
-    paths = records.select(*_RECORD_KEY, F.explode("leaves").alias("path", "values"))
-    return paths.select(*_RECORD_KEY, "path", F.inline("values")).drop("array_json")
+    text = F.when(F.col("kind").isin("string", "boolean"), F.col("text")).alias("text_value")
+    leaves = _paths(records).select("*", F.inline("values"))
+    return leaves.select(*RECORD_KEY, "path", "kind", text, "number_value", "array_length")
 
 
 def _count_paths(records: DataFrame) -> DataFrame:
@@ -44,39 +60,50 @@ def profile_paths(records: DataFrame) -> DataFrame:
     return paths.where("path IS NOT NULL").select("path", total.alias("records"), "present", "non_null", "kinds")
 
 
-def _column_names(paths: Iterable[str]) -> list[str]:
-    """The paths, with ``#2`` and so on added to any that Spark could not tell from an earlier column."""
-    taken, names = {"", _OVERFLOW, *_RECORD_KEY}, []
-    for path in paths:
-        name, copy = path, 1
-        while name.lower() in taken:
-            copy += 1
-            name = f"{path}#{copy}"
-        taken.add(name.lower())
-        names.append(name)
-    return names
-
-
-def _cell(values: Column, kinds: str) -> Column:
-    leaf = F.try_element_at(values, F.lit(-1))
-    if kinds == "number":
-        return leaf["number_value"]
-    if kinds == "boolean":
-        return leaf["text_value"].cast("boolean")
-    return F.coalesce(leaf["text_value"], leaf["array_json"], leaf["number_value"].cast("string"))
-
-
-def wide_table(records: DataFrame, max_columns: int = MAX_WIDE_COLUMNS) -> DataFrame:
-    """One row per record and one dotted column per path found in any of them.
-
-    A path that only holds numbers, or only booleans, gets that type. Others are text, with arrays whole
-    as JSON. If there are more than ``max_columns`` paths, the rarest go into the map ``_other``.
-    """
-    paths = _count_paths(records).where("path IS NOT NULL").orderBy(F.desc("present"), "path")
-    commonest = paths.select("path", "kinds").take(max_columns + 1)
-    kinds = dict(sorted(commonest[:max_columns]))
-    columns = [_cell(F.col("leaves")[path], kinds[path]).alias(name) for path, name in zip(kinds, _column_names(kinds))]
-    if len(commonest) > max_columns:
-        rare = F.map_filter("leaves", lambda path, _: ~path.isin(list(kinds)))
-        columns.append(F.transform_values(rare, lambda _, values: _cell(values, "string")).alias(_OVERFLOW))
-    return records.where("record_no IS NOT NULL").select(*_RECORD_KEY, *columns)
+def path_types(records: DataFrame) -> dict[str, pa.DataType]:
+    """Every path in order, with the narrowest of bigint, double, boolean and text that keeps all its values exact."""
+    tests = {pa.int64(): "fits_bigint", pa.float64(): "fits_double", pa.bool_(): "kind = 'boolean'"}
+    fitting = (F.expr(f"every(({test}) IS TRUE) FILTER (WHERE kind != 'null')") for test in tests.values())
+    paths = _paths(records).select("path", F.inline("values")).groupBy("path").agg(*fitting).collect()
+    return {path: next((kind for kind, fit in zip(tests, fits) if fit), pa.string()) for path, *fits in sorted(paths)}
+
+
+def chosen_leaves() -> Column:
+    """A record's one leaf for each path: the last that is not null, or else null."""
+
+    def chosen(_: Column, values: Column) -> Column:
+        return F.try_element_at(F.filter(values, lambda leaf: leaf["kind"] != "null"), F.lit(-1))
+
+    return F.transform_values("leaves", chosen)
+
+
+def _spread(batches: Iterator[pa.RecordBatch], types: Mapping[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    """Deal each row's ``texts`` to the columns of its ``paths``, looking every leaf up only once."""
+    known, step = pa.array(types, pa.string()), _CELLS_PER_BATCH // (len(types) + 1) + 1
+    for rows in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        texts, sources = rows["texts"].flatten(), np.full((len(types), len(rows)), -1)
+        owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["paths"]))
+        sources[pc.index_in(rows["paths"].flatten(), known).to_numpy(), owners] = np.arange(len(texts))
+        cells = (texts.take(pa.array(own, mask=own < 0)).cast(kind) for own, kind in zip(sources, types.values()))
+        columns = [*rows.drop_columns(["paths", "texts"]).columns, *cells]
+        yield pa.record_batch(columns, [str(number) for number in range(len(columns))])
+
+
+def spread_paths(
+    records: DataFrame, leading: list[Column | str], types: Mapping[str, pa.DataType], stored: StructType | None = None
+) -> DataFrame:
+    """One row per record: the leading columns, then one for each path, named as in the ``stored`` schema."""
+    texts = F.map_values(chosen_leaves())["text"].alias("texts")
+    rows = records.where("record_no IS NOT NULL").select(*leading, F.map_keys("leaves").alias("paths"), texts)
+    first = rows.drop("paths", "texts").schema
+    names = column_names(types, stored or first)
+    added = (StructField(names[path], from_arrow_type(types[path]), True, {ORIGINAL_NAME: path}) for path in types)
+    return rows.mapInArrow(lambda batches: _spread(batches, types), StructType([*first, *added]))
+
+
+def wide_table(records: DataFrame) -> DataFrame:
+    """One row per record and one dotted, typed column per path found in any of them. Arrays stay whole, as JSON."""
+    return spread_paths(records, list(RECORD_KEY), path_types(records))
+
+
+ship_with_tasks(__name__)

@@ -1,28 +1,25 @@
 """The JSON explorations, run over a folder of input tables."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.documents import flatten
+from rainledger.documents.loading import DocumentLoad, report_problems
+from rainledger.documents.observations import measure_agreement, station_observations
 from rainledger.documents.records import split_records
 from rainledger.documents.variables import unpack_variables, variable_drift
+from rainledger.operators.readings import usable_readings
 from rainledger.session import materialize
-from rainledger.sources.dataset import read_table
+from rainledger.sources.dataset import read_bronze, read_table
 from rainledger.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def flatten_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaf of every saved document. Also stores the wide table and the list of malformed ones."""
+    """Every leaf of every saved document. Also stores the wide table and the lists of problems."""
     records = materialize(split_records(read_table(spark, data_dir, "weather_documents")))
     warehouse = Warehouse.scratch(spark)
     warehouse.table("silver", "documents").replace(flatten.wide_table(records))
-    malformed = warehouse.table("audit", "malformed_documents")
-    malformed.replace(flatten.malformed_documents(records))
-    if count := malformed.read().count():
-        log.warning("%d documents are not valid JSON; %s lists them", count, malformed.entry.identifier)
+    report_problems(warehouse, records)
     return flatten.long_table(records)
 
 
@@ -31,6 +28,23 @@ def wide_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.wide_table(materialize(split_records(read_table(spark, data_dir, "weather_documents"))))
 
 
+def document_bronze_load(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Each record's lineage and filled paths, after the documents were appended to bronze in batches by age."""
+    documents, load = read_table(spark, data_dir, "weather_documents"), DocumentLoad(Warehouse.scratch(spark))
+    saved = F.unix_micros("saved_at")
+    ends = documents.agg(F.percentile_approx(saved, [(batch + 1) / batches for batch in range(batches)])).first()[0]
+    batch_no = sum((F.when(saved > end, 1).otherwise(0) for end in (ends or [])[:-1]), F.lit(0))
+    for batch in range(batches):
+        load.append(documents.where(batch_no == batch))
+    return load.filled_paths()
+
+
+def observation_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bias and error of the service's weather against each station's saved observations, by measure."""
+    observations = station_observations(split_records(read_table(spark, data_dir, "weather_documents")))
+    return measure_agreement(observations, usable_readings(read_bronze(spark, data_dir)))
+
+
 def document_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields the saved documents have, how often they are filled and with which kinds of value."""
     return flatten.profile_paths(split_records(read_table(spark, data_dir, "weather_documents")))

@@ -5,28 +5,40 @@ pass nor keep the last of a repeated name. Each document is read once, in the ta
 """
 
 import json
+import math
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from rainledger.session import ship_with_tasks
 
 _LEAF = pa.struct(
     [
         ("kind", pa.string()),
-        ("text_value", pa.string()),
+        ("depth", pa.int32()),
+        ("text", pa.string()),
         ("number_value", pa.float64()),
         ("array_length", pa.int32()),
-        ("array_json", pa.string()),
+        ("fits_bigint", pa.bool_()),
+        ("fits_double", pa.bool_()),
     ]
 )
 _RECORD = pa.schema(
-    [("document_id", pa.int64()), ("record_no", pa.int32()), ("leaves", pa.map_(pa.string(), pa.list_(_LEAF)))]
+    [("record_no", pa.int32()), ("leaves", pa.map_(pa.string(), pa.list_(_LEAF))), ("problem", pa.string())]
 )
 _RECORDS_PER_BATCH = 5_000
+_SHORT_INTEGER = re.compile(r"-?\d{1,19}")
+_ZERO = re.compile(r"-?[0.]+([eE].*)?")
+
+
+class _Verbatim(str):
+    """JSON text as it was written. Numbers stay so, which keeps them exact at any size."""
 
 
 def _refuse_constant(name: str) -> None:
@@ -38,71 +50,93 @@ def _encodable(text: str) -> str:
     return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
 
 
-def _leaf(value: object) -> tuple:
+def _as_json(value: object) -> str:
+    pieces, pending = [], [value]
+    while pending:
+        match value := pending.pop():
+            case _Verbatim():
+                pieces.append(value)
+            case list() | dict():
+                is_list = isinstance(value, list)
+                pieces.append("[" if is_list else "{")
+                pending.append(_Verbatim("]" if is_list else "}"))
+                for place, item in reversed(list(enumerate(value))):
+                    name = "" if is_list else f"{json.dumps(item, ensure_ascii=False)}: "
+                    pending += [item if is_list else value[item], _Verbatim(", " * bool(place) + name)]
+            case _:
+                pieces.append(json.dumps(value, ensure_ascii=False))
+    return "".join(pieces)
+
+
+def _number(text: str) -> dict:
+    value = float(text)
+    is_exact = math.isfinite(value) and Decimal(repr(value)) == Decimal(text) if value else bool(_ZERO.fullmatch(text))
+    is_whole = bool(_SHORT_INTEGER.fullmatch(text)) and -(2**63) <= int(text) < 2**63
+    return {"kind": "number", "text": text, "number_value": value, "fits_bigint": is_whole, "fits_double": is_exact}
+
+
+def _leaf(value: object) -> dict:
     match value:
         case None:
-            return "null", None, None, None, None
+            return {"kind": "null"}
         case bool():
-            return "boolean", "true" if value else "false", None, None, None
+            return {"kind": "boolean", "text": "true" if value else "false"}
+        case _Verbatim():
+            return _number(value)
         case str():
-            return "string", _encodable(value), None, None, None
-        case list():
-            return "array", None, None, len(value), _encodable(json.dumps(value, ensure_ascii=False))
-        case int():
-            # By way of text, an integer beyond the range of doubles becomes infinite instead of raising.
-            return "number", None, float(str(value)), None, None
+            return {"kind": "string", "text": _encodable(value)}
         case _:
-            return "number", None, value, None, None
+            return {"kind": "array", "text": _encodable(_as_json(value)), "array_length": len(value)}
 
 
-def _leaves(record: dict) -> list[tuple[str, list[tuple]]]:
+def _leaves(record: dict) -> list[tuple[str, list[dict]]]:
     found = defaultdict(list)
-    pending = [("", record)]
+    pending = [("", 1, record)]
     while pending:
-        prefix, members = pending.pop()
+        prefix, depth, members = pending.pop()
         for name, value in members.items():
             if isinstance(value, dict):
-                pending.append((f"{prefix}{name}.", value))
+                pending.append((f"{prefix}{name}.", depth + 1, value))
             else:
-                found[_encodable(prefix + name)].append(_leaf(value))
+                found[_encodable(prefix + name)].append({"depth": depth, **_leaf(value)})
     return list(found.items())
 
 
-def _records(document_id: int, body: str | None) -> Iterator[tuple]:
+def _records(body: str | None) -> Iterator[tuple]:
     try:
-        document = json.loads(body or "", parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        yield document_id, None, None
-        return
-    for record_no, element in enumerate(document if isinstance(document, list) else [document], 1):
-        if isinstance(element, dict):
-            yield document_id, record_no, _leaves(element)
-
-
-def _as_batch(records: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(records, pa.struct(_RECORD)))
+        document = json.loads(body or "", parse_int=_Verbatim, parse_float=_Verbatim, parse_constant=_refuse_constant)
+    except ValueError:
+        yield None, None, "not JSON" if body else "no body"
+    except RecursionError:
+        yield None, None, "nested too deeply"
+    else:
+        for record_no, element in enumerate(document if isinstance(document, list) else [document], 1):
+            if isinstance(element, dict):
+                yield record_no, _leaves(element), None
 
 
 def _split_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    records = []
     for batch in batches:
-        for document_id, body in zip(batch["document_id"].to_pylist(), batch["body"]):
-            records.extend(_records(document_id, body.as_py()))
-            if len(records) >= _RECORDS_PER_BATCH:
-                yield _as_batch(records)
-                records = []
-    if records:
-        yield _as_batch(records)
+        rows, records = [], []
+        for row, body in enumerate(batch["body"]):
+            records.extend(_records(body.as_py()))
+            rows += [row] * (len(records) - len(rows))
+            if len(records) >= _RECORDS_PER_BATCH or (records and row == len(batch) - 1):
+                own, added = batch.drop_columns("body").take(rows), pa.array(records, pa.struct(_RECORD))
+                yield pa.record_batch([*own.columns, *added.flatten()], [*own.column_names, *_RECORD.names])
+                rows, records = [], []
 
 
 def split_records(documents: DataFrame) -> DataFrame:
-    """One row per record of each ``body``: the object itself, or each object in a list.
+    """Replace each ``body`` by a row per record: the object itself, or each object in a list.
 
     ``leaves`` maps the dotted path of every member that is not an object to its values. There are
-    several only when a dotted name spells the same path as a nested one. A document that is not valid
-    JSON gives one row whose ``record_no`` is null.
+    several only when a dotted name spells the same path as a nested one. A leaf's ``text`` is its exact
+    value, and its ``depth`` the number of names that lead to it. A document that cannot be read gives one
+    row with the ``problem`` and no ``record_no``.
     """
-    return documents.select("document_id", "body").mapInArrow(_split_partition, from_arrow_schema(_RECORD))
+    schema = StructType([*documents.drop("body").schema, *from_arrow_schema(_RECORD)])
+    return documents.mapInArrow(_split_partition, schema)
 
 
 ship_with_tasks(__name__)

@@ -1,11 +1,11 @@
 WITH members AS (
-    SELECT * FROM {{hourly_members}}
+    SELECT *, max(json_array_length(member)) OVER response AS hours FROM {{hourly_members}}
     WHERE feed = 'adhoc'
     WINDOW response AS (PARTITION BY response_id)
-    QUALIFY bool_and(json_type(member) IS NOT DISTINCT FROM 'ARRAY') OVER response
-        AND count(DISTINCT json_array_length(member)) OVER response = 1
+    QUALIFY bool_and(coalesce(json_type(member), 'NULL') IN ('ARRAY', 'NULL')) OVER response
+        AND count(DISTINCT json_array_length(member)) FILTER (json_type(member) = 'ARRAY') OVER response = 1
 ), elements AS (
-    SELECT response_id, variable, unit, generate_subscripts(json_extract(member, '$[*]'), 1)::INTEGER AS hour_no,
+    SELECT response_id, variable, unit, unnest(range(1, hours::INTEGER + 1))::INTEGER AS hour_no,
            unnest(json_extract(member, '$[*]')) AS element
     FROM members
 ), times AS (

@@ -5,42 +5,43 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.json_text import parse_object, variant_number, variant_text
+from rainledger.functions.json_text import tagged_elements, tagged_number, tagged_objects, tagged_text
 from rainledger.operators.frames import stack
 from rainledger.schema import VARIABLES
 from rainledger.session import materialize
 from rainledger.sources.service import HTTP_OK
 
 
-def _last_of_each_name(members: Column) -> Column:
-    names = F.reverse(F.map_keys(members))
-    entries = F.reverse(F.map_entries(members))
-    return F.map_from_entries(F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1))
+def _with_hourly(responses: DataFrame) -> DataFrame:
+    """Successful responses that have an ``hourly`` object, with it and ``units`` as maps of tagged values."""
+    # Going through a generator keeps the optimizer from copying the parse into every later filter.
+    objects = F.inline(tagged_objects(F.col("body"), "hourly", "hourly_units")).alias("hourly", "units")
+    return responses.where(F.col("status") == HTTP_OK).select("*", objects).drop("body").where("hourly IS NOT NULL")
 
 
-def _with_hourly(responses: DataFrame, member_type: str) -> DataFrame:
-    """Successful responses that have an ``hourly`` object, with it and ``units`` as maps."""
-    payload = parse_object(F.col("body"), f"hourly: map<string, {member_type}>, hourly_units: variant")
-    parsed = responses.where(F.col("status") == HTTP_OK).select("*", F.inline(F.array(payload))).drop("body")
-    units = F.transform_values(F.col("hourly_units").try_cast("map<string, variant>"), lambda _, it: variant_text(it))
-    return parsed.where("hourly IS NOT NULL").withColumns(
-        {"hourly": _last_of_each_name(F.col("hourly")), "units": units}
-    )
+def _unit() -> Column:
+    return tagged_text(F.try_element_at("units", "variable"))
 
 
 def unpack_variables(responses: DataFrame) -> DataFrame:
-    """One row per response, variable and hour, for payloads whose hourly arrays are equally long."""
-    lengths = F.transform(F.map_values("hourly"), lambda values: F.coalesce(F.array_size(values), F.lit(-1)))
-    even = _with_hourly(responses, "array<variant>").where(F.size(F.array_distinct(lengths)) == 1)
-    timed = even.withColumn("times", F.transform(F.col("hourly")["time"], variant_text))
-    variables = timed.select("response_id", "times", "units", F.explode("hourly").alias("variable", "values"))
-    measured = variables.where("variable != 'time'").withColumn("unit", F.try_element_at("units", "variable"))
-    return measured.select("*", F.posexplode("values").alias("index", "value")).select(
+    """One row per response, variable and hour, for payloads whose hourly members are equally long arrays.
+
+    A null member reads as null at every hour, and a repeated name keeps its last value.
+    """
+    all_arrays = F.forall(F.array_compact(F.map_values("hourly")), lambda member: member.startswith("["))
+    arrays = F.explode(F.array(F.transform_values("hourly", lambda _, member: tagged_elements(member))))
+    lengths = F.array_distinct(F.transform(F.array_compact(F.map_values("arrays")), lambda values: F.size(values)))
+    even = _with_hourly(responses).where(all_arrays).withColumn("arrays", arrays).where(F.size(lengths) == 1)
+    no_times = F.array_repeat(F.lit(None).cast("string"), F.get(lengths, 0))
+    times = F.coalesce(F.col("arrays")["time"], no_times).alias("times")
+    variables = even.select("response_id", times, "units", F.explode("arrays").alias("variable", "values"))
+    measured = variables.where("variable != 'time'").withColumn("unit", _unit())
+    return measured.select("*", F.posexplode("times").alias("index", "time")).select(
         "response_id",
         "variable",
         (F.col("index") + 1).alias("hour_no"),
-        F.get("times", "index").alias("time"),
-        variant_number(F.col("value")).alias("value"),
+        tagged_text(F.col("time")).alias("time"),
+        tagged_number(F.get("values", "index")).alias("value"),
         "unit",
     )
 
@@ -53,9 +54,9 @@ def variable_drift(feeds: Mapping[str, DataFrame]) -> DataFrame:
     # The extra null variable of each payload counts the feed's payloads in the same pass.
     variables = F.explode(F.array_append(F.map_keys("hourly"), F.lit(None).cast("string")))
     seen = materialize(
-        _with_hourly(responses, "variant")
+        _with_hourly(responses)
         .withColumn("variable", variables)
-        .groupBy("feed", "variable", F.coalesce(F.try_element_at("units", "variable"), F.lit("")).alias("unit"))
+        .groupBy("feed", "variable", F.coalesce(_unit(), F.lit("")).alias("unit"))
         .agg(
             F.count("*").alias("payloads"),
             F.min("fetched_at").alias("first_seen"),

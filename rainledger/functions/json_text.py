@@ -7,6 +7,8 @@ Spark's parser stops after the first value and accepts single quotes and bare Na
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRING_TAG = "s"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -64,11 +66,48 @@ def record_count(json: Column) -> Column:
     return F.coalesce(F.json_array_length(json), F.lit(1))
 
 
-def variant_text(value: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def tag_strings(json: Column) -> Column:
+    """Put a tag at the start of every string in JSON text, names included.
+
+    Spark reads any value as text, and then ``"25.1"`` and ``25.1`` look alike. Its variant type tells them
+    apart, but refuses an object that repeats a name. The ``tagged_`` functions read this form instead.
+    """
+    return F.regexp_replace(json, r'"((?:[^"\\]++|\\.)*+)"', f'"{STRING_TAG}$1"')
+
+
+def last_of_each_name(members: Column) -> Column:
+    """A parsed object's entries, in which a repeated name has only its last value."""
+
+    def latest(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, at: F.array_position(entries["key"], entry["key"]) == at + 1)
+
+    return F.transform(F.array(F.reverse(F.map_entries(members))), latest)[0]
+
+
+def _tagged_members(value: Column) -> Column:
+    """A tagged object as a map from plain names to tagged values; null for any other value."""
+    entries = last_of_each_name(F.from_json(F.when(value.startswith("{"), value), "map<string, string>"))
+    return F.map_from_entries(F.transform(entries, lambda entry: F.struct(tagged_text(entry["key"]), entry["value"])))
+
+
+def tagged_objects(json: Column, *names: str) -> Column:
+    """An array of one struct with the named members of a JSON object, each a map of tagged values or else null."""
+    parsed = parse_object(tag_strings(json), ", ".join(f"{STRING_TAG}{name}: string" for name in names))
+    return F.transform(
+        F.array(parsed), lambda it: F.struct(*(_tagged_members(it[STRING_TAG + name]).alias(name) for name in names))
+    )
+
+
+def tagged_elements(value: Column) -> Column:
+    """A tagged array's elements; null for any other value."""
+    return F.from_json(F.when(value.startswith("["), value), "array<string>")
+
+
+def tagged_text(value: Column) -> Column:
+    """A tagged value's text if it is a JSON string, else null."""
+    return F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2)))
 
 
-def variant_number(value: Column) -> Column:
-    """A variant's value if it is a JSON number, else null; ``"25.1"`` and ``true`` are not numbers."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def tagged_number(value: Column) -> Column:
+    """A tagged value if it is a JSON number, else null; ``"25.1"`` and ``true`` are not numbers."""
+    return value.try_cast("double")

@@ -1,4 +1,14 @@
-"""Quoting for names and text that go into SQL."""
+"""Names of columns, and quoting for names and text that go into SQL."""
+
+from collections.abc import Iterable
+
+from pyspark.sql.types import StructType
+
+# A column that is named after something in the data keeps that name, exactly, under this metadata key.
+ORIGINAL_NAME = "original_name"
+
+# Names that Spark, or a stored table, gives a meaning of its own.
+_RESERVED = ("", "_metadata", "month_key", "table_part", "table_write")
 
 
 def quoted(identifier: str) -> str:
@@ -9,3 +19,24 @@ def quoted(identifier: str) -> str:
 def text_literal(text: str) -> str:
     """A string literal that means itself, even with quotes or backslashes in it."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def named_after_data(schema: StructType) -> dict[str, str]:
+    """The columns that stand for a name found in the data, by that name."""
+    return {column.metadata[ORIGINAL_NAME]: column.name for column in schema if ORIGINAL_NAME in column.metadata}
+
+
+def column_names(originals: Iterable[str], schema: StructType) -> dict[str, str]:
+    """The column for each name found in the data: the one that the schema has for it, or a new one.
+
+    Spark ignores case in column names, so a new one gets ``#2`` and so on added until it stands apart.
+    """
+    known, taken, names = named_after_data(schema), {name.lower() for name in (*schema.names, *_RESERVED)}, {}
+    for original in originals:
+        name, copy = original, 1
+        while name.lower() in taken:
+            copy += 1
+            name = f"{original}#{copy}"
+        names[original] = known.get(original, name)
+        taken.add(names[original].lower())
+    return names

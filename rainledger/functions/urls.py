@@ -26,10 +26,11 @@ class Endpoint:
 
     @classmethod
     def from_environment(cls) -> "Endpoint":
-        """The service at WEATHER_URL."""
+        """The service at WEATHER_URL, asked also for the comma-separated WEATHER_VARIABLES."""
         if not os.environ.get("WEATHER_URL"):
             raise OSError("Set WEATHER_URL to the address of the weather service.")
-        return cls(os.environ["WEATHER_URL"])
+        further = filter(None, map(str.strip, os.environ.get("WEATHER_VARIABLES", "").split(",")))
+        return cls(os.environ["WEATHER_URL"], tuple(dict.fromkeys([*VARIABLES, *further])))
 
     def request_url(self) -> Column:
         """The URL for a row with ``latitude``, ``longitude``, ``start_date`` and ``end_date``."""

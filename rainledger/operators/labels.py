@@ -87,7 +87,7 @@ class Labels(ABC):
 
     @abstractmethod
     def view_sql(self, table: str, store: Store) -> str:
-        """:meth:`apply` as SQL over a catalog table, which also labels the rows appended to it later."""
+        """:meth:`apply` as SQL over a table or subquery, which also labels the rows appended to it later."""
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,8 @@ class JoinedLabels(Labels):
     def view_sql(self, table: str, store: Store) -> str:
         # A view cannot split crowded cells as it goes. It looks up the sites known today, and compares
         # only those that appear before it is next published with the locations of their cell.
-        known = store("site_labels", self.apply(self.locations.sparkSession.table(table).select(*SITE).distinct()))
+        sites = self.locations.sparkSession.sql(f"SELECT DISTINCT latitude, longitude FROM {table}")
+        known = store("site_labels", self.apply(sites))
         places = store("label_places", _listed_by_cell(_first_at_each_place(self.locations)))
         return f"""
             SELECT site.*, coalesce(found.label, '{UNKNOWN_LABEL}') AS nome_localidade

@@ -2,14 +2,28 @@
 
 A payload is sound if it is a JSON object whose ``hourly``, unless absent or null, is an object of
 equally long arrays, with text for ``time`` and ``timezone`` and numbers for the measures and
-coordinates. Any member may be absent and any value null. Other members are ignored.
+coordinates. Any member may be absent and any value null. Other members are ignored, unless a load
+asks to keep new variables.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from rainledger.functions.json_text import is_json, opens_object, parse_object
-from rainledger.schema import ENVELOPE, VARIABLES
+from pyspark.sql.types import StructType
+
+from rainledger.functions.json_text import (
+    is_json,
+    last_of_each_name,
+    opens_object,
+    parse_object,
+    tagged_elements,
+    tagged_number,
+    tagged_objects,
+)
+from rainledger.functions.names import ORIGINAL_NAME, column_names, text_literal
+from rainledger.schema import BRONZE_COLUMNS, BRONZE_SCHEMA, ENVELOPE, VARIABLES
+from rainledger.sources.stored import Marks, StoredTable
 
 # Text is declared as variant, because a string member would silently accept numbers and objects too.
 _ARRAYS = ", ".join(f"{name}: array<double>" for name in VARIABLES)
@@ -18,34 +32,43 @@ PAYLOAD_MEMBERS = (
     f"hourly: struct<time: variant, {_ARRAYS}>"
 )
 
-_NOT_AN_ARRAY = -1
-
 
 def _array_lengths(body: Column) -> Column:
-    """The distinct lengths of all non-null members of ``hourly``, known or not."""
-    members = F.map_values(F.from_json(body, "hourly map<string, variant>")["hourly"])
-    present = F.filter(members, lambda member: member.isNotNull() & ~F.is_variant_null(member))
-    lengths = F.transform(
-        present, lambda member: F.coalesce(F.array_size(member.try_cast("array<variant>")), F.lit(_NOT_AN_ARRAY))
-    )
-    return F.array_distinct(lengths)
+    """The distinct lengths of all non-null members of ``hourly``, known or not. Null unless all are arrays."""
+
+    def lengths(parsed: Column) -> Column:
+        arrays = F.array_compact(last_of_each_name(parsed["hourly"])["value"])
+        return F.when(parsed["_corrupt_record"].isNull(), F.array_distinct(F.transform(arrays, lambda it: F.size(it))))
+
+    schema = "hourly map<string, array<string>>, _corrupt_record string"
+    return F.transform(F.array(F.from_json(body, schema, {"columnNameOfCorruptRecord": "_corrupt_record"})), lengths)[0]
+
+
+def _other_variables(body: Column) -> Column:
+    """The members of ``hourly`` that bronze does not start with, as numbers; other elements are null."""
+    others = F.map_filter(tagged_objects(body, "hourly")[0]["hourly"], lambda name, _: ~name.isin(*BRONZE_COLUMNS))
+    return F.transform_values(others, lambda _, member: F.transform(tagged_elements(member), tagged_number))
 
 
 def _has_other_type(value: Column, *types: str) -> Column:
     return ~F.schema_of_variant(value).isin("VOID", *types)
 
 
-def parse_payloads(exchanges: DataFrame) -> DataFrame:
+def parse_payloads(exchanges: DataFrame, keep_new_variables: bool = False) -> DataFrame:
     """Read each row's ``body``, without failing on a bad one. Adds three columns:
 
     - ``defect``: why the body is not sound, or null;
     - ``hours``: the length of a sound body's arrays, else 0;
     - ``payload``: a sound body's envelope and arrays, for :func:`bronze_rows`.
+
+    ``keep_new_variables`` also adds ``others``, the remaining hourly members, for :func:`append_payloads`.
     """
     body, typed, lengths = F.col("body"), F.col("_typed"), F.col("_lengths")
     # Going through a generator keeps the optimizer from copying the parse into every later filter.
     parses = F.struct(parse_object(body, PAYLOAD_MEMBERS).alias("_typed"), _array_lengths(body).alias("_lengths"))
     parsed = exchanges.select("*", F.inline(F.array(parses)))
+    if keep_new_variables:
+        parsed = parsed.withColumn("others", _other_variables(body))
 
     unparsed = (
         F.when(body.isNull(), "no body")
@@ -56,7 +79,7 @@ def parse_payloads(exchanges: DataFrame) -> DataFrame:
     wrong_type = (
         _has_other_type(typed["timezone"], "STRING")
         | _has_other_type(typed["hourly"]["time"], "ARRAY<STRING>", "ARRAY<VOID>")
-        | F.coalesce(F.array_contains(lengths, _NOT_AN_ARRAY), typed["hourly"].isNotNull())
+        | (lengths.isNull() & typed["hourly"].isNotNull())
     )
     defect = F.when(typed.isNull(), unparsed).when(wrong_type, "wrong type").when(F.size(lengths) > 1, "ragged arrays")
     members = (
@@ -77,14 +100,35 @@ def require_sound(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("hours", F.when(F.col("defect").isNull(), F.col("hours")).otherwise(failure))
 
 
-def bronze_rows(parsed: DataFrame, source: Column, loaded_at: Column, *extra: Column) -> DataFrame:
-    """One bronze row per array position of each sound payload, with its envelope and lineage."""
+def bronze_rows(
+    parsed: DataFrame, source: Column, loaded_at: Column, *extra: Column, others: Mapping[str, str] | None = None
+) -> DataFrame:
+    """One bronze row per array position of each sound payload, with its envelope and lineage.
+
+    ``others`` gives the column for each further variable that is to be kept.
+    """
+    others = others or {}
+    members = [*(f"payload.{name}" for name in ("time", *VARIABLES)), *(f"others[{text_literal(it)}]" for it in others)]
     # One null array would make the whole zip null, so an absent one is stood in for by nulls.
-    arrays = ", ".join(f"coalesce(payload.{name}, array_repeat(NULL, hours))" for name in ("time", *VARIABLES))
-    return parsed.where("hours > 0").select(
-        F.inline(F.expr(f"arrays_zip({arrays})")).alias("time", *VARIABLES),
+    arrays = ", ".join(f"coalesce({member}, array_repeat(NULL, hours))" for member in members)
+    slots = {original: f"_other_{number}" for number, original in enumerate(others)}
+    rows = parsed.where("hours > 0").select(
+        F.inline(F.expr(f"arrays_zip({arrays})")).alias("time", *VARIABLES, *slots.values()),
         *(f"payload.{name}" for name in ENVELOPE),
         loaded_at.alias("_loaded_at"),
         source.alias("_source"),
         *extra,
     )
+    kept = (F.col(slot).alias(others[original], metadata={ORIGINAL_NAME: original}) for original, slot in slots.items())
+    return rows.select(*(name for name in rows.columns if name not in slots.values()), *kept)
+
+
+def append_payloads(
+    bronze: StoredTable, parsed: DataFrame, source: Column, *extra: Column, marks: Marks | None = None
+) -> None:
+    """Append stored, parsed payloads as loaded at ``fetched_at``. Each new variable kept in them widens bronze."""
+    others = {}
+    if "others" in parsed.columns:
+        found = parsed.where("hours > 0").select(F.explode(F.map_keys("others"))).distinct().collect()
+        others = column_names(sorted(name for (name,) in found), bronze.schema or StructType.fromDDL(BRONZE_SCHEMA))
+    bronze.append(bronze_rows(parsed, source, F.col("fetched_at"), *extra, others=others), marks, widen=bool(others))

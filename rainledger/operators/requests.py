@@ -86,12 +86,11 @@ def backfill_requests(calls: DataFrame, locations: DataFrame, endpoint: Endpoint
     """One request per call, selected location and monthly chunk. A bad or reversed range gives none."""
     chunks = monthly_chunks(F.col("first_day"), F.col("last_day"))
     chunked = with_date_range(calls).where("first_day <= last_day").select(
-        "backfill_id", "localidades", chunks.alias("chunks")
-    )
-    requests = with_selected_locations(chunked, locations).select(
-        "backfill_id", "location_id", "nome", "latitude", "longitude", F.posexplode("chunks").alias("index", "chunk")
+        "run_date", "backfill_id", "localidades", chunks.alias("chunks")
     )
+    requests = with_selected_locations(chunked, locations).select("*", F.posexplode("chunks").alias("index", "chunk"))
     return requests.select("*", "chunk.*").select(
+        "run_date",
         "backfill_id",
         "location_id",
         "nome",

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rainledger.operators.frames import join_on
+from rainledger.session import materialize
+
 _BLOCK_BITS = 22
 _SIGN_BIT = -(2**63)
 
@@ -53,6 +56,24 @@ def with_trailing(
     return inner.unionByName(ends.where(at_start)).drop("_block", "_place", "_places")
 
 
+def with_running_sums(
+    rows: DataFrame, series: Sequence[str], order: Sequence[str], amounts: Sequence[str]
+) -> DataFrame:
+    """Replace each amount by its sum up to that row of its series, without gathering a whole series.
+
+    Each range of the order is summed by a task of its own, and only the ranges' totals meet.
+    """
+    ranged = materialize(rows.repartitionByRange(*series, *order).withColumn("_range", F.spark_partition_id()))
+    in_range = Window.partitionBy(*series, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*series).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*series, "_range").agg(*(F.sum(name).alias(name) for name in amounts))
+    before = F.struct(*(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in amounts))
+    local = ranged.withColumns({name: F.sum(name).over(in_range) for name in amounts})
+    joined = join_on(local, totals.select(*series, "_range", before.alias("_before")), [*series, "_range"])
+    summed = joined.withColumns({name: F.col(name) + F.col("_before")[name] for name in amounts})
+    return summed.drop("_range", "_before")
+
+
 def running_totals(amounts: DataFrame, position_bits: int = 64) -> DataFrame:
     """Add ``total``, the sum of ``amount`` up to each distinct bigint ``position``, over a whole table.
 

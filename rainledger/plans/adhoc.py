@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.feeds import ADHOC_SOURCE
 from rainledger.functions.json_text import holds_nothing
 from rainledger.functions.urls import without_secrets
-from rainledger.operators.payloads import bronze_rows, parse_payloads, require_sound
+from rainledger.operators.payloads import append_payloads, bronze_rows, parse_payloads, require_sound
 from rainledger.plans.report import LoadReport, report_load
 from rainledger.session import materialize
 from rainledger.sources.http import HttpService
@@ -27,12 +27,13 @@ class AdhocIngest:
     URLs are stored only without their query string, and error bodies not at all.
     """
 
-    def __init__(self, warehouse: Warehouse, access_key: str | None):
+    def __init__(self, warehouse: Warehouse, access_key: str | None, keep_new_variables: bool = False):
         if not access_key:
             raise ValueError("An access key is required.")
         self.warehouse = warehouse
         self.failures = warehouse.table("audit", "adhoc_failures")
         self._access_key = access_key
+        self._keep_new_variables = keep_new_variables
 
     def run(self, urls: DataFrame, service: HttpService | None = None) -> LoadReport:
         """Fetch each ``url``, with the key in place of ``{api_key}``, and load the answers."""
@@ -46,8 +47,8 @@ class AdhocIngest:
         landing = self.warehouse.landing(f"adhoc/{uuid.uuid4().hex}")
         landing.replace(calls.where(~holds_nothing(F.col("body"))))
 
-        payloads = materialize(parse_payloads(landing.read()).drop("body"))
-        self.warehouse.bronze.append(bronze_rows(payloads, F.lit(ADHOC_SOURCE), F.col("fetched_at")))
+        payloads = materialize(parse_payloads(landing.read(), self._keep_new_variables).drop("body"))
+        append_payloads(self.warehouse.bronze, payloads, F.lit(ADHOC_SOURCE))
 
         status = F.col("status")
         refusal = F.when(status.isNull(), "timeout").when(status == HTTP_OK, "not JSON").otherwise("HTTP status")

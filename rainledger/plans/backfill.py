@@ -1,33 +1,45 @@
 """Load history into bronze in monthly chunks. A chunk that fails is skipped and stays owed.
 
-Each execution is a pass over the chunks not yet loaded. Its answers are stored first, then appended to
-bronze under the pass's name, then entered in the ledger. Wherever a pass stops, the next one completes
-it from the stored answers, so no chunk is loaded twice. Silver and gold are not rebuilt.
+A call's requests are worked out once and stored, so a resume on any later day asks for the same chunks.
+A pass puts the owed requests in one paced queue and works through it in waves. A wave's answers are
+stored first, then appended to bronze under the wave's number, then entered in the ledger. Wherever a pass
+stops, the next keeps the finished waves and completes the last from its stored answers, so no chunk is
+loaded twice. Silver and gold are not rebuilt.
 """
 
 import datetime
 import logging
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.feeds import backfill_source
 from rainledger.functions.urls import DEFAULT_ENDPOINT, Endpoint
-from rainledger.operators.frames import literal_rows, stack
-from rainledger.operators.payloads import bronze_rows, parse_payloads
-from rainledger.operators.requests import BACKFILL_REQUEST, backfill_requests, unknown_names
+from rainledger.operators.frames import join_on, literal_rows, stack, with_keys, without_keys
+from rainledger.operators.payloads import append_payloads, bronze_rows, parse_payloads
+from rainledger.operators.requests import BACKFILL_REQUEST, backfill_requests, unknown_names, with_date_range
+from rainledger.operators.series import with_running_sums
+from rainledger.plans.compaction import tidy
 from rainledger.plans.report import LoadReport, report_load
+from rainledger.session import materialize
 from rainledger.sources.dataset import SCHEMAS
 from rainledger.sources.service import FIRST_HTTP_ERROR, Service
-from rainledger.sources.stored import StoredTable
+from rainledger.sources.stored import PART, StoredTable
 from rainledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_WARNING = 20
+CHUNK_PAUSE_MS = 500
+LOCATION_PAUSE_MS = 1000
+WAVE_SECONDS = 600
 
+_CALL = ["backfill_id"]
+_ARGUMENTS = ("data_inicio", "data_fim", "localidades")
+_QUEUE_ORDER = ("try_no", "backfill_id", "location_id", "start_date")
 
-def judge_chunks(exchanges: DataFrame) -> DataFrame:
+
+def judge_chunks(exchanges: DataFrame, keep_new_variables: bool = False) -> DataFrame:
     """Give each request its ``outcome``, the ``reason`` if it is skipped, and its parsed payload if not."""
     status = F.col("status")
     outcome = (
@@ -42,17 +54,8 @@ def judge_chunks(exchanges: DataFrame) -> DataFrame:
         .when(status >= FIRST_HTTP_ERROR, F.concat(F.lit("HTTP "), status.cast("string")))
         .otherwise(F.col("defect"))
     )
-    return parse_payloads(exchanges).select(
-        *BACKFILL_REQUEST,
-        "nome",
-        "response_id",
-        "fetched_at",
-        "status",
-        outcome.alias("outcome"),
-        reason.alias("reason"),
-        "hours",
-        "payload",
-    )
+    judged = parse_payloads(exchanges, keep_new_variables).withColumns({"outcome": outcome, "reason": reason})
+    return judged.drop("url", "body", "defect")
 
 
 def chunk_rows(chunks: DataFrame) -> DataFrame:
@@ -60,85 +63,135 @@ def chunk_rows(chunks: DataFrame) -> DataFrame:
     return bronze_rows(chunks, backfill_source(F.col("nome")), F.col("fetched_at"))
 
 
+def _pause_before() -> Column:
+    """The pause before a try: short within a location's chunks, and longer on moving to the next."""
+    chunks = Window.partitionBy("try_no", "backfill_id", "location_id").orderBy("start_date")
+    return F.when(F.row_number().over(chunks) > 1, CHUNK_PAUSE_MS).otherwise(LOCATION_PAUSE_MS)
+
+
 class Backfill:
-    """Runs backfill calls against a warehouse and keeps the ledger ``audit.backfill_ledger``."""
+    """Runs backfill calls against a warehouse, keeping all progress in it.
 
-    def __init__(self, warehouse: Warehouse, locations: DataFrame, endpoint: Endpoint = DEFAULT_ENDPOINT):
+    ``audit.backfill_calls`` has each call with its resolved dates, ``audit.unknown_locations`` every name that
+    matched nothing, and ``audit.backfill_ledger`` every try. A wave is ``wave_seconds`` of the queue. None
+    makes each pass one unpaced wave, which suits recorded answers.
+    """
+
+    def __init__(self, warehouse: Warehouse, wave_seconds: int | None = WAVE_SECONDS, keep_new_variables: bool = False):
         self.warehouse = warehouse
+        self.calls = warehouse.table("audit", "backfill_calls")
+        self.unknown = warehouse.table("audit", "unknown_locations")
         self.ledger = warehouse.table("audit", "backfill_ledger")
-        self._locations = locations
-        self._endpoint = endpoint
-
-    def run(self, calls: DataFrame, service: Service) -> LoadReport:
-        """Request and load every chunk that the calls are still owed."""
+        self._plan = warehouse.state("backfill_plan")
+        self._wave_seconds = wave_seconds
+        self._keep_new_variables = keep_new_variables
+
+    def register(self, calls: DataFrame, locations: DataFrame, endpoint: Endpoint = DEFAULT_ENDPOINT) -> None:
+        """Store new calls with their requests. A known call keeps its own, and must not name other arguments."""
+        if self.calls.exists:
+            stored = self.calls.read().select(*_CALL, F.struct(*_ARGUMENTS).alias("stored"))
+            differs = " OR ".join(f"({name} != '' AND {name} IS DISTINCT FROM stored.{name})" for name in _ARGUMENTS)
+            if changed := calls.join(stored, _CALL).where(differs).first():
+                raise ValueError(f"Backfill {changed.backfill_id} was started with other arguments: {changed.stored}")
+            calls = without_keys(calls, stored, _CALL)
+            if calls.isEmpty():
+                return
+        # The calls are committed last. Until then, another attempt replaces what this one wrote.
+        batch = str(self.calls.version + 1)
+        self._plan.replace_parts(backfill_requests(calls, locations, endpoint).withColumn(PART, F.lit(batch)), [batch])
+        self.unknown.replace_parts(unknown_names(calls, locations).withColumn(PART, F.lit(batch)), [batch])
+        self.calls.append(with_date_range(calls))
+        if batch in self.unknown.parts:
+            log.warning("Ignoring unknown locations; %s lists them", self.unknown.entry.identifier)
+
+    def run(self, service: Service, calls: DataFrame | None = None) -> LoadReport:
+        """Try once more for every chunk that the given calls, or all registered ones, are still owed."""
+        first_wave = min(self.waves(service, calls))
+        tries = self.ledger.read().where(F.col("wave_no") >= first_wave)
+        rows, failed = tries.agg(F.zeroifnull(F.sum("rows_loaded")), F.count_if(F.col("outcome") != "loaded")).first()
+        return report_load("Backfill", self.warehouse, rows, failed)
+
+    def waves(self, service: Service, calls: DataFrame | None = None) -> Iterator[int]:
+        """:meth:`run` a wave at a time, yielding the number of each once it is safely stored."""
         if self._answers(self.ledger.version + 1).exists:
             self._settle(self.ledger.version + 1)
-        self._warn_of_unknown_names(calls)
-        pass_no = self.ledger.version + 1
-        answers = self._answers(pass_no)
-        answers.replace(judge_chunks(service(self.owed(calls))))
-        self._settle(pass_no)
-        skipped = F.count_if(F.col("outcome") != "loaded")
-        rows_loaded, failed = answers.read().agg(F.zeroifnull(F.sum("hours")), skipped).first()
-        return report_load("Backfill", self.warehouse, rows_loaded, failed)
-
-    def owed(self, calls: DataFrame) -> DataFrame:
-        """The calls' requests that no pass has loaded."""
-        requests = backfill_requests(calls, self._locations, self._endpoint)
+        for requests in self._cut_into_waves(self.owed(calls)):
+            wave_no = self.ledger.version + 1
+            self._answers(wave_no).replace(judge_chunks(service(requests), self._keep_new_variables))
+            self._settle(wave_no)
+            yield wave_no
+
+    def owed(self, calls: DataFrame | None = None) -> DataFrame:
+        """The requests that have not loaded, each with the ``try_no`` that comes next."""
+        requests = self._plan.read() if calls is None else with_keys(self._plan.read(), calls, _CALL)
         if not self.ledger.exists:
-            return requests
-        return requests.join(self.ledger.read().where("outcome = 'loaded'"), list(BACKFILL_REQUEST), "left_anti")
+            return requests.withColumn("try_no", F.lit(1))
+        open_requests = join_on(requests, self._progress(), BACKFILL_REQUEST, "left").where("loaded_on IS NULL")
+        return open_requests.select(*requests.columns, (F.zeroifnull("tries") + 1).alias("try_no"))
 
-    def account(self, calls: DataFrame) -> DataFrame:
+    def account(self) -> DataFrame:
         """Write what is still owed to ``audit.backfill_owed`` and sum up where each call stands."""
         owed = self.warehouse.table("audit", "backfill_owed")
-        owed.replace(self.owed(calls))
-        loaded = (
+        owed.replace(self.owed())
+        rows = stack([self.calls.read().select(*_CALL), self._progress(), owed.read().select(*_CALL, "try_no")])
+        return rows.groupBy(*_CALL).agg(
+            (F.count("loaded_on") + F.count("try_no")).alias("planned"),
+            F.count_if(F.col("loaded_on") == 1).alias("loaded_first"),
+            F.count_if(F.col("loaded_on") > 1).alias("loaded_on_restart"),
+            F.count("try_no").alias("still_owed"),
+            F.zeroifnull(F.sum("rows_loaded")).alias("rows_loaded"),
+        )
+
+    def queues(self) -> DataFrame:
+        """The ledger as one queue per run date, with each try's ``due_ms`` and the ``rows_so_far``."""
+        tries = self.ledger.read().withColumns({"due_ms": _pause_before(), "rows_so_far": F.col("rows_loaded")})
+        summed = with_running_sums(tries, ["run_date"], _QUEUE_ORDER, ["due_ms", "rows_so_far"])
+        return summed.withColumn("due_ms", F.col("due_ms") - LOCATION_PAUSE_MS)
+
+    def _progress(self) -> DataFrame:
+        return (
             self.ledger.read()
             .groupBy(*BACKFILL_REQUEST)
             .agg(
-                F.when(F.bool_or(F.col("outcome") == "loaded"), F.count("*")).alias("passes"),
-                F.sum("rows_loaded").alias("rows_loaded"),
-            )
-        )
-        totals = (
-            stack([loaded, owed.read().select("backfill_id", F.lit(True).alias("owed"))])
-            .groupBy("backfill_id")
-            .agg(
-                (F.count("passes") + F.count("owed")).alias("planned"),
-                F.count_if(F.col("passes") == 1).alias("loaded_first"),
-                F.count_if(F.col("passes") > 1).alias("loaded_on_restart"),
-                F.count("owed").alias("still_owed"),
+                F.max("try_no").alias("tries"),
+                F.max(F.when(F.col("outcome") == "loaded", F.col("try_no"))).alias("loaded_on"),
                 F.sum("rows_loaded").alias("rows_loaded"),
             )
         )
-        return calls.select("backfill_id").join(totals, "backfill_id", "left").fillna(0)
 
-    def _answers(self, pass_no: int) -> StoredTable:
-        return self.warehouse.state(f"backfill_pass_{pass_no}")
-
-    def _settle(self, pass_no: int) -> None:
-        chunks, bronze = self._answers(pass_no).read(), self.warehouse.bronze
-        if bronze.marks.get("backfill_pass", 0) < pass_no:
-            bronze.append(chunk_rows(chunks), marks={"backfill_pass": pass_no})
+    def _cut_into_waves(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """The queue, one run date after another. A request's ``due_ms`` counts from the start of its wave."""
+        if self._wave_seconds is None:
+            yield requests
+            return
+        order, due, length = ["run_date", *_QUEUE_ORDER], F.col("due_ms") - LOCATION_PAUSE_MS, self._wave_seconds * 1000
+        queue = with_running_sums(requests.withColumn("due_ms", _pause_before()), [], order, ["due_ms"])
+        queue = materialize(queue.withColumns({"wave": F.floor(due / length), "due_ms": due % length}))
+        for wave in range((queue.agg(F.max("wave")).first()[0] or 0) + 1):
+            yield queue.where(F.col("wave") == wave).drop("wave")
+
+    def _answers(self, wave_no: int) -> StoredTable:
+        return self.warehouse.state(f"backfill_waves/{wave_no}")
+
+    def _settle(self, wave_no: int) -> None:
+        chunks, bronze = self._answers(wave_no).read(), self.warehouse.bronze
+        if bronze.marks.get("backfill_wave", 0) < wave_no:
+            tidy(bronze)
+            append_payloads(bronze, chunks, backfill_source(F.col("nome")), marks={"backfill_wave": wave_no})
         self.ledger.append(
             chunks.select(
+                "run_date",
                 *BACKFILL_REQUEST,
+                (F.col("try_no") + F.coalesce("attempt", F.lit(1)) - 1).alias("try_no"),
                 "response_id",
                 "status",
                 "outcome",
                 F.col("hours").cast("bigint").alias("rows_loaded"),
                 "reason",
-                F.lit(pass_no).alias("pass_no"),
+                F.lit(wave_no).alias("wave_no"),
             )
         )
 
-    def _warn_of_unknown_names(self, calls: DataFrame) -> None:
-        unknown = unknown_names(calls, self._locations).select("name").distinct()
-        if names := [row.name for row in unknown.orderBy("name").take(_NAMES_IN_WARNING + 1)]:
-            more = " and more" if len(names) > _NAMES_IN_WARNING else ""
-            log.warning("Ignoring unknown locations: %s%s", names[:_NAMES_IN_WARNING], more)
-
 
 def run_backfill(
     warehouse: Warehouse,
@@ -151,14 +204,17 @@ def run_backfill(
     today: datetime.date | None = None,
     backfill_id: int | None = None,
     endpoint: Endpoint = DEFAULT_ENDPOINT,
+    keep_new_variables: bool = False,
 ) -> LoadReport:
     """Backfill one range, by default the two years up to yesterday, for comma-separated names or all.
 
-    Repeat the arguments with the ``backfill_id`` that was logged to fetch only what is still owed.
+    Give just the ``backfill_id`` that was logged to fetch what that call is still owed.
     """
     now = datetime.datetime.now()
     backfill_id = int(now.timestamp() * 1000) if backfill_id is None else backfill_id
-    log.info("Starting backfill %d", backfill_id)
+    log.info("Running backfill %d", backfill_id)
     call = (backfill_id, today or now.date(), start, end, names)
     calls = literal_rows(warehouse.spark, [call], SCHEMAS["backfill_runs"])
-    return Backfill(warehouse, locations, endpoint).run(calls, service)
+    backfill = Backfill(warehouse, keep_new_variables=keep_new_variables)
+    backfill.register(calls, locations, endpoint)
+    return backfill.run(service, calls)

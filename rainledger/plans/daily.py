@@ -16,7 +16,7 @@ from rainledger.functions.feeds import daily_source
 from rainledger.functions.json_text import holds_nothing, record_count
 from rainledger.functions.urls import DEFAULT_ENDPOINT, Endpoint
 from rainledger.operators.frames import literal_rows
-from rainledger.operators.payloads import bronze_rows, parse_payloads
+from rainledger.operators.payloads import append_payloads, parse_payloads
 from rainledger.operators.requests import DAILY_REQUEST, daily_requests
 from rainledger.operators.series import running_totals
 from rainledger.plans.layers import DERIVED_MODELS, Layers
@@ -53,24 +53,25 @@ def classify_answers(exchanges: DataFrame) -> DataFrame:
     return exchanges.withColumn("outcome", outcome).withColumn("records", records)
 
 
-def judge_runs(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    """The :class:`Verdict` of each run, from its classified requests and the payloads actually found."""
-    payloads = parse_payloads(landed).select(*DAILY_REQUEST, "defect", "hours")
+def find_problems(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Each classified request with its ``problem``, if it has one, given the parsed payloads actually found."""
     failed = F.col("outcome") == "failed"
     problem = (
         F.when(failed, F.coalesce(F.concat(F.lit("HTTP "), F.col("status").cast("string")), F.lit("timeout")))
         .when((F.col("outcome") == "landed") & F.col("hours").isNull(), "missing file")
         .otherwise(F.col("defect"))
     )
-    located = F.concat(F.lit("location "), F.col("location_id").cast("string"), F.lit(": "), problem)
-    runs = (
-        requests.join(payloads, list(DAILY_REQUEST), "left")
-        .groupBy("run_date")
-        .agg(
-            F.min(F.when(failed, located)).alias("fetch_problem"),
-            F.min(located).alias("any_problem"),
-            F.zeroifnull(F.sum("hours")).alias("hours"),
-        )
+    found = requests.join(payloads.select(*DAILY_REQUEST, "defect", "hours"), list(DAILY_REQUEST), "left")
+    return found.select(*DAILY_REQUEST, "outcome", "hours", problem.alias("problem"))
+
+
+def judge_runs(problems: DataFrame) -> DataFrame:
+    """The :class:`Verdict` of each run, from what :func:`find_problems` found."""
+    located = F.concat(F.lit("location "), F.col("location_id").cast("string"), F.lit(": "), "problem")
+    runs = problems.groupBy("run_date").agg(
+        F.min(F.when(F.col("outcome") == "failed", located)).alias("fetch_problem"),
+        F.min(located).alias("any_problem"),
+        F.zeroifnull(F.sum("hours")).alias("hours"),
     )
     sound = F.col("any_problem").isNull()
     return runs.select(
@@ -88,16 +89,18 @@ def _batch_name() -> Column:
 class DailyLoad:
     """The steps that take daily runs into bronze. All state is stored, so any step can be repeated.
 
-    ``audit.daily_requests`` has every request with its last HTTP status, and ``audit.daily_runs`` the
-    latest verdict on every run.
+    ``audit.daily_requests`` has every request with its last HTTP status, ``audit.daily_runs`` the latest
+    verdict on every run, and ``audit.daily_problems`` everything that kept a run from loading.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, keep_new_variables: bool = False):
         by_run = F.col("run_date").cast("string")
         self.warehouse = warehouse
         self.landing = warehouse.landing("daily", by_run)
         self.requests = warehouse.table("audit", "daily_requests", by_run)
         self.finished = warehouse.table("audit", "daily_runs")
+        self.problems = warehouse.table("audit", "daily_problems")
+        self._keep_new_variables = keep_new_variables
 
     def run(
         self,
@@ -114,8 +117,12 @@ class DailyLoad:
         due = [day for day in run_dates if str(day) not in states or str(day) in reopened]
         if to_fetch := [day for day in due if str(day) not in extracted or str(day) in refetched]:
             self.extract(locations, service, to_fetch, endpoint)
-        verdicts = self.judge(due)
-        rows_loaded = self.append(verdicts)
+        verdicts, rows_loaded = [], 0
+        if due:
+            payloads = self.read_back(due)
+            verdicts = self.judge(due, payloads)
+            rows_loaded = self.append(verdicts, payloads)
+        self.warehouse.bronze.create_if_absent(BRONZE_SCHEMA)
         self.record(verdicts)
         return report_load("Daily", self.warehouse, rows_loaded, sum(it.state != LOADED for it in verdicts))
 
@@ -133,15 +140,22 @@ class DailyLoad:
         self.landing.replace_parts(landed, parts)
         self.requests.replace_parts(answers.drop("body"), parts)
 
-    def judge(self, run_dates: Collection[datetime.date]) -> list[Verdict]:
-        """Read the landed files back and decide on each extracted run, in date order."""
-        if not run_dates:
-            return []
+    def read_back(self, run_dates: Collection[datetime.date]) -> DataFrame:
+        """Parse the runs' landed files, once for both judging and loading them."""
         parts = {str(day) for day in run_dates}
         landed = self.landing.read(parts - self.landing.lost_parts(parts))
-        return sorted(Verdict(*row) for row in judge_runs(self.requests.read(parts), landed).collect())
-
-    def append(self, verdicts: Sequence[Verdict]) -> int:
+        return materialize(parse_payloads(landed, self._keep_new_variables).drop("body"))
+
+    def judge(self, run_dates: Collection[datetime.date], payloads: DataFrame) -> list[Verdict]:
+        """Decide on each extracted run, in date order, and store its problems."""
+        found = find_problems(self.requests.read([str(day) for day in run_dates]), payloads)
+        verdicts = sorted(Verdict(*row) for row in judge_runs(found).collect())
+        if self.problems.exists or any(verdict.reason for verdict in verdicts):
+            problems = found.where("problem IS NOT NULL").select(*DAILY_REQUEST, "problem")
+            self.problems.upsert(problems, ["run_date"], scope=found.select("run_date").distinct())
+        return verdicts
+
+    def append(self, verdicts: Sequence[Verdict], payloads: DataFrame) -> int:
         """Append the loadable runs that bronze does not have yet, and return the number of new rows.
 
         A run's name is committed together with its rows, so a stop before :meth:`record` cannot double it.
@@ -149,12 +163,10 @@ class DailyLoad:
         bronze = self.warehouse.bronze
         present = bronze.marks
         due = [it for it in verdicts if it.state == LOADED and f"{_BATCH_PREFIX}{it.run_date}" not in present]
-        if not due:
-            bronze.create_if_absent(BRONZE_SCHEMA)
-            return 0
-        payloads = parse_payloads(self.landing.read([str(it.run_date) for it in due]))
-        rows = bronze_rows(payloads, daily_source(F.col("nome")), F.col("fetched_at"), _batch_name().alias(PART))
-        bronze.append(rows, marks={f"{_BATCH_PREFIX}{it.run_date}": it.row_count for it in due})
+        if due:
+            loadable = payloads.where(F.col("run_date").isin([it.run_date for it in due]))
+            marks = {f"{_BATCH_PREFIX}{it.run_date}": it.row_count for it in due}
+            append_payloads(bronze, loadable, daily_source(F.col("nome")), _batch_name().alias(PART), marks=marks)
         return sum(it.row_count for it in due)
 
     def record(self, verdicts: Sequence[Verdict]) -> None:
@@ -210,8 +222,9 @@ def run_daily(
     endpoint: Endpoint = DEFAULT_ENDPOINT,
     retry_failed: bool = False,
     count_reloads: bool = True,
+    keep_new_variables: bool = False,
 ) -> LoadReport:
     """Load the runs into the warehouse, then rebuild and check silver and gold over all of bronze."""
-    report = DailyLoad(warehouse).run(locations, service, run_dates, endpoint, retry_failed)
+    report = DailyLoad(warehouse, keep_new_variables).run(locations, service, run_dates, endpoint, retry_failed)
     Layers(warehouse, locations, count_reloads=count_reloads).build(DERIVED_MODELS)
     return report

@@ -1,6 +1,7 @@
 """Tables that absorb new and late loads instead of being rebuilt.
 
-Each is stored in folders by time, and a change rewrites only the folders it touches, in one commit.
+Each is stored in folders by time and by bucket of sites or labels. A change rewrites only the folders
+that it touches, in one commit.
 """
 
 import datetime
@@ -15,25 +16,22 @@ from rainledger.operators.frames import join_on, stack, with_keys, without_keys
 from rainledger.operators.labels import Labels
 from rainledger.operators.monthly import summarise_months, water_report
 from rainledger.operators.readings import keep_winners, precedence, usable_readings
-from rainledger.schema import MEASURE_NAMES, POINT_DAY, POINT_MONTH, SITE_HOUR
+from rainledger.schema import MEASURE_NAMES, POINT_DAY, POINT_MONTH, SITE, SITE_HOUR
 from rainledger.session import materialize
 from rainledger.sources.stored import Marks, StoredTable
 from rainledger.sources.warehouse import Warehouse
 
-# The mark under which a table keeps the newest load time it has taken in.
-_REACHED = "loaded_through_micros"
-
-
-def _is_new_to(table: StoredTable, load_time: str) -> Column:
-    reached = table.marks.get(_REACHED)
-    return F.lit(True) if reached is None else F.col(load_time) > F.timestamp_micros(F.lit(reached))
+# Marks: the version of its input that a table has taken in, and its own version when it was last rebuilt.
+_REACHED = "input_version"
+_REBUILT = "rebuilt_version"
 
 
 class HourlyTable:
     """``silver.latest_hourly``: the winning reading of every site and hour."""
 
     def __init__(self, warehouse: Warehouse):
-        self.table = warehouse.table("silver", "latest_hourly", month_key("medido_em"))
+        by_month = warehouse.table("silver", "latest_hourly", month_key("medido_em"))
+        self.table = by_month.bucketed(SITE, warehouse.buckets)
 
     def merge(self, bronze_rows: DataFrame) -> None:
         """Insert new hours and overwrite revised ones.
@@ -47,10 +45,10 @@ class HourlyTable:
             self.table.append(arrivals.withColumns({"_change": F.lit("inserted"), "_merge_no": merge_no}))
             return
         arrivals = materialize(arrivals)
-        months = self.table.parts_of(arrivals)
-        reading = precedence(arrivals)
-        stored = self.table.read(months).select(*SITE_HOUR, reading.alias("old"), "_change", "_merge_no")
-        pairs = stored.join(arrivals.select(*SITE_HOUR, reading.alias("new")), list(SITE_HOUR), "full")
+        parts, reading, key = self.table.parts_of(arrivals), precedence(arrivals), list(SITE_HOUR)
+        stored = self.table.read(parts)
+        rivals = stored.join(arrivals, key, "left_semi").select(*key, reading.alias("old"), "_change", "_merge_no")
+        pairs = arrivals.select(*key, reading.alias("new")).join(rivals, key, "left")
 
         old, new = F.col("old"), F.col("new")
         wins = old.isNull() | (new > old)
@@ -62,7 +60,8 @@ class HourlyTable:
             F.when(wins, change).otherwise(F.col("_change")).alias("_change"),
             F.when(wins, merge_no).otherwise(F.col("_merge_no")).alias("_merge_no"),
         )
-        self.table.replace_parts(merged.select("*", "won.*").drop("won"), months)
+        untouched = stored.join(arrivals, key, "left_anti")
+        self.table.replace_parts(untouched.unionByName(merged.select("*", "won.*").drop("won")), parts)
 
     def read(self, changes_after_version: int = 0) -> DataFrame:
         """The readings, each with its last ``change`` since that version of the table, or ``untouched``."""
@@ -74,22 +73,29 @@ class DailyTable:
     """``gold.daily_climate_live``: the daily figures, with the exact totals that let a day be reopened."""
 
     def __init__(self, warehouse: Warehouse, locations: DataFrame):
-        self.table = warehouse.table("gold", "daily_climate_live", quarter_key("data_medicao"))
+        by_quarter = warehouse.table("gold", "daily_climate_live", quarter_key("data_medicao"))
+        self.table = by_quarter.bucketed(SITE, warehouse.buckets)
         self._labels = Labels.index(locations)
 
-    def refresh(self, bronze: DataFrame) -> None:
-        """Take in the rows of bronze that were loaded after the load time the table has reached.
+    def refresh(self, bronze: StoredTable) -> None:
+        """Take in whatever was appended to bronze since the last refresh, however old its load time.
 
-        Loads must reach bronze in the order of their load times; others have to go through :meth:`add`.
+        If bronze has lost or replaced rows since then, the table is rebuilt. The mark ``loaded_through``
+        tells readers the newest load time that the table holds.
         """
         if self.table.parts and _REACHED not in self.table.marks:
             raise RuntimeError("This table was filled batch by batch; a refresh would count those rows again.")
-        totals = materialize(day_totals(bronze.where(_is_new_to(self.table, "_loaded_at")), self._labels))
-        newest = totals.agg(F.unix_micros(F.max("_last_loaded_at"))).first()[0]
-        if newest is not None:
-            self._merge(totals, {_REACHED: newest})
-        elif not self.table.exists:
-            self._merge(totals, None)
+        reached, version = self.table.marks.get(_REACHED, 0), bronze.version
+        if reached == version > 0:
+            return
+        appended = bronze.appended(reached, version) if reached else None
+        totals = materialize(day_totals(bronze.read(version=version) if appended is None else appended, self._labels))
+        newest = totals.agg(F.zeroifnull(F.unix_micros(F.max("_last_loaded_at")))).first()[0]
+        if appended is None:
+            marks = {_REACHED: version, _REBUILT: self.table.version + 1, "loaded_through": newest}
+            self.table.replace_parts(self._stamped(totals), self.table.parts, marks)
+        else:
+            self._merge(totals, {_REACHED: version, "loaded_through": max(newest, self.table.marks["loaded_through"])})
 
     def add(self, bronze_rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Count rows that the table has not seen, and return the points and days that they touch."""
@@ -110,14 +116,17 @@ class DailyTable:
         )
         return self.table.read().select(*DAILY_COLUMNS, change.alias("change"))
 
+    def _stamped(self, totals: DataFrame) -> DataFrame:
+        return with_figures(totals).withColumn("_merge_no", F.lit(self.table.version + 1))
+
     def _merge(self, totals: DataFrame, marks: Marks | None) -> None:
         if not self.table.exists:
-            self.table.append(with_figures(totals), marks)
+            self.table.append(self._stamped(totals), marks)
             return
-        months = self.table.parts_of(totals)
-        stored = self.table.read(months)
-        touched = with_figures(merge_totals(stack([with_keys(stored, totals, POINT_DAY), totals])))
-        self.table.replace_parts(without_keys(stored, totals, POINT_DAY).unionByName(touched), months, marks)
+        parts = self.table.parts_of(totals)
+        stored = self.table.read(parts)
+        touched = self._stamped(merge_totals(stack([with_keys(stored, totals, POINT_DAY), totals])))
+        self.table.replace_parts(without_keys(stored, totals, POINT_DAY).unionByName(touched), parts, marks)
 
 
 def _whole_row(report: DataFrame) -> Column:
@@ -129,24 +138,26 @@ class MonthlyReport:
 
     def __init__(self, warehouse: Warehouse, locations: DataFrame, needs: WaterNeeds = DEFAULT_NEEDS):
         self.days = DailyTable(warehouse, locations)
-        self.table = warehouse.table("gold", "monthly_water_live", F.year("mes").cast("string"))
+        by_year = warehouse.table("gold", "monthly_water_live", F.year("mes").cast("string"))
+        self.table = by_year.bucketed(["nome_localidade"], warehouse.buckets)
         self._needs = needs
 
     def rebuild(self) -> None:
         """Compute the whole report from the stored days."""
         report = water_report(summarise_months(self.days.read()), self._needs)
-        self.table.replace_parts(report, self.table.parts, self.days.table.marks)
+        self.table.replace_parts(report, self.table.parts, {_REACHED: self.days.table.version})
 
-    def refresh(self, bronze: DataFrame) -> DataFrame:
-        """Take in bronze's new loads and return the restated rows.
+    def refresh(self, bronze: StoredTable) -> DataFrame:
+        """Take in bronze's new rows and return the restated ones, of which a rebuild has none.
 
-        The report keeps its own load time, so a stop between the two tables is made good next time.
+        The report notes for itself how far it has come, so a stop between the two tables is made good next time.
         """
         self.days.refresh(bronze)
-        if not self.table.exists:
+        days = self.days.table
+        if self.table.marks.get(_REACHED, 0) < days.marks[_REBUILT]:
             self.rebuild()
-        touched = self.days.table.read().where(_is_new_to(self.table, "_last_loaded_at"))
-        return self.restate(touched, self.days.table.marks)
+        touched = days.read().where(F.col("_merge_no") > self.table.marks[_REACHED])
+        return self.restate(touched, {_REACHED: days.version})
 
     def restate(self, touched: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Recompute the labels in ``touched``, upsert the rows that differ and return them.

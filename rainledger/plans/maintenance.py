@@ -1,27 +1,22 @@
-"""Rewrite bronze as a whole: rebuild it from recorded payloads, or compact it into month folders."""
+"""Rebuild bronze as a whole from recorded payloads."""
 
-import re
-from collections.abc import Collection
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.feeds import ADHOC_SOURCE, backfill_source, daily_source
 from rainledger.operators.frames import stack
 from rainledger.operators.payloads import bronze_rows, parse_payloads
-from rainledger.plans.daily import LOADED, classify_answers, judge_runs
+from rainledger.plans.daily import LOADED, classify_answers, find_problems, judge_runs
 from rainledger.session import materialize
-from rainledger.sources.stored import PART, StoredTable
-
-_MONTH = r"^\d\d\d\d-\d\d"
-NO_MONTH = "none"
+from rainledger.sources.stored import StoredTable
 
 
 def rows_from_exchanges(daily: DataFrame, backfill: DataFrame, adhoc: DataFrame) -> DataFrame:
     """The bronze rows that the three feeds' final exchanges stand for, each feed under its own rules."""
     requests = materialize(classify_answers(daily))
     landed = requests.where("outcome = 'landed'")
-    loadable = [run.run_date for run in judge_runs(requests, landed).collect() if run.state == LOADED]
+    verdicts = judge_runs(find_problems(requests, parse_payloads(landed))).collect()
+    loadable = [run.run_date for run in verdicts if run.state == LOADED]
     feeds = [
         (landed.where(F.col("run_date").isin(loadable)), daily_source(F.col("nome"))),
         (backfill, backfill_source(F.col("nome"))),
@@ -46,43 +41,3 @@ def replace_bronze(bronze: StoredTable, rows: DataFrame) -> DataFrame:
         F.count_if("kept").alias("rows_after"),
         F.max("_loaded_at").alias("last_loaded_at"),
     )
-
-
-def _month_folder() -> Column:
-    return F.coalesce(F.regexp_substr("time", F.lit(_MONTH)), F.lit(NO_MONTH))
-
-
-def compact(bronze: StoredTable) -> None:
-    """Rewrite every row into the folder of the month that its ``time`` starts with.
-
-    The old layout stays in use until the new one is written and holds the same number of rows.
-    """
-    rows = bronze.read()
-
-    def verify(written: DataFrame) -> None:
-        expected, found = rows.count(), written.count()
-        if found != expected:
-            raise RuntimeError(f"Compaction wrote {found} rows instead of {expected}; the old layout stays.")
-
-    bronze.replace(rows.withColumn(PART, _month_folder()), verify)
-
-
-def read_months(bronze: StoredTable, months: Collection[str]) -> DataFrame:
-    """The rows of the given ``YYYY-MM`` months, from their folders and any loads since the compaction."""
-    compacted = {part for part in bronze.parts if part == NO_MONTH or re.fullmatch(_MONTH, part)}
-    wanted = [part for part in bronze.parts if part in months or part not in compacted]
-    return bronze.read(wanted).where(_month_folder().isin(list(months)))
-
-
-def describe_months(rows: DataFrame) -> DataFrame:
-    """Rows, loads, rain values and the span of load times of each month folder."""
-    loads = rows.groupBy(_month_folder().alias("month_key"), "_source", "_loaded_at").agg(
-        F.count("*").alias("row_count"), F.count("precipitation").alias("rain_values")
-    )
-    return loads.groupBy("month_key").agg(
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("loads"),
-        F.sum("rain_values").alias("rain_values"),
-        F.min("_loaded_at").alias("first_loaded_at"),
-        F.max("_loaded_at").alias("last_loaded_at"),
-    )

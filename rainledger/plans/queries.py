@@ -21,18 +21,20 @@ from rainledger.operators.requests import (
     summarise_calls,
     unknown_names,
 )
-from rainledger.plans import maintenance
+from rainledger.plans import compaction, maintenance
 from rainledger.plans.adhoc import AdhocIngest
 from rainledger.plans.backfill import Backfill, chunk_rows, judge_chunks
 from rainledger.plans.daily import LOADED, DailyLoad, run_daily
 from rainledger.plans.incremental import DailyTable, HourlyTable, MonthlyReport
 from rainledger.plans.layers import DERIVED_MODELS, Layers
+from rainledger.plans.rollback import Rollback, faulty_loads
 from rainledger.quality.checks import reconcile
+from rainledger.quality.profiles import profile_variables
 from rainledger.sources.dataset import read_bronze, read_locations, read_table, table_path
 from rainledger.sources.http import HttpService
 from rainledger.sources.jdbc import Database
-from rainledger.sources.recordings import adhoc_exchanges, replay_backfill, replay_daily
-from rainledger.sources.service import BACKFILL_POLICY, Service
+from rainledger.sources.recordings import adhoc_exchanges, replay_backfill, replay_daily, replay_restarts
+from rainledger.sources.service import BACKFILL_POLICY, Service, unsent
 from rainledger.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +42,9 @@ log = logging.getLogger(__name__)
 # By default the incremental jobs start from the loads before this instant and take in the rest.
 DEFAULT_CUTOFF = datetime.datetime(2024, 2, 15, tzinfo=datetime.UTC)
 
+# A replay sends its access key nowhere, so any will do.
+_REPLAY_KEY = "replay"
+
 
 def _warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse.scratch(spark, bronze_path=table_path(data_dir, "raw_hourly"))
@@ -56,14 +61,14 @@ def _recorded_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Servi
 
 
 def _backfill_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
-    service = replay_backfill(read_table(spark, data_dir, "backfill_responses"))
-    return service(backfill_requests(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir)))
+    requests = backfill_requests(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
+    return replay_backfill(read_table(spark, data_dir, "backfill_responses"))(requests.withColumn("try_no", F.lit(1)))
 
 
-def _recorded_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Backfill:
-    backfill = Backfill(warehouse, read_locations(spark, data_dir))
-    service = replay_backfill(read_table(spark, data_dir, "backfill_responses"))
-    backfill.run(read_table(spark, data_dir, "backfill_runs"), service)
+def _recorded_backfill(spark: SparkSession, data_dir: str, warehouse: Warehouse, **options: bool) -> Backfill:
+    backfill = Backfill(warehouse, wave_seconds=None, **options)
+    backfill.register(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
+    backfill.run(replay_backfill(read_table(spark, data_dir, "backfill_responses")))
     return backfill
 
 
@@ -121,9 +126,9 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table as read back from a database it was published to.
 
-    That is the PostgreSQL database in the environment if DB_NAME is set, else an in-process one.
+    That is the PostgreSQL database in the environment or, if no DB_ setting is present, an in-process one.
     """
-    database = Database.from_environment(spark) if "DB_NAME" in os.environ else Database.in_process(spark)
+    database = Database.configured_or_in_process(spark)
     layers = _layers(spark, data_dir)
     layers.publish("daily")
     held = database.write(layers.read("daily"), "gold", "daily_climate", mode="replace")
@@ -169,7 +174,8 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     locations, service, run_dates = _recorded_runs(spark, data_dir)
     stopped = DailyLoad(warehouse)
     stopped.extract(locations, service, run_dates)
-    stopped.append([verdict for verdict in stopped.judge(run_dates) if verdict.state == LOADED][:1])
+    payloads = stopped.read_back(run_dates)
+    stopped.append([verdict for verdict in stopped.judge(run_dates, payloads) if verdict.state == LOADED][:1], payloads)
 
     DailyLoad(warehouse).run(locations, service, run_dates)
     idle = DailyLoad(warehouse)
@@ -180,7 +186,7 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One request URL per backfill call, selected location and monthly chunk."""
     calls, locations = read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir)
-    return backfill_requests(calls, locations).drop("nome")
+    return backfill_requests(calls, locations).drop("run_date", "nome")
 
 
 def backfill_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,13 +199,18 @@ def unknown_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return unknown_names(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
 
 
-def live_fetch(
-    spark: SparkSession, data_dir: str, service: HttpService | None = None, endpoint: Endpoint | None = None
-) -> DataFrame:
-    """How the live service answers every planned backfill request. The answers are stored, not loaded."""
-    service = service or HttpService.from_environment(BACKFILL_POLICY)
+def live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the service at WEATHER_URL answers every planned backfill request. The answers are stored, not loaded.
+
+    Without that setting there is nobody to call, and every request is reported as not sent.
+    """
+    if os.environ.get("WEATHER_URL"):
+        service, endpoint = HttpService.from_environment(BACKFILL_POLICY), Endpoint.from_environment()
+    else:
+        log.warning("WEATHER_URL is not set, so no request is sent")
+        service, endpoint = unsent, Endpoint()
     calls, locations = read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir)
-    requests = backfill_requests(calls, locations, endpoint or Endpoint.from_environment())
+    requests = backfill_requests(calls, locations, endpoint)
     exchanges = Warehouse.scratch(spark).table("bronze", "backfill_exchanges")
     exchanges.replace(service(requests))
     return judge_chunks(exchanges.read()).select(*BACKFILL_REQUEST, "status", "outcome", "reason", "hours")
@@ -212,19 +223,37 @@ def backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ledger of one backfill pass: what loaded, what failed and how."""
-    return _recorded_backfill(spark, data_dir, Warehouse.scratch(spark)).ledger.read().drop("reason", "pass_no")
+    ledger = _recorded_backfill(spark, data_dir, Warehouse.scratch(spark)).ledger.read()
+    return ledger.select(*BACKFILL_REQUEST, "response_id", "status", "outcome", "rows_loaded")
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each backfill call stands after restarts have asked again for the chunks it was owed."""
     backfill = _recorded_backfill(spark, data_dir, Warehouse.scratch(spark))
-    calls = read_table(spark, data_dir, "backfill_runs")
-    backfill.run(calls, replay_backfill(read_table(spark, data_dir, "backfill_responses"), restarted=True))
-    return backfill.account(calls)
+    for restart in replay_restarts(read_table(spark, data_dir, "backfill_responses")):
+        backfill.run(restart)
+    return backfill.account()
 
 
-def adhoc_ingest(spark: SparkSession, data_dir: str, access_key: str | None = "replay") -> DataFrame:
-    """The bronze rows of recorded ad hoc calls. A replay sends the key nowhere, so any will do."""
+def paced_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every try in each day's backfill queue, with when it was due, after a recovery drill.
+
+    The job is stopped after its first wave, which is sized to end partway through the first tries. It is
+    then resumed and restarted, knowing only what is stored.
+    """
+    warehouse, responses = Warehouse.scratch(spark), read_table(spark, data_dir, "backfill_responses")
+    planned = Backfill(warehouse)
+    planned.register(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
+    requests = planned.owed().count()
+    next(Backfill(warehouse, wave_seconds=requests // 4 + 1).waves(replay_backfill(responses)))
+    for service in (replay_backfill(responses), *replay_restarts(responses)):
+        Backfill(warehouse, wave_seconds=requests + 1).run(service)
+    outcome = ("response_id", "outcome", "rows_loaded", "rows_so_far")
+    return Backfill(warehouse).queues().select("run_date", *BACKFILL_REQUEST, "try_no", "due_ms", *outcome)
+
+
+def adhoc_ingest(spark: SparkSession, data_dir: str, access_key: str | None = _REPLAY_KEY) -> DataFrame:
+    """The bronze rows of recorded ad hoc calls."""
     warehouse = Warehouse.scratch(spark)
     AdhocIngest(warehouse, access_key).load(adhoc_exchanges(read_table(spark, data_dir, "adhoc_responses")))
     return warehouse.bronze.read()
@@ -241,11 +270,34 @@ def bronze_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.replace_bronze(_warehouse_with_history(spark, data_dir).bronze, rows)
 
 
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each source holds of each variable after all three feeds were loaded with their new variables kept."""
+    warehouse = _warehouse_with_history(spark, data_dir)
+    layers = Layers(warehouse, read_locations(spark, data_dir))
+    layers.publish("silver")
+    DailyLoad(warehouse, keep_new_variables=True).run(*_recorded_runs(spark, data_dir))
+    _recorded_backfill(spark, data_dir, warehouse, keep_new_variables=True)
+    adhoc = AdhocIngest(warehouse, _REPLAY_KEY, keep_new_variables=True)
+    adhoc.load(adhoc_exchanges(read_table(spark, data_dir, "adhoc_responses")))
+    log.info("Bronze has %d columns and silver %d", len(warehouse.bronze.schema), len(layers.read("silver").columns))
+    return profile_variables(warehouse.bronze.read())
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each month of the stored report when all loads with an impossible measure are withdrawn."""
+    layers = _layers(spark, data_dir)
+    for model in DERIVED_MODELS:
+        layers.publish(model)
+    old_report, rollback = layers.read("monthly"), Rollback(layers)
+    rollback.withdraw(faulty_loads(layers.read("bronze")))
+    return rollback.changes(old_report)
+
+
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each month folder holds after bronze is compacted."""
     bronze = _warehouse_with_history(spark, data_dir).bronze
-    maintenance.compact(bronze)
-    return maintenance.describe_months(bronze.read())
+    compaction.compact(bronze)
+    return compaction.describe_months(bronze.read())
 
 
 def hourly_upsert(spark: SparkSession, data_dir: str, cutoff: datetime.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -262,10 +314,11 @@ def daily_climate_incremental(
     spark: SparkSession, data_dir: str, cutoff: datetime.datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """The stored daily table after a refresh with the loads from the cutoff on, with what changed."""
-    bronze = read_bronze(spark, data_dir)
-    daily = DailyTable(Warehouse.scratch(spark), read_locations(spark, data_dir))
-    daily.refresh(bronze.where(F.col("_loaded_at") < cutoff))
-    daily.refresh(bronze)
+    warehouse, is_later = Warehouse.scratch(spark), (F.col("_loaded_at") >= cutoff).eqNullSafe(True)
+    daily = DailyTable(warehouse, read_locations(spark, data_dir))
+    for arriving in (~is_later, is_later):
+        warehouse.bronze.append(read_bronze(spark, data_dir).where(arriving))
+        daily.refresh(warehouse.bronze)
     return daily.changes_since(cutoff)
 
 

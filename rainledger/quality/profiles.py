@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
-from rainledger.functions.names import quoted, text_literal
+from rainledger.functions.names import named_after_data, quoted, text_literal
 from rainledger.operators.frames import join_on
 from rainledger.operators.labels import match_sites
 from rainledger.operators.series import running_totals
-from rainledger.schema import SITE
+from rainledger.schema import SITE, VARIABLES
 from rainledger.session import materialize
 
 
@@ -31,6 +31,21 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return rows.agg(F.expr(f"array({profiles})").alias("profiles")).select(F.inline("profiles"))
 
 
+def profile_variables(bronze: DataFrame) -> DataFrame:
+    """Per ``_source`` and hourly variable, those ``added`` later included: how much it holds, and from when to when."""
+
+    def figures(variable: str, column: str) -> str:
+        value = f"nanvl({quoted(column)}, NULL)"
+        return f"""struct(
+            {text_literal(variable)} AS variable, {variable not in VARIABLES} AS added, count(*) AS row_count,
+            count({value}) AS non_null, min({value}) AS min_value, max({value}) AS max_value,
+            min(nvl2({value}, `time`, NULL)) AS first_time, max(nvl2({value}, `time`, NULL)) AS last_time)"""
+
+    columns = {name: name for name in VARIABLES} | named_after_data(bronze.schema)
+    listed = F.expr(f"array({', '.join(figures(*named) for named in columns.items())})").alias("variables")
+    return bronze.groupBy("_source").agg(listed).select("_source", F.inline("variables"))
+
+
 def preview(rows: DataFrame, first_by: Sequence[str] = (), count: int = 5) -> DataFrame:
     """The first rows by the given columns and then all others, so that storage order does not matter."""
     order = dict.fromkeys([*first_by, *rows.columns])

@@ -84,3 +84,6 @@ SITE_MONTH = (*SITE, "mes")
 POINT = ("nome_localidade", *SITE, "elevacao_m", "fuso_horario")
 POINT_DAY = (*POINT, "data_medicao")
 POINT_MONTH = (*POINT, "mes")
+
+# A load is the rows that arrived together.
+LOAD = ("_source", "_loaded_at")

@@ -1,8 +1,11 @@
-"""Names in Spark's catalog, through which SQL users reach the layers."""
+"""Names in Spark's catalog, through which SQL users reach the layers.
 
-import os.path
-from collections.abc import Sequence
-from dataclasses import dataclass
+An entry is moved to new files with one catalog call, so a reader finds either the old rows or the new
+ones. Only when a plain table changes its columns, or first becomes a view, is it dropped and created.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -10,12 +13,6 @@ from pyspark.sql.types import StructType
 from rainledger.functions.names import quoted, text_literal
 
 
-def _scan(folders: Sequence[str]) -> str:
-    parent = os.path.commonprefix(list(folders)).rpartition("/")[0]
-    choices = ",".join(folder.removeprefix(f"{parent}/") for folder in folders)
-    return "parquet." + quoted(f"{parent}/{{{choices}}}")
-
-
 @dataclass(frozen=True)
 class CatalogEntry:
     """A table or view in a namespace, which is created at ``namespace_folder`` if absent."""
@@ -33,25 +30,55 @@ class CatalogEntry:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
+    @property
+    def is_view(self) -> bool:
+        return self._current_kind() == "VIEW"
+
     def publish_view(self, query: str) -> None:
         """Create the entry as a view, or redefine it."""
-        if self._current_kind() == "EXTERNAL":
+        kind = self._current_kind()
+        if kind == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {self.identifier}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.identifier} AS {query}")
+        self.spark.sql(f"{'ALTER' if kind == 'VIEW' else 'CREATE'} VIEW {self.identifier} AS {query}")
 
     def publish_folder(self, folder: str, schema: StructType) -> None:
         """Point the entry at Parquet files as an external table. Files it pointed at before stay."""
-        kind = self._current_kind()
-        if kind == "VIEW":
-            self.spark.sql(f"DROP VIEW {self.identifier}")
-        elif kind == "EXTERNAL":
+        if self._current_kind() == "EXTERNAL":
+            if self.spark.table(self.identifier).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {text_literal(folder)}")
+                return
             self.spark.sql(f"DROP TABLE {self.identifier}")
         self.spark.catalog.createTable(self.identifier, folder, "parquet", schema, recursiveFileLookup="true")
 
-    def publish_folders(self, groups: Sequence[Sequence[str]], schema: StructType) -> None:
-        """Publish Parquet files in several places as one view, with a scan per group of nearby folders."""
-        columns = ", ".join(map(quoted, schema.names))
-        self.publish_view(" UNION ALL ".join(f"SELECT {columns} FROM {_scan(group)}" for group in groups))
+    def files_table(self, generation: int) -> "CatalogEntry":
+        """The partitioned table that lists one generation of the folders behind this entry's view."""
+        return replace(self, name=f"{self.name}_files_{generation}")
+
+    def create_partitioned(self, location: str, schema: StructType, keys: Sequence[str]) -> None:
+        """Create the entry as an external Parquet table with these text keys, and no partitions yet."""
+        self._current_kind()
+        columns = ", ".join([schema.toDDL(), *(f"{key} string" for key in keys)])
+        self.spark.sql(
+            f"CREATE TABLE {self.identifier} ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(keys)}) LOCATION {text_literal(location)}"
+        )
+
+    def add_partitions(self, folders: Iterable[tuple[Mapping[str, str], str]]) -> None:
+        """List folders, each with the values of its keys, unless they are listed already."""
+        partitions = [
+            f"PARTITION ({', '.join(f'{key} = {text_literal(value)}' for key, value in values.items())}) "
+            f"LOCATION {text_literal(folder)}"
+            for values, folder in folders
+        ]
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+    def retire_files_tables(self) -> None:
+        """Unlist all generations but the last two; queries under way may still use the older. No file is deleted."""
+        listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)} LIKE {text_literal(f'{self.name}_files_*')}")
+        endings = (row.tableName.rpartition("_")[2] for row in listed.collect())
+        for generation in sorted(int(ending) for ending in endings if ending.isdigit())[:-2]:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.files_table(generation).identifier}")
 
     def _current_kind(self) -> str | None:
         catalog = self.spark.catalog

@@ -2,11 +2,16 @@
 
 Fetching is a side effect that Spark repeats whenever it recomputes the frame, so the jobs store the
 exchanges with one action and work from the stored copy.
+
+The pause between calls holds for the whole job. Connections take turns by the wall clock, so they need
+not talk to each other, and more of them only help to wait for slow answers.
 """
 
 import datetime
+import email.utils
 import http.client
 import json
+import math
 import os
 import time
 import urllib.error
@@ -14,8 +19,10 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,10 +31,20 @@ from rainledger.session import ship_with_tasks
 from rainledger.sources import service
 from rainledger.sources.service import EXCHANGE, FIRST_HTTP_ERROR, HTTP_OK, FetchPolicy
 
-# (url, headers, timeout in seconds) -> (status, body). Raises OSError if no answer comes.
-Transport = Callable[[str, Mapping[str, str], float], tuple[int, str]]
+
+class Reply(NamedTuple):
+    """An answer, and for how many seconds the service asks to be left alone."""
+
+    status: int
+    body: str
+    retry_after: float = 0.0
+
+
+# (url, headers, timeout in seconds) -> the fields of a Reply. Raises OSError if no answer comes.
+Transport = Callable[[str, Mapping[str, str], float], tuple]
 
 KEY_PLACEHOLDER = "{api_key}"
+DEFAULT_CONNECTIONS = 4
 
 _ANSWER_COLUMNS = "attempt int, fetched_at timestamp, status int, body string"
 _ANSWER_TYPES = {
@@ -39,15 +56,24 @@ _ANSWER_TYPES = {
 _ANSWERS_IN_MEMORY = 128
 
 
-def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int, str]:
+def _retry_after(headers: Mapping[str, str] | None) -> float:
+    """The header's value, which is a number of seconds or a date."""
+    value = (headers or {}).get("Retry-After", "").strip()
+    if value.isdecimal():
+        return float(value)
+    date = email.utils.parsedate_tz(value)
+    return max(email.utils.mktime_tz(date) - time.time(), 0.0) if date else 0.0
+
+
+def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
     """The default transport."""
     if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
         raise OSError("Only http and https URLs are fetched.")
     try:
         with urllib.request.urlopen(urllib.request.Request(url, headers=dict(headers)), timeout=timeout) as reply:
-            return reply.status, reply.read().decode("utf-8", errors="replace")
+            return Reply(reply.status, reply.read().decode("utf-8", errors="replace"))
     except urllib.error.HTTPError as refusal:
-        return refusal.code, ""
+        return Reply(refusal.code, "", _retry_after(refusal.headers))
 
 
 def _refuse_constant(name: str) -> None:
@@ -62,64 +88,91 @@ def _is_json(body: str) -> bool:
     return True
 
 
+@dataclass
+class _Connection:
+    """When one connection may call: at ``first_turn`` and then every ``cycle`` seconds, once it is free."""
+
+    first_turn: float = 0.0
+    cycle: float = 0.0
+    free_at: float = 0.0
+
+    def take_turn(self, earliest: float) -> float:
+        turn = max(earliest, self.free_at, self.first_turn)
+        if self.cycle:
+            turn = self.first_turn + self.cycle * math.ceil(round((turn - self.first_turn) / self.cycle, 4))
+        self.free_at = turn + self.cycle
+        return turn
+
+
 @dataclass(frozen=True)
 class HttpService:
-    """Fetches the ``url`` of every request, over ``connections`` tasks or else one per core.
+    """Fetches the ``url`` of every request, over ``connections`` tasks.
 
+    A request with a ``due_ms`` is not sent until that long after the start.
     ``token`` is sent as a header. ``access_key`` fills ``{api_key}`` in a URL at the moment of the
     call. Neither ever enters a column, a plan or a log.
     """
 
     policy: FetchPolicy
-    connections: int | None = None
+    connections: int = DEFAULT_CONNECTIONS
     token: str | None = field(default=None, repr=False)
     access_key: str | None = field(default=None, repr=False)
     transport: Transport = http_get
     sleep: Callable[[float], None] = time.sleep
+    clock: Callable[[], float] = time.time
 
     @classmethod
-    def from_environment(cls, policy: FetchPolicy, connections: int | None = None) -> "HttpService":
+    def from_environment(cls, policy: FetchPolicy, connections: int = DEFAULT_CONNECTIONS) -> "HttpService":
         """A service that sends WEATHER_TOKEN, if that is set."""
         return cls(policy, connections, token=os.environ.get("WEATHER_TOKEN"))
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
-        tasks = self.connections or requests.sparkSession.sparkContext.defaultParallelism
-        fetched = requests.repartition(tasks).mapInArrow(self._fetch_partition, schema)
+        dealt = requests.repartition(self.connections)
+        if "due_ms" in requests.columns and self.policy.pause_seconds:
+            turn = F.floor(F.col("due_ms") / (1000 * self.policy.pause_seconds))
+            dealt = requests.repartitionById(self.connections, (turn % self.connections).cast("int"))
+            dealt = dealt.sortWithinPartitions("due_ms")
+        start = self.clock() + self.policy.pause_seconds
+        fetched = dealt.mapInArrow(lambda batches: self._fetch_partition(batches, start), schema)
         identified = fetched.withColumn("response_id", F.xxhash64(*requests.columns, "fetched_at"))
         return identified.select(*requests.columns, *EXCHANGE)
 
-    def fetch(self, url: str) -> dict:
+    def fetch(self, url: str, connection: _Connection | None = None) -> dict:
         """Call one URL until the policy accepts the answer or runs out of attempts."""
+        connection = connection or _Connection()
         if self.access_key:
             url = url.replace(KEY_PLACEHOLDER, urllib.parse.quote(self.access_key, safe=""))
         attempt = 1
-        status, body = self._call(url)
+        status, body = self._call(url, connection, delay=0.0)
         while body is None and attempt < self.policy.attempts:
-            self.sleep(self.policy.retry_delay_seconds)
             attempt += 1
-            status, body = self._call(url)
+            status, body = self._call(url, connection, self.policy.retry_delay_seconds)
         return {"attempt": attempt, "fetched_at": datetime.datetime.now(datetime.UTC), "status": status, "body": body}
 
-    def _call(self, url: str) -> tuple[int | None, str | None]:
+    def _call(self, url: str, connection: _Connection, delay: float) -> tuple[int | None, str | None]:
+        now = self.clock()
+        if (wait := connection.take_turn(now + delay) - now) > 0:
+            self.sleep(wait)
         headers = {"token": self.token} if self.token else {}
         try:
-            status, body = self.transport(url, headers, self.policy.timeout_seconds)
+            status, body, retry_after = Reply(*self.transport(url, headers, self.policy.timeout_seconds))
         except (OSError, ValueError, http.client.HTTPException):
             return None, None
+        connection.free_at = max(connection.free_at, self.clock() + retry_after)
         accepted = status == HTTP_OK and _is_json(body) if self.policy.strict else status < FIRST_HTTP_ERROR
         return status, body if accepted else None
 
-    def _fetch_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pause = 0.0
+    def _fetch_partition(self, batches: Iterator[pa.RecordBatch], start: float) -> Iterator[pa.RecordBatch]:
+        pause = self.policy.pause_seconds
+        connection = _Connection(start + TaskContext.get().partitionId() * pause, self.connections * pause)
         for batch in batches:
             for offset in range(0, batch.num_rows, _ANSWERS_IN_MEMORY):
                 requests = batch.slice(offset, _ANSWERS_IN_MEMORY)
                 answers = []
-                for url in requests["url"].to_pylist():
-                    self.sleep(pause)
-                    pause = self.policy.pause_seconds
-                    answers.append(self.fetch(url))
+                for request in requests.to_pylist():
+                    connection.free_at = max(connection.free_at, start + request.get("due_ms", 0) / 1000)
+                    answers.append(self.fetch(request["url"], connection))
                 for name, kind in _ANSWER_TYPES.items():
                     requests = requests.append_column(name, pa.array([answer[name] for answer in answers], kind))
                 yield requests

@@ -1,10 +1,12 @@
 """Services that answer from recorded exchanges, for reprocessing history without calling out.
 
-A recording is cut to one exchange per request before it meets the requests, so a request that was
+A recording is cut to the exchanges in question before it meets the requests, so a request that was
 recorded a great many times does not skew the join.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.json_text import is_json
@@ -41,17 +43,37 @@ def replay_daily(responses: DataFrame, policy: FetchPolicy = DAILY_POLICY) -> Se
     return lambda requests: requests.join(final.hint("merge"), list(DAILY_REQUEST))
 
 
-def replay_backfill(responses: DataFrame, restarted: bool = False) -> Service:
-    """Answer with a request's earliest response; one that has none was not sent and gets nulls.
+def replay_backfill(responses: DataFrame, tries: range = range(1, 2)) -> Service:
+    """Answer each request's ``try_no``-th try with its ``try_no``-th response, for the given tries.
+
+    A first try without a response was not sent and gets nulls; a later one was never made. A request that
+    is allowed several tries uses them until one loads.
+    """
+    request = list(BACKFILL_REQUEST)
+    in_order = Window.partitionBy(*request).orderBy("fetched_at", "response_id")
+    numbered = responses.withColumn("number", F.row_number().over(in_order)).where(F.col("number") < tries.stop)
+    exchanges = numbered.where(F.col("number") >= tries.start).withColumns(
+        {"attempt": F.col("number") - tries.start + 1, "body": _accepted_body(BACKFILL_POLICY)}
+    )
+    if len(tries) > 1:
+        loaded = F.count_if(F.col("defect").isNull()).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        exchanges = parse_payloads(exchanges).withColumn("loaded", loaded).where("loaded = 0")
+    exchanges, how = exchanges.select(*request, *EXCHANGE), "left" if tries.start == 1 else "inner"
+    return lambda requests: requests.where(F.col("try_no") == tries.start).join(exchanges, request, how)
+
+
+def replay_restarts(responses: DataFrame, single_tries: int = 4) -> Iterator[Service]:
+    """A service for each restart of a backfill, until no recorded response is left to try.
 
-    With ``restarted``, play all the restarts at once: answer with the earliest response that loads.
+    The first ``single_tries`` tries take a pass each. After those every restart allows as many tries as all
+    passes before it, so a request that was recorded very often does not need as many restarts.
     """
-    exchanges = responses.withColumns({"attempt": F.lit(1), "body": _accepted_body(BACKFILL_POLICY)})
-    order = ["fetched_at", "response_id"]
-    if restarted:
-        exchanges, order = parse_payloads(exchanges), [F.col("defect").isNotNull(), *order]
-    final = first_per_key(exchanges, BACKFILL_REQUEST, order).select(*BACKFILL_REQUEST, *EXCHANGE)
-    return lambda requests: requests.join(final, list(BACKFILL_REQUEST), "left")
+    most = responses.groupBy(*BACKFILL_REQUEST).count().agg(F.max("count")).first()[0] or 0
+    tried = 1
+    while tried < most:
+        through = tried + 1 if tried < single_tries else 2 * tried
+        yield replay_backfill(responses, range(tried + 1, through + 1))
+        tried = through
 
 
 def adhoc_exchanges(responses: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 Service = Callable[[DataFrame], DataFrame]
 
-EXCHANGE = ("response_id", "attempt", "fetched_at", "status", "body")
+EXCHANGE = {"response_id": "bigint", "attempt": "int", "fetched_at": "timestamp", "status": "int", "body": "string"}
 
 HTTP_OK = 200
 FIRST_HTTP_ERROR = 400
@@ -32,3 +33,8 @@ class FetchPolicy:
 DAILY_POLICY = FetchPolicy(timeout_seconds=30, pause_seconds=1.0, attempts=3, retry_delay_seconds=5.0)
 BACKFILL_POLICY = FetchPolicy(timeout_seconds=60, pause_seconds=0.5, strict=False)
 ADHOC_POLICY = FetchPolicy(timeout_seconds=30, pause_seconds=1.0)
+
+
+def unsent(requests: DataFrame) -> DataFrame:
+    """The requests as they stand when there is no service to send them to."""
+    return requests.withColumns({name: F.lit(None).cast(kind) for name, kind in EXCHANGE.items()})

@@ -8,15 +8,18 @@ deleted. A table takes one writer at a time.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rainledger.operators.frames import conform, without_keys
+from rainledger.functions.names import quoted, text_literal
+from rainledger.operators.frames import conform, with_keys, without_keys
 from rainledger.sources.catalog import CatalogEntry
 from rainledger.sources.files import Files
 
@@ -28,6 +31,9 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"}
 # A column of this name says which part each written row goes to. It is not stored.
 PART = "table_part"
 
+_WRITE = "table_write"
+_UNNAMED_PART = "__HIVE_DEFAULT_PARTITION__"
+
 Marks = Mapping[str, int | str]
 
 
@@ -35,6 +41,23 @@ class TableExistsError(RuntimeError):
     """A write in mode ``fail`` met an existing table."""
 
 
+class PartKey(NamedTuple):
+    """A published column that says which part a row belongs in, so that SQL filters on it skip folders.
+
+    Parts whose names match ``pattern`` hold only their own rows. Elsewhere the value is computed by ``sql``.
+    """
+
+    name: str
+    sql: str
+    pattern: str
+
+
+class _Change(StrEnum):
+    APPEND = "append"
+    REGROUP = "regroup"
+    REWRITE = "rewrite"
+
+
 class _Folder(NamedTuple):
     part: str
     path: str
@@ -46,12 +69,22 @@ class _Commit:
     schema: dict | None = None
     folders: list[_Folder] = field(default_factory=list)
     marks: dict[str, int | str] = field(default_factory=dict)
+    change: str = _Change.REWRITE
+    # The first so many folders are those of the commit before.
+    inherited: int = 0
+    # The last commit that dropped a folder or changed the columns.
+    generation: int = 0
+    ever_regrouped: bool = False
 
 
 def _rebased(path: str, old_root: str, new_root: str) -> str:
     return new_root + path.removeprefix(old_root) if path.startswith(f"{old_root}/") else path
 
 
+def _part_of_file(path: str) -> Column:
+    return F.regexp_extract(path, f"/{PART}=(?:{_UNNAMED_PART}|([^/]+))/[^/]+$", 1)
+
+
 def check_write_mode(mode: str) -> None:
     """Raise unless the mode is one of :data:`WRITE_MODES`."""
     if mode not in WRITE_MODES:
@@ -74,17 +107,27 @@ class StoredTable:
         part: Column | None = None,
         file_format: str = "parquet",
         entry: CatalogEntry | None = None,
+        part_key: PartKey | None = None,
     ):
         self.spark = spark
         self.entry = entry
         self._files = Files(spark, root)
         self.root = self._files.absolute(root)
         self._part = part
+        self._part_key = part_key
+        self._fixed_marks: Marks = {}
         self._seen = _Commit()
         self._published_number = 0
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
+    def bucketed(self, keys: Sequence[str], buckets: int) -> "StoredTable":
+        """Split every part further by a hash of the keys. A table keeps the number that it was created with."""
+        self._fixed_marks = {"buckets": self.marks.get("buckets", buckets)}
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(self._fixed_marks["buckets"])).cast("string")
+        self._part = bucket if self._part is None else F.concat_ws("-", self._part, bucket)
+        return self
+
     @property
     def version(self) -> int:
         """The number of commits so far."""
@@ -102,21 +145,45 @@ class StoredTable:
     @property
     def parts(self) -> list[str]:
         """The parts that hold rows. Rows written without a part are in the part ``''``."""
-        return sorted({folder.part for folder in self._last_commit().folders})
+        return sorted(self.folders_per_part)
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows as they are now, from all parts or the given ones."""
-        commit = self._last_commit()
+    @property
+    def folders_per_part(self) -> Counter[str]:
+        """How many separate writes each part is made of."""
+        return Counter(folder.part for folder in self._last_commit().folders)
+
+    @property
+    def schema(self) -> StructType:
+        """The columns, of which an absent table has none."""
+        stored = self._last_commit().schema
+        return StructType.fromJson(stored) if stored else StructType()
+
+    def read(self, parts: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows as they are now or were at a version, from all parts or the given ones."""
+        commit = self._read_commit(version) if version else self._last_commit()
         if commit.schema is None:
             raise FileNotFoundError(f"No table at {self.root}")
         folders = [folder for folder in commit.folders if parts is None or folder.part in parts]
         return self._scan(folders, StructType.fromJson(commit.schema))
 
+    def appended(self, after: int, through: int) -> DataFrame | None:
+        """The rows added between two versions, also if they have been regrouped since.
+
+        None if that is not the whole story: rows were replaced or deleted, or the appended files are gone.
+        """
+        folders = []
+        for commit in map(self._read_commit, range(after + 1, through + 1)):
+            if commit.change == _Change.REWRITE:
+                return None
+            if commit.change == _Change.APPEND:
+                folders += commit.folders[commit.inherited :]
+        intact = all(self._files.exists(folder.path) for folder in folders)
+        return self._scan(folders, self.schema) if intact else None
+
     def rows_per_part(self) -> DataFrame:
         """``part`` and ``row_count``, counted from the files."""
         files = self.read().groupBy(F.col("_metadata.file_path").alias("path")).count()
-        part = F.regexp_extract("path", f"/{PART}=([^/]+)/[^/]+$", 1)
-        return files.groupBy(part.alias("part")).agg(F.sum("count").alias("row_count"))
+        return files.groupBy(_part_of_file("path").alias("part")).agg(F.sum("count").alias("row_count"))
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows belong in."""
@@ -152,9 +219,17 @@ class StoredTable:
         else:
             self.replace(rows)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows by column name. Absent columns are null; unknown ones are refused."""
-        self.replace_parts(rows, (), marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None, widen: bool = False) -> None:
+        """Add rows by column name. Absent columns are null.
+
+        Unknown columns are refused, or with ``widen`` added to the table, where older rows read null in them.
+        """
+        schema = self.schema
+        if widen or not self.exists:
+            known = {*schema.names, PART}
+            schema = StructType([*schema, *(column for column in rows.schema if column.name not in known)])
+        base = self._last_commit()
+        self._commit(base, schema, base.folders + self._write_conformed(rows, schema), marks)
 
     def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
         """Swap in new rows and columns. ``verify`` sees the written files first and may raise."""
@@ -169,9 +244,31 @@ class StoredTable:
         """Drop what the given parts hold and add the rows, in one commit."""
         base = self._last_commit()
         schema = StructType.fromJson(base.schema) if base.schema else rows.drop(PART).schema
-        written = StructType([*schema, *(column for column in rows.schema if column.name == PART)])
         kept = [folder for folder in base.folders if folder.part not in parts]
-        self._commit(base, schema, kept + self._write_files(conform(rows, written)), marks)
+        self._commit(base, schema, kept + self._write_conformed(rows, schema), marks)
+
+    def regroup(self, parts: Collection[str]) -> None:
+        """Move the rows of these parts, unchanged, to the parts that the table's key names.
+
+        The old layout stays in use until the new one is written and holds the same number of rows.
+        """
+        base, schema, rows = self._last_commit(), self.schema, self.read(parts)
+        written = self._write_files(rows.withColumn(PART, F.expr(self._part_key.sql)))
+        expected, found = rows.count(), self._scan(written, schema).count()
+        if found != expected:
+            raise RuntimeError(f"Wrote {found} rows instead of {expected}; the old layout stays.")
+        kept = [folder for folder in base.folders if folder.part not in parts]
+        self._commit(base, schema, kept + written, None, regrouped=True)
+
+    def delete(self, scope: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+        """Take out the rows whose keys occur in ``scope``. Only the parts that hold any are rewritten."""
+
+        def placed(parts: Collection[str] | None) -> DataFrame:
+            return self.read(parts).withColumn(PART, _part_of_file("_metadata.file_path"))
+
+        holding = with_keys(placed(None).select(PART, *keys).distinct(), scope, keys)
+        parts = holding.agg(F.collect_set(PART)).first()[0]
+        self.replace_parts(without_keys(placed(parts), scope, keys), parts, marks)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None, scope: DataFrame | None = None
@@ -212,6 +309,10 @@ class StoredTable:
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
         return reader.load([folder.path for folder in folders])
 
+    def _write_conformed(self, rows: DataFrame, schema: StructType) -> list[_Folder]:
+        written = StructType([*schema, *(column for column in rows.schema if column.name == PART)])
+        return self._write_files(conform(rows, written))
+
     def _write_files(self, rows: DataFrame) -> list[_Folder]:
         target = f"{self.root}/data/{uuid.uuid4().hex[:16]}"
         if self._part is not None:
@@ -225,21 +326,36 @@ class StoredTable:
 
     def _part_folders(self, parent: str) -> list[_Folder]:
         names = [name for name in self._files.names(parent) if name.startswith(f"{PART}=")]
-        return [_Folder(name.removeprefix(f"{PART}="), f"{parent}/{name}") for name in names]
+        return [_Folder(name.partition("=")[2].replace(_UNNAMED_PART, ""), f"{parent}/{name}") for name in names]
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:010d}.json"
 
+    def _read_commit(self, number: int) -> _Commit:
+        stored = json.loads(self._files.read_text(self._commit_path(number)))
+        folders = [_Folder(part, _rebased(path, ".", self.root)) for part, path in stored["folders"]]
+        return _Commit(**{**stored, "folders": folders})
+
     def _last_commit(self) -> _Commit:
         if self._files.exists(self._commit_path(self._seen.number + 1)):
             last = self._files.last_name(f"{self.root}/commits/*.json")
-            stored = json.loads(self._files.read_text(f"{self.root}/commits/{last}"))
-            folders = [_Folder(part, _rebased(path, ".", self.root)) for part, path in stored["folders"]]
-            self._seen = _Commit(**{**stored, "folders": folders})
+            self._seen = self._read_commit(int(last.removesuffix(".json")))
         return self._seen
 
-    def _commit(self, base: _Commit, schema: StructType, folders: list[_Folder], marks: Marks | None) -> None:
-        commit = _Commit(base.number + 1, schema.toNullable().jsonValue(), folders, {**base.marks, **(marks or {})})
+    def _commit(
+        self, base: _Commit, schema: StructType, folders: list[_Folder], marks: Marks | None, regrouped: bool = False
+    ) -> None:
+        columns, only_adds = schema.toNullable().jsonValue(), folders[: len(base.folders)] == base.folders
+        commit = _Commit(
+            number=base.number + 1,
+            schema=columns,
+            folders=folders,
+            marks={**base.marks, **(marks or {}), **self._fixed_marks},
+            change=_Change.REGROUP if regrouped else _Change.APPEND if only_adds else _Change.REWRITE,
+            inherited=len(base.folders) if only_adds else 0,
+            generation=base.generation if only_adds and columns == base.schema else base.number + 1,
+            ever_regrouped=base.ever_regrouped or regrouped,
+        )
         # The table's own folders are listed relative to it, so that it can be copied or moved.
         listed = [(part, _rebased(path, self.root, ".")) for part, path in folders]
         self._files.create_text(self._commit_path(commit.number), json.dumps({**asdict(commit), "folders": listed}))
@@ -247,16 +363,51 @@ class StoredTable:
         self.publish()
 
     def _point_entry_at(self, commit: _Commit) -> None:
+        """Publish one write as a plain table, and anything else as a view over a partitioned one."""
         schema = StructType.fromJson(commit.schema)
-        paths = [folder.path for folder in commit.folders]
-        if not paths:
+        key = self._part_key if commit.ever_regrouped else None
+        if key is None and (folder := self._single_write(commit.folders)) and not self.entry.is_view:
+            self.entry.publish_folder(folder, schema)
+            return
+
+        files = self.entry.files_table(commit.generation)
+        is_new = not files.exists
+        if is_new:
+            files.create_partitioned(f"{self.root}/empty", schema, [PART, _WRITE])
+        is_current = not is_new and self._published_number == commit.number - 1
+        files.add_partitions(
+            ({PART: part or "-", _WRITE: path.removeprefix(f"{self.root}/data/").partition("/")[0]}, path)
+            for part, path in commit.folders[commit.inherited if is_current else 0 :]
+            if path.startswith(f"{self.root}/")
+        )
+        if not is_current:
+            adopted = [path for _, path in commit.folders if not path.startswith(f"{self.root}/")]
+            self.entry.publish_view(self._view_sql(files.identifier, adopted, schema, key))
+            self.entry.retire_files_tables()
+
+    def _single_write(self, folders: list[_Folder]) -> str | None:
+        """The one folder that holds exactly these, if there is one."""
+        if not folders:
             self._files.make_folder(f"{self.root}/empty")
-            self.entry.publish_folder(f"{self.root}/empty", schema)
-        elif len(paths) == 1:
-            self.entry.publish_folder(paths[0], schema)
-        elif commit.folders == self._part_folders(last_write := paths[-1].rpartition("/")[0]):
-            self.entry.publish_folder(last_write, schema)
-        else:
-            own = [path for path in paths if path.startswith(f"{self.root}/")]
-            adopted = [[path] for path in paths if not path.startswith(f"{self.root}/")]
-            self.entry.publish_folders([*adopted, own], schema)
+            return f"{self.root}/empty"
+        if len(folders) == 1:
+            return folders[0].path
+        write = folders[-1].path.rpartition("/")[0]
+        return write if folders == self._part_folders(write) else None
+
+    def _view_sql(self, files: str, adopted: Sequence[str], schema: StructType, key: PartKey | None) -> str:
+        def select(source: str, present: Collection[str], key_sql: str | None) -> str:
+            columns = [quoted(name) if name in present else f"NULL AS {quoted(name)}" for name in schema.names]
+            return f"SELECT {', '.join([*columns, f'{key_sql} AS {key.name}'] if key else columns)} FROM {source}"
+
+        names, computed = set(schema.names), key and key.sql
+        scans = [select(files, names, None)]
+        if key:
+            in_place = f"{PART} RLIKE {text_literal(key.pattern)}"
+            scans = [
+                select(f"{files} WHERE {in_place}", names, PART),
+                select(f"{files} WHERE NOT {in_place}", names, computed),
+            ]
+        for path in adopted:
+            scans.append(select(f"parquet.{quoted(path)}", self.spark.read.parquet(path).columns, computed))
+        return " UNION ALL ".join(scans)

@@ -10,19 +10,29 @@ from rainledger.schema import BRONZE_SCHEMA
 from rainledger.session import scratch_folder
 from rainledger.sources.catalog import CatalogEntry
 from rainledger.sources.files import Files
-from rainledger.sources.stored import StoredTable
+from rainledger.sources.stored import PartKey, StoredTable
+
+# Compaction groups bronze by the month that a row's time starts with.
+NO_MONTH = "none"
+BRONZE_MONTH = PartKey(
+    name="month_key",
+    sql=rf"coalesce(regexp_substr(`time`, r'^\d\d\d\d-\d\d'), '{NO_MONTH}')",
+    pattern=rf"^(\d\d\d\d-\d\d|{NO_MONTH})$",
+)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """Tables under ``root/<layer>/<name>``, published in the catalog as ``<layer>.<name><suffix>``.
 
-    The suffix lets several warehouses share one catalog.
+    The suffix lets several warehouses share one catalog. Tables that take upserts are created in
+    ``buckets`` of sites or feeds, and a change rewrites only its own; a large archive wants many more.
     """
 
     spark: SparkSession
     root: str
     suffix: str = ""
+    buckets: int = 4
 
     @classmethod
     def scratch(cls, spark: SparkSession, bronze_path: str | None = None) -> "Warehouse":
@@ -35,7 +45,8 @@ class Warehouse:
     @cached_property
     def bronze(self) -> StoredTable:
         """Raw rows as they were loaded: one per site, hour and load."""
-        return self.table("bronze", "raw_hourly")
+        entry = self.entry("bronze", "raw_hourly")
+        return StoredTable(self.spark, f"{self.root}/bronze/raw_hourly", entry=entry, part_key=BRONZE_MONTH)
 
     def entry(self, layer: str, name: str) -> CatalogEntry:
         """The catalog name of one of this warehouse's tables or views."""

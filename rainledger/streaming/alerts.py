@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.clock import from_hour_number, hour_number, month_start, quarter_key
 from rainledger.functions.water import DEFAULT_NEEDS, HUNDREDTHS, WaterNeeds
-from rainledger.operators.frames import with_keys
+from rainledger.operators.frames import stack, with_keys
 from rainledger.operators.readings import COVERED_MONTH_HOURS, HOURS_PER_DAY, precedence, usable_readings
 from rainledger.schema import SITE
 from rainledger.session import materialize
@@ -20,6 +20,16 @@ HEAVY_RAIN_MM = 50
 # Rain is kept in slots of six hours, of which both months and heavy-rain windows consist.
 _SLOT_HOURS = 6
 _SLOTS_PER_WINDOW = HOURS_PER_DAY // _SLOT_HOURS
+_SLOT = (*SITE, "slot_start")
+_HOURS = tuple(f"hour_{place}" for place in range(_SLOT_HOURS))
+
+
+def _as_slots(readings: DataFrame) -> DataFrame:
+    """One row per site and slot, with the winning reading of each of its hours."""
+    hours = readings.select(*SITE, hour_number("medido_em").alias("hour"), precedence(readings).alias("reading"))
+    placed = hours.withColumn("place", F.pmod("hour", F.lit(_SLOT_HOURS)))
+    winners = (F.expr(f"max(reading) FILTER (WHERE place = {place}) AS {hour}") for place, hour in enumerate(_HOURS))
+    return placed.groupBy(*SITE, from_hour_number(F.expr("hour - place")).alias("slot_start")).agg(*winners)
 
 
 def _slot_starts(steps: range) -> Column:
@@ -29,13 +39,14 @@ def _slot_starts(steps: range) -> Column:
 class _RainAlerts(LiveTable):
     """Keeps each site's rain by slot, with every hour counted once, and rejudges the periods that change.
 
-    The stream's state is one row per site and slot that holds the winner of each hour. A reload replaces
-    its hour there, and copies are merged before the shuffle.
+    The stream itself keeps no state. Each batch is merged into a stored table of the winning readings,
+    which a replayed batch leaves as it is. Copies are merged before the shuffle.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, period: str):
-        super().__init__(warehouse, warehouse.table("gold", name, F.year(period).cast("string")))
-        self._slots = warehouse.state(f"{name}_slots", quarter_key("slot_start"))
+        by_year = warehouse.table("gold", name, F.year(period).cast("string"))
+        super().__init__(warehouse, by_year.bucketed(SITE, warehouse.buckets))
+        self._slots = warehouse.state(f"{name}_slots", quarter_key("slot_start")).bucketed(SITE, warehouse.buckets)
         self._period = period
 
     @abstractmethod
@@ -51,32 +62,24 @@ class _RainAlerts(LiveTable):
         """The alerts among periods with their ``rain_mm``, ``rain_hours`` and ``peak_mm``."""
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        readings = usable_readings(arrivals, "chuva_mm")
-        hours = readings.select(*SITE, hour_number("medido_em").alias("hour"), precedence(readings).alias("reading"))
-        placed = hours.withColumn("place", F.pmod("hour", F.lit(_SLOT_HOURS)))
-        winners = (f"max(reading) FILTER (WHERE place = {place}) AS hour_{place}" for place in range(_SLOT_HOURS))
-        slots = placed.groupBy(*SITE, F.expr("hour - place AS first_hour")).agg(*map(F.expr, winners))
-        rains = [F.col(f"hour_{place}.chuva_mm") for place in range(_SLOT_HOURS)]
-        return slots.select(
-            *SITE,
-            from_hour_number(F.col("first_hour")).alias("slot_start"),
-            sum(map(F.zeroifnull, rains)).alias("rain_mm"),
-            sum(rain.isNotNull().cast("int") for rain in rains).alias("rain_hours"),
-            F.greatest(*rains).alias("peak_mm"),
-        )
+        return usable_readings(arrivals, "chuva_mm")
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        changed = materialize(changes)
-        self._slots.upsert(changed, [*SITE, "slot_start"])
+        changed = winners = materialize(_as_slots(changes))
+        if self._slots.exists:
+            stored = with_keys(self._slots.read(self._slots.parts_of(changed)), changed, _SLOT)
+            winners = stack([stored, changed]).groupBy(*_SLOT).agg(*(F.max(hour).alias(hour) for hour in _HOURS))
+        self._slots.upsert(winners, _SLOT, scope=changed)
 
         key, periods = [*SITE, self._period], F.explode(self._periods())
         touched = changed.withColumn(self._period, periods).select(*key).distinct()
-        related = self._slots.parts_of(changed.select(F.explode(self._related_slots()).alias("slot_start")))
+        related = self._slots.parts_of(changed.withColumn("slot_start", F.explode(self._related_slots())))
         slots = with_keys(self._slots.read(related).withColumn(self._period, periods), touched, key)
+        rains = [F.col(f"{hour}.chuva_mm") for hour in _HOURS]
         totals = slots.groupBy(*key).agg(
-            F.sum("rain_mm").cast(HUNDREDTHS).alias("rain_mm"),
-            F.sum("rain_hours").alias("rain_hours"),
-            F.max("peak_mm").alias("peak_mm"),
+            F.sum(sum(map(F.zeroifnull, rains))).cast(HUNDREDTHS).alias("rain_mm"),
+            F.sum(sum(rain.isNotNull().cast("int") for rain in rains)).alias("rain_hours"),
+            F.max(F.greatest(*rains)).alias("peak_mm"),
         )
         self.table.upsert(self._alerts(totals), key, marks, scope=touched)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.clock import MICROS_PER_HOUR, utc_date
 from rainledger.functions.feeds import is_daily_source
-from rainledger.operators.frames import with_keys
+from rainledger.operators.frames import join_on, stack, with_keys
+from rainledger.schema import LOAD
 from rainledger.session import materialize
 from rainledger.sources.stored import Marks
 from rainledger.sources.warehouse import Warehouse
@@ -13,45 +14,53 @@ from rainledger.streaming.live import LiveTable
 
 BREAK_HOURS = 36
 
+_JOINED = {"first_loaded_at": F.min, "last_loaded_at": F.max, "loads": F.sum, "row_count": F.sum}
 
-def find_sessions(loads: DataFrame) -> DataFrame:
-    """Join each ``_source``'s loads, one row per ``_loaded_at`` with its ``row_count``, into sessions."""
+
+def join_stretches(stretches: DataFrame) -> DataFrame:
+    """Join the stretches of each ``_source`` that no break separates. A single load is a stretch too."""
+    totals = [aggregate(name).alias(name) for name, aggregate in _JOINED.items()]
     # A break cannot fall within a day, so however often a feed loads, its window sees one row per day.
-    days = loads.groupBy("_source", utc_date(F.col("_loaded_at"))).agg(
-        F.min("_loaded_at").alias("first"),
-        F.max("_loaded_at").alias("last"),
-        F.count("*").alias("loads"),
-        F.sum("row_count").alias("row_count"),
-    )
-    feed = Window.partitionBy("_source").orderBy("first")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(feed))
+    days = stretches.groupBy("_source", utc_date(F.col("first_loaded_at"))).agg(*totals)
+    feed = Window.partitionBy("_source").orderBy("first_loaded_at")
+    reached = F.max("last_loaded_at").over(feed.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_loaded_at") - F.unix_micros(reached)
     return (
         days.withColumn("after_break", pause >= BREAK_HOURS * MICROS_PER_HOUR)
         .withColumn("session", F.count_if("after_break").over(feed))
         .groupBy("_source", "session")
-        .agg(
-            F.min("first").alias("first_loaded_at"),
-            F.max("last").alias("last_loaded_at"),
-            F.sum("loads").alias("loads"),
-            F.sum("row_count").alias("row_count"),
-        )
+        .agg(*totals)
         .drop("session")
     )
 
 
 class FeedSessions(LiveTable):
-    """The sessions of all daily feeds. A feed's are all redone when it loads, as a late load may join two."""
+    """The sessions of all daily feeds. A batch's loads are merged into them, and a late one may join two.
+
+    The stream keeps no state. A stored list of loads, read only around a batch's own times, tells new
+    loads from further rows of known ones.
+    """
 
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse, warehouse.table("audit", "feed_sessions"))
-        self._loads = warehouse.state("feed_loads", F.year(utc_date(F.col("_loaded_at"))).cast("string"))
+        super().__init__(warehouse, warehouse.table("audit", "feed_sessions").bucketed(["_source"], warehouse.buckets))
+        by_year = warehouse.state("feed_loads", F.year(utc_date(F.col("_loaded_at"))).cast("string"))
+        self._loads = by_year.bucketed(["_source"], warehouse.buckets)
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        daily = arrivals.where(is_daily_source(F.col("_source")))
-        return daily.groupBy("_source", "_loaded_at").agg(F.count("*").alias("row_count"))
+        return arrivals.where(is_daily_source(F.col("_source")))
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        changes = materialize(changes)
-        self._loads.upsert(changes, ["_source", "_loaded_at"])
-        feeds = changes.select("_source").distinct()
-        self.table.upsert(find_sessions(with_keys(self._loads.read(), feeds, ["_source"])), ["_source"], marks)
+        batch = str(sorted(marks.items()))
+        self._loads.create_if_absent("_source string, _loaded_at timestamp, first_batch string")
+        loads = materialize(changes.groupBy(*LOAD).agg(F.count("*").alias("row_count")))
+        loads = join_on(loads, self._loads.read(self._loads.parts_of(loads)), LOAD, "left")
+        self._loads.append(loads.where("first_batch IS NULL").select(*LOAD, F.lit(batch).alias("first_batch")))
+
+        # A replayed batch finds its own loads in the list, and must still count them as new.
+        is_new = F.coalesce("first_batch", F.lit(batch)) == batch
+        times = (F.col("_loaded_at").alias(name) for name in ("first_loaded_at", "last_loaded_at"))
+        stretches = loads.select("_source", *times, is_new.cast("bigint").alias("loads"), "row_count")
+        if self.table.exists:
+            stored = self.table.read(self.table.parts_of(loads))
+            stretches = stack([stretches, with_keys(stored, loads, ["_source"])])
+        self.table.upsert(join_stretches(stretches), ["_source"], marks, scope=loads)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.feeds import daily_source
 from rainledger.operators.payloads import bronze_rows, parse_payloads
+from rainledger.plans.compaction import tidy
 from rainledger.session import materialize
 from rainledger.sources.service import HTTP_OK
 from rainledger.sources.stored import Marks
@@ -21,6 +22,7 @@ class BronzeIngest(LiveTable):
         self._names = locations.select("location_id", "nome")
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
+        tidy(self.table)
         status = F.col("status")
         reason = (
             F.when(status.isNull(), "no answer")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.schema import LOAD
 from rainledger.sources.dataset import read_bronze, read_locations, read_table
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming.alerts import DroughtAlerts, HeavyRainAlerts
@@ -10,8 +11,6 @@ from rainledger.streaming.ingest import BronzeIngest
 from rainledger.streaming.replay import replay
 from rainledger.streaming.weather import CurrentConditions, DailyClimate
 
-_LOAD = ("_source", "_loaded_at")
-
 
 def _readings_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_bronze(spark, data_dir).drop("elevation", "timezone")
@@ -25,25 +24,25 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest weather at every site."""
-    return replay(CurrentConditions(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), _LOAD)
+    return replay(CurrentConditions(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), LOAD)
 
 
 def stream_daily_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily climate table, kept current batch by batch instead of being rebuilt."""
     daily = DailyClimate(Warehouse.scratch(spark), read_locations(spark, data_dir))
-    return replay(daily, read_bronze(spark, data_dir), _LOAD)
+    return replay(daily, read_bronze(spark, data_dir), LOAD)
 
 
 def stream_drought_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site months still in water stress once all loads and revisions have arrived."""
-    return replay(DroughtAlerts(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), _LOAD)
+    return replay(DroughtAlerts(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), LOAD)
 
 
 def stream_heavy_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding 24-hour windows that still hold at least 50 mm once all revisions have arrived."""
-    return replay(HeavyRainAlerts(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), _LOAD)
+    return replay(HeavyRainAlerts(Warehouse.scratch(spark)), _readings_columns(spark, data_dir), LOAD)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily feed's stretches of loads less than 36 hours apart."""
-    return replay(FeedSessions(Warehouse.scratch(spark)), read_bronze(spark, data_dir).select(*_LOAD), _LOAD)
+    return replay(FeedSessions(Warehouse.scratch(spark)), read_bronze(spark, data_dir).select(*LOAD), LOAD)

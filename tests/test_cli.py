@@ -16,7 +16,7 @@ def offline(monkeypatch):
     hourly = {"time": ["2024-03-01T00:00"], "precipitation": [20.0]}
     body = json.dumps({"latitude": -1.88, "longitude": -48.77, "hourly": hourly})
 
-    def service(policy, connections=None):
+    def service(policy, connections=2):
         return HttpService(policy, connections, transport=lambda *call: (200, body), sleep=lambda seconds: None)
 
     monkeypatch.setenv("WEATHER_URL", "https://weather.example/v1")
@@ -61,6 +61,11 @@ def test_the_live_fetch_answers_every_planned_request(spark, data_dir, offline):
     assert [tuple(row) for row in outcomes.collect()] == [("loaded", 1, backfill_plan(spark, data_dir).count())]
 
 
+def test_without_a_service_the_live_fetch_invents_no_answer(spark, data_dir, monkeypatch):
+    monkeypatch.delenv("WEATHER_URL", raising=False)
+    assert set(live_fetch(spark, data_dir).select("status", "outcome", "hours").collect()) == {(None, "not_sent", 0)}
+
+
 def test_a_named_query_is_listed_and_written(spark, data_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "bronze_preview" in capsys.readouterr().out

@@ -1,4 +1,4 @@
-"""The wide table and the report of malformed documents. The documents are made up for the tests."""
+"""Flattening, loading and unpacking JSON. The documents are made up for the tests."""
 
 import json
 
@@ -6,11 +6,15 @@ import pandas as pd
 import pytest
 
 from rainledger.documents import flatten, queries
+from rainledger.documents.loading import DocumentLoad
+from rainledger.documents.observations import measure_agreement, station_observations
 from rainledger.documents.records import split_records
-from rainledger.documents.variables import unpack_variables
+from rainledger.documents.variables import unpack_variables, variable_drift
+from rainledger.operators.readings import usable_readings
 from rainledger.quality.profiles import preview, profile_columns
 from rainledger.session import materialize
-from tests.support import frame, run_sql, tuples
+from rainledger.sources.dataset import SCHEMAS
+from tests.support import bronze_frame, decimals, frame, instant, raw_row, run_sql, tuples
 
 BODIES = [
     '{"id": 1, "info": {"kind": "A", "tags": ["é", {"b": 1}]}, "ok": true}',
@@ -21,31 +25,76 @@ BODIES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def records(spark):
-    return materialize(split_records(frame(spark, enumerate(BODIES), "document_id bigint, body string")))
+def records_of(spark, *bodies):
+    return materialize(split_records(frame(spark, enumerate(bodies), "document_id bigint, body string")))
 
 
-def test_the_wide_table_has_a_typed_column_per_path(records):
-    wide = flatten.wide_table(records)
+def test_the_wide_table_has_a_typed_column_per_path(spark):
+    wide = flatten.wide_table(records_of(spark, *BODIES))
     assert wide.columns == ["document_id", "record_no", "#2", "ID", "half", "id#2", "info.kind", "info.tags", "ok"]
     assert tuples(preview(wide)) == [
-        (0, 1, None, None, None, 1.0, "A", '["é", {"b": 1}]', True),
-        (1, 1, 0.0, "other", None, 2.0, "7.0", None, None),
+        (0, 1, None, None, None, 1, "A", '["é", {"b": 1}]', True),
+        (1, 1, 0, "other", None, 2, "7", None, None),
         (1, 3, None, None, None, None, None, None, None),
-        (4, 1, None, None, "?", 3.0, None, None, False),
+        (4, 1, None, None, "?", 3, None, None, False),
     ]
     assert ("info.kind", 7, "string", 4, 2, None, None) in tuples(profile_columns(wide))
 
 
-def test_paths_beyond_the_column_limit_are_kept_in_a_map(records):
-    row = flatten.wide_table(records, max_columns=1).where("document_id = 0").first()
-    assert row.id == 1
-    assert row["_other"] == {"info.kind": "A", "info.tags": '["é", {"b": 1}]', "ok": "true"}
+def test_every_path_gets_a_typed_column_however_many_there_are(spark):
+    wide = flatten.wide_table(records_of(spark, json.dumps({f"p{number:04}": number for number in range(1200)})))
+    assert [kind for _, kind in wide.dtypes[2:]] == ["bigint"] * 1200
+    assert tuples(wide) == [(0, 1, *range(1200))]
 
 
-def test_malformed_documents_are_reported(records):
-    assert sorted(tuples(flatten.malformed_documents(records))) == [(2,), (3,)]
+def test_numbers_stay_exact(spark):
+    huge, precise = "9" * 4400, "0.1000000000000000000001"
+    first = f'{{"a": 9007199254740993, "b": 9007199254740993, "c": 2.50, "d": {huge}, "e": [{precise}], "f": 1e-999}}'
+    wide = flatten.wide_table(records_of(spark, first, '{"b": 0.5, "c": 1e3}')).orderBy("document_id")
+    assert tuples(wide) == [
+        (0, 1, 9007199254740993, "9007199254740993", 2.5, huge, f"[{precise}]", "1e-999"),
+        (1, 1, None, "0.5", 1000.0, None, None, None),
+    ]
+
+
+def test_colliding_paths_are_reported_with_all_their_values(spark):
+    records = records_of(spark, '{"a.b": 1, "a": {"b": 2}}', '{"a.b": 3, "a": {"b": null}}')
+    assert sorted(tuples(flatten.wide_table(records))) == [(0, 1, 2), (1, 1, 3)]
+    assert sorted(tuples(flatten.colliding_paths(records).select("texts"))) == [(["1", "2"],), (["3", None],)]
+
+
+def test_malformed_documents_are_reported_with_their_reason(spark):
+    found = flatten.malformed_documents(records_of(spark, *BODIES, "[" * 10**6 + "]" * 10**6))
+    assert sorted(tuples(found)) == [(2, "not JSON"), (3, "no body"), (5, "nested too deeply")]
+
+
+def test_batches_widen_the_bronze_table_and_carry_their_lineage(spark, warehouse):
+    load, saved = DocumentLoad(warehouse), instant("2024-01-01T12:00")
+    batches = ['{"info": {"tipo": 7}}', '[{"info": {"tipo": "7", "TIPO": []}, "_source": ""}, {}]']
+    for number, body in enumerate(batches):
+        load.append(frame(spark, [(number, saved, body)], SCHEMAS["weather_documents"]), source="stations")
+    stored = spark.table(load.table.entry.identifier).orderBy("document_id", "record_no")
+    assert stored.columns[2:] == ["_loaded_at", "_source", "_kinds", "info.tipo", "_source#2", "info.TIPO#2"]
+    assert tuples(stored) == [
+        (0, 1, saved, "stations", [("info.tipo", "number")], "7", None, None),
+        (1, 1, saved, "stations", [("info.TIPO", "array")], "7", "", "[]"),
+        (1, 2, saved, "stations", [], None, None, None),
+    ]
+    filled = load.filled_paths().select("filled", "filled_paths")
+    assert sorted(tuples(filled)) == [(0, ""), (1, "info.tipo"), (3, "_source,info.TIPO,info.tipo")]
+
+
+def test_observations_meet_the_nearest_site_s_last_reading(spark):
+    def observed(temp, lat=-2.42, time="2024-01-01T00:00"):
+        station = {"code": "S", "position": {"lat": lat, "lon": -48.15}}
+        return json.dumps({"station": station, "observed": time, "air": {"temp": temp}, "wind.speed": 1})
+
+    unpaired = [observed(0, lat=91), observed(0, time="noon"), observed("20.0"), observed(1e9)]
+    observations = station_observations(records_of(spark, observed(19.85), observed(20.2), observed(20), *unpaired))
+    rivals = [raw_row(temperature_2m=5.0, latitude=-2.43), raw_row(_loaded_at=instant("2024-01-02"))]
+    readings = usable_readings(bronze_frame(spark, [raw_row(temperature_2m=20.0), *rivals]))
+    expected = ("S", "temperatura_c", 5, 3, *decimals("-0.0333", "0.1", "0.2"))
+    assert tuples(measure_agreement(observations, readings)) == [expected]
 
 
 def test_wide_documents_agree_with_pandas(spark, data_dir):
@@ -57,10 +106,22 @@ def test_wide_documents_agree_with_pandas(spark, data_dir):
     assert list(found.columns[2:]) == sorted(expected.columns)
     assert found[expected.columns].isna().equals(expected.isna())
     numbers = expected.select_dtypes("number").astype(float)
-    assert found[numbers.columns].equals(numbers)
-
-
-def test_a_repeated_variable_keeps_its_last_array(spark):
-    body = '{"hourly": {"a": [1, 2], "a": [3]}}'
-    responses = frame(spark, [(1, 200, body)], "response_id int, status int, body string")
-    assert tuples(unpack_variables(responses)) == [(1, "a", 1, None, 3.0, None)]
+    assert found[numbers.columns].astype(float).equals(numbers)
+
+
+@pytest.mark.parametrize(
+    ("hourly", "units", "expected"),
+    [
+        ('{"a": 1, "a": [1, 2], "a": [3]}', '{"a": "x", "a": "y"}', [("a", 1, None, 3.0, "y")]),
+        ('{"time": ["t"], "a": [{"b": 1, "b": 2}]}', '{"a": 7}', [("a", 1, "t", None, None)]),
+        ('{"time": null, "a": ["2.5"], "b": null}', "null", [("a", 1, None, None, None), ("b", 1, None, None, None)]),
+        ('{"time": [1], "\\"": [-2e1]}', '{"\\"": "\\u00b0"}', [('"', 1, None, -20.0, "°")]),
+        ('{"time": null, "a": null}', "{}", []),
+        ('{"a": [1], "b": "[1]"}', "{}", []),
+    ],
+)
+def test_variables_with_repeated_names_and_null_members(spark, hourly, units, expected):
+    body = f'{{"hourly": {hourly}, "hourly_units": {units}}}'
+    responses = frame(spark, [{"status": 200, "body": body}], SCHEMAS["adhoc_responses"])
+    assert sorted(tuples(unpack_variables(responses).drop("response_id"))) == expected
+    assert {row.variable for row in variable_drift({"adhoc": responses}).collect()} == set(json.loads(hourly))

@@ -1,22 +1,99 @@
 """Tables that absorb late loads, in batch and as streams."""
 
+import dataclasses
+
 import pyarrow.parquet as pq
 import pytest
 
 from rainledger.history.versions import as_known_at, build_versions
+from rainledger.operators.monthly import summarise_months, water_report
+from rainledger.plans.compaction import compact
 from rainledger.plans.incremental import DailyTable, HourlyTable, MonthlyReport
-from rainledger.schema import BRONZE_SCHEMA
+from rainledger.plans.layers import Layers
+from rainledger.plans.rollback import Rollback, faulty_loads
+from rainledger.schema import BRONZE_SCHEMA, LOAD
 from rainledger.sources.dataset import SCHEMAS, default_locations
 from rainledger.streaming.alerts import DroughtAlerts, HeavyRainAlerts
 from rainledger.streaming.feeds import FeedSessions
 from rainledger.streaming.ingest import BronzeIngest
 from rainledger.streaming.live import watch_folder
 from rainledger.streaming.weather import CurrentConditions, DailyClimate
-from tests.support import arrow_table, assert_same_rows, bronze_frame, instant, raw_hours, raw_row, stop, tuples
+from tests.support import (
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    bronze_frame,
+    instant,
+    raw_hours,
+    raw_row,
+    stop,
+    tuples,
+)
 
 EARLY, LATE = instant("2024-02-01T06:00"), instant("2024-03-01T06:00")
 
 
+def grown(warehouse, rows):
+    warehouse.bronze.append(bronze_frame(warehouse.spark, rows))
+    return warehouse.bronze
+
+
+def test_one_site_s_backfill_leaves_the_other_buckets_alone(spark, warehouse):
+    hourly = HourlyTable(warehouse)
+    hourly.merge(bronze_frame(spark, [raw_row(latitude=float(site)) for site in range(40)]))
+    before = set(hourly.table.read().inputFiles())
+    reopened = HourlyTable(dataclasses.replace(warehouse, buckets=99))
+    reopened.merge(bronze_frame(spark, raw_hours("2024-01-01", [{}] * 24, latitude=7.0)))
+    assert len(before) == warehouse.buckets and len(before - set(hourly.table.read().inputFiles())) == 1
+    assert hourly.read().count() == 63
+
+
+def test_refreshed_tables_equal_a_rebuild_whatever_happened_to_bronze(spark, warehouse):
+    report, layers = (kind(warehouse, default_locations(spark)) for kind in (MonthlyReport, Layers))
+
+    def refresh_and_compare():
+        report.refresh(warehouse.bronze)
+        days = layers.summarise(warehouse.bronze.read())
+        assert_same_rows(report.days.read(), days)
+        assert_same_rows(report.table.read(), water_report(summarise_months(days)))
+
+    report.refresh(grown(warehouse, [raw_row(precipitation=1.0, _loaded_at=LATE)]))
+    # A restarted run or an import appends old load times, and a second batch may share the newest one.
+    grown(warehouse, [raw_row("2023-05-01T00:00", precipitation=2.0, _loaded_at=EARLY)])
+    compact(warehouse.bronze)
+    grown(warehouse, [raw_row(precipitation=4.0, _loaded_at=LATE)])
+    refresh_and_compare()
+    assert report.days.table.marks["rebuilt_version"] == 1
+    warehouse.bronze.delete(bronze_frame(spark, [raw_row(_loaded_at=EARLY)]), LOAD)
+    refresh_and_compare()
+    assert tuples(report.table.read().select("chuva_acum_12m_mm")) == [(5,)]
+
+
+@pytest.mark.parametrize("stopped_step", ["delete", "repair"])
+def test_a_stopped_withdrawal_loses_no_row_and_is_finished_by_the_next(spark, warehouse, monkeypatch, stopped_step):
+    sound = [raw_row("2024-02-01T00:00", precipitation=90.0), raw_row(latitude=9.0)]
+    faulty = [raw_row(time, precipitation=-1.0, _loaded_at=LATE) for time in ("2024-01-01T00:00", None)]
+    layers, bronze = Layers(warehouse, default_locations(spark)), grown(warehouse, [*sound, faulty[0]])
+    layers.build(["silver", "daily", "monthly"])
+    old_report, rollback, loads = layers.read("monthly"), Rollback(layers), faulty_loads(bronze.read())
+    monkeypatch.setattr(bronze if stopped_step == "delete" else layers, stopped_step, stop)
+    with pytest.raises(Stopped):
+        rollback.withdraw(loads)
+    monkeypatch.undo()
+    grown(warehouse, faulty[1:])
+    rollback.withdraw(loads)
+    assert_same_rows(bronze.read(), bronze_frame(spark, sound))
+    assert_same_rows(rollback.withdrawn.read(), bronze_frame(spark, faulty))
+    assert layers.read("silver").count() == layers.read("daily").count() == 2
+    changes = rollback.changes(old_report).select("change", "rows_withdrawn", "chuva_acum_3m_mm")
+    assert sorted(tuples(changes)) == [("deleted", 1, None), ("untouched", 0, None), ("updated", 0, 90)]
+
+    tables = (bronze, rollback.withdrawn, layers.daily, layers.monthly)
+    versions = [table.version for table in tables]
+    rollback.withdraw(loads)
+    assert [table.version for table in tables] == versions
+
+
 def test_hourly_merges_ignore_order_and_repetition(spark, warehouse):
     hourly = HourlyTable(warehouse)
     older = bronze_frame(spark, raw_hours("2024-01-31T21:00", [{"precipitation": 1.0}] * 3, _loaded_at=EARLY))
@@ -31,13 +108,11 @@ def test_hourly_merges_ignore_order_and_repetition(spark, warehouse):
 def test_a_refresh_leaves_other_quarters_alone_and_a_second_does_nothing(spark, warehouse):
     daily = DailyTable(warehouse, default_locations(spark))
     rows = [raw_row(time, temperature_2m=20.0, _loaded_at=EARLY) for time in ("2021-01-01T00:00", "2024-01-01T00:00")]
-    daily.refresh(bronze_frame(spark, rows))
-    untouched = daily.table.read(["2024-Q1"]).inputFiles()
-    assert untouched
-    grown = bronze_frame(spark, [*rows, raw_row("2021-01-01T01:00", temperature_2m=20.1, _loaded_at=LATE)])
-    daily.refresh(grown)
-    daily.refresh(grown)
-    assert daily.table.version == 2 and daily.table.read(["2024-Q1"]).inputFiles() == untouched
+    daily.refresh(grown(warehouse, rows))
+    [untouched] = [path for path in daily.table.read().inputFiles() if "2024-Q1" in path]
+    daily.refresh(grown(warehouse, [raw_row("2021-01-01T01:00", temperature_2m=20.1, _loaded_at=LATE)]))
+    daily.refresh(warehouse.bronze)
+    assert daily.table.version == 2 and untouched in daily.table.read().inputFiles()
     found = daily.changes_since(LATE).selectExpr("string(temperatura_media_c)", "horas_com_dados", "change")
     assert sorted(tuples(found)) == [("20.0", 1, "untouched"), ("20.1", 2, "updated")]
 
@@ -53,15 +128,15 @@ def test_restating_reaches_later_months_and_equals_a_rebuild(spark, warehouse):
     report.rebuild()
     assert_same_rows(upserted, report.table.read())
     with pytest.raises(RuntimeError, match="count those rows again"):
-        report.refresh(bronze_frame(spark, rows))
+        report.refresh(grown(warehouse, rows))
 
 
 def test_a_refresh_stopped_between_days_and_months_is_completed_by_the_next(spark, warehouse):
     report = MonthlyReport(warehouse, default_locations(spark))
     rows = [raw_row(precipitation=50.0, _loaded_at=EARLY), raw_row(precipitation=40.0, _loaded_at=LATE)]
-    assert report.refresh(bronze_frame(spark, rows[:1])).isEmpty()
-    report.days.refresh(bronze_frame(spark, rows))
-    restated = report.refresh(bronze_frame(spark, rows))
+    assert report.refresh(grown(warehouse, rows[:1])).isEmpty()
+    report.days.refresh(grown(warehouse, rows[1:]))
+    restated = report.refresh(warehouse.bronze)
     assert tuples(restated.select("old_status_hidrico", "status_hidrico")) == [("CRÍTICO", "ATENÇÃO")]
 
 
@@ -127,6 +202,23 @@ def test_a_late_load_joins_two_sessions(warehouse, deliver):
     assert tuples(deliver(live, [between, last]).select("loads", "row_count")) == [(3, 4)]
 
 
+def test_a_load_replayed_before_its_session_was_stored_counts_once(warehouse, deliver, monkeypatch):
+    live = FeedSessions(warehouse)
+    monkeypatch.setattr(live.table, "upsert", stop)
+    with pytest.raises(Exception, match="stopped by the test"):
+        deliver(live, [raw_row()] * 2)
+    monkeypatch.undo()
+    assert tuples(deliver(live, [raw_row()]).select("loads", "row_count")) == [(1, 3)]
+
+
+@pytest.mark.parametrize("kind", [DroughtAlerts, HeavyRainAlerts, FeedSessions])
+def test_streams_over_the_whole_archive_keep_no_state(spark, warehouse, tmp_path, kind):
+    pq.write_table(arrow_table([raw_row(precipitation=1.0)], BRONZE_SCHEMA), tmp_path / "rows.parquet")
+    stream = kind(warehouse).start(watch_folder(spark, str(tmp_path), BRONZE_SCHEMA))
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators == []
+
+
 def test_streamed_responses_load_or_are_set_aside_exactly_once(spark, warehouse, tmp_path, monkeypatch):
     # Made-up responses.
     body = r'"{\"hourly\": {\"time\": [null]}}"'

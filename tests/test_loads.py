@@ -1,6 +1,7 @@
 """Fetching and loading. The service, its answers and all keys and tokens are made up for the tests."""
 
 import io
+import itertools
 import json
 import urllib.error
 import urllib.request
@@ -14,13 +15,16 @@ from rainledger.operators.payloads import bronze_rows, parse_payloads
 from rainledger.plans.adhoc import AdhocIngest, load_files
 from rainledger.plans.backfill import Backfill, run_backfill
 from rainledger.plans.daily import DailyLoad
+from rainledger.plans.layers import Layers
 from rainledger.session import ship_with_tasks
+from rainledger.sources.dataset import SCHEMAS
 from rainledger.sources.http import HttpService
+from rainledger.sources.recordings import adhoc_exchanges, replay_backfill, replay_restarts
 from rainledger.sources.service import ADHOC_POLICY, BACKFILL_POLICY, DAILY_POLICY
 from rainledger.sources.stored import StoredTable
 from rainledger.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import Stopped, day, frame, locations_frame, stop, tuples
+from tests.support import Stopped, day, frame, instant, locations_frame, stop, tuples
 
 ship_with_tasks(__name__)
 
@@ -61,7 +65,7 @@ def stop_at_commit_to(monkeypatch, name):
 
 def test_each_unsound_body_gets_its_defect(spark):
     defects = {
-        **dict.fromkeys([*awkward.SOUND_BODIES, '{"latitude": 1, "latitude": 2}'], None),
+        **dict.fromkeys([*awkward.SOUND_BODIES, '{"a": 1, "a": 2}', '{"hourly": {"x": [{"a": 1, "a": 2}]}}'], None),
         **dict.fromkeys([*awkward.NOT_JSON, '{"hourly": {"precipitation": [NaN]}}'], "not JSON"),
         None: "no body",
         "[{}]": "not an object",
@@ -112,20 +116,44 @@ def test_a_call_is_retried_as_its_policy_says(monkeypatch, policy, replies, expe
     answer = caller.fetch("https://weather.example/?key={api_key}")
     assert (answer["attempt"], answer["status"], answer["body"]) == expected
     assert calls == [("https://weather.example/?key=k%26y", "made-up", policy.timeout_seconds)] * len(replies)
-    assert waits == [policy.retry_delay_seconds] * (len(replies) - 1)
+    assert waits == pytest.approx([policy.retry_delay_seconds] * (len(replies) - 1))
     assert "made-up" not in repr(caller)
 
 
-def test_each_connection_pauses_between_its_calls(spark):
+def sending_times(requests, connections):
+    """When each request goes out, on a clock that only moves while a connection sleeps or waits for an answer."""
+    elapsed = []
+
+    def transport(url, headers, timeout):
+        elapsed.append(0.2)
+        return 200, str(sum(elapsed[:-1]))
+
+    timing = {"sleep": lambda seconds: elapsed.append(seconds), "clock": lambda: sum(elapsed)}
+    caller = HttpService(BACKFILL_POLICY, connections, transport=transport, **timing)
+    answers = caller(requests.withColumn("url", F.lit("https://weather.example/")))
+    return sorted(float(answer.body) for answer in answers.collect())
+
+
+@pytest.mark.parametrize("connections", [1, 6])
+def test_the_whole_job_keeps_one_rate_however_many_connections_it_has(spark, connections):
+    times = sending_times(spark.range(12, numPartitions=1), connections)
+    assert [later - earlier for earlier, later in itertools.pairwise(times)] == pytest.approx([0.5] * 11)
+
+
+def test_queued_requests_go_out_when_they_are_due(spark):
+    due = [0, 500, 1500, 2500, 3000, 4000]
+    times = sending_times(frame(spark, [(at,) for at in reversed(due)], "due_ms long"), connections=3)
+    assert [1000 * (time - times[0]) for time in times] == pytest.approx(due)
+
+
+def test_a_connection_stays_away_for_as_long_as_the_service_asks(monkeypatch):
+    def urlopen(request, timeout):
+        raise urllib.error.HTTPError(request.full_url, 429, "Too Many Requests", {"Retry-After": "120"}, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     waits = []
-    caller = HttpService(
-        BACKFILL_POLICY,
-        connections=2,
-        transport=lambda url, headers, timeout: (200, str(sum(waits))),
-        sleep=lambda seconds: waits.append(seconds),
-    )
-    requests = spark.range(6, numPartitions=1).selectExpr("concat('https://weather.example/', id) AS url")
-    assert sorted(float(body) for (body,) in tuples(caller(requests).select("body"))) == [0, 0, 0.5, 0.5, 1, 1]
+    HttpService(DAILY_POLICY, sleep=waits.append, clock=lambda: sum(waits)).fetch("https://weather.example/")
+    assert waits == [120, 120]
 
 
 def test_a_failed_run_adds_nothing_until_it_is_retried(warehouse, locations):
@@ -168,15 +196,16 @@ def test_a_missing_landed_file_fails_only_its_run(warehouse, locations, tmp_path
     first.rename(tmp_path / "mislaid folder")
     next(second.glob("*.json")).rename(tmp_path / "mislaid file")
     missing = ("load_failed", "location 1: missing file")
-    assert [(it.state, it.reason) for it in load.judge(run_dates)] == [missing, missing, ("loaded", None)]
+    verdicts = load.judge(run_dates, load.read_back(run_dates))
+    assert [(it.state, it.reason) for it in verdicts] == [missing, missing, ("loaded", None)]
+    assert sorted(tuples(load.problems.read())) == [(date, at, "missing file") for date in RUN_DATES for at in (1, 2)]
 
 
-def test_a_backfill_skips_bad_chunks_and_later_asks_only_for_them(warehouse, locations, caplog):
+def test_a_backfill_skips_bad_chunks_and_later_asks_only_for_them(warehouse, locations):
     call = {"start": day("2024-01-31"), "end": day("2024-03-31"), "names": " one,one,nowhere", "backfill_id": 7}
     flaky = service(BACKFILL_POLICY, {("1.0", "2024-02-28"): (429, ""), ("1.0", "2024-03-28"): (200, "[]")})
     assert run_backfill(warehouse, locations, flaky, **call) == (2, 2, 2)
-    assert "nowhere" in caplog.text
-    skipped = Backfill(warehouse, locations).ledger.read().where("outcome != 'loaded'")
+    skipped = Backfill(warehouse).ledger.read().where("outcome != 'loaded'")
     assert dict(tuples(skipped.select("outcome", "reason"))) == {"http_error": "HTTP 429", "bad_body": "not an object"}
     assert run_backfill(warehouse, locations, service(BACKFILL_POLICY), **call) == (4, 0, 6)
 
@@ -190,6 +219,57 @@ def test_a_backfill_stopped_before_its_ledger_loads_nothing_twice(warehouse, loc
     assert run_backfill(warehouse, locations, service(BACKFILL_POLICY), **call) == (0, 0, 4)
 
 
+def test_a_resume_on_a_later_day_uses_the_stored_call(warehouse, locations):
+    names = ",".join(["one", *(f"nowhere{number}" for number in range(50))])
+    first = {"start": day("2024-01-01"), "names": names, "today": day("2024-02-10"), "backfill_id": 7}
+    assert run_backfill(warehouse, locations, service(BACKFILL_POLICY), **first) == (4, 0, 4)
+    later = {"today": day("2024-03-15"), "backfill_id": 7}
+    assert run_backfill(warehouse, locations, service(BACKFILL_POLICY), **later) == (0, 0, 4)
+    assert Backfill(warehouse).unknown.read().count() == 50
+    with pytest.raises(ValueError, match="other arguments"):
+        run_backfill(warehouse, locations, service(BACKFILL_POLICY), names="two", **later)
+
+
+def test_a_stop_in_mid_fetch_keeps_the_finished_waves(spark, warehouse, locations):
+    calls = frame(spark, [(7, day("2024-06-01"), "2024-01-01", "2024-03-31", None)], SCHEMAS["backfill_runs"])
+    backfill, waves = Backfill(warehouse, wave_seconds=2), [service(BACKFILL_POLICY), stop]
+    backfill.register(calls, locations)
+    with pytest.raises(Stopped):
+        backfill.run(lambda requests: waves.pop(0)(requests))
+    assert warehouse.bronze.read().count() == 6
+    assert Backfill(warehouse).run(service(BACKFILL_POLICY)) == (6, 0, 12)
+    queue = [(0, 2), (500, 4), (1000, 6), (2000, 8), (2500, 10), (3000, 12)]
+    assert sorted(tuples(backfill.queues().select("due_ms", "rows_so_far"))) == queue
+
+
+def test_restarts_enter_every_recorded_try_in_the_ledger(spark, warehouse, locations):
+    first, backfill = day("2024-01-01"), Backfill(warehouse, wave_seconds=None)
+    backfill.register(frame(spark, [(7, first, str(first), str(first), "one")], SCHEMAS["backfill_runs"]), locations)
+    statuses = [500] * 5 + [200] * 2
+    recorded = [(at, 7, 1, first, first, instant("2024-01-02"), code, payload()) for at, code in enumerate(statuses)]
+    responses = frame(spark, recorded, SCHEMAS["backfill_responses"])
+    for replay in (replay_backfill(responses), *replay_restarts(responses, single_tries=2)):
+        backfill.run(replay)
+    assert sorted(tuples(backfill.ledger.read().select("try_no", "status"))) == list(enumerate(statuses[:6], 1))
+    assert tuples(backfill.account()) == [(7, 1, 0, 1, 0, 2)] and warehouse.bronze.read().count() == 2
+
+
+def test_new_variables_widen_bronze_only_on_request(spark, warehouse, locations):
+    hourly = {"time": ["2024-01-01T00:00"], "sky": [1], "SKY": ["1"], "medido_em": None, "latitude": [5]}
+    response = {"status": 200, "body": json.dumps({"latitude": 1, "hourly": hourly})}
+    layers = Layers(warehouse, locations)
+    exchanges = adhoc_exchanges(frame(spark, [response], SCHEMAS["adhoc_responses"]))
+    for keep in (False, True):
+        AdhocIngest(warehouse, "made-up", keep).load(exchanges)
+        if not keep:
+            assert len(warehouse.bronze.schema) == 17
+            layers.publish("silver")
+    stored = spark.table(warehouse.bronze.entry.identifier)
+    assert stored.columns[17:] == ["SKY", "medido_em", "sky#2"]
+    assert set(tuples(stored.select("latitude", "SKY", "sky#2"))) == {(1, None, None), (1, None, 1)}
+    assert [len(row) for row in layers.read("silver").collect()] == [20, 20]
+
+
 def test_adhoc_calls_need_a_key_and_never_store_it(spark, warehouse, caplog):
     with pytest.raises(ValueError, match="access key"):
         AdhocIngest(warehouse, "")

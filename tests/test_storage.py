@@ -1,13 +1,18 @@
 """Stored tables, bronze maintenance and the database sink."""
 
 import datetime
+import re
 import shutil
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
 
-from rainledger.plans import maintenance
+from rainledger.plans import compaction
+from rainledger.plans.layers import Layers
+from rainledger.sources.dataset import default_locations
 from rainledger.sources.files import Files
 from rainledger.sources.jdbc import Database
 from rainledger.sources.stored import StoredTable, TableExistsError
@@ -95,12 +100,60 @@ def test_compaction_keeps_every_row_and_lets_months_be_read_alone(spark, warehou
     rows = bronze_frame(spark, [raw_row(time) for time in ["2024-01-01T00:00"] * 2 + ["2024-02-01T00:00", "x", None]])
     bronze.append(rows, marks={"batch": 1})
     for _ in range(2):
-        maintenance.compact(bronze)
+        compaction.compact(bronze)
         assert_same_rows(bronze.read(), rows)
     assert bronze.parts == ["2024-01", "2024-02", "none"] and bronze.marks == {"batch": 1}
-    assert len(maintenance.read_months(bronze, ["2024-01"]).inputFiles()) == 1
+    assert len(compaction.read_months(bronze, ["2024-01"]).inputFiles()) == 1
     bronze.append(rows)
-    assert maintenance.read_months(bronze, ["2024-01"]).count() == 4
+    assert compaction.read_months(bronze, ["2024-01"]).count() == 4
+
+
+def test_a_second_compaction_rewrites_only_the_months_with_new_rows(spark, warehouse):
+    bronze = warehouse.bronze
+    bronze.append(bronze_frame(spark, [raw_row("2024-01-01T00:00"), raw_row("2024-02-01T00:00")]))
+    compaction.compact(bronze)
+    january, february = (bronze.read([month]).inputFiles() for month in ("2024-01", "2024-02"))
+    bronze.append(bronze_frame(spark, [raw_row("2024-02-02T00:00")]))
+    compaction.compact(bronze)
+    assert bronze.folders_per_part == {"2024-01": 1, "2024-02": 1} and bronze.read().count() == 3
+    assert bronze.read(["2024-01"]).inputFiles() == january and bronze.read(["2024-02"]).inputFiles() != february
+
+
+def test_date_filters_in_sql_open_only_their_months(spark, warehouse):
+    bronze, layers = warehouse.bronze, Layers(warehouse, default_locations(spark))
+    bronze.append(bronze_frame(spark, [raw_row(f"2024-{month:02}-05T00:00") for month in (1, 2, 3)]))
+    compaction.compact(bronze)
+    layers.publish("silver")
+    bronze.append(bronze_frame(spark, [raw_row("2024-02-05T01:00"), raw_row("2025-01-01T00:00")]))
+    assert layers.read("silver").count() == 5
+    # Deliberately corrupted, so that opening one of these files fails the query.
+    for path in bronze.read(["2024-01", "2024-03"]).inputFiles():
+        Path(urlsplit(path).path).write_text("not Parquet")
+    assert spark.table(bronze.entry.identifier).where("month_key = '2024-02'").count() == 2
+    for days in ("= DATE '2024-02-05'", "BETWEEN '2024-02-01' AND '2024-02-29'"):
+        assert layers.read("silver").where(f"data_medicao {days}").count() == 2
+
+
+def test_frequent_appends_grow_neither_the_view_nor_the_list_of_folders(spark, warehouse):
+    bronze, definitions = warehouse.bronze, []
+    for _ in range(10):
+        compaction.tidy(bronze, folders=3)
+        bronze.append(bronze_frame(spark, [raw_row()]))
+        assert bronze.folders_per_part.total() <= 6
+        if bronze.version > 4:
+            definitions.append(spark.sql(f"SHOW CREATE TABLE {bronze.entry.identifier}").first()[0])
+    assert len({re.sub(r"\d", "", definition) for definition in definitions}) == 1
+    assert spark.table(bronze.entry.identifier).count() == 10
+
+
+def test_a_rebuilt_table_never_leaves_the_catalog(spark, warehouse):
+    table = warehouse.table("gold", "pairs")
+    table.replace(frame(spark, [("a", 1)], PAIRS))
+    spark.sql(f"ALTER TABLE {table.entry.identifier} SET TBLPROPERTIES ('steward' = 'ops')")
+    assert spark.table(table.entry.identifier).count() == 1
+    table.replace(frame(spark, [("b", 2)], PAIRS))
+    assert tuples(spark.table(table.entry.identifier)) == [("b", 2)]
+    assert ("steward", "ops") in tuples(spark.sql(f"SHOW TBLPROPERTIES {table.entry.identifier}"))
 
 
 def test_a_rewrite_that_fails_verification_leaves_the_old_layout(spark, tmp_path):
@@ -122,6 +175,13 @@ def test_database_settings_come_from_the_environment(spark):
             Database.from_environment(spark, {**settings, name: ""})
 
 
+def test_partial_database_settings_are_refused_instead_of_replaced(spark, caplog):
+    # Made-up credentials.
+    with pytest.raises(OSError, match="DB_NAME"):
+        Database.configured_or_in_process(spark, {"DB_USER": "reader", "DB_PASSWORD": "made-up"})
+    assert "derby" in Database.configured_or_in_process(spark, {}).url and "throwaway" in caplog.text
+
+
 def test_database_write_modes_keep_values_intact(spark):
     values = [
         ("Tomé-Açu  " + "é" * 400 + " ", Decimal("-0.10"), day("2024-03-10"), datetime.datetime(2024, 3, 10, 2)),
