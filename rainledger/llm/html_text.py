@@ -3,7 +3,8 @@
 Parser events are cut into lines at block boundaries, so the layout of the source does not matter. Each
 line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel, and two-means
 clustering finds the threshold between content and furniture. The elements that hold the content cluster
-are the content regions; their headings and short paragraphs are kept with it.
+are the content regions. The article is the first large one, with any others that are marked up like it,
+and its headings and short paragraphs are kept too.
 
 Text that the markup itself marks as furniture, and the text of links, count for nothing in a ratio.
 """
@@ -58,20 +59,31 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _KERNEL_RADIUS = 3
 _KERNEL = np.exp(-0.5 * np.arange(-_KERNEL_RADIUS, _KERNEL_RADIUS + 1) ** 2)
-_REGION_SHARE = 0.75
+_LARGE_REGION_SHARE = 0.4
+_BYLINES = 3
 _MOST_LINK_SHARE = 0.7
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
-    """An element and the lines that it spans. ``marks`` counts it and its ancestors that are furniture."""
+    """An element and the lines that it spans.
 
-    tag: str
-    first: int
+    ``outer`` is the container around it. Elements share a ``path`` if they and all their ancestors have the
+    same tags and names. ``marks`` counts the furniture among it and its ancestors.
+    """
+
+    tag: str = ""
+    first: int = 0
+    outer: "_Element | None" = None
+    path: int = 0
     marks: int = 0
     unseen: bool = False
     end: int = 0
 
+    @property
+    def container(self) -> "_Element":
+        return self if self.tag in _CONTAINERS or self.outer is None else self.outer
+
 
 @dataclass(frozen=True)
 class _Line:
@@ -79,17 +91,18 @@ class _Line:
     link_share: float
     tags: int
     marks: int
-    is_heading: bool
+    block: str
+    container: _Element
 
 
 class _LineReader(HTMLParser):
-    """Collects lines and containers from parser events, without building a tree."""
+    """Collects lines from parser events, keeping only the elements that are open or hold a line."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self.containers: list[_Element] = []
-        self.open = [_Element("", 0)]
+        self.main_marks = 0
+        self.open = [_Element()]
         self.open_blocks = [""]
         self.open_counts = Counter()
         self.pieces: list[str] = []
@@ -106,7 +119,10 @@ class _LineReader(HTMLParser):
         parent, named = self.open[-1], {name: value or "" for name, value in attrs}
         hidden = "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", ""))
         unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
-        self.open.append(_Element(tag, len(self.lines), parent.marks + self._is_furniture(tag, named), unseen))
+        path = hash((parent.path, tag, named.get("class"), named.get("id", "").rstrip("0123456789")))
+        marks = parent.marks + self._is_furniture(tag, named)
+        self.open.append(_Element(tag, len(self.lines), parent.container, path, marks, unseen))
+        self.main_marks = marks if tag == "main" else self.main_marks
         self.open_counts[tag] += 1
         if tag in _BLOCKS:
             self.open_blocks.append(tag)
@@ -127,7 +143,7 @@ class _LineReader(HTMLParser):
         self._end_line()
         while len(self.open) > 1:
             self._close(self.open[-1].tag)
-        self.containers.append(_Element("", 0, end=len(self.lines)))
+        self.open[0].end = len(self.lines)
 
     def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
         if tag not in _BLOCKS or tag in ("html", "body", "main"):
@@ -145,16 +161,13 @@ class _LineReader(HTMLParser):
             self.open_counts[element.tag] -= 1
             if element.tag in _BLOCKS:
                 self.open_blocks.pop()
-            if element.tag in _CONTAINERS:
-                self.containers.append(element)
             if element.tag == tag:
                 return
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            is_heading = self.open_blocks[-1] in _HEADINGS
-            link_share = min(self.link_chars / len(text), 1.0)
-            self.lines.append(_Line(text, link_share, max(self.tags, 1), self.open[-1].marks, is_heading))
+            inner, tags, link_share = self.open[-1], max(self.tags, 1), min(self.link_chars / len(text), 1.0)
+            self.lines.append(_Line(text, link_share, tags, inner.marks, self.open_blocks[-1], inner.container))
             self.tags = 0
         self.pieces, self.link_chars = [], 0
 
@@ -163,35 +176,57 @@ def _smoothed(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, _KERNEL_RADIUS, mode="edge"), _KERNEL / _KERNEL.sum(), mode="valid")
 
 
-def _upper_cluster(values: np.ndarray) -> np.ndarray:
-    """Which values lie above the threshold that best splits them in two, by the two-means criterion."""
-    ordered = np.sort(np.append(values, 0.0))
-    below = np.arange(1, len(ordered))
-    sums = np.cumsum(ordered)[:-1]
-    gaps = (ordered.sum() - sums) / (len(ordered) - below) - sums / below
-    return values >= ordered[1 + np.argmax(below * (len(ordered) - below) * gaps**2)]
+def _threshold(ratios: np.ndarray) -> float:
+    """The lowest ratio of the upper cluster. Two-means splits the roots, so that one huge line cannot claim it."""
+    ordered = np.sort(np.append(ratios, 0.0))
+    sums, below = np.cumsum(np.sqrt(ordered)), np.arange(1, len(ordered))
+    gaps = (sums[-1] - sums[:-1]) / (len(ordered) - below) - sums[:-1] / below
+    return ordered[1 + np.argmax(below * (len(ordered) - below) * gaps**2)]
 
 
-def _unmarked(lines: list[_Line], containers: list[_Element], sizes: np.ndarray) -> np.ndarray:
-    """Which lines are not furniture. A mark on something that wraps the page's own heading or main part is void."""
+def _unmarked(lines: list[_Line], sizes: np.ndarray, main_marks: int) -> np.ndarray:
+    """Which lines are not furniture. Marks around the main part, or around a page's only text, are void."""
     marks = np.array([line.marks for line in lines])
-    wrapping = min((element.marks for element in containers if element.tag == "main"), default=0)
-    if not sizes[marks <= wrapping].any():
-        wrapping = min((line.marks for line in lines if line.is_heading), default=wrapping)
-    return marks <= wrapping
+    if sizes[marks <= main_marks].any():
+        return marks <= main_marks
+    return marks <= min((line.marks for line in lines if line.block in _HEADINGS), default=main_marks)
+
+
+def _leading_region(lines: list[_Line], usable: np.ndarray, content: Counter[_Element]) -> _Element:
+    """The first region that is not far smaller than the largest. Notices come before a title and comments last."""
+    title = next((at for at in np.flatnonzero(usable) if lines[at].block == "h1"), 0)
+    least = _LARGE_REGION_SHARE * max(content.values())
+    large = [region for region, size in content.items() if size >= least]
+    return next((region for region in large if region.end > title), large[0])
+
 
+def _extent(lead: _Element, content: Counter[_Element]) -> range:
+    """The lines of the article element around a region, or else those from it to the last region like it."""
+    outer = lead
+    while outer and outer.tag != "article":
+        outer = outer.outer
+    # A region of one line is a paragraph, and the article is what holds it, unless that is the whole page.
+    if not outer and lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in ("body", ""):
+        outer = lead.outer
+    alike = [outer] if outer else [region for region in content if region.path == lead.path]
+    return range(min(region.first for region in alike), max(region.end for region in alike))
 
-def _region(lines: list[_Line], containers: list[_Element], content: np.ndarray, usable: np.ndarray) -> range:
-    """The innermost container with most of the content, widened to its article or to a heading just above it."""
-    before = np.concatenate([[0], np.cumsum(content)])
-    holders = [each for each in containers if before[each.end] - before[each.first] >= _REGION_SHARE * before[-1]]
-    articles = (each for each in holders if each.tag == "article")
-    paragraphed = (each for each in holders if usable[each.first : each.end].sum() > 1)
-    region = next(articles, None) or next(paragraphed, holders[0])
-    first = region.first
-    while first and lines[first - 1].is_heading and usable[first - 1] and not lines[first].is_heading:
-        first -= 1
-    return range(first, region.end)
+
+def _title_above(lines: list[_Line], usable: np.ndarray, extent: range) -> list[_Line]:
+    """The headings of an article that stand just outside it, where a byline may come between."""
+    if any(lines[at].block == "h1" for at in extent):
+        return []
+    above = (at for at in range(max(extent.start - _BYLINES - 1, 0), extent.start) if usable[at])
+    return [lines[at] for at in above if lines[at].block in (_HEADINGS if at == extent.start - 1 else {"h1"})]
+
+
+def _belongs(line: _Line, lead: _Element, threshold: float) -> bool:
+    """Whether a line within the article is part of it, rather than a list of links or a short box of its own."""
+    is_inset = line.container.path != lead.path
+    if line.block in _HEADINGS or (line.block == "p" and not is_inset):
+        return True
+    is_box = is_inset and line.block == "div" and len(line.text) < threshold
+    return line.link_share <= _MOST_LINK_SHARE and not is_box
 
 
 def extract_main_text(html: str | None) -> str:
@@ -202,14 +237,20 @@ def extract_main_text(html: str | None) -> str:
     reader.close()
     lines = reader.lines
     sizes = np.array([len(line.text) * (1 - line.link_share) for line in lines])
-    usable = _unmarked(lines, reader.containers, sizes)
-    if not sizes[usable].any():
-        return ""
+    usable = _unmarked(lines, sizes, reader.main_marks)
     ratios = sizes * usable / [line.tags for line in lines]
-    content = _upper_cluster(np.sqrt(_smoothed(ratios)) * (ratios > 0))
-    region = _region(lines, reader.containers, sizes * content, usable)
-    kept = (lines[at] for at in region if usable[at])
-    return "\n".join(line.text for line in kept if line.link_share <= _MOST_LINK_SHARE or line.is_heading)
+    if not ratios.any():
+        return ""
+    smoothed = _smoothed(ratios) * (ratios > 0)
+    threshold, content = _threshold(smoothed), Counter()
+    for at in np.flatnonzero(smoothed >= threshold):
+        content[lines[at].container] += sizes[at]
+    # Smoothing lifts the neighbours of content too, but a region needs a content line's worth of its own.
+    content = Counter({region: size for region, size in content.items() if size >= threshold}) or content
+    lead = _leading_region(lines, usable, content)
+    extent = _extent(lead, content)
+    body = [lines[at] for at in extent if usable[at] and _belongs(lines[at], lead, threshold)]
+    return "\n".join(line.text for line in [*_title_above(lines, usable, extent), *body])
 
 
 def main_text(html: Column) -> Column:

@@ -12,7 +12,9 @@ from tests.llm.corpus import bag, prose, stored_rows
 from tests.support import frame
 
 FIRST, SECOND, THIRD, REMARK = (prose(seed, 60) for seed in range(4))
-ARTICLE = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><h2>Part</h2><p>{SECOND}</p><p>{THIRD}</p><p>End.</p>"
+BODY = f"<p>{FIRST}</p><p>Short.</p><h2>Part</h2><p>{SECOND}</p><p>{THIRD}</p><p>End.</p>"
+ARTICLE = f"<h1>Title</h1>{BODY}"
+COMMENT = f'<div class="q5"><a href="/ann">Ann</a><p>{REMARK}</p></div>'
 TEXT = f"Title\n{FIRST}\nShort.\nPart\n{SECOND}\n{THIRD}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{at}">Section {at}</a>' for at in range(8)) + "</ul>"
 
@@ -26,6 +28,12 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>All rights reserved.</table>",
     "furniture inside": f'<article>{ARTICLE}<div class="ad">{REMARK}</div><form><p>Sign up<button>Go</button></form>'
     f'{MENU}<p hidden>Unseen</p><script>let t = "</p>";</script><section id="comments">{REMARK}</section></article>',
+    "meaningless names": f'<div class="q1"><p>{REMARK}</p></div><div class="q2"><div class="q3">{ARTICLE}</div>'
+    f'<div class="q4"><h3>Replies</h3>{COMMENT * 12}</div></div><div class="q7"><p>{REMARK}</p>{MENU}</div>',
+    "title apart": f'<div><div><h1>Title</h1><div>By Ann</div></div><div class="q2">{BODY}</div>{COMMENT}</div>',
+    "in sections": f"{MENU}<div><section>{ARTICLE.replace('<h2>', '</section><div>Buy now!</div><section><h2>')}"
+    "</section></div><div>All rights reserved.</div>",
+    "a div per paragraph": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>Goodbye</div>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "misleading name": f'<div class="has-sidebar"><main>{ARTICLE}</main><aside>{REMARK}</aside></div>Fin',
 }
