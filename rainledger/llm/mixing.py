@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm.rows import broadcast_if_small, unused_name
 from rainledger.llm.words import words_of
+from rainledger.operators.series import with_running_sums
 from rainledger.session import materialize
 
 _DRAW_BITS = 53
@@ -26,12 +27,10 @@ def with_cyclic_weights(sources: DataFrame, weights: Sequence[float]) -> DataFra
 
     Sources may be as many as web domains, so each range of them is numbered by its own task.
     """
-    order = F.asc_nulls_last("source")
-    ranged = materialize(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()))
-    before = ranged.groupBy("range").count().selectExpr("range", "sum(count) OVER (ORDER BY range) - count AS before")
-    number = F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
-    weight = F.get(F.lit([float(weight) for weight in weights]), (number % len(weights)).cast("int"))
-    return ranged.join(before, "range").select(*sources.columns, weight.alias("weight"))
+    ordered = sources.withColumns({"unnamed": F.col("source").isNull(), "place": F.lit(1)})
+    turn = ((F.col("place") - 1) % len(weights)).cast("int")
+    weight = F.get(F.lit([float(weight) for weight in weights]), turn).alias("weight")
+    return with_running_sums(ordered, [], ["unnamed", "source"], ["place"]).select(*sources.columns, weight)
 
 
 def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float = 3.0) -> DataFrame:
