@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from rainledger.llm.arrays import lists, run_sums, scramble, sequence_hashes, slices
 from rainledger.llm.words import Words, text_hashes
-from rainledger.session import materialize
 
 # Slot zero is the intercept. The number of slots bounds the model, whatever the corpus.
 _SLOT_BITS = 20
@@ -114,13 +113,12 @@ def _learn(batches: Iterator[pa.RecordBatch], state: np.ndarray, training: Train
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The features and label of each chosen id's distinct texts, with a ``lot`` that shuffles them."""
+    """The ``text`` and ``label`` of each chosen id's rows, with a ``lot`` that shuffles them."""
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     means = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("label").alias("label"))
     chosen = means.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     labelled = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    rows = labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "label", "text")
-    return rows.mapInArrow(_featurize, "lot long, label double, slots array<int>, values array<float>")
+    return labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "label", "text")
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> np.ndarray:
@@ -129,11 +127,12 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Other labels and null ids are ignored, and an id with several labels gets their mean. Repeated rows
     are one example. Without examples all weights are zero, and every text scores one half.
     """
-    examples = materialize(_examples(docs, labels, training))
-    count = examples.select("lot").distinct().count()
-    shards = examples.repartition(max(math.ceil(count / training.shard_examples), 1), "lot")
+    examples = _examples(docs, labels, training)
+    vectors = examples.mapInArrow(_featurize, "lot long, label double, slots array<int>, values array<float>")
+    shards = vectors.repartition(max(math.ceil(examples.count() / training.shard_examples), 1), "lot")
+    # A cache keeps its lineage, so the shards of a lost executor are simply computed again.
     shards = shards.dropDuplicates(["lot"]).sortWithinPartitions("lot").persist()
-    state = np.zeros((2, _SLOTS))
+    count, state = shards.count(), np.zeros((2, _SLOTS))
     for _ in range(training.epochs):
         shared = docs.sparkSession.sparkContext.broadcast(state)
         changes = shards.mapInArrow(lambda rows: _learn(rows, shared.value, training), "slot long, z double, n double")
