@@ -81,8 +81,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         offsets, slots, values = features(rows["text"])
-        columns = [rows["lot"], rows["label"], lists(offsets, slots), lists(offsets, values)]
-        yield pa.record_batch(columns, ["lot", "label", "slots", "values"])
+        columns = [rows["label"], lists(offsets, slots), lists(offsets, values)]
+        yield pa.record_batch(columns, ["label", "slots", "values"])
 
 
 def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
@@ -113,12 +113,12 @@ def _learn(batches: Iterator[pa.RecordBatch], state: np.ndarray, training: Train
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The ``text`` and ``label`` of each chosen id's rows, with a ``lot`` that shuffles them."""
+    """The ``text`` and ``label`` of each chosen id's distinct rows, with a ``lot`` that shuffles them."""
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     means = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.avg("label").alias("label"))
     chosen = means.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
     labelled = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
-    return labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "label", "text")
+    return labelled.select(F.xxhash64("doc_id", "text").alias("lot"), "label", "text").distinct()
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> np.ndarray:
@@ -127,12 +127,11 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Other labels and null ids are ignored, and an id with several labels gets their mean. Repeated rows
     are one example. Without examples all weights are zero, and every text scores one half.
     """
-    examples = _examples(docs, labels, training)
-    vectors = examples.mapInArrow(_featurize, "lot long, label double, slots array<int>, values array<float>")
-    shards = vectors.repartition(max(math.ceil(examples.count() / training.shard_examples), 1), "lot")
+    examples = materialize(_examples(docs, labels, training))
+    count, state = examples.count(), np.zeros((2, _SLOTS))
+    dealt = examples.repartition(max(math.ceil(count / training.shard_examples), 1), "lot").sortWithinPartitions("lot")
     # A cache keeps its lineage, so the shards of a lost executor are simply computed again.
-    shards = shards.dropDuplicates(["lot"]).sortWithinPartitions("lot").persist()
-    count, state = shards.count(), np.zeros((2, _SLOTS))
+    shards = dealt.mapInArrow(_featurize, "label double, slots array<int>, values array<float>").persist()
     for _ in range(training.epochs):
         shared = docs.sparkSession.sparkContext.broadcast(state)
         changes = shards.mapInArrow(lambda rows: _learn(rows, shared.value, training), "slot long, z double, n double")
