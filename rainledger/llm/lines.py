@@ -1,9 +1,11 @@
 """Line deduplication: drop the lines that many documents share, such as menus and licence notices.
 
-Line hashes are counted over the corpus, and those that are frequent enough are dealt into shards. Each
-shard is a minimal perfect hash over three arrays: fingerprints, document counts and keepers. Lines are
-never joined. While all shards fit a broadcast, documents probe them where they lie. Beyond that, only
-line hashes travel to their shards, and the numbers of the lines to drop travel back.
+The corpus's distinct line hashes are dealt into shards. Each shard is a minimal perfect hash over three
+arrays: fingerprints, document counts and keepers. A line that only one document has needs no slot, because
+a probe that finds no matching fingerprint says just that.
+
+Lines are never joined. While all shards fit a broadcast, documents probe them where they lie. Beyond
+that, only line hashes travel to their shards, and the numbers of the lines to drop travel back.
 """
 
 import math
@@ -41,6 +43,10 @@ class LineRule:
     shard_lines: int = 250_000
     broadcast_bytes: int = BROADCAST_BYTES
 
+    def __post_init__(self):
+        if self.min_docs < 2:
+            raise ValueError("It takes at least two documents to share a line.")
+
 
 @dataclass(frozen=True)
 class _Shard:
@@ -105,7 +111,7 @@ class _Index:
     def of(cls, docs: DataFrame, rule: LineRule) -> "_Index":
         lines = _line_hashes(id_and_text(docs), rule.min_length).groupBy("high", "low")
         counted = lines.agg(F.count_distinct("doc_id").alias("docs"), F.max("doc_id").alias("keeper"))
-        shared = materialize(counted.where(F.col("docs") >= max(rule.min_docs, 1)))
+        shared = materialize(counted.where("docs > 1"))
         size = shared.count()
         shard_count = max(math.ceil(size / rule.shard_lines), 1)
         schema = ", ".join(["shard long", *(f"{name} array<long>" for name in _ARRAYS)])
