@@ -149,7 +149,7 @@ class _LineReader(HTMLParser):
         if tag not in _BLOCKS or tag in ("html", "body", "main"):
             return False
         if tag in _FURNITURE:
-            return tag != "header" or not self.open_counts["article"]
+            return tag != "header" or not (self.open_counts["article"] or self.open_counts["main"])
         names = " ".join(named.get(name, "") for name in ("class", "id", "role"))
         return not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names))
 
@@ -167,7 +167,9 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             inner, tags, link_share = self.open[-1], max(self.tags, 1), min(self.link_chars / len(text), 1.0)
-            self.lines.append(_Line(text, link_share, tags, inner.marks, self.open_blocks[-1], inner.container))
+            block = self.open_blocks[-1]
+            is_byline = self.open_counts["header"] > 0 and block not in _HEADINGS
+            self.lines.append(_Line(text, link_share, tags, inner.marks + is_byline, block, inner.container))
             self.tags = 0
         self.pieces, self.link_chars = [], 0
 

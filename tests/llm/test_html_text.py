@@ -34,6 +34,7 @@ LAYOUTS = {
     "in sections": f"{MENU}<div><section>{ARTICLE.replace('<h2>', '</section><div>Buy now!</div><section><h2>')}"
     "</section></div><div>All rights reserved.</div>",
     "a div per paragraph": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>Goodbye</div>",
+    "with its own header": f"<article><header><h1>Title</h1><p>By Ann</p></header><div>{BODY}</div></article>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "misleading name": f'<div class="has-sidebar"><main>{ARTICLE}</main><aside>{REMARK}</aside></div>Fin',
 }
