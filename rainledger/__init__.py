@@ -4,4 +4,4 @@ Payloads from a weather service become raw rows (bronze), typed and labelled rea
 daily and monthly climate tables (gold). The README maps the packages and lists every query.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -4,6 +4,7 @@ import datetime
 import math
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rainledger.schema import BRONZE_SCHEMA
-from rainledger.sources.dataset import SCHEMAS, table_path
+from rainledger.sources.dataset import SCHEMAS
 
 
 def instant(text: str) -> datetime.datetime:
@@ -75,8 +76,8 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
         return connection.sql(sql).to_arrow_table()
 
 
