@@ -38,7 +38,7 @@ class Constant:
 
 
 def _read_value(text: str, at: int, known: dict[str, Constant]) -> tuple[Constant, int]:
-    """Fold the terms that follow an assignment operator. Also returns where lexing goes on."""
+    """Fold the terms that follow an assignment operator. Also returns where they end."""
     literals, sources, is_quoted, resume = [], [], False, at
     while term := _TERM.match(text, at):
         part = "bare" if term["bare"] else "body"
@@ -70,7 +70,9 @@ def assignments(text: str) -> Iterator[tuple[str, Constant]]:
         chained = _TARGET.match(text, at)
         if (target["argument"] and not opens_call) or (chained and _VALUE_START.match(text, chained.end())):
             continue
-        value, at = _read_value(text, at, known)
+        value, end = _read_value(text, at, known)
+        # A string may hold assignments of its own, as a connection string or a URL does.
+        at = at if text.startswith(('"', "'"), at) else end
         known[target["name"]] = value
         if value.literals or value.sources:
             yield target["name"], value
