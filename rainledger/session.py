@@ -18,9 +18,11 @@ SCAN_DEFAULTS = {
 }
 
 # Settings that only take effect when a session starts. The jobs run many plans of similar shape, and
-# these let all of them, restarted streams included, share their generated code.
+# these let all of them, restarted streams included, share their generated code. Spark also
+# releases each checkpoint once no frame refers to it.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

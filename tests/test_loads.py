@@ -6,6 +6,7 @@ import json
 import urllib.error
 import urllib.request
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -24,7 +25,7 @@ from rainledger.sources.service import ADHOC_POLICY, BACKFILL_POLICY, DAILY_POLI
 from rainledger.sources.stored import StoredTable
 from rainledger.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import Stopped, day, frame, instant, locations_frame, stop, tuples
+from tests.support import Stopped, day, executed_plan, frame, instant, locations_frame, stop, tuples
 
 ship_with_tasks(__name__)
 
@@ -182,6 +183,14 @@ def test_a_stopped_daily_load_resumes_without_fetching_or_doubling(warehouse, lo
     assert tuples(restarted.stored_runs()) == [(RUN_DATES[0], "loaded", 4, 4), (RUN_DATES[1], "loaded", 4, 8)]
 
 
+def test_judging_and_loading_share_one_parse(warehouse, locations, monkeypatch):
+    parse = Mock(wraps=parse_payloads)
+    monkeypatch.setattr("rainledger.plans.daily.parse_payloads", parse)
+    load = DailyLoad(warehouse)
+    assert load.run(locations, service(DAILY_POLICY), RUN_DATES) == (8, 0, 8) and parse.call_count == 1
+    assert "from_json" not in executed_plan(load.read_back(RUN_DATES))
+
+
 def test_a_load_without_runs_reports_none(warehouse, locations):
     load = DailyLoad(warehouse)
     assert load.run(locations, stop, []) == (0, 0, 0)

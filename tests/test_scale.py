@@ -9,17 +9,20 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rainledger.functions import geo
 from rainledger.history.versions import build_versions
 from rainledger.operators.components import connected_components
 from rainledger.operators.frames import join_on
 from rainledger.operators.labels import Labels, match_sites
+from rainledger.operators.proximity import Space, near_pairs
 from rainledger.operators.readings import latest_readings
-from rainledger.operators.series import running_totals, with_trailing
+from rainledger.operators.series import running_totals, with_running_sums, with_trailing
 from rainledger.plans.layers import Layers
 from rainledger.session import overridden
 from rainledger.sources.dataset import read_bronze, read_locations, table_path
 from rainledger.sources.warehouse import Warehouse
 from rainledger.spatial.neighbours import find_nearest
+from rainledger.spatial.queries import neighbour_rain_correlation
 from rainledger.spatial.regions import find_drought_regions, group_overlapping
 from tests.support import (
     assert_same_rows,
@@ -122,6 +125,27 @@ def test_nearest_sites_in_a_crowd(spark):
     assert sorted(tuples(find_nearest(locations, frame(spark, sites, SITES), points_per_cell=8))) == expected
 
 
+def test_a_crowded_cell_is_split_without_losing_a_pair(spark):
+    places = crowded_places(8, 30)
+    sites = frame(spark, places, SITES).withColumns(geo.position())
+    pairs = near_pairs(sites, sites, Space.globe(50), points_per_cell=8)
+    expected = [(*here, *there) for here in places for there in places if haversine_km(here, there) <= 50]
+    assert sorted(tuples(pairs.select("latitude", "longitude", "other.latitude", "other.longitude"))) == expected
+
+
+def test_neighbours_are_searched_once_and_not_for_every_date(spark, data_dir):
+    plan = executed_plan(neighbour_rain_correlation(spark, data_dir))
+    searches = [line for line in plan.splitlines() if "Join" in line and "_share#" in line]
+    assert len(searches) == 1 and "mes" not in searches[0] and "data_medicao" not in plan
+
+
+def test_running_sums_in_ranges_equal_one_window(spark):
+    rows = spark.range(3_000).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS series", "-id AS place", "id % 5 AS amount")
+    expected = rows.withColumn("amount", F.sum("amount").over(Window.partitionBy("series").orderBy("place")))
+    with overridden(spark, {**SMALL_LIMITS, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(with_running_sums(rows, ["series"], ["place"], ["amount"]), expected)
+
+
 def test_drought_regions_in_a_crowd(spark):
     sites, month = crowded_places(8, 60), day("2024-01-01")
     months = frame(spark, [(*site, month, Decimal(20)) for site in sites], f"{SITES}, mes date, rain_mm decimal(18,2)")
