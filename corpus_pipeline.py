@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 tables. Nulls, repeated rows, empty tables and extra columns are handled as each operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from rainledger.llm.mixing import cyclic_rates, mix
 from rainledger.llm.quality_rules import drop_low_quality
 from rainledger.llm.simhash import drop_near_duplicates
 from rainledger.llm.tables import SOURCE_WEIGHTS, read_corpus_table
-from rainledger.session import scratch_folder
+from rainledger.session import build_session, scratch_folder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
