@@ -73,12 +73,17 @@ class CatalogEntry:
         if partitions:
             self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {' '.join(partitions)}")
 
-    def retire_files_tables(self) -> None:
-        """Unlist all generations but the last two; queries under way may still use the older. No file is deleted."""
+    def generations(self) -> list[int]:
+        """The numbers of this entry's :meth:`files_table` tables that exist, in order."""
+        self._current_kind()
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.namespace)} LIKE {text_literal(f'{self.name}_files_*')}")
         endings = (row.tableName.rpartition("_")[2] for row in listed.collect())
-        for generation in sorted(int(ending) for ending in endings if ending.isdigit())[:-2]:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.files_table(generation).identifier}")
+        return sorted(int(ending) for ending in endings if ending.isdigit())
+
+    def unlist(self) -> None:
+        """Take an external table out of the catalog. Its files stay."""
+        if self._current_kind() == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {self.identifier}")
 
     def _current_kind(self) -> str | None:
         catalog = self.spark.catalog

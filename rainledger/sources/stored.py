@@ -72,8 +72,6 @@ class _Commit:
     change: str = _Change.REWRITE
     # The first so many folders are those of the commit before.
     inherited: int = 0
-    # The last commit that dropped a folder or changed the columns.
-    generation: int = 0
     ever_regrouped: bool = False
 
 
@@ -117,7 +115,8 @@ class StoredTable:
         self._part_key = part_key
         self._fixed_marks: Marks = {}
         self._seen = _Commit()
-        self._published_number = 0
+        self._published = _Commit()
+        self._generation = 0
         self._format = file_format
         self._options = JSON_OPTIONS if file_format == "json" else {}
 
@@ -297,9 +296,9 @@ class StoredTable:
     def publish(self) -> None:
         """Bring the catalog entry up to date, as needed in a session whose catalog started empty."""
         commit = self._last_commit()
-        if self.entry is not None and commit.number > self._published_number:
+        if self.entry is not None and commit.number > self._published.number:
             self._point_entry_at(commit)
-            self._published_number = commit.number
+            self._published = commit
 
     def _refuse_existing(self) -> None:
         if self.exists:
@@ -345,15 +344,14 @@ class StoredTable:
     def _commit(
         self, base: _Commit, schema: StructType, folders: list[_Folder], marks: Marks | None, regrouped: bool = False
     ) -> None:
-        columns, only_adds = schema.toNullable().jsonValue(), folders[: len(base.folders)] == base.folders
+        only_adds = folders[: len(base.folders)] == base.folders
         commit = _Commit(
             number=base.number + 1,
-            schema=columns,
+            schema=schema.toNullable().jsonValue(),
             folders=folders,
             marks={**base.marks, **(marks or {}), **self._fixed_marks},
             change=_Change.REGROUP if regrouped else _Change.APPEND if only_adds else _Change.REWRITE,
             inherited=len(base.folders) if only_adds else 0,
-            generation=base.generation if only_adds and columns == base.schema else base.number + 1,
             ever_regrouped=base.ever_regrouped or regrouped,
         )
         # The table's own folders are listed relative to it, so that it can be copied or moved.
@@ -370,20 +368,28 @@ class StoredTable:
             self.entry.publish_folder(folder, schema)
             return
 
-        files = self.entry.files_table(commit.generation)
-        is_new = not files.exists
-        if is_new:
-            files.create_partitioned(f"{self.root}/empty", schema, [PART, _WRITE])
-        is_current = not is_new and self._published_number == commit.number - 1
-        files.add_partitions(
+        # After a plain append, the table that this object made last only needs the new folders.
+        before, generations = self._published, self.entry.generations()
+        extends = commit.schema == before.schema and commit.folders[: len(before.folders)] == before.folders
+        if extends and generations[-1:] == [self._generation]:
+            self._list_folders(commit.folders[len(before.folders) :])
+            return
+        self._generation = max(generations, default=0) + 1
+        files = self.entry.files_table(self._generation)
+        files.create_partitioned(f"{self.root}/empty", schema, [PART, _WRITE])
+        self._list_folders(commit.folders)
+        adopted = [path for _, path in commit.folders if not path.startswith(f"{self.root}/")]
+        self.entry.publish_view(self._view_sql(files.identifier, adopted, schema, key))
+        # Queries under way may still be reading the generation before.
+        for generation in generations[:-1]:
+            self.entry.files_table(generation).unlist()
+
+    def _list_folders(self, folders: list[_Folder]) -> None:
+        self.entry.files_table(self._generation).add_partitions(
             ({PART: part or "-", _WRITE: path.removeprefix(f"{self.root}/data/").partition("/")[0]}, path)
-            for part, path in commit.folders[commit.inherited if is_current else 0 :]
+            for part, path in folders
             if path.startswith(f"{self.root}/")
         )
-        if not is_current:
-            adopted = [path for _, path in commit.folders if not path.startswith(f"{self.root}/")]
-            self.entry.publish_view(self._view_sql(files.identifier, adopted, schema, key))
-            self.entry.retire_files_tables()
 
     def _single_write(self, folders: list[_Folder]) -> str | None:
         """The one folder that holds exactly these, if there is one."""
