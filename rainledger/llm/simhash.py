@@ -37,15 +37,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     shingles = worded.withColumn("start", F.explode(F.sequence(F.lit(0), last_start)))
     shingle = F.concat_ws(" ", *(F.get("words", F.col("start") + step) for step in range(shingle_words)))
     hashed = shingles.withColumn("hash", F.when(F.size("words") > 0, F.xxhash64(shingle)).otherwise(0))
-
-    # One sum counts two bits, one in each half of a long.
-    half = _BITS // 2
-    tallies = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & {1 << half | 1}) AS ones{bit}") for bit in range(half))
+    tallies = (F.expr(f"sum(shiftrightunsigned(hash, {bit}) & 1) AS ones{bit}") for bit in range(_BITS))
     voted = hashed.groupBy("doc_id", "digest").agg(
         F.count("*").alias("voters"), F.count_if(F.col("start") == 0).alias("copies"), *tallies
     )
-    ones = (f"(shiftright(ones{bit % half}, {bit // half * half}) & {(1 << half) - 1})" for bit in range(_BITS))
-    majority = " | ".join(f"shiftleft(IF(2 * {count} > voters, 1L, 0L), {bit})" for bit, count in enumerate(ones))
+    majority = " | ".join(f"shiftleft(IF(2 * ones{bit} > voters, 1L, 0L), {bit})" for bit in range(_BITS))
     return voted.selectExpr("struct(doc_id, digest) AS key", f"{majority} AS fingerprint", "copies")
 
 
