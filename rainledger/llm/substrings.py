@@ -178,13 +178,18 @@ def _parse(docs: pa.Table, blocks: pa.Table, window: int, batch_bytes: int) -> p
 
 def _batches(docs: DataFrame, batch_bytes: int) -> tuple[GroupedData, int]:
     """Deal the documents into batches of about equal size, with equal rows folded into one."""
-    texts = id_and_text(docs)
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
+    texts, copies = id_and_text(docs).withColumn("copies", F.lit(1)), F.sum("copies").alias("copies")
+    length = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
+    sizes = texts.groupBy("doc_id", F.xxhash64("text")).agg(F.max(length).alias("one"), F.sum(length).alias("all"))
+    size, most_repeated = sizes.selectExpr("nvl(sum(one), 0)", "nvl(max(`all` - one), 0)").first()
+    if most_repeated > batch_bytes:
+        # One row's repeats would swamp its batch, so they are worth a shuffle that folds them where they lie.
+        texts = texts.groupBy("doc_id", "text").agg(copies)
     partitions = shuffle_partitions(docs.sparkSession)
     count = max(math.ceil(size / batch_bytes), partitions)
     dealt = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), count).cast("int"))
     dealt = dealt.repartition(max(count // _BATCHES_PER_TASK, partitions), "batch")
-    return dealt.groupBy("batch", "doc_id", "text").agg(F.count("*").alias("copies")).groupBy("batch"), count
+    return dealt.groupBy("batch", "doc_id", "text").agg(copies).groupBy("batch"), count
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int = 4 << 20) -> DataFrame:

@@ -46,6 +46,12 @@ def test_twelve_shared_words_stay_and_thirteen_go(spark):
     assert dict(result.select("doc_id", "text").collect()) == {1: docs[0][1], 2: docs[1][1], 3: "z y"}
 
 
+def test_a_row_repeated_beyond_the_size_of_a_batch_keeps_all_its_copies(spark):
+    docs = [(1, prose(1, 20)), *[(2, prose(1, 30))] * 500]
+    result = remove_repeated_passages(docs_frame(spark, docs), batch_bytes=1_000)
+    assert bag(result) == bag(brute_force.repeated_passages(docs))
+
+
 def test_the_text_is_shuffled_only_once(spark, data_dir):
     plan = executed_plan(remove_repeated_passages(spark.read.parquet(f"{data_dir}/documents.parquet")))
     assert plan.count("FileScan") == 1
