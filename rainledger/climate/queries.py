@@ -4,42 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.climate import drought, patterns, rainfall, water_balance
 from rainledger.operators.readings import complete_days, covered_months, rain_months
-from rainledger.sources.dataset import read_latest
+from rainledger.sources.dataset import read_latest, read_rain
 
 
 def monthly_calendar_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The water report per site, with each hour counted once and windows of true calendar months."""
-    return drought.calendar_report(rain_months(read_latest(spark, data_dir, "chuva_mm")))
+    return drought.calendar_report(rain_months(read_rain(spark, data_dir)))
 
 
 def drought_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's runs of months in water deficit, with their accumulated shortfall."""
-    return drought.find_episodes(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return drought.find_episodes(covered_months(read_rain(spark, data_dir)))
 
 
 def driest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten sites with the least rain in each month."""
-    return drought.rank_driest(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return drought.rank_driest(covered_months(read_rain(spark, data_dir)))
 
 
 def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rain and water stress by one-degree cell and month, with yearly, cell and overall totals."""
-    return drought.roll_up_cells(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return drought.roll_up_cells(covered_months(read_rain(spark, data_dir)))
 
 
 def monthly_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rain against the same month of other years, to tell drought from the dry season."""
-    return drought.compare_with_normal(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return drought.compare_with_normal(covered_months(read_rain(spark, data_dir)))
 
 
 def rain_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each site is getting wetter or drier, free of seasons and robust to outliers."""
-    return drought.seasonal_trend(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return drought.seasonal_trend(covered_months(read_rain(spark, data_dir)))
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's runs of consecutive days without rain."""
-    return rainfall.find_dry_spells(complete_days(read_latest(spark, data_dir, "chuva_mm")))
+    return rainfall.find_dry_spells(complete_days(read_rain(spark, data_dir)))
 
 
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def evapotranspiration_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soil_water_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily soil water reserve, with the deficit and surplus that a monthly balance hides."""
-    return water_balance.soil_reserve(complete_days(read_latest(spark, data_dir, "chuva_mm")))
+    return water_balance.soil_reserve(complete_days(read_rain(spark, data_dir)))
 
 
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rainledger.models.forecasts import MONTH_IN_DEFICIT, RAIN_TOMORROW, TEMPERA
 from rainledger.models.zones import ZoneModel, site_climates
 from rainledger.operators.readings import complete_days, covered_months
 from rainledger.session import materialize, scratch_folder
-from rainledger.sources.dataset import read_latest
+from rainledger.sources.dataset import read_latest, read_rain
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def _model_path(spark: SparkSession, name: str) -> str:
 
 def rain_tomorrow_model(spark: SparkSession, data_dir: str, test_from: datetime.date = TEST_FROM) -> DataFrame:
     """The predicted chance of rain on each held-out day, beside what happened."""
-    readings = read_latest(spark, data_dir, "chuva_mm")
+    readings = read_rain(spark, data_dir)
     scored, _ = backtest(RAIN_TOMORROW, readings, test_from, _model_path(spark, "rain"))
     return scored
 
@@ -54,12 +54,12 @@ def climate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_rain_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every covered site month on a standard drought scale from -3 to 3."""
-    return distributions.standardized_index(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return distributions.standardized_index(covered_months(read_rain(spark, data_dir)))
 
 
 def rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rain that each site can expect once in 1, 5 and 10 years."""
-    return distributions.return_levels(complete_days(read_latest(spark, data_dir, "chuva_mm")))
+    return distributions.return_levels(complete_days(read_rain(spark, data_dir)))
 
 
 def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:

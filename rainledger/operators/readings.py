@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.clock import is_whole_hour, month_start
 from rainledger.functions.decimals import decimal_sql, fits_sql, overflows_sql
+from rainledger.functions.water import HUNDREDTHS
 from rainledger.operators.frames import first_per_key
-from rainledger.schema import LATITUDE, LONGITUDE, MEASURE_NAMES, MEASURES, SITE, SITE_HOUR
+from rainledger.schema import LATITUDE, LONGITUDE, MEASURE_NAMES, MEASURES, SITE, SITE_DAY, SITE_HOUR
 
 HOURS_PER_DAY = 24
 
@@ -47,7 +48,7 @@ def measures_of(readings: DataFrame) -> list[str]:
 
 def precedence(readings: DataFrame) -> Column:
     """A struct of load time and measures whose greatest value belongs to the winning row."""
-    return F.struct("_loaded_at", *measures_of(readings))
+    return F.struct(*(name for name in ("_loaded_at", *MEASURE_NAMES) if name in readings.columns))
 
 
 def keep_winners(readings: DataFrame, keys: Sequence[str] = SITE_HOUR) -> DataFrame:
@@ -67,15 +68,23 @@ def winners_with_copies(readings: DataFrame) -> DataFrame:
     return hours.select(*SITE_HOUR, *(f"won.{name}" for name in measures_of(readings)), "won._loaded_at", "copies")
 
 
-def _rain_per(readings: DataFrame, period: Column) -> DataFrame:
-    return readings.groupBy(*SITE, period).agg(
-        F.sum("chuva_mm").alias("rain_mm"), F.count("chuva_mm").alias("rain_hours")
-    )
-
-
 def rain_days(readings: DataFrame) -> DataFrame:
-    """``rain_mm`` and ``rain_hours`` for each site and ``data_medicao`` that has readings."""
-    return _rain_per(readings, F.col("medido_em").cast("date").alias("data_medicao"))
+    """``rain_mm`` and ``rain_hours`` for each site and ``data_medicao``. The readings may still hold reloads.
+
+    A day's row holds the winner of each hour, so the one shuffle that settles reloads also sums the day.
+    """
+    hours = readings.select(
+        *SITE,
+        F.col("medido_em").cast("date").alias("data_medicao"),
+        F.hour("medido_em").alias("hour"),
+        precedence(readings).alias("reading"),
+    )
+    winners = ", ".join(f"max(reading) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
+    days = hours.groupBy(*SITE_DAY).agg(F.expr(f"array_compact(array({winners}).chuva_mm) AS rains"))
+    total = f"aggregate(rains, CAST(0 AS {HUNDREDTHS}), (so_far, rain) -> CAST(so_far + rain AS {HUNDREDTHS}))"
+    return days.selectExpr(
+        *SITE_DAY, f"IF(size(rains) > 0, {total}, NULL) AS rain_mm", "bigint(size(rains)) AS rain_hours"
+    )
 
 
 def complete_days(readings: DataFrame) -> DataFrame:
@@ -85,7 +94,9 @@ def complete_days(readings: DataFrame) -> DataFrame:
 
 def rain_months(readings: DataFrame) -> DataFrame:
     """``rain_mm`` and ``rain_hours`` for each site and ``mes`` that has readings."""
-    return _rain_per(readings, month_start("medido_em").alias("mes"))
+    # Dealing the days by site lets the per-site windows that usually follow do without a shuffle of their own.
+    months = rain_days(readings).repartition(*SITE).groupBy(*SITE, month_start("data_medicao").alias("mes"))
+    return months.agg(F.sum("rain_mm").cast(HUNDREDTHS).alias("rain_mm"), F.sum("rain_hours").alias("rain_hours"))
 
 
 def covered_months(readings: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators.frames import literal_rows
-from rainledger.operators.readings import latest_readings
+from rainledger.operators.readings import latest_readings, usable_readings
 from rainledger.schema import BRONZE_SCHEMA
 
 _ANSWER = "fetched_at timestamp, status int, body string"
@@ -57,6 +57,11 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "locations")
 
 
+def read_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load's rain readings, with what it takes to choose between reloads."""
+    return usable_readings(read_bronze(spark, data_dir), "chuva_mm")
+
+
 def read_latest(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
     """The last-loaded values of the named measures, or of all ten, for every site and hour."""
     return latest_readings(read_bronze(spark, data_dir), *measures)

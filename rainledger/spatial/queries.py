@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators.readings import complete_days, covered_months, rain_days, usable_readings
-from rainledger.sources.dataset import read_bronze, read_latest, read_locations
+from rainledger.sources.dataset import read_bronze, read_locations, read_rain
 from rainledger.spatial import interpolation, neighbours, regions
 
 
@@ -14,22 +14,22 @@ def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_rain_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely daily rain agrees between near sites, to spot redundant or faulty ones."""
-    return neighbours.correlate_rain(complete_days(read_latest(spark, data_dir, "chuva_mm")))
+    return neighbours.correlate_rain(complete_days(read_rain(spark, data_dir)))
 
 
 def neighbour_rain_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each site's rain on its missing or incomplete days, from the sites around it."""
-    return interpolation.fill_from_neighbours(rain_days(read_latest(spark, data_dir, "chuva_mm")))
+    return interpolation.fill_from_neighbours(rain_days(read_rain(spark, data_dir)))
 
 
 def rain_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rain on a quarter-degree grid, for maps."""
-    return interpolation.interpolate_grid(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return interpolation.interpolate_grid(covered_months(read_rain(spark, data_dir)))
 
 
 def drought_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contiguous regions of sites in critical drought, month by month."""
-    return regions.find_drought_regions(covered_months(read_latest(spark, data_dir, "chuva_mm")))
+    return regions.find_drought_regions(covered_months(read_rain(spark, data_dir)))
 
 
 def overlapping_location_groups(spark: SparkSession, data_dir: str) -> DataFrame:

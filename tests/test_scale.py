@@ -4,11 +4,13 @@ import datetime
 import itertools
 import math
 import random
+import re
 from decimal import Decimal
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rainledger.climate import queries as climate
 from rainledger.functions import geo
 from rainledger.history.versions import build_versions
 from rainledger.operators.components import connected_components
@@ -201,6 +203,12 @@ def test_copies_are_dropped_before_the_only_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in before_shuffle and "umidade_pct" not in before_shuffle
 
 
+def test_rain_is_shuffled_as_days_and_then_once_by_site(spark, data_dir):
+    for query in (climate.dry_spells, climate.monthly_calendar_report):
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", executed_plan(query(spark, data_dir)))
+        assert [len(keys.split(", ")) - 1 for keys in shuffles] == [2, 3] and "data_medicao" in shuffles[1]
+
+
 def test_silver_needs_no_shuffle_and_reads_only_what_is_selected(spark, data_dir):
     layers = Layers(Warehouse.scratch(spark, table_path(data_dir, "raw_hourly")), read_locations(spark, data_dir))
     layers.publish("silver")
