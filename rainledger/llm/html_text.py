@@ -1,7 +1,6 @@
 """Extract the main text of web pages by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-Parser events are cut into lines at block boundaries, so the layout of the source does not matter. Each
-line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel, and two-means
+Each line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel, and two-means
 clustering finds the threshold between content and furniture. The elements that hold the content cluster
 are the content regions. The article is the first large one, with any others that are marked up like it,
 and its headings and short paragraphs are kept too.
@@ -9,169 +8,24 @@ and its headings and short paragraphs are kept too.
 Text that the markup itself marks as furniture, and the text of links, count for nothing in a ratio.
 """
 
-import re
 from collections import Counter
-from dataclasses import dataclass
-from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements that start a new line, that have no end tag, that show no text, and that hold page furniture.
-_BLOCKS = frozenset(
-    "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption "
-    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary "
-    "table tbody td tfoot th thead tr ul".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-
-# Elements that can hold a whole article, and those that the start of their next sibling ends.
-_CONTAINERS = frozenset("article body center div form main section td".split())
-_ENDED_BY = {
-    "p": _BLOCKS - {"br"},
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th", "tr"},
-    "th": {"td", "th", "tr"},
-    "tr": {"tr"},
-}
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# Words in a class, id or role that mark furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disqus footer masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
-    "subscribe widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# The parser raises on a numeric reference of thousands of digits; eight already name no character.
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+from rainledger.llm.html_lines import HEADINGS, Element, Line, read_lines
 
 _KERNEL_RADIUS = 3
 _KERNEL = np.exp(-0.5 * np.arange(-_KERNEL_RADIUS, _KERNEL_RADIUS + 1) ** 2)
-_LARGE_REGION_SHARE = 0.4
-_BYLINES = 3
-_MOST_LINK_SHARE = 0.7
-
-
-@dataclass(eq=False)
-class _Element:
-    """An element and the lines that it spans.
-
-    ``outer`` is the container around it. Elements share a ``path`` if they and all their ancestors have the
-    same tags and names. ``marks`` counts the furniture among it and its ancestors.
-    """
-
-    tag: str = ""
-    first: int = 0
-    outer: "_Element | None" = None
-    path: int = 0
-    marks: int = 0
-    unseen: bool = False
-    end: int = 0
-
-    @property
-    def container(self) -> "_Element":
-        return self if self.tag in _CONTAINERS or self.outer is None else self.outer
-
-
-@dataclass(frozen=True)
-class _Line:
-    text: str
-    link_share: float
-    tags: int
-    marks: int
-    block: str
-    container: _Element
 
+# The size, as a share of the largest region's, from which a region may be the article; less if it has the title.
+_LARGE_SHARE = 0.4
+_TITLED_SHARE = 0.1
 
-class _LineReader(HTMLParser):
-    """Collects lines from parser events, keeping only the elements that are open or hold a line."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.main_marks = 0
-        self.open = [_Element()]
-        self.open_blocks = [""]
-        self.open_counts = Counter()
-        self.pieces: list[str] = []
-        self.link_chars = self.tags = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-            while tag in _ENDED_BY.get(self.open_blocks[-1], ()):
-                self._close(self.open_blocks[-1])
-        self.tags += 1
-        if tag in _VOID:
-            return
-        parent, named = self.open[-1], {name: value or "" for name, value in attrs}
-        hidden = "hidden" in named or named.get("aria-hidden") == "true" or _HIDING_STYLE.search(named.get("style", ""))
-        unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
-        path = hash((parent.path, tag, named.get("class"), named.get("id", "").rstrip("0123456789")))
-        marks = parent.marks + self._is_furniture(tag, named)
-        self.open.append(_Element(tag, len(self.lines), parent.container, path, marks, unseen))
-        self.main_marks = marks if tag == "main" else self.main_marks
-        self.open_counts[tag] += 1
-        if tag in _BLOCKS:
-            self.open_blocks.append(tag)
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self._end_line()
-        if self.open_counts[tag]:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if not self.open[-1].unseen:
-            self.pieces.append(data)
-            self.link_chars += len(data.strip()) if self.open_counts["a"] else 0
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-        while len(self.open) > 1:
-            self._close(self.open[-1].tag)
-        self.open[0].end = len(self.lines)
-
-    def _is_furniture(self, tag: str, named: dict[str, str]) -> bool:
-        if tag not in _BLOCKS or tag in ("html", "body", "main"):
-            return False
-        if tag in _FURNITURE:
-            return tag != "header" or not (self.open_counts["article"] or self.open_counts["main"])
-        names = " ".join(named.get(name, "") for name in ("class", "id", "role"))
-        return not _FURNITURE_WORDS.isdisjoint(word.lower() for word in _NAME_WORD.findall(names))
-
-    def _close(self, tag: str) -> None:
-        """End the innermost open element of this name. The end of an inline element never ends a block."""
-        while tag in _BLOCKS or tag in _UNSEEN or self.open[-1].tag not in _BLOCKS:
-            element = self.open.pop()
-            element.end = len(self.lines)
-            self.open_counts[element.tag] -= 1
-            if element.tag in _BLOCKS:
-                self.open_blocks.pop()
-            if element.tag == tag:
-                return
-
-    def _end_line(self) -> None:
-        if text := " ".join("".join(self.pieces).split()):
-            inner, tags, link_share = self.open[-1], max(self.tags, 1), min(self.link_chars / len(text), 1.0)
-            block = self.open_blocks[-1]
-            is_byline = self.open_counts["header"] > 0 and block not in _HEADINGS
-            self.lines.append(_Line(text, link_share, tags, inner.marks + is_byline, block, inner.container))
-            self.tags = 0
-        self.pieces, self.link_chars = [], 0
+_MOST_LINK_SHARE = 0.7
+_BYLINES = 3
 
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -186,71 +40,76 @@ def _threshold(ratios: np.ndarray) -> float:
     return ordered[1 + np.argmax(below * (len(ordered) - below) * gaps**2)]
 
 
-def _unmarked(lines: list[_Line], sizes: np.ndarray, main_marks: int) -> np.ndarray:
-    """Which lines are not furniture. Marks around the main part, or around a page's only text, are void."""
-    marks = np.array([line.marks for line in lines])
-    if sizes[marks <= main_marks].any():
-        return marks <= main_marks
-    return marks <= min((line.marks for line in lines if line.block in _HEADINGS), default=main_marks)
+def _unmarked(lines: list[Line], sizes: np.ndarray) -> np.ndarray:
+    """Which lines are not furniture. A mark is void if it wraps a title and more text than the rest of the page."""
+    marked = Counter()
+    for line, size in zip(lines, sizes):
+        marked[line.furniture] += 0 if line.block in HEADINGS else size
+    void = {line.furniture for line in lines if line.block == "h1" and marked[line.furniture] > marked[None]}
+    return np.array([line.furniture is None or line.furniture in void for line in lines], bool)
 
 
-def _leading_region(lines: list[_Line], usable: np.ndarray, content: Counter[_Element]) -> _Element:
-    """The first region that is not far smaller than the largest. Notices come before a title and comments last."""
-    title = next((at for at in np.flatnonzero(usable) if lines[at].block == "h1"), 0)
-    least = _LARGE_REGION_SHARE * max(content.values())
-    large = [region for region, size in content.items() if size >= least]
-    return next((region for region in large if region.end > title), large[0])
+def _leading_region(lines: list[Line], sizes: np.ndarray, regions: Counter[Element]) -> Element:
+    """The region with the title, or the first large one after it. Notices come before a title and comments last."""
+    largest, titles = max(regions.values()), [at for at in np.flatnonzero(sizes) if lines[at].block == "h1"]
+    prose = Counter()
+    for line, size in zip(lines, sizes):
+        prose[line.container] += size * (line.block == "p")
+    for titled in (lines[at].container for at in titles):
+        if prose[titled] > (0 if titled.tag in ("article", "main") else _TITLED_SHARE * largest):
+            return titled
+    large = [region for region, size in regions.items() if size >= _LARGE_SHARE * largest]
+    return next((region for region in large if region.end > min(titles, default=0)), large[0])
 
 
-def _extent(lead: _Element, content: Counter[_Element]) -> range:
+def _extent(lines: list[Line], lead: Element, regions: Counter[Element]) -> range:
     """The lines of the article element around a region, or else those from it to the last region like it."""
-    outer = lead
-    while outer and outer.tag != "article":
-        outer = outer.outer
-    # A region of one line is a paragraph, and the article is what holds it, unless that is the whole page.
-    if not outer and lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in ("body", ""):
-        outer = lead.outer
-    alike = [outer] if outer else [region for region in content if region.path == lead.path]
-    return range(min(region.first for region in alike), max(region.end for region in alike))
-
-
-def _title_above(lines: list[_Line], usable: np.ndarray, extent: range) -> list[_Line]:
+    if lead.article:
+        parts = [lead.article]
+    elif lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in ("body", ""):
+        # A region of one line is a paragraph, and the article is what holds it.
+        parts = [lead.outer]
+    elif lead.tag == "td" or (lead.tag == "div" and lines[lead.first].block == "h1"):
+        # Such a column is complete, and those like it are the other columns of the page.
+        parts = [lead]
+    else:
+        parts = [lead, *(region for region in regions if region.path == lead.path)]
+    return range(min(part.first for part in parts), max(part.end for part in parts))
+
+
+def _title_above(lines: list[Line], usable: np.ndarray, extent: range) -> list[Line]:
     """The headings of an article that stand just outside it, where a byline may come between."""
     if any(lines[at].block == "h1" for at in extent):
         return []
     above = (at for at in range(max(extent.start - _BYLINES - 1, 0), extent.start) if usable[at])
-    return [lines[at] for at in above if lines[at].block in (_HEADINGS if at == extent.start - 1 else {"h1"})]
+    return [lines[at] for at in above if lines[at].block in (HEADINGS if at == extent.start - 1 else {"h1"})]
 
 
-def _belongs(line: _Line, lead: _Element, threshold: float) -> bool:
+def _belongs(line: Line, lead: Element, threshold: float) -> bool:
     """Whether a line within the article is part of it, rather than a list of links or a short box of its own."""
     is_inset = line.container.path != lead.path
-    if line.block in _HEADINGS or (line.block == "p" and not is_inset):
+    if line.block in HEADINGS or (line.block == "p" and not is_inset):
         return True
     is_box = is_inset and line.block == "div" and len(line.text) < threshold
     return line.link_share <= _MOST_LINK_SHARE and not is_box
 
 
 def extract_main_text(html: str | None) -> str:
-    """The article's blocks, one per line, with references decoded and white space collapsed."""
-    reader = _LineReader()
-    # Browsers read a marked section as a comment, whereas the parser may refuse it.
-    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html or "").replace("<![", "<!-["))
-    reader.close()
-    lines = reader.lines
+    """The article's blocks, one per line."""
+    lines = read_lines(html or "")
     sizes = np.array([len(line.text) * (1 - line.link_share) for line in lines])
-    usable = _unmarked(lines, sizes, reader.main_marks)
-    ratios = sizes * usable / [line.tags for line in lines]
-    if not ratios.any():
+    usable = _unmarked(lines, sizes)
+    sizes *= usable
+    if not sizes.any():
         return ""
-    smoothed = _smoothed(ratios) * (ratios > 0)
-    threshold, content = _threshold(smoothed), Counter()
-    for at in np.flatnonzero(smoothed >= threshold):
-        content[lines[at].container] += sizes[at]
+    ratios = _smoothed(sizes / [line.tags for line in lines]) * (sizes > 0)
+    threshold, regions = _threshold(ratios), Counter()
+    for at in np.flatnonzero(ratios >= threshold):
+        regions[lines[at].container] += sizes[at]
     # Smoothing lifts the neighbours of content too, but a region needs a content line's worth of its own.
-    content = Counter({region: size for region, size in content.items() if size >= threshold}) or content
-    lead = _leading_region(lines, usable, content)
-    extent = _extent(lead, content)
+    regions = Counter({region: size for region, size in regions.items() if size >= threshold}) or regions
+    lead = _leading_region(lines, sizes, regions)
+    extent = _extent(lines, lead, regions)
     body = [lines[at] for at in extent if usable[at] and _belongs(lines[at], lead, threshold)]
     return "\n".join(line.text for line in [*_title_above(lines, usable, extent), *body])
 

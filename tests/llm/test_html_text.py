@@ -35,6 +35,9 @@ LAYOUTS = {
     "</section></div><div>All rights reserved.</div>",
     "a div per paragraph": f"<div>{MENU}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>Goodbye</div>",
     "with its own header": f"<article><header><h1>Title</h1><p>By Ann</p></header><div>{BODY}</div></article>",
+    "bare columns": f'<div id="header"><h1>Site</h1></div><div>{ARTICLE}</div><div><p>{REMARK}</p></div>',
+    "misleading name without main": f'<div class="post has-comments">{ARTICLE}</div><div>All rights reserved.</div>',
+    "nested replies": f"<article>{ARTICLE}<section>{f'<article><p>{REMARK}</article>' * 5}</section></article>",
     "wrapped in a form": f"<form><div>{MENU}</div><div>{ARTICLE}</div></form>",
     "misleading name": f'<div class="has-sidebar"><main>{ARTICLE}</main><aside>{REMARK}</aside></div>Fin',
 }
@@ -46,6 +49,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_main_text(page) == TEXT
 
 
+def test_a_short_article_is_not_passed_over_for_a_long_comment():
+    page = f"<div><h1>Title</h1><p>{FIRST[:99]}.</p></div><div><p>{REMARK} {REMARK}</p></div>"
+    assert extract_main_text(page) == f"Title\n{FIRST[:99]}."
+
+
 def test_references_are_decoded_and_inline_markup_joins_up():
     page = "<p> caf&eacute;\n &amp;\t<b>t</b>ea &#x1F600; <a href=x>and a link</a> &lt;p&gt; in it<p><b>open<br>next"
     assert extract_main_text(page) == "café & tea 😀 and a link <p> in it\nopen\nnext"
