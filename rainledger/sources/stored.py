@@ -9,7 +9,7 @@ deleted. A table takes one writer at a time.
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from typing import NamedTuple
@@ -230,14 +230,9 @@ class StoredTable:
         base = self._last_commit()
         self._commit(base, schema, base.folders + self._write_conformed(rows, schema), marks)
 
-    def replace(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> None:
-        """Swap in new rows and columns. ``verify`` sees the written files first and may raise."""
-        base = self._last_commit()
-        schema = rows.drop(PART).schema
-        folders = self._write_files(rows)
-        if verify is not None:
-            verify(self._scan(folders, schema))
-        self._commit(base, schema, folders, None)
+    def replace(self, rows: DataFrame) -> None:
+        """Swap in new rows and columns."""
+        self._commit(self._last_commit(), rows.drop(PART).schema, self._write_files(rows), None)
 
     def replace_parts(self, rows: DataFrame, parts: Collection[str], marks: Marks | None = None) -> None:
         """Drop what the given parts hold and add the rows, in one commit."""

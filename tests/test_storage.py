@@ -70,10 +70,16 @@ def test_a_stop_before_the_commit_changes_nothing(spark, tmp_path, monkeypatch):
     assert stored(reopened) == [("a", 1)] and reopened.marks == {"batch": 1}
 
 
-def test_the_later_of_two_overlapping_writers_is_refused(spark, tmp_path):
+def test_the_later_of_two_overlapping_writers_is_refused(spark, tmp_path, monkeypatch):
     table, rival = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+
+    def write_while_overtaken(rows):
+        rival.append(frame(spark, [("b", 2)], PAIRS))
+        return StoredTable._write_files(table, rows)
+
+    monkeypatch.setattr(table, "_write_files", write_while_overtaken)
     with pytest.raises(FileExistsError):
-        table.replace(frame(spark, [("a", 1)], PAIRS), verify=lambda _: rival.append(frame(spark, [("b", 2)], PAIRS)))
+        table.replace(frame(spark, [("a", 1)], PAIRS))
     assert stored(table) == [("b", 2)]
 
 
@@ -156,12 +162,13 @@ def test_a_rebuilt_table_never_leaves_the_catalog(spark, warehouse):
     assert ("steward", "ops") in tuples(spark.sql(f"SHOW TBLPROPERTIES {table.entry.identifier}"))
 
 
-def test_a_rewrite_that_fails_verification_leaves_the_old_layout(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    table.append(frame(spark, [("a", 1)], PAIRS))
-    with pytest.raises(Stopped):
-        table.replace(frame(spark, [], PAIRS), verify=stop)
-    assert stored(table) == [("a", 1)]
+def test_a_compaction_that_loses_a_row_leaves_the_old_layout(spark, warehouse, monkeypatch):
+    bronze = warehouse.bronze
+    bronze.append(bronze_frame(spark, [raw_row()] * 2))
+    monkeypatch.setattr(bronze, "_write_files", lambda rows: StoredTable._write_files(bronze, rows.limit(1)))
+    with pytest.raises(RuntimeError, match="1 rows instead of 2"):
+        compaction.compact(bronze)
+    assert bronze.parts == [""] and bronze.read().count() == 2
 
 
 def test_database_settings_come_from_the_environment(spark):
