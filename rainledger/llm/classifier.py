@@ -16,14 +16,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.llm.arrays import lists, run_sums, scramble, sequence_hashes, slices
+from rainledger.llm.arrays import lists, offsets_of, run_sums, scramble, sequence_hashes, slices
 from rainledger.llm.words import Words, text_hashes
-from rainledger.session import materialize
 
 # Slot zero is the intercept. The number of slots bounds the model, whatever the corpus.
 _SLOT_BITS = 20
 _SLOTS = 1 << _SLOT_BITS
 
+# Changes to the state are shuffled as one row per block of slots, at ten bytes a slot.
+_BLOCK_SLOTS = 1 << 12
+_CHANGES = "block long, place array<short>, z array<float>, n array<float>"
+
 # A word's shape keeps its punctuation and reduces each run of these classes to one character.
 _SHAPES = {r"[\p{Ll}\p{Lo}\p{M}]+": "a", r"\p{Lu}+": "A", r"\p{N}+": "0"}
 _SHAPE_SALT = np.uint64(1)
@@ -109,8 +112,23 @@ def _learn(batches: Iterator[pa.RecordBatch], state: np.ndarray, training: Train
             n[slots] = grown = own_n + gradient**2
             z[slots] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_n)) / training.alpha * weights
     changed = np.flatnonzero(z != state[0])
-    changes = ((after[changed] - before[changed]) * examples for after, before in zip((z, n), state))
-    yield pa.record_batch([changed, *changes], ["slot", "z", "n"])
+    changes = (examples * (np.stack([z, n]) - state)[:, changed]).astype(np.float32)
+    blocks, sizes = np.unique(changed // _BLOCK_SLOTS, return_counts=True)
+    packed = (lists(offsets_of(sizes), column) for column in ((changed % _BLOCK_SLOTS).astype(np.int16), *changes))
+    yield pa.record_batch([blocks, *packed], ["block", "place", "z", "n"])
+
+
+def _summed_changes(shards: DataFrame, state: np.ndarray, training: Training) -> np.ndarray:
+    """Run one epoch on every shard and add up their changes."""
+    shared = shards.sparkSession.sparkContext.broadcast(state)
+    packed = shards.mapInArrow(lambda rows: _learn(rows, shared.value, training), _CHANGES).repartition("block")
+    changes = packed.select("block", F.inline(F.arrays_zip("place", "z", "n")))
+    summed = changes.groupBy("block", "place").sum("z", "n").toArrow()
+    shared.destroy()
+    blocks, places, *sums = (column.to_numpy() for column in summed.columns)
+    total = np.zeros_like(state)
+    total[:, blocks * _BLOCK_SLOTS + places] = sums
+    return total
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -128,18 +146,13 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Other labels and null ids are ignored, and an id with several labels gets their mean. Repeated rows
     are one example. Without examples all weights are zero, and every text scores one half.
     """
-    examples = materialize(_examples(docs, labels, training))
-    count, state = examples.count(), np.zeros((2, _SLOTS))
+    examples = _examples(docs, labels, training)
+    count, state = examples.select("lot").distinct().count(), np.zeros((2, _SLOTS))
     dealt = examples.repartition(max(math.ceil(count / training.shard_examples), 1), "lot").sortWithinPartitions("lot")
     # A cache keeps its lineage, so the shards of a lost executor are simply computed again.
     shards = dealt.mapInArrow(_featurize, "label double, slots array<int>, values array<float>").persist()
     for _ in range(training.epochs):
-        shared = docs.sparkSession.sparkContext.broadcast(state)
-        changes = shards.mapInArrow(lambda rows: _learn(rows, shared.value, training), "slot long, z double, n double")
-        mean = changes.groupBy("slot").agg(F.sum("z") / count, F.sum("n") / count).toArrow()
-        slots, *moves = (column.to_numpy() for column in mean.columns)
-        shared.destroy()
-        state[:, slots] += moves
+        state += _summed_changes(shards, state, training) / max(count, 1)
     shards.unpersist()
     return _weights(*state, training)
 
