@@ -1,7 +1,8 @@
 """Count the keys of texts over a corpus, and sum a table's values over the keys of each text.
 
-Keys such as words are very unevenly frequent. A bounded number of the commonest is broadcast and summed
-where the text lies. Only occurrences of the others are joined, and none of those is a hot key.
+Keys such as words are very unevenly frequent. Those that most tasks will meet are broadcast, up to a bound,
+and summed where the text lies. Only occurrences of the others are joined. None of those is a hot key, and
+as they are told apart by their share of the corpus, the join grows in proportion to it.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -18,6 +19,9 @@ from rainledger.llm.arrays import lists, offsets_of, run_sums, slices
 from rainledger.llm.words import Words
 from rainledger.session import materialize
 
+# A task sees some ten million keys, so most tasks would receive a rarer one for nothing.
+_RAREST_SHARE = 1e-7
+
 _SUMS = pa.struct({"keys": pa.int64(), "found": pa.int64(), "total": pa.float64(), "rest": pa.list_(pa.int64())})
 
 
@@ -51,11 +55,11 @@ def count_keys(docs: DataFrame, kinds: KeyKinds) -> dict[str, DataFrame]:
 
 
 def _commonest(table: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and the values of as many whole frequency bands as fit the limit, commonest first."""
+    """The sorted keys and the values of as many bands of common keys as fit the limit, commonest first."""
     band = F.floor(4 * F.log2("seen"))
-    bands = sorted(table.groupBy(band).count().collect(), reverse=True)
-    running = np.cumsum([size for _, size in bands])
-    fitting = [number for (number, _), size in zip(bands, running) if size <= limit]
+    bands = sorted(table.groupBy(band).agg(F.count("*"), F.sum("seen")).collect(), reverse=True)
+    numbers, keys, seen = np.array(bands, np.int64).reshape(-1, 3).T
+    fitting = numbers[(np.cumsum(keys) <= limit) & (seen >= keys * seen.sum(dtype=float) * _RAREST_SHARE)].tolist()
     head = table.where(band.isin(fitting)).select("key", "value").toArrow().sort_by("key")
     return head["key"].to_numpy(), head["value"].to_numpy()
 
