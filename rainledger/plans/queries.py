@@ -246,8 +246,9 @@ def paced_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     planned.register(read_table(spark, data_dir, "backfill_runs"), read_locations(spark, data_dir))
     requests = planned.owed().count()
     next(Backfill(warehouse, wave_seconds=requests // 4 + 1).waves(replay_backfill(responses)))
-    for service in (replay_backfill(responses), *replay_restarts(responses)):
-        Backfill(warehouse, wave_seconds=requests + 1).run(service)
+    Backfill(warehouse, wave_seconds=requests + 1).run(replay_backfill(responses))
+    for restart in replay_restarts(responses):
+        Backfill(warehouse, wave_seconds=None).run(restart)
     outcome = ("response_id", "outcome", "rows_loaded", "rows_so_far")
     return Backfill(warehouse).queues().select("run_date", *BACKFILL_REQUEST, "try_no", "due_ms", *outcome)
 
