@@ -210,7 +210,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, batch_bytes: int
     seeds = batches.cogroup(shared.groupBy("batch")).applyInArrow(
         lambda rows, known: _list_seeds(rows, known, window, shards), from_arrow_schema(_SEEDS)
     )
-    requests = seeds.groupBy("shard").applyInArrow(_request_blocks, from_arrow_schema(_REQUESTS))
+    requests = seeds.groupBy("shard").applyInArrow(_request_blocks, from_arrow_schema(_REQUESTS)).distinct()
     blocks = batches.cogroup(requests.select("home", "block").distinct().groupBy("home")).applyInArrow(
         lambda rows, wanted: _cut_blocks(rows, wanted, window), from_arrow_schema(_BLOCKS)
     )
