@@ -1,8 +1,8 @@
 """Find and remove the training documents that quote a benchmark.
 
 Each task builds suffix arrays over its documents, a bounded shard at a time, and searches them for every
-suffix of every benchmark item. The documents are never shuffled. The benchmark is broadcast in parts of a
-bounded size, and each part takes one pass.
+suffix of every benchmark item. The benchmark is broadcast in parts of a bounded size, and each part takes one
+pass over the documents where they lie. Between passes only the matches are stored, never the documents.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case, so case and
 punctuation cannot hide a quotation.
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rainledger.llm.arrays import SPANS, covered, lists, offsets_of, ranges, run_starts, slices
-from rainledger.llm.rows import id_and_text, unused_name
+from rainledger.llm.rows import broadcast_if_small, id_and_text, unused_name
 from rainledger.llm.suffix_array import SuffixArray
 from rainledger.llm.words import Words
+from rainledger.operators.frames import stack
 from rainledger.session import materialize
 
 PART_BYTES = 4 << 20
@@ -84,14 +85,32 @@ def _search(part: Broadcast, window: int) -> Column:
     return benchmark_matches(F.col("text").cast("string"))
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(F.col("text").cast("string"), 256))
+
+
+def _stored_matches(docs: DataFrame, part: Broadcast, window: int) -> DataFrame:
+    """The ``digest`` of each distinct text that quotes a part, and what was ``found``. Releases the part."""
+    quoting = F.filter(F.array(_search(part, window)), lambda found: found["longest_match"] > 0)
+    matches = docs.select("text", F.explode(quoting).alias("found")).select(_text_digest().alias("digest"), "found")
+    stored = materialize(matches.dropDuplicates(["digest"]))
+    part.destroy()
+    return stored
+
+
 def _with_matches(docs: DataFrame, benchmark: DataFrame, name: str, window: int, part_bytes: int) -> DataFrame:
-    """Add an array with what the search for each part of the benchmark found."""
+    """Add an array with what the search found for the benchmark's first part, and for any other that matched."""
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    for number, part in enumerate(_parts(benchmark, part_bytes)):
-        found = F.array(_search(part, window))
-        docs = materialize(docs).withColumn(name, F.concat(name, found)) if number else docs.withColumn(name, found)
-    return docs
+    parts = _parts(benchmark, part_bytes)
+    first = F.array(_search(next(parts), window))
+    others = [_stored_matches(docs, part, window) for part in parts]
+    if not others:
+        return docs.withColumn(name, first)
+    by_text = stack(others).groupBy("digest").agg(F.collect_list("found").alias("found"))
+    quoting = materialize(by_text.select(F.struct("digest", "found").alias(name)))
+    joined = docs.join(broadcast_if_small(quoting), _text_digest() == F.col(name)["digest"], "left")
+    return joined.withColumn(name, F.concat(first, F.coalesce(F.col(name)["found"], F.array())))
 
 
 def _words_hit(found: Column) -> Column:

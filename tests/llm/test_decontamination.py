@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from rainledger.llm import decontamination
 from rainledger.llm.decontamination import contamination_report, drop_contaminated
 from rainledger.llm.suffix_array import sorted_suffixes
+from rainledger.session import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import bag, docs_frame, prose, stored_rows
 from tests.support import executed_plan, frame, tuples
@@ -44,6 +46,24 @@ def test_longest_matches_are_located_despite_case_and_punctuation(spark):
     assert tuples(report.select("longest_match", "spans", "item_ids")) == [(18, spans, ["7"])]
 
 
+def test_a_benchmark_in_many_parts_stores_only_the_matches(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = [(at, prose(at, 20)) for at in range(12)]
+    quoting = " ".join(text for _, text in items)
+    clean = [(100 + at, prose(100 + at, 30), "a", "b") for at in range(20)] + [(None, None, None, None)]
+    rows = [*clean, *((at, quoting, "a", "b") for at in range(30))]
+    docs = frame(spark, rows, "doc_id long, text string, digest string, found string")
+    assert bag(drop_contaminated(docs, frame(spark, items, ITEMS), part_bytes=700)) == bag(clean)
+    assert {rows.count() for rows in stored} == {1}
+    assert not any("text" in rows.columns for rows in stored)
+
+
 def test_a_document_goes_once_a_twentieth_of_it_is_quoted(spark):
     docs = frame(spark, [(1, "q " + "x " * 19), (2, "q " + "x " * 20), (3, None)], "doc_id long, text string")
     kept = drop_contaminated(docs, frame(spark, [(1, "q")], ITEMS))
