@@ -2,8 +2,10 @@
 
 One lexer covers the syntax that most languages and formats share: ``name = "text"``, ``name: text``,
 ``"name" => 'text'``, ``name: type = "text"``, ``table["name"] = "text"``, ``--name=text``,
-``call("name", "text")`` and ``<name>text</name>``. Constants propagate through variables, ``+`` and ``.``
-concatenation, and ``$name``, ``${name}`` or ``{name}`` inside a string.
+``call("name", "text")``, ``<name>text</name>``, ``#define name "text"``, ``ENV name text``, and a ``name`` or
+``key`` entry followed by its ``value``. A value may run over several lines: in triple quotes, backticks or
+parentheses, around a ``+``, after a backslash, or as a YAML block. Constants propagate through variables, ``+``
+and ``.`` concatenation, and ``$name``, ``${name}`` or ``{name}`` inside a string.
 """
 
 import re
@@ -11,20 +13,26 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 _NAME = r"[A-Za-z_][\w.-]*+"
-_STRING = r"""(?P<quote>\"\"\"|'''|["'`])(?P<body>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)"""
+_QUOTE = r"""(?P<quote>(?P<long>"{3}|'{3}|`)|["'])"""
+_STRING = rf"{_QUOTE}(?P<body>(?:\\[\s\S]|(?!(?P=quote))(?(long)[^\\]|[^\\\n]))*+)(?P=quote)"
 _BARE = r"""(?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]])++)"""
 
 _TARGET = re.compile(
-    rf"""(?<![\w.-])-*+(?P<name>{_NAME})(?:
+    rf"""(?<![\w.-])(?P<directive>(?:\#define|ENV)[ \t]++)?-*+(?P<name>{_NAME})(?:
         ["']?\]?[ \t]*+(?::[ \t]*+[\w&\[\]]++[ \t]++(?==))?(?::=|=>|<-|=(?!=)|:(?![:/]))[ \t]*+
         | (?P<argument>["'],[ \t]*+(?=["']))
         | (?P<element>>(?=[^<>\s]++</(?P=name)>))
+        | (?(directive)[ \t]++|(?!))
     )""",
     re.ASCII | re.VERBOSE,
 )
 _TERM = re.compile(rf"[bfru]{{0,2}}{_STRING}|{_BARE}(?P<call>[(\[])?")
 _VALUE_START = re.compile(r"""[\w"'`$]""")
-_JOINER = re.compile(r"[ \t]*+(?:\+|\.|\|\|)[ \t]*+|[ \t]++(?=[\"'])")
+_STRING_START = re.compile(r"""\(|[bfru]{0,2}["'`]""")
+_JOINER = re.compile(r"\s*+\+\s*+(?=[\"'])|[ \t]*+(?:\+|\.|\|\|)[ \t]*+|(?:[ \t]|\\\r?\n)++(?=[\"'])")
+_OPENING = re.compile(r"\(\s*+(?=[bfru]{0,2}[\"'])")
+_ENCLOSED_JOINER = re.compile(r"\s*+\+\s*+|\s++(?=[bfru]{0,2}[\"'])")
+_BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n(?P<indent> ++)(?P<body>[^\r\n]++(?:[\r\n]++(?P=indent)[^\r\n]*+)*+)")
 _REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)")
 
 
@@ -39,7 +47,9 @@ class Constant:
 
 def _read_value(text: str, at: int, known: dict[str, Constant]) -> tuple[Constant, int]:
     """Fold the terms that follow an assignment operator. Also returns where they end."""
-    literals, sources, is_quoted, resume = [], [], False, at
+    literals, sources, is_quoted, resume, joins = [], [], False, at, _JOINER
+    if opening := _OPENING.match(text, at):
+        at, joins = opening.end(), _ENCLOSED_JOINER
     while term := _TERM.match(text, at):
         part = "bare" if term["bare"] else "body"
         names = [braced or plain for braced, plain in _REFERENCE.findall(term[part])]
@@ -54,25 +64,45 @@ def _read_value(text: str, at: int, known: dict[str, Constant]) -> tuple[Constan
             sources += [known[name] for name in names if name in known]
             literals += [term.span(part)] if _REFERENCE.sub("", term[part]) else []
         is_quoted, resume = is_quoted or part == "body", term.end()
-        if not (joiner := _JOINER.match(text, resume)):
+        if not (joiner := joins.match(text, resume)):
             break
         at = joiner.end()
     return Constant(tuple(literals), tuple(sources), is_quoted), resume
 
 
-def assignments(text: str) -> Iterator[tuple[str, Constant]]:
-    """Each assignment of a constant, in order. A later assignment to a name replaces the earlier one."""
+def _written_assignments(text: str) -> Iterator[tuple[str, Constant]]:
     known: dict[str, Constant] = {}
-    at = 0
+    at = block_end = 0
     while target := _TARGET.search(text, at):
         at = target.end()
         opens_call = text[max(target.start() - 2, 0)] == "("
         chained = _TARGET.match(text, at)
         if (target["argument"] and not opens_call) or (chained and _VALUE_START.match(text, chained.end())):
             continue
-        value, end = _read_value(text, at, known)
-        # A string may hold assignments of its own, as a connection string or a URL does.
-        at = at if text.startswith(('"', "'"), at) else end
+        # A block or string may hold assignments of its own, as a connection string does, so it is read again.
+        if at >= block_end and (block := _BLOCK.match(text, at)):
+            value, block_end = Constant((block.span("body"),), (), is_quoted=True), block.end()
+        else:
+            value, end = _read_value(text, at, known)
+            at = at if _STRING_START.match(text, at) else end
         known[target["name"]] = value
         if value.literals or value.sources:
             yield target["name"], value
+
+
+def assignments(text: str) -> Iterator[tuple[str, Constant]]:
+    """Each assignment of a constant, in order. A later assignment to a name replaces the earlier one.
+
+    A ``value`` directly after a ``name`` or ``key`` is assigned to what that entry says.
+    """
+    waiting = None
+    for name, value in _written_assignments(text):
+        if waiting and name.lower() == "value":
+            name = text[slice(*waiting[1].literals[0])]
+        elif waiting:
+            yield waiting
+        waiting = (name, value) if name.lower() in ("name", "key") and len(value.literals) == 1 else None
+        if not waiting:
+            yield name, value
+    if waiting:
+        yield waiting
