@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from rainledger.llm.arrays import places_in, run_starts
+from rainledger.llm.arrays import places_in, ranges, run_starts
 from rainledger.llm.words import Words
 
 
@@ -30,7 +30,7 @@ def sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Matches:
-    """The query suffixes whose first ``length`` words occur, with the range of the array that has them."""
+    """The query suffixes whose first ``length`` words occur, in order of the range of the array that has them."""
 
     length: int
     starts: np.ndarray
@@ -52,29 +52,30 @@ class SuffixArray:
         """Where the suffixes at these places of the array start among the shard's words."""
         return self.order[places] - np.searchsorted(self.end_places, self.order[places])
 
-    def _bisect(self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray) -> np.ndarray:
-        """In each range, the first place whose symbol at this depth is not below the wanted one."""
-        low, high = low.copy(), high.copy()
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            below = self.symbols[self.order[middle] + depth] < wanted[open_]
-            low[open_[below]], high[open_[~below]] = middle[below] + 1, middle[~below]
-        return low
+    def _narrow(self, found: Matches, wanted: np.ndarray) -> Matches:
+        """Lengthen each match by its wanted symbol, and keep those that still occur.
+
+        The ranges of one length are equal or disjoint, and each is sorted by its next symbol. Laid end to end
+        they make one sorted list, in which all the binary searches run together.
+        """
+        alphabet = len(self.vocabulary) + len(self.end_places)
+        sought = np.where(wanted < 0, -1, found.low * alphabet + wanted)
+        distinct = run_starts(found.low)
+        low, high = found.low[distinct], found.high[distinct]
+        places = ranges(low, high)
+        keys = np.repeat(low * alphabet, high - low) + self.symbols[self.order[places] + found.length]
+        by_key = np.argsort(sought)
+        first, beyond = (np.searchsorted(keys, sought[by_key], side) for side in ("left", "right"))
+        hit = first < beyond
+        return Matches(found.length + 1, found.starts[by_key[hit]], places[first[hit]], places[beyond[hit] - 1] + 1)
 
     def search(self, queries: Words) -> Iterator[Matches]:
         """Binary-search every suffix of the queries, one word further at a time, until none matches any more."""
         symbols = places_in(queries.vocabulary, self.vocabulary)[queries.ids]
         starts, ends = np.arange(len(symbols)), np.repeat(queries.offsets[1:], queries.counts)
-        low, high, depth = np.zeros_like(starts), np.full_like(starts, len(self.order)), 0
-        while len(starts):
-            wanted = symbols[starts + depth]
-            low = self._bisect(low, high, depth, wanted)
-            high = self._bisect(low, high, depth, wanted + 1)
-            starts, low, high = _where(low < high, starts, low, high)
-            depth += 1
-            yield Matches(depth, starts, low, high)
-            starts, low, high = _where(starts + depth < ends[starts], starts, low, high)
-
-
-def _where(wanted: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    return [column[wanted] for column in columns]
+        found = Matches(0, starts, np.zeros_like(starts), np.full_like(starts, len(self.order)))
+        while len(found.starts):
+            found = self._narrow(found, symbols[found.starts + found.length])
+            yield found
+            goes_on = found.starts + found.length < ends[found.starts]
+            found = Matches(found.length, found.starts[goes_on], found.low[goes_on], found.high[goes_on])
