@@ -7,6 +7,6 @@ from rainledger.llm import queries
 from tests.support import assert_same_rows, run_sql
 
 
-@pytest.mark.parametrize("query", [queries.substring_dedup, queries.line_dedup])
+@pytest.mark.parametrize("query", [queries.substring_dedup, queries.line_dedup, queries.benchmark_contamination])
 def test_query_equals_its_statement(spark, data_dir, query):
     assert_same_rows(query(spark, data_dir), run_sql(statement(query.__name__), data_dir))
