@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from rainledger.llm import queries
+from rainledger.session import overridden
 from rainledger.sources.dataset import table_path
 from tests.llm.corpus import odd_docs, prose
 from tests.support import arrow_table
@@ -40,7 +41,19 @@ def write_tables(folder, documents, extra=(), **rows):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join_plan(request, spark, monkeypatch):
+    """Runs a test twice: as it is, and as on a corpus whose estimates, rates and decisions outgrow a broadcast."""
+    settings = {}
+    if request.param == "shuffled":
+        settings = {"spark.sql.autoBroadcastJoinThreshold": -1}
+        for module in ("rows", "covariance"):
+            monkeypatch.setattr(f"rainledger.llm.{module}.fits_broadcast", lambda *_: False)
+    with overridden(spark, settings):
+        yield
+
+
+def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, either_join_plan):
     texts = {at: prose(at, 120) for at in range(30)}
     planted = {
         30: "too short",
