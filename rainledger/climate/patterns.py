@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.statistics import exact_mean
 from rainledger.functions.water import TENTHS
-from rainledger.operators.readings import HOURS_PER_DAY
+from rainledger.operators.readings import HOURS_PER_DAY, winners_by_day
 from rainledger.operators.series import with_run_ids
 from rainledger.schema import SITE
 
@@ -50,12 +50,13 @@ def wind_sectors(readings: DataFrame) -> DataFrame:
 
 
 def find_heat_waves(readings: DataFrame) -> DataFrame:
-    """Runs of fully measured days whose high is above the site's own 90th percentile of highs."""
+    """Runs of fully measured days whose high is above the site's own 90th percentile. Reloads count once."""
     high, threshold = F.col("high"), F.col("threshold_c")
     by_high = Window.partitionBy(*SITE).orderBy(high)
     whole_site = by_high.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     days = (
-        readings.groupBy(*SITE, F.col("medido_em").cast("date").alias("day"))
+        winners_by_day(readings)
+        .groupBy(*SITE, F.col("data_medicao").alias("day"))
         .agg(F.max("temperatura_c").alias("high"), F.count("temperatura_c").alias("hours"))
         .where(F.col("hours") == HOURS_PER_DAY)
         .withColumn("in_top", F.row_number().over(by_high) * 100 >= F.count("*").over(whole_site) * HOT_PERCENTILE)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.climate import drought, patterns, rainfall, water_balance
 from rainledger.operators.readings import complete_days, covered_months, rain_months
-from rainledger.sources.dataset import read_latest, read_rain
+from rainledger.sources.dataset import read_latest, read_rain, read_usable
 
 
 def monthly_calendar_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of at least three days that are unusually hot for their site."""
-    return patterns.find_heat_waves(read_latest(spark, data_dir, "temperatura_c"))
+    return patterns.find_heat_waves(read_usable(spark, data_dir, "temperatura_c"))

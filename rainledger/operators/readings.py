@@ -68,11 +68,8 @@ def winners_with_copies(readings: DataFrame) -> DataFrame:
     return hours.select(*SITE_HOUR, *(f"won.{name}" for name in measures_of(readings)), "won._loaded_at", "copies")
 
 
-def rain_days(readings: DataFrame) -> DataFrame:
-    """``rain_mm`` and ``rain_hours`` for each site and ``data_medicao``. The readings may still hold reloads.
-
-    A day's row holds the winner of each hour, so the one shuffle that settles reloads also sums the day.
-    """
+def _days_of_winners(readings: DataFrame) -> DataFrame:
+    """A row per site and ``data_medicao`` with the ``winners`` of its 24 hours, null where an hour has none."""
     hours = readings.select(
         *SITE,
         F.col("medido_em").cast("date").alias("data_medicao"),
@@ -80,7 +77,20 @@ def rain_days(readings: DataFrame) -> DataFrame:
         precedence(readings).alias("reading"),
     )
     winners = ", ".join(f"max(reading) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
-    days = hours.groupBy(*SITE_DAY).agg(F.expr(f"array_compact(array({winners}).chuva_mm) AS rains"))
+    return hours.groupBy(*SITE_DAY).agg(F.expr(f"array({winners}) AS winners"))
+
+
+def winners_by_day(readings: DataFrame) -> DataFrame:
+    """The site, ``data_medicao`` and measures of each winning row. Summing them by day takes no further shuffle."""
+    return _days_of_winners(readings).select(*SITE_DAY, F.inline(F.array_compact("winners")))
+
+
+def rain_days(readings: DataFrame) -> DataFrame:
+    """``rain_mm`` and ``rain_hours`` for each site and ``data_medicao``. The readings may still hold reloads.
+
+    A day's row holds the winner of each hour, so the one shuffle that settles reloads also sums the day.
+    """
+    days = _days_of_winners(readings).select(*SITE_DAY, F.array_compact("winners.chuva_mm").alias("rains"))
     total = f"aggregate(rains, CAST(0 AS {HUNDREDTHS}), (so_far, rain) -> CAST(so_far + rain AS {HUNDREDTHS}))"
     return days.selectExpr(
         *SITE_DAY, f"IF(size(rains) > 0, {total}, NULL) AS rain_mm", "bigint(size(rains)) AS rain_hours"

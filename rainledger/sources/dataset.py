@@ -57,9 +57,14 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "locations")
 
 
+def read_usable(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """Every load's values of the named measures, with what it takes to choose between reloads."""
+    return usable_readings(read_bronze(spark, data_dir), *measures)
+
+
 def read_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every load's rain readings, with what it takes to choose between reloads."""
-    return usable_readings(read_bronze(spark, data_dir), "chuva_mm")
+    """Every load's rain readings."""
+    return read_usable(spark, data_dir, "chuva_mm")
 
 
 def read_latest(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

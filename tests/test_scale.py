@@ -209,6 +209,11 @@ def test_rain_is_shuffled_as_days_and_then_once_by_site(spark, data_dir):
         assert [len(keys.split(", ")) - 1 for keys in shuffles] == [2, 3] and "data_medicao" in shuffles[1]
 
 
+def test_daily_highs_are_found_in_the_shuffle_that_settles_reloads(spark, data_dir):
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", executed_plan(climate.heat_waves(spark, data_dir)))
+    assert len(shuffles) == 2 and "data_medicao" in shuffles[1]
+
+
 def test_silver_needs_no_shuffle_and_reads_only_what_is_selected(spark, data_dir):
     layers = Layers(Warehouse.scratch(spark, table_path(data_dir, "raw_hourly")), read_locations(spark, data_dir))
     layers.publish("silver")
