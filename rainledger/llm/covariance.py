@@ -84,14 +84,17 @@ def robust_distances(
     rows: DataFrame,
     keys: Sequence[str],
     least_spreads: Sequence[float],
-    support: float = 0.7,
+    support: float = 0.5,
     prior_rows: float = 20.0,
     tolerance: float = 0.02,
     max_steps: int = 20,
 ) -> DataFrame:
     """Add the ``distance`` of each row's ``vector`` from the concentrated ``support`` share of its group.
 
-    ``rows`` should be stored, since every step reads it. Null keys form groups like any other. The
+    Every row is measured, but equal vectors count once in an estimate, so no number of copies can pull it
+    their way. A support of one half withstands the largest share of outliers that differ from each other.
+
+    ``rows`` should be stored, since it is read twice. Null keys form groups like any other. The
     estimate is regularised in two ways (Boudt et al., 2020), so that it exists for any group:
 
     * ``least_spreads`` are standard deviations added to the coordinates, so one that is constant within a
@@ -103,7 +106,8 @@ def robust_distances(
     """
     size = len(least_spreads)
     pairs = _lower_triangle(size)
-    centre, variances = _pooled_prior(rows, size)
+    points = materialize(rows.select(*keys, "vector").distinct())
+    centre, variances = _pooled_prior(points.select("vector").distinct(), size)
     widening = _consistency_factor(support, size)
 
     def estimated(moments: DataFrame) -> DataFrame:
@@ -118,11 +122,11 @@ def robust_distances(
         return materialize(fitted.drop(*(f"cov{i}_{j}" for i, j in pairs)))
 
     sums = ["n", *(f"s{i}" for i in range(size)), *(f"p{i}_{j}" for i, j in pairs)]
-    estimates = estimated(rows.select(*keys).distinct().selectExpr("*", *(f"0D AS {name}" for name in sums)))
+    estimates = estimated(points.select(*keys).distinct().selectExpr("*", *(f"0D AS {name}" for name in sums)))
     share_out = F.broadcast if fits_broadcast(estimates) else lambda frame: frame
     for _ in range(max_steps):
         before = estimates.select(*keys, F.col("log_determinant").alias("before"))
-        measured = _measured(rows.select(*keys, "vector"), share_out(estimates), keys, size)
+        measured = _measured(points, share_out(estimates), keys, size)
         estimates = estimated(_nearest_moments(measured, keys, size, support))
         moves = join_on(estimates, share_out(before), keys).selectExpr("max(abs(log_determinant - before))")
         if (moves.first()[0] or 0) <= tolerance:

@@ -81,7 +81,7 @@ def judge_quality(docs: DataFrame, max_distance: float = 6.0) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and statistics, and whether it is ``kept``.
 
     A text has ``base_failed`` if it is too short or too repetitive, which covers null and empty ones. The
-    others, repeated rows included, shape an estimate for each ``lang`` and ``source`` (null is a value), and
+    others, copies counted once, shape an estimate for each ``lang`` and ``source`` (null is a value), and
     are kept within ``max_distance`` of it. The ``distance`` of a failed text is null. The default is far
     beyond the usual chi-square cut, because the statistics of good text have long tails.
     """

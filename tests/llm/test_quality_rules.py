@@ -47,6 +47,29 @@ def test_a_source_full_of_copies_does_not_condemn_its_other_texts(spark):
     assert drop_low_quality(frame(spark, rows, DOCS)).count() == len(rows)
 
 
+def symbol_junk(seed: int, size: int) -> str:
+    # Deliberately corrupted text, made up for the tests.
+    return " ".join(word + "#" * (at % 3 == 0) for at, word in enumerate(prose(seed, size).split()))
+
+
+@pytest.mark.parametrize("copies", [105, 1_890], ids=["a third", "nine tenths"])
+def test_copies_of_junk_are_all_rejected_and_move_no_distance(spark, copies):
+    good = [(at, prose(at, 80 + at), "en", "news") for at in range(200)]
+    junk = [(at, symbol_junk(at, at), "en", "news") for at in range(200, 210)]
+    flood = [(1_000 + at, *junk[0][1:]) for at in range(copies)]
+    alone = {row.doc_id: row.distance for row in judge_quality(frame(spark, good + junk, DOCS)).collect()}
+    judged = judge_quality(frame(spark, good + junk + flood, DOCS)).collect()
+    assert sorted(row.doc_id for row in judged if row.kept) == list(range(200))
+    expected = alone | {doc_id: alone[200] for doc_id, *_ in flood}
+    assert {row.doc_id: row.distance for row in judged} == pytest.approx(expected)
+
+
+def test_near_copies_of_junk_in_a_third_of_a_source_are_rejected(spark):
+    good = [(at, prose(at, 80 + at), "en", "news") for at in range(200)]
+    junk = [(at, symbol_junk(0, at), "en", "news") for at in range(200, 300)]
+    assert bag(drop_low_quality(frame(spark, good + junk, DOCS))) == bag(good)
+
+
 def test_verdicts_agree_with_the_labels_that_they_never_saw(spark, data_dir):
     labels = dict(stored_rows(data_dir, "labels", "doc_id", "quality"))
     rows = queries.quality_verdicts(spark, data_dir).where("NOT base_failed").collect()
