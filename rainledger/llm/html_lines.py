@@ -50,6 +50,7 @@ class Element:
 
     ``outer`` is the container around it. Elements share a ``path`` if they and all their ancestors have the
     same tags and names. ``furniture`` is the innermost of it and its ancestors that is marked as such.
+    It is ``named`` if it has a class or an id.
     """
 
     tag: str = ""
@@ -58,17 +59,17 @@ class Element:
     path: int = 0
     furniture: "Element | None" = None
     unseen: bool = False
+    named: bool = False
     end: int = 0
 
     @property
     def container(self) -> "Element":
         return self if self.tag in _CONTAINERS or self.outer is None else self.outer
 
-    @property
-    def article(self) -> "Element | None":
-        """The article element that this one is or lies in."""
+    def within(self, tag: str) -> "Element | None":
+        """The container with this tag that the element is or lies in."""
         element = self
-        while element and element.tag != "article":
+        while element and element.tag != tag:
             element = element.outer
         return element
 
@@ -110,6 +111,7 @@ class _Reader(HTMLParser):
         unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
         path = hash((parent.path, tag, named.get("class"), named.get("id", "").rstrip("0123456789")))
         element = Element(tag, len(self.lines), parent.container, path, parent.furniture, unseen)
+        element.named = bool(named.get("class") or named.get("id"))
         if tag == "main":
             element.furniture = None
         elif self._is_furniture(tag, named):

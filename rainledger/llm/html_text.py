@@ -2,8 +2,8 @@
 
 Each line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel, and two-means
 clustering finds the threshold between content and furniture. The elements that hold the content cluster
-are the content regions. The article is the first large one, with any others that are marked up like it,
-and its headings and short paragraphs are kept too.
+are the content regions. The article is the first large one, with any others that are marked up like it or
+go on beside it, and its headings and short paragraphs are kept too.
 
 Text that the markup itself marks as furniture, and the text of links, count for nothing in a ratio.
 """
@@ -26,6 +26,8 @@ _TITLED_SHARE = 0.1
 
 _MOST_LINK_SHARE = 0.7
 _BYLINES = 3
+_SIGNATURE_CHARS = 60
+_PAGE = ("body", "")
 
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -62,32 +64,81 @@ def _leading_region(lines: list[Line], sizes: np.ndarray, regions: Counter[Eleme
     return next((region for region in large if region.end > min(titles, default=0)), large[0])
 
 
-def _extent(lines: list[Line], lead: Element, regions: Counter[Element]) -> range:
-    """The lines of the article element around a region, or else those from it to the last region like it."""
-    if lead.article:
-        parts = [lead.article]
-    elif lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in ("body", ""):
-        # A region of one line is a paragraph, and the article is what holds it.
-        parts = [lead.outer]
-    elif lead.tag == "td" or (lead.tag == "div" and lines[lead.first].block == "h1"):
-        # Such a column is complete, and those like it are the other columns of the page.
-        parts = [lead]
-    else:
-        parts = [lead, *(region for region in regions if region.path == lead.path)]
-    return range(min(part.first for part in parts), max(part.end for part in parts))
+def _surroundings(lead: Element, sizes: np.ndarray) -> Element:
+    """Where an article may go on: the main element around a region, or else the nearest one with other text."""
+    scope, before = lead, np.append(0, np.cumsum(sizes > 0))
+    while scope.outer and before[scope.end] - before[scope.first] == before[lead.end] - before[lead.first]:
+        scope = scope.outer
+    return lead.within("main") or scope
+
+
+def _replies(lines: list[Line], lead: Element, regions: list[Element], threshold: float) -> set[Element]:
+    """Unmarked comments: boxes after the text that open with a short signature, and recur or hold one paragraph."""
+
+    def is_signed(box: Element) -> bool:
+        return lines[box.first].block == "div" and len(lines[box.first].text) < min(threshold, _SIGNATURE_CHARS)
 
+    end = max(region.end for region in (lead, *regions) if region.path == lead.path)
+    boxes = {box for region in regions for box in (region, region.outer) if box}
+    signed = [box for box in boxes if box.first >= end and is_signed(box)]
+    alike = Counter(box.path for box in signed)
+    return {box for box in signed if alike[box.path] > 1 or box.end - box.first == 2}
 
-def _title_above(lines: list[Line], usable: np.ndarray, extent: range) -> list[Line]:
+
+def _is_side_note(lead: Element, other: Element) -> bool:
+    """Whether a region is a lone paragraph that nothing but the page itself ties to the region before it."""
+    return (other.first, other.end) == (lead.end, lead.end + 1) and not other.named and other.outer.tag in _PAGE
+
+
+def _parts(
+    lines: list[Line], sizes: np.ndarray, lead: Element, regions: Counter[Element], threshold: float
+) -> tuple[list[Element], set[Element]]:
+    """The elements that make up the article, and the comments that may stand between them."""
+    if article := lead.within("article"):
+        return [article], set()
+    if lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in _PAGE:
+        # A region of one line is a paragraph, and the article is what holds it.
+        lead = lead.outer
+    scope = _surroundings(lead, sizes)
+    nearby = [at for at in range(scope.first, scope.end) if sizes[at]]
+    title = max((at for at in nearby if at < lead.end and lines[at].block == "h1"), default=None)
+    start = lead.first if title is None else min(title, lead.first)
+    following = [region for region in regions if start <= region.first and region.end <= scope.end]
+    replies = _replies(lines, lead, following, threshold)
+    others = {region for region in following if replies.isdisjoint((region, region.outer))}
+    others |= {part.outer for part in others if part.end - part.first == 1 and part.outer and part.outer.first > start}
+    is_column = lead.tag == "td" or (lead.tag == "div" and lines[lead.first].block == "h1")
+    earliest = lead.first if is_column else 0
+    others |= {region for region in regions if region.path == lead.path and region.first >= earliest}
+
+    # A summary under the title, or a last part named like the others, may be too short for the content cluster.
+    paths = {part.path for part in (lead, *others) if part.named}
+    for box in {lines[at].container for at in nearby if at >= start and lines[at].block == "p"}:
+        if box.path in paths or (title is not None and box is lines[title].container and box.tag not in _PAGE):
+            others.add(box)
+    others.discard(lead)
+    if is_column and len(others) == 1 and _is_side_note(lead, *others):
+        return [lead], set()
+    return [lead, *others], replies
+
+
+def _extent(parts: list[Element], replies: set[Element]) -> list[int]:
+    """The lines from the first part to the last, without those of comments."""
+    skipped = {at for reply in replies for at in range(reply.first, reply.end)}
+    return [at for at in range(min(part.first for part in parts), max(part.end for part in parts)) if at not in skipped]
+
+
+def _title_above(lines: list[Line], usable: np.ndarray, extent: list[int]) -> list[Line]:
     """The headings of an article that stand just outside it, where a byline may come between."""
     if any(lines[at].block == "h1" for at in extent):
         return []
-    above = (at for at in range(max(extent.start - _BYLINES - 1, 0), extent.start) if usable[at])
-    return [lines[at] for at in above if lines[at].block in (HEADINGS if at == extent.start - 1 else {"h1"})]
+    above = (at for at in range(max(extent[0] - _BYLINES - 1, 0), extent[0]) if usable[at])
+    return [lines[at] for at in above if lines[at].block in (HEADINGS if at == extent[0] - 1 else {"h1"})]
 
 
-def _belongs(line: Line, lead: Element, threshold: float) -> bool:
+def _belongs(line: Line, paths: set[int], threshold: float) -> bool:
     """Whether a line within the article is part of it, rather than a list of links or a short box of its own."""
-    is_inset = line.container.path != lead.path
+    is_inset = line.container.path not in paths
     if line.block in HEADINGS or (line.block == "p" and not is_inset):
         return True
     is_box = is_inset and line.block == "div" and len(line.text) < threshold
@@ -109,8 +160,9 @@ def extract_main_text(html: str | None) -> str:
     # Smoothing lifts the neighbours of content too, but a region needs a content line's worth of its own.
     regions = Counter({region: size for region, size in regions.items() if size >= threshold}) or regions
     lead = _leading_region(lines, sizes, regions)
-    extent = _extent(lines, lead, regions)
-    body = [lines[at] for at in extent if usable[at] and _belongs(lines[at], lead, threshold)]
+    parts, replies = _parts(lines, sizes, lead, regions, threshold)
+    extent, paths = _extent(parts, replies), {part.path for part in (lead, *parts)}
+    body = [lines[at] for at in extent if usable[at] and _belongs(lines[at], paths, threshold)]
     return "\n".join(line.text for line in [*_title_above(lines, usable, extent), *body])
 
 

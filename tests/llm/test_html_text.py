@@ -49,6 +49,42 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_main_text(page) == TEXT
 
 
+OPENING, REST = f"<h1>Title</h1><p>{FIRST}</p>", BODY.removeprefix(f"<p>{FIRST}</p>")
+ADVERT = "<div class=ad>Buy</div>"
+
+SPLIT_LAYOUTS = {
+    "by an advert": f"<div class=text>{OPENING}</div>{ADVERT}<div class=text>{REST}</div>",
+    "without names": f"<div>{OPENING}</div>{ADVERT}<div>{REST}</div>",
+    "summary apart": f"<div class=top>{OPENING}</div><div class=text>{REST}</div>",
+    "in wrappers": f"<div class=top><div>{OPENING}</div></div><div class=text><div>{REST}</div></div>",
+    "a div per paragraph": f"<div class=top>{OPENING}</div><div class=text>{REST.replace('p>', 'div>')}</div>",
+    "table rows": f"<table><tr><td>{OPENING}<tr><td>{ADVERT}<tr><td>{REST}</table>",
+    "short last part": f"<div class=text>{ARTICLE.replace('<p>End', f'</div>{ADVERT}<div class=text><p>End')}</div>",
+    "between a notice and comments": f"<div class=q1><p>{REMARK}</p></div><div class=top>{OPENING}</div>"
+    f"<div class=text>{REST}</div><div class=q4><h3>Replies</h3>{COMMENT * 3}</div>",
+}
+
+
+@pytest.mark.parametrize("wrapper", ["body", "div", "main"])
+@pytest.mark.parametrize("layout", SPLIT_LAYOUTS)
+def test_an_article_in_several_containers_is_kept_whole(layout, wrapper):
+    assert extract_main_text(f"<{wrapper}>{SPLIT_LAYOUTS[layout]}</{wrapper}>") == TEXT
+
+
+def test_a_labelled_box_between_two_parts_is_not_taken_for_a_comment():
+    box = f"<div class=fact><div>Note</div><p>{REMARK}</p></div>"
+    page = f"<div class=text>{OPENING}</div>{box}<div class=text>{REST}</div>"
+    assert {FIRST, REMARK, SECOND, THIRD} <= set(extract_main_text(page).split("\n"))
+
+
+@pytest.mark.parametrize("summary", ["In short.", FIRST], ids=["short", "long"])
+@pytest.mark.parametrize("size", [1, 8, 30])
+def test_summary_and_body_are_both_kept_whatever_their_sizes(summary, size):
+    body = [prose(10 + at, 60) for at in range(size)]
+    page = f"<div class=top><h1>Title</h1><p>{summary}</p></div><div class=text><p>{'<p>'.join(body)}</div>"
+    assert extract_main_text(page).split("\n") == ["Title", summary, *body]
+
+
 def test_a_short_article_is_not_passed_over_for_a_long_comment():
     page = f"<div><h1>Title</h1><p>{FIRST[:99]}.</p></div><div><p>{REMARK} {REMARK}</p></div>"
     assert extract_main_text(page) == f"Title\n{FIRST[:99]}."
