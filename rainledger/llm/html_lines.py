@@ -50,7 +50,7 @@ class Element:
 
     ``outer`` is the container around it. Elements share a ``path`` if they and all their ancestors have the
     same tags and names. ``furniture`` is the innermost of it and its ancestors that is marked as such.
-    It is ``named`` if it has a class or an id.
+    It is ``named`` if it has a class or an id. ``article`` and ``main`` are the elements that it is or lies in.
     """
 
     tag: str = ""
@@ -60,19 +60,14 @@ class Element:
     furniture: "Element | None" = None
     unseen: bool = False
     named: bool = False
+    article: "Element | None" = None
+    main: "Element | None" = None
     end: int = 0
 
     @property
     def container(self) -> "Element":
         return self if self.tag in _CONTAINERS or self.outer is None else self.outer
 
-    def within(self, tag: str) -> "Element | None":
-        """The container with this tag that the element is or lies in."""
-        element = self
-        while element and element.tag != tag:
-            element = element.outer
-        return element
-
 
 @dataclass(frozen=True)
 class Line:
@@ -112,6 +107,8 @@ class _Reader(HTMLParser):
         path = hash((parent.path, tag, named.get("class"), named.get("id", "").rstrip("0123456789")))
         element = Element(tag, len(self.lines), parent.container, path, parent.furniture, unseen)
         element.named = bool(named.get("class") or named.get("id"))
+        element.article = element if tag == "article" else parent.article
+        element.main = element if tag == "main" else parent.main
         if tag == "main":
             element.furniture = None
         elif self._is_furniture(tag, named):

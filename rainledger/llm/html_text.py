@@ -3,7 +3,8 @@
 Each line's ratio of text to tags is smoothed over its neighbours with a Gaussian kernel, and two-means
 clustering finds the threshold between content and furniture. The elements that hold the content cluster
 are the content regions. The article is the first large one, with any others that are marked up like it or
-go on beside it, and its headings and short paragraphs are kept too.
+go on beside it, and its headings and short paragraphs are kept too. An article or main element that leads
+bounds the text, unless more of the content cluster goes on beside it than lies within it.
 
 Text that the markup itself marks as furniture, and the text of links, count for nothing in a ratio.
 """
@@ -28,6 +29,7 @@ _MOST_LINK_SHARE = 0.7
 _BYLINES = 3
 _SIGNATURE_CHARS = 60
 _PAGE = ("body", "")
+_DECLARED = ("article", "main")
 
 
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
@@ -58,7 +60,7 @@ def _leading_region(lines: list[Line], sizes: np.ndarray, regions: Counter[Eleme
     for line, size in zip(lines, sizes):
         prose[line.container] += size * (line.block == "p")
     for titled in (lines[at].container for at in titles):
-        if prose[titled] > (0 if titled.tag in ("article", "main") else _TITLED_SHARE * largest):
+        if prose[titled] > (0 if titled.tag in _DECLARED else _TITLED_SHARE * largest):
             return titled
     large = [region for region, size in regions.items() if size >= _LARGE_SHARE * largest]
     return next((region for region in large if region.end > min(titles, default=0)), large[0])
@@ -69,7 +71,7 @@ def _surroundings(lead: Element, sizes: np.ndarray) -> Element:
     scope, before = lead, np.append(0, np.cumsum(sizes > 0))
     while scope.outer and before[scope.end] - before[scope.first] == before[lead.end] - before[lead.first]:
         scope = scope.outer
-    return lead.within("main") or scope
+    return (lead.outer and lead.outer.main) or scope
 
 
 def _replies(lines: list[Line], lead: Element, regions: list[Element], threshold: float) -> set[Element]:
@@ -94,9 +96,9 @@ def _parts(
     lines: list[Line], sizes: np.ndarray, lead: Element, regions: Counter[Element], threshold: float
 ) -> tuple[list[Element], set[Element]]:
     """The elements that make up the article, and the comments that may stand between them."""
-    if article := lead.within("article"):
-        return [article], set()
-    if lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in _PAGE:
+    lead = lead.article or lead
+    is_declared = lead.tag in _DECLARED
+    if not is_declared and lead.end - lead.first == 1 and lead.outer and lead.outer.tag not in _PAGE:
         # A region of one line is a paragraph, and the article is what holds it.
         lead = lead.outer
     scope = _surroundings(lead, sizes)
@@ -117,7 +119,13 @@ def _parts(
         if box.path in paths or (title is not None and box is lines[title].container and box.tag not in _PAGE):
             others.add(box)
     others.discard(lead)
-    if is_column and len(others) == 1 and _is_side_note(lead, *others):
+    if is_declared:
+        inside = {region for region in (*regions, *others) if lead.first <= region.first and region.end <= lead.end}
+        # Another article element is another article.
+        others = {part for part in others - inside if not part.article}
+        if sum(regions[part] for part in others) <= sum(regions[region] for region in inside):
+            return [lead], set()
+    if (is_column or is_declared) and len(others) == 1 and _is_side_note(lead, *others):
         return [lead], set()
     return [lead, *others], replies
 

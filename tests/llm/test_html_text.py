@@ -85,6 +85,14 @@ def test_summary_and_body_are_both_kept_whatever_their_sizes(summary, size):
     assert extract_main_text(page).split("\n") == ["Title", summary, *body]
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_tag_bounds_the_article_only_if_the_content_cluster_agrees(tag):
+    outweighed = f"<{tag}><h1>Title</h1><p>In short.</p></{tag}><div class=text>{BODY}</div>"
+    assert extract_main_text(outweighed) == TEXT.replace("Title", "Title\nIn short.")
+    assert extract_main_text(f"<{tag}>{ARTICLE}</{tag}><div class=q7><p>{REMARK}</p></div>") == TEXT
+    assert extract_main_text(f"<{tag}>{OPENING}</{tag}><div class=q4>{COMMENT * 12}</div>") == f"Title\n{FIRST}"
+
+
 def test_a_short_article_is_not_passed_over_for_a_long_comment():
     page = f"<div><h1>Title</h1><p>{FIRST[:99]}.</p></div><div><p>{REMARK} {REMARK}</p></div>"
     assert extract_main_text(page) == f"Title\n{FIRST[:99]}."
