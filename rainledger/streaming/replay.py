@@ -17,25 +17,22 @@ def replay(
     """Deliver all rows as files in several batches, out of order, and return the table at the end.
 
     Rows that agree on ``together`` arrive in the same delivery. The stream stops after each delivery
-    and resumes from its checkpoint for the next.
+    and resumes from its checkpoint for the next. The rows are read once per delivery, and must be the same each time.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "replay")
     files, waiting, inbox = Files(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").options(**JSON_OPTIONS).save(waiting, file_format)
-    names = [name for name in files.names(waiting) if name.startswith("delivery=")]
-    if not names:
-        # One empty delivery still creates the table.
-        names = ["empty"]
-        rows.write.save(f"{waiting}/empty", file_format)
+    delivery = F.pmod(F.xxhash64(*together), F.lit(deliveries))
+    # One partitioned write would sort all of a task's rows. A write per delivery streams them through.
+    for number in range(deliveries):
+        rows.where(delivery == number).write.options(**JSON_OPTIONS).save(f"{waiting}/{number}", file_format)
 
     # Every partition of a stream's state writes files in every batch, so there should be no idle ones.
-    useful = max(spark.sparkContext.defaultParallelism, len(files.names(f"{waiting}/{names[0]}")))
+    useful = max(spark.sparkContext.defaultParallelism, len(files.names(f"{waiting}/0")))
     state_partitions = {"spark.sql.shuffle.partitions": min(shuffle_partitions(spark), useful)}
     files.make_folder(inbox)
-    for number, name in enumerate(names):
-        files.move(f"{waiting}/{name}", f"{inbox}/{number}")
+    for number in range(deliveries):
+        files.move(f"{waiting}/{number}", f"{inbox}/{number}")
         with overridden(spark, state_partitions):
             stream = live.start(watch_folder(spark, inbox, rows.schema, file_format))
         stream.awaitTermination()

@@ -2,14 +2,19 @@
 
 import re
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rainledger.operators.frames import first_per_key_in_groups
 from rainledger.operators.silver import drop_reloads
 from rainledger.session import overridden
-from rainledger.sources.dataset import read_bronze
+from rainledger.sources.dataset import default_locations, read_bronze
+from rainledger.sources.stored import PART
 from rainledger.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours
+from rainledger.streaming.replay import replay
+from rainledger.streaming.weather import DailyClimate
+from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -57,3 +62,17 @@ def test_a_crowded_group_loses_its_copies_before_any_shuffle(spark):
     firsts = first_per_key_in_groups(rows, ["day"], ["hour"], ["id"], crowded_rows=100)
     assert "WindowGroupLimit" in executed_plan(firsts).rpartition("Exchange")[2]
     assert_same_rows(firsts, rows.groupBy("day", "hour").agg(F.min("id").alias("id")))
+
+
+@pytest.mark.parametrize("hours", [0, 48])
+def test_a_replay_deals_its_rows_without_sorting_them(spark, warehouse, monkeypatch, hours):
+    sorted_by, partition_by = [], DataFrameWriter.partitionBy
+
+    def noted(writer, *columns):
+        sorted_by.extend(columns)
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    days = replay(DailyClimate(warehouse, default_locations(spark)), rainy_hours(spark, hours), ["time"], deliveries=2)
+    assert tuples(days.select("chuva_total_mm", "horas_com_dados")) == [(72, 24)] * (hours // 24)
+    assert set(sorted_by) == {PART}
