@@ -72,16 +72,17 @@ class _RainAlerts(LiveTable):
         self._slots.upsert(winners, _SLOT, scope=changed)
 
         key, periods = [*SITE, self._period], F.explode(self._periods())
-        touched = changed.withColumn(self._period, periods).select(*key).distinct()
+        touched = materialize(changed.withColumn(self._period, periods).select(*key).distinct())
         related = self._slots.parts_of(changed.withColumn("slot_start", F.explode(self._related_slots())))
-        slots = with_keys(self._slots.read(related).withColumn(self._period, periods), touched, key)
+        # Slots are summed where they are scanned. Only the few periods that raise an alert go on to a join.
+        slots = self._slots.read(related).withColumn(self._period, periods)
         rains = [F.col(f"{hour}.chuva_mm") for hour in _HOURS]
         totals = slots.groupBy(*key).agg(
             F.sum(sum(map(F.zeroifnull, rains))).cast(HUNDREDTHS).alias("rain_mm"),
             F.sum(sum(rain.isNotNull().cast("int") for rain in rains)).alias("rain_hours"),
             F.max(F.greatest(*rains)).alias("peak_mm"),
         )
-        self.table.upsert(self._alerts(totals), key, marks, scope=touched)
+        self.table.upsert(with_keys(self._alerts(totals), touched, key), key, marks, scope=touched)
 
 
 class DroughtAlerts(_RainAlerts):

@@ -12,6 +12,7 @@ from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
 from rainledger.sources.stored import PART
 from rainledger.sources.warehouse import Warehouse
+from rainledger.streaming.alerts import HeavyRainAlerts
 from rainledger.streaming.replay import replay
 from rainledger.streaming.weather import DailyClimate
 from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours, tuples
@@ -22,6 +23,19 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 LARGE_SPLITS = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": 1}
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of the frames that the test goes on to write."""
+    plans, save = [], DataFrameWriter.save
+
+    def noted(writer, *arguments):
+        plans.append(executed_plan(writer._df))
+        save(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    return plans
+
+
 def shuffles(plan):
     """The keys of each shuffle in a plan, last one first."""
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange \w+partitioning\((.*), \d+\)", plan)]
@@ -76,3 +90,11 @@ def test_a_replay_deals_its_rows_without_sorting_them(spark, warehouse, monkeypa
     days = replay(DailyClimate(warehouse, default_locations(spark)), rainy_hours(spark, hours), ["time"], deliveries=2)
     assert tuples(days.select("chuva_total_mm", "horas_com_dados")) == [(72, 24)] * (hours // 24)
     assert set(sorted_by) == {PART}
+
+
+def test_slots_are_summed_into_windows_before_they_are_shuffled(spark, warehouse, written_plans):
+    live = HeavyRainAlerts(warehouse)
+    with overridden(spark, NO_BROADCAST):
+        live.apply(live.changes(rainy_hours(spark)), {})
+    [scan] = [stage for stage in written_plans[-1].split("Exchange") if "FileScan" in stage]
+    assert "partial_sum" in scan and live.read().count() == 7
