@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.clock import from_hour_number, hour_number
 from rainledger.functions.decimals import from_units_sql
-from rainledger.operators.series import with_gaps_filled, with_run_ids
+from rainledger.operators.readings import HOURS_PER_DAY
+from rainledger.operators.series import with_run_ids
 from rainledger.schema import SITE
 
 STORM_PAUSE_HOURS = 6
@@ -39,31 +40,65 @@ def find_storms(readings: DataFrame, pause_hours: int = STORM_PAUSE_HOURS) -> Da
     )
 
 
+def _running_days(readings: DataFrame) -> DataFrame:
+    """A row per site and ``day``, with a bit for each hour that is ``present`` and the site's ``running`` totals."""
+    hours = readings.where("chuva_mm IS NOT NULL").selectExpr(
+        *SITE, "unix_date(date(medido_em)) AS day", "hour(medido_em) AS place", "bigint(chuva_mm * 100) AS rain"
+    )
+    so_far = ", ".join(f"sum(IF(place <= {place}, rain, 0))" for place in range(HOURS_PER_DAY))
+    days = hours.repartition(*SITE).groupBy(*SITE, "day")
+    earlier = Window.partitionBy(*SITE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    running = F.struct(
+        "day",
+        "rain",
+        "present",
+        F.zeroifnull(F.sum(F.element_at("rain", -1)).over(earlier)).alias("rain_before"),
+        F.zeroifnull(F.sum(F.bit_count("present")).over(earlier)).alias("readings_before"),
+    )
+    packed = days.agg(F.expr(f"array({so_far}) AS rain"), F.expr("bit_or(shiftleft(1, place)) AS present"))
+    return packed.select(*SITE, "day", "present", running.alias("running"))
+
+
+def _total_sql(total: str, hours_ago: int) -> str:
+    """A site's ``rain`` or ``readings`` from its first hour until so many hours before the hour at ``place``."""
+    days, hours = divmod(hours_ago, HOURS_PER_DAY)
+
+    def until(days_ago: int, place: str) -> str:
+        # Where that day has no readings, the last one before it counts in full.
+        then = f"back_{days_ago}"
+        last = f"IF({then}.day = day - {days_ago}, {place}, {HOURS_PER_DAY - 1})"
+        own = {"rain": f"get({then}.rain, {last})", "readings": f"bit_count({then}.present % shiftleft(2, {last}))"}
+        return f"zeroifnull({then}.{total}_before + {own[total]})"
+
+    same_day, day_before = until(days, f"place - {hours}"), until(days + 1, f"place + {HOURS_PER_DAY - hours}")
+    return f"IF(place >= {hours}, {same_day}, {day_before})" if hours else same_day
+
+
 def yearly_maxima(readings: DataFrame, durations: Sequence[int] = DURATIONS_HOURS) -> DataFrame:
     """Each site's wettest stretch of each duration, per year in which it ends; the earliest on ties.
 
     Spark adds a sliding frame up anew for every row. Here a stretch is the difference of two running
-    totals instead, and gaps are padded so that the earlier one lies a fixed number of rows back.
+    totals instead. They are kept in one row per day, so that no task has to sort hours.
     """
-    series, hour = Window.partitionBy(*SITE).orderBy("hour"), F.col("hour")
-    totals = (
-        readings.where("chuva_mm IS NOT NULL")
-        .select(*SITE, F.year("medido_em").alias("year"), hour_number("medido_em").alias("hour"), "chuva_mm")
-        .withColumns(
-            {
-                "rain": F.sum((F.col("chuva_mm") * 100).cast("bigint")).over(series),
-                "readings": F.row_number().over(series),
-            }
+    series, hour = Window.partitionBy(*SITE).orderBy("day"), F.col("hour")
+    reached = {(duration + place) // HOURS_PER_DAY for duration in (0, *durations) for place in range(HOURS_PER_DAY)}
+    back = {f"back_{n}": F.last("running").over(series.rangeBetween(Window.unboundedPreceding, -n)) for n in reached}
+    stretches = (
+        _running_days(readings)
+        .withColumns(back)
+        .withColumn("place", F.expr(f"explode(sequence(0, {HOURS_PER_DAY - 1}))"))
+        .where("getbit(present, place) = 1")
+        .selectExpr(
+            *SITE,
+            "year(date_from_unix_date(day)) AS year",
+            f"day * {HOURS_PER_DAY}L + place AS hour",
+            *(
+                f"{_total_sql(total, 0)} - {_total_sql(total, duration)} AS {total}_{duration}"
+                for total in ("rain", "readings")
+                for duration in set(durations)
+            ),
         )
     )
-    padded = with_gaps_filled(totals, SITE, hour, lambda gap: F.least(gap, F.lit(max(durations) - 1)))
-    stretches = padded.withColumn("hour", hour + F.col("step")).withColumns(
-        {
-            f"{total}_{duration}": F.col(total) - F.lag(total, duration, 0).over(series)
-            for total in ("rain", "readings")
-            for duration in durations
-        }
-    )
 
     def wettest(duration: int) -> Column:
         merit = F.col(f"rain_{duration}") * _HOURS_IN_LEAP_YEAR - hour
@@ -71,10 +106,10 @@ def yearly_maxima(readings: DataFrame, durations: Sequence[int] = DURATIONS_HOUR
             F.lit(duration).alias("duration_hours"),
             F.expr(from_units_sql(f"max(rain_{duration})", precision=18, scale=2)).alias("max_rain_mm"),
             from_hour_number(F.max_by(hour, merit)).alias("window_end"),
-            F.max_by(f"readings_{duration}", merit).alias("hours_present"),
+            F.max_by(f"readings_{duration}", merit).cast("int").alias("hours_present"),
         )
 
-    years = stretches.where("step = 0").groupBy(*SITE, "year").agg(F.array(*map(wettest, durations)).alias("best"))
+    years = stretches.groupBy(*SITE, "year").agg(F.array(*map(wettest, durations)).alias("best"))
     return years.select(*SITE, "year", F.inline("best"))
 
 

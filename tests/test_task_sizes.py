@@ -1,12 +1,15 @@
 """What one task holds, and how often hourly rows are shuffled."""
 
+import random
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rainledger.climate.rainfall import yearly_maxima
 from rainledger.operators.frames import first_per_key_in_groups
+from rainledger.operators.readings import latest_readings
 from rainledger.operators.silver import drop_reloads
 from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
@@ -98,3 +101,22 @@ def test_slots_are_summed_into_windows_before_they_are_shuffled(spark, warehouse
         live.apply(live.changes(rainy_hours(spark)), {})
     [scan] = [stage for stage in written_plans[-1].split("Exchange") if "FileScan" in stage]
     assert "partial_sum" in scan and live.read().count() == 7
+
+
+def test_heaviest_rain_sorts_days_and_equals_brute_force(spark):
+    chance, durations = random.Random(1), (1, 5, 24, 30, 72)
+    days = (0, 1, 2, 4, 7, 8, 14)
+    rain = {day * 24 + hour: chance.randrange(9) for day in days for hour in range(24) if chance.random() < 0.7}
+    rows = raw_hours("2023-12-30", [{"precipitation": rain.get(hour)} for hour in range(15 * 24)])
+    maxima = yearly_maxima(latest_readings(bronze_frame(spark, rows), "chuva_mm"), durations)
+    sorts = re.findall(r"Sort \[(.*?)\]", executed_plan(maxima).partition("Exchange")[0])
+    assert len(sorts) == 1 and "day#" in sorts[0]
+
+    expected = []
+    for year, ends in ((2023, range(48)), (2024, range(48, len(rows)))):
+        for duration in durations:
+            falls = {end: [rain[at] for at in rain if end - duration < at <= end] for end in ends if end in rain}
+            total, earliness = max((sum(values), -end) for end, values in falls.items())
+            expected.append((year, duration, total, rows[-earliness]["time"], len(falls[-earliness])))
+    found = tuples(maxima.drop("latitude", "longitude"))
+    assert sorted((*key, end.isoformat(timespec="minutes"), hours) for *key, end, hours in found) == expected
