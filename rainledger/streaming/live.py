@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rainledger.operators.frames import stack
+from rainledger.session import in_small_splits
 from rainledger.sources.stored import JSON_OPTIONS, Marks, StoredTable
 from rainledger.sources.warehouse import Warehouse
 
@@ -15,8 +16,8 @@ MAX_BATCH_BYTES = 16 * 2**30
 
 def watch_folder(spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
     """A stream of the Parquet or JSON Lines files that appear anywhere under a folder."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, **JSON_OPTIONS)
-    return reader.load(folder, file_format, schema)
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES, **JSON_OPTIONS}
+    return in_small_splits(spark, lambda session: session.readStream.load(folder, file_format, schema, **options))
 
 
 class LiveTable(ABC):

@@ -16,6 +16,7 @@ from rainledger.sources.dataset import default_locations, read_bronze
 from rainledger.sources.stored import PART
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming.alerts import HeavyRainAlerts
+from rainledger.streaming.live import watch_folder
 from rainledger.streaming.replay import replay
 from rainledger.streaming.weather import DailyClimate
 from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours, tuples
@@ -120,3 +121,12 @@ def test_heaviest_rain_sorts_days_and_equals_brute_force(spark):
             expected.append((year, duration, total, rows[-earliness]["time"], len(falls[-earliness])))
     found = tuples(maxima.drop("latitude", "longitude"))
     assert sorted((*key, end.isoformat(timespec="minutes"), hours) for *key, end, hours in found) == expected
+
+
+def test_a_stream_reads_its_batches_in_small_splits(spark, tmp_path):
+    session, tasks = session_with_large_splits(spark), []
+    write_noise(session, tmp_path / "inbox")
+    arrivals = watch_folder(session, str(tmp_path / "inbox"), "temperature_2m double")
+    writer = arrivals.writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "stream")).awaitTermination()
+    assert arrivals.sparkSession is session and tasks == [4]
