@@ -238,12 +238,24 @@ class StoredTable:
         """Swap in new rows and columns."""
         self._commit(self._last_commit(), rows.drop(PART).schema, self._write_files(rows), None)
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str], marks: Marks | None = None) -> None:
-        """Drop what the given parts hold and add the rows, in one commit."""
+    def arrange(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add the table's :data:`PART`, and deal the rows into ranges of it and the keys.
+
+        Grouping by part and keys then needs no further shuffle, and nor does writing the result as ``arranged``.
+        """
+        return rows.withColumn(PART, self._part).repartitionByRange(PART, *keys)
+
+    def replace_parts(
+        self, rows: DataFrame, parts: Collection[str], marks: Marks | None = None, arranged: bool = False
+    ) -> None:
+        """Drop what the given parts hold and add the rows, in one commit.
+
+        Rows that are ``arranged``, with few parts in each task, are written where they are.
+        """
         base = self._last_commit()
         schema = StructType.fromJson(base.schema) if base.schema else rows.drop(PART).schema
         kept = [folder for folder in base.folders if folder.part not in parts]
-        self._commit(base, schema, kept + self._write_conformed(rows, schema), marks)
+        self._commit(base, schema, kept + self._write_conformed(rows, schema, arranged), marks)
 
     def regroup(self, parts: Collection[str]) -> None:
         """Move the rows of these parts, unchanged, to the parts that the table's key names.
@@ -313,19 +325,20 @@ class StoredTable:
 
         return in_small_splits(self.spark, scan) if self._format == "parquet" else scan(self.spark)
 
-    def _write_conformed(self, rows: DataFrame, schema: StructType) -> list[_Folder]:
+    def _write_conformed(self, rows: DataFrame, schema: StructType, arranged: bool = False) -> list[_Folder]:
         written = StructType([*schema, *(column for column in rows.schema if column.name == PART)])
-        return self._write_files(conform(rows, written))
+        return self._write_files(conform(rows, written), arranged)
 
-    def _write_files(self, rows: DataFrame) -> list[_Folder]:
+    def _write_files(self, rows: DataFrame, arranged: bool = False) -> list[_Folder]:
         target = f"{self.root}/data/{uuid.uuid4().hex[:16]}"
-        if self._part is not None:
+        if self._part is not None and not (arranged and PART in rows.columns):
             rows = rows.withColumn(PART, self._part)
         if PART not in rows.columns:
             rows.write.options(**self._options).save(target, self._format)
             return [_Folder("", target)]
         # Rebalancing gives a small part one file and spreads a large one over many tasks.
-        rows.hint("rebalance", PART).write.partitionBy(PART).options(**self._options).save(target, self._format)
+        dealt = rows if arranged else rows.hint("rebalance", PART)
+        dealt.write.partitionBy(PART).options(**self._options).save(target, self._format)
         return self._part_folders(target)
 
     def _part_folders(self, parent: str) -> list[_Folder]:

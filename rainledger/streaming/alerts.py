@@ -11,7 +11,7 @@ from rainledger.operators.frames import stack, with_keys
 from rainledger.operators.readings import COVERED_MONTH_HOURS, HOURS_PER_DAY, precedence, usable_readings
 from rainledger.schema import SITE
 from rainledger.session import materialize
-from rainledger.sources.stored import Marks
+from rainledger.sources.stored import PART, Marks
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming.live import LiveTable
 
@@ -65,11 +65,11 @@ class _RainAlerts(LiveTable):
         return usable_readings(arrivals, "chuva_mm")
 
     def apply(self, changes: DataFrame, marks: Marks) -> None:
-        changed = winners = materialize(_as_slots(changes))
-        if self._slots.exists:
-            stored = with_keys(self._slots.read(self._slots.parts_of(changed)), changed, _SLOT)
-            winners = stack([stored, changed]).groupBy(*_SLOT).agg(*(F.max(hour).alias(hour) for hour in _HOURS))
-        self._slots.upsert(winners, _SLOT, scope=changed)
+        changed = materialize(_as_slots(changes))
+        parts = self._slots.parts_of(changed) if self._slots.exists else []
+        rivals = self._slots.arrange(stack([self._slots.read(parts), changed]) if parts else changed, _SLOT)
+        winners = rivals.groupBy(PART, *_SLOT).agg(*(F.max(hour).alias(hour) for hour in _HOURS))
+        self._slots.replace_parts(winners, parts, arranged=True)
 
         key, periods = [*SITE, self._period], F.explode(self._periods())
         touched = materialize(changed.withColumn(self._period, periods).select(*key).distinct())

@@ -15,7 +15,7 @@ from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
 from rainledger.sources.stored import PART
 from rainledger.sources.warehouse import Warehouse
-from rainledger.streaming.alerts import HeavyRainAlerts
+from rainledger.streaming.alerts import DroughtAlerts, HeavyRainAlerts
 from rainledger.streaming.live import watch_folder
 from rainledger.streaming.replay import replay
 from rainledger.streaming.weather import DailyClimate
@@ -130,3 +130,12 @@ def test_a_stream_reads_its_batches_in_small_splits(spark, tmp_path):
     writer = arrivals.writeStream.foreachBatch(lambda batch, _: tasks.append(batch.rdd.getNumPartitions()))
     writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "stream")).awaitTermination()
     assert arrivals.sparkSession is session and tasks == [4]
+
+
+def test_a_batch_is_merged_into_the_stored_slots_with_one_sort(spark, warehouse, written_plans):
+    live = DroughtAlerts(warehouse)
+    for hours in (300, 480):
+        live.apply(live.changes(bronze_frame(spark, raw_hours("2024-01-01", [{"precipitation": 0.1}] * hours))), {})
+    merge = written_plans[-2]
+    assert len(shuffles(merge)) == 1 and merge.count("Sort [") == 1
+    assert tuples(live.read().select("rain_mm", "rain_hours")) == [(48, 480)]
