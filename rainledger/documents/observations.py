@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainledger import schema
 from rainledger.functions.clock import try_local_time_sql
 from rainledger.functions.decimals import decimal_sql, from_units_sql, rounded_quotient_sql
-from rainledger.operators.frames import join_on
+from rainledger.operators.frames import join_on, with_keys
 from rainledger.operators.readings import keep_winners
 from rainledger.schema import SITE, SITE_HOUR
 from rainledger.session import materialize
@@ -61,8 +61,9 @@ def measure_agreement(observations: DataFrame, readings: DataFrame) -> DataFrame
     positions = observations.where("position IS NOT NULL").selectExpr("position AS location_id", "position.*")
     nearest = find_nearest(positions.distinct(), readings, count=1)
     nearest = materialize(nearest.selectExpr("location_id AS position", *SITE))
-    winners = keep_winners(readings.join(nearest.select(*SITE).distinct(), list(SITE), "left_semi"))
     placed = join_on(observations, nearest, ["position"], "left")
+    # Matching by hour spreads a heavily reloaded site over many tasks.
+    winners = keep_winners(with_keys(readings, placed.select(*SITE_HOUR).distinct(), SITE_HOUR))
     paired = join_on(placed, winners.select(*SITE_HOUR, F.struct(*names).alias("reading")), SITE_HOUR, "left")
 
     each = ", ".join(f"'{name}', {name} IS NOT NULL, bigint((reading.{name} - {name}) * 100)" for name in names)

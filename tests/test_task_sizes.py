@@ -8,8 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rainledger.climate.rainfall import yearly_maxima
+from rainledger.documents.observations import OBSERVED, measure_agreement
 from rainledger.operators.frames import first_per_key_in_groups
-from rainledger.operators.readings import latest_readings
+from rainledger.operators.readings import latest_readings, usable_readings
 from rainledger.operators.silver import drop_reloads
 from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
@@ -139,3 +140,18 @@ def test_a_batch_is_merged_into_the_stored_slots_with_one_sort(spark, warehouse,
     merge = written_plans[-2]
     assert len(shuffles(merge)) == 1 and merge.count("Sort [") == 1
     assert tuples(live.read().select("rain_mm", "rain_hours")) == [(48, 480)]
+
+
+def test_observations_meet_readings_by_hour_and_not_by_site(spark):
+    measures = (f"CAST(1 AS {measure.sql_type}) AS {measure.name}" for measure in OBSERVED.values())
+    observations = spark.range(1).selectExpr(
+        "'A' AS station",
+        "struct(-2.42D AS latitude, -48.15D AS longitude) AS position",
+        "TIMESTAMP_NTZ '2024-01-01 05:00:00' AS medido_em",
+        *measures,
+    )
+    with overridden(spark, NO_BROADCAST):
+        agreement = measure_agreement(observations, usable_readings(rainy_hours(spark)))
+        by_site = [keys for keys in shuffles(executed_plan(agreement)) if "latitude" in keys and "position" not in keys]
+    assert by_site and all("medido_em" in keys for keys in by_site)
+    assert tuples(agreement.where("pairs > 0").select("measure", "bias")) == [("chuva_mm", 2)]
