@@ -51,10 +51,14 @@ def precedence(readings: DataFrame) -> Column:
     return F.struct(*(name for name in ("_loaded_at", *MEASURE_NAMES) if name in readings.columns))
 
 
+def winners_first(readings: DataFrame) -> list[Column]:
+    """The order in which the winning row comes first."""
+    return [F.desc_nulls_last(name) for name in ("_loaded_at", *measures_of(readings))]
+
+
 def keep_winners(readings: DataFrame, keys: Sequence[str] = SITE_HOUR) -> DataFrame:
     """The winning row for each value of the keys."""
-    order = [F.desc_nulls_last(name) for name in ("_loaded_at", *measures_of(readings))]
-    return first_per_key(readings, keys, order)
+    return first_per_key(readings, keys, winners_first(readings))
 
 
 def latest_readings(bronze: DataFrame, *measures: str) -> DataFrame:

@@ -6,19 +6,19 @@ that it touches, in one commit.
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.clock import month_key, quarter_key
 from rainledger.functions.water import DEFAULT_NEEDS, WaterNeeds
 from rainledger.operators.daily import DAILY_COLUMNS, day_totals, merge_totals, with_figures
-from rainledger.operators.frames import join_on, stack, with_keys, without_keys
+from rainledger.operators.frames import join_on, stack, thin_crowds, with_keys, without_keys
 from rainledger.operators.labels import Labels
 from rainledger.operators.monthly import summarise_months, water_report
-from rainledger.operators.readings import keep_winners, precedence, usable_readings
+from rainledger.operators.readings import usable_readings, winners_first
 from rainledger.schema import MEASURE_NAMES, POINT_DAY, POINT_MONTH, SITE, SITE_HOUR
 from rainledger.session import materialize
-from rainledger.sources.stored import Marks, StoredTable
+from rainledger.sources.stored import PART, Marks, StoredTable
 from rainledger.sources.warehouse import Warehouse
 
 # Marks: the version of its input that a table has taken in, and its own version when it was last rebuilt.
@@ -39,29 +39,26 @@ class HourlyTable:
         A stored row only gives way to one that outranks it, so batches may come in any order, and
         merging one again changes no row.
         """
-        arrivals = keep_winners(usable_readings(bronze_rows))
-        merge_no = F.lit(self.table.version + 1)
-        if not self.table.exists:
-            self.table.append(arrivals.withColumns({"_change": F.lit("inserted"), "_merge_no": merge_no}))
-            return
-        arrivals = materialize(arrivals)
-        parts, reading, key = self.table.parts_of(arrivals), precedence(arrivals), list(SITE_HOUR)
-        stored = self.table.read(parts)
-        rivals = stored.join(arrivals, key, "left_semi").select(*key, reading.alias("old"), "_change", "_merge_no")
-        pairs = arrivals.select(*key, reading.alias("new")).join(rivals, key, "left")
-
-        old, new = F.col("old"), F.col("new")
-        wins = old.isNull() | (new > old)
-        revised = old.dropFields("_loaded_at") != new.dropFields("_loaded_at")
-        change = F.when(old.isNull(), "inserted").when(revised, "updated").otherwise("reloaded")
-        merged = pairs.select(
-            *SITE_HOUR,
-            F.greatest(old, new).alias("won"),
-            F.when(wins, change).otherwise(F.col("_change")).alias("_change"),
-            F.when(wins, merge_no).otherwise(F.col("_merge_no")).alias("_merge_no"),
+        readings = usable_readings(bronze_rows)
+        arrivals = thin_crowds(readings, [*SITE, F.col("medido_em").cast("date")], SITE_HOUR, winners_first(readings))
+        rows, parts = arrivals.selectExpr("*", "string(NULL) AS _change", "int(NULL) AS _merge_no"), []
+        if self.table.exists:
+            rows = materialize(rows)
+            parts = self.table.parts_of(rows)
+            rows = self.table.read(parts).unionByName(rows)
+
+        # Only the stored row of an hour has a merge number. On a tie it stays, with its history.
+        rivals = Window.partitionBy(PART, *SITE_HOUR).orderBy(*winners_first(rows), F.desc_nulls_last("_merge_no"))
+        all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        values, old = F.struct(*MEASURE_NAMES), F.col("old")
+        stored = F.first(F.when(F.col("_merge_no").isNotNull(), values), ignorenulls=True)
+        ranked = self.table.arrange(rows, SITE_HOUR).withColumns(
+            {"place": F.row_number().over(rivals), "old": stored.over(all_rivals)}
         )
-        untouched = stored.join(arrivals, key, "left_anti")
-        self.table.replace_parts(untouched.unionByName(merged.select("*", "won.*").drop("won")), parts)
+        change = F.when(old.isNull(), "inserted").when(old != values, "updated").otherwise("reloaded")
+        stamps = {"_change": change, "_merge_no": F.lit(self.table.version + 1)}
+        merged = ranked.where("place = 1").withColumns({name: F.coalesce(name, new) for name, new in stamps.items()})
+        self.table.replace_parts(merged.drop("place", "old"), parts, arranged=True)
 
     def read(self, changes_after_version: int = 0) -> DataFrame:
         """The readings, each with its last ``change`` since that version of the table, or ``untouched``."""

@@ -12,6 +12,7 @@ from rainledger.documents.observations import OBSERVED, measure_agreement
 from rainledger.operators.frames import first_per_key_in_groups
 from rainledger.operators.readings import latest_readings, usable_readings
 from rainledger.operators.silver import drop_reloads
+from rainledger.plans.incremental import HourlyTable
 from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
 from rainledger.sources.stored import PART
@@ -155,3 +156,12 @@ def test_observations_meet_readings_by_hour_and_not_by_site(spark):
         by_site = [keys for keys in shuffles(executed_plan(agreement)) if "latitude" in keys and "position" not in keys]
     assert by_site and all("medido_em" in keys for keys in by_site)
     assert tuples(agreement.where("pairs > 0").select("measure", "bias")) == [("chuva_mm", 2)]
+
+
+def test_stored_hours_are_shuffled_once_in_a_merge(spark, warehouse, written_plans):
+    hourly = HourlyTable(warehouse)
+    with overridden(spark, NO_BROADCAST):
+        hourly.merge(rainy_hours(spark, 24))
+        hourly.merge(rainy_hours(spark, 30))
+    assert len(shuffles(written_plans[-1])) == 1 and "Join" not in written_plans[-1]
+    assert dict(tuples(hourly.read(1).groupBy("change").count())) == {"untouched": 24, "inserted": 6}
