@@ -2,47 +2,67 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions import geo
-from rainledger.functions.clock import month_start
-from rainledger.operators.frames import stack
+from rainledger.functions.clock import month_number, month_start
 from rainledger.operators.readings import HOURS_PER_DAY
 from rainledger.operators.series import with_gaps_filled
-from rainledger.schema import SITE, SITE_DAY
+from rainledger.schema import SITE, SITE_DAY, SITE_MONTH
 from rainledger.session import materialize
 from rainledger.spatial.neighbours import NEIGHBOUR_RADIUS_KM, rain_by_month, site_pairs, with_neighbours_rain
 
 NODES_PER_DEGREE = 4
 
 _NODE = ("node_latitude", "node_longitude")
+_LONGEST_MONTH_DAYS = 31
+
+
+def _gaps_by_month(days: DataFrame) -> DataFrame:
+    """Per site and ``mes`` that has any, the ``gaps``: the dates within the site's record that are not complete.
+
+    ``hours`` maps the month's dates with readings to their number of rain values.
+    """
+    months = days.groupBy(*SITE, month_start("data_medicao").alias("mes")).agg(
+        F.map_from_entries(F.collect_list(F.struct("data_medicao", "rain_hours"))).alias("hours"),
+        F.min("data_medicao").alias("first_day"),
+        F.max("data_medicao").alias("last_day"),
+    )
+    record = Window.partitionBy(*SITE)
+    ends = {"first_day": F.min("first_day").over(record), "last_day": F.max("last_day").over(record)}
+    calendar = with_gaps_filled(months.withColumns(ends), SITE, month_number("mes")).withColumns(
+        {"mes": F.add_months("mes", "step"), "hours": F.when(F.col("step") == 0, F.col("hours"))}
+    )
+    first, last = F.greatest("mes", "first_day"), F.least(F.last_day("mes"), "last_day")
+    dates = F.transform(F.sequence(F.unix_date(first), F.unix_date(last)), F.date_from_unix_date)
+    gaps = F.filter(dates, lambda date: ~F.col("hours")[date].eqNullSafe(HOURS_PER_DAY))
+    return calendar.select(*SITE_MONTH, "hours", gaps.alias("gaps")).where(F.size("gaps") > 0)
 
 
 def fill_from_neighbours(rain_days: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) -> DataFrame:
-    """Estimate each missing or incomplete day within a site's record from near sites' complete days."""
+    """Estimate each missing or incomplete day within a site's record from near sites' complete days.
+
+    Gaps can far outnumber the readings, so they stay in one row per month until after the last shuffle.
+    """
     days = materialize(rain_days)
-    calendar = with_gaps_filled(days, SITE, F.unix_date("data_medicao")).select(
-        *SITE,
-        F.date_add("data_medicao", "step").alias("data_medicao"),
-        F.when(F.col("step") == 0, F.col("rain_hours")).otherwise(0).alias("rain_hours"),
-    )
-    complete = F.col("rain_hours") == HOURS_PER_DAY
-    gaps, donors = calendar.where(~complete), rain_by_month(days.where(complete))
-    gaps_by_month = gaps.groupBy(*SITE, month_start("data_medicao").alias("mes")).agg(
-        F.collect_list(F.struct("data_medicao", "rain_hours")).alias("gaps")
+    gaps, donors = materialize(_gaps_by_month(days)), rain_by_month(days.where(F.col("rain_hours") == HOURS_PER_DAY))
+    offers = with_neighbours_rain(gaps.select(*SITE_MONTH), site_pairs(gaps, donors, radius_km), donors)
+    rains = [F.get("other_rain", day) for day in range(_LONGEST_MONTH_DAYS)]
+    means = (geo.inverse_distance_mean(rain, F.col("km")) for rain in rains)
+    estimates = (
+        offers.withColumn("km", geo.arc_km(F.col("distance")))
+        .repartition(*SITE_MONTH)
+        .groupBy(*SITE_MONTH)
+        .agg(F.array(*map(F.count, rains)).alias("donors"), F.array(*means).alias("estimates"))
     )
-    offers = with_neighbours_rain(gaps_by_month, site_pairs(gaps, donors, radius_km), donors)
-    rain = F.get("other_rain", F.day("data_medicao") - 1)
-    donations = offers.select("*", F.inline("gaps")).withColumn("rain_mm", rain).where("rain_mm IS NOT NULL")
-    # Adding the bare gaps keeps those that no site can help.
-    return (
-        stack([donations, gaps])
-        .groupBy(*SITE_DAY, "rain_hours")
-        .agg(
-            F.count("distance").alias("donors"),
-            geo.inverse_distance_mean(F.col("rain_mm"), geo.arc_km(F.col("distance"))).alias("estimate_mm"),
-        )
+    dated = gaps.join(estimates, list(SITE_MONTH), "left").withColumn("data_medicao", F.explode("gaps"))
+    place = F.day("data_medicao") - 1
+    return dated.select(
+        *SITE_DAY,
+        F.zeroifnull(F.col("hours")[F.col("data_medicao")]).alias("rain_hours"),
+        F.zeroifnull(F.get("donors", place)).alias("donors"),
+        F.get("estimates", place).alias("estimate_mm"),
     )
 
 

@@ -10,18 +10,19 @@ from pyspark.sql import functions as F
 from rainledger.climate.rainfall import yearly_maxima
 from rainledger.documents.observations import OBSERVED, measure_agreement
 from rainledger.operators.frames import first_per_key_in_groups
-from rainledger.operators.readings import latest_readings, usable_readings
+from rainledger.operators.readings import latest_readings, rain_days, usable_readings
 from rainledger.operators.silver import drop_reloads
 from rainledger.plans.incremental import HourlyTable
 from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
 from rainledger.sources.stored import PART
 from rainledger.sources.warehouse import Warehouse
+from rainledger.spatial.interpolation import fill_from_neighbours
 from rainledger.streaming.alerts import DroughtAlerts, HeavyRainAlerts
 from rainledger.streaming.live import watch_folder
 from rainledger.streaming.replay import replay
 from rainledger.streaming.weather import DailyClimate
-from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours, tuples
+from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours, raw_row, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -165,3 +166,12 @@ def test_stored_hours_are_shuffled_once_in_a_merge(spark, warehouse, written_pla
         hourly.merge(rainy_hours(spark, 30))
     assert len(shuffles(written_plans[-1])) == 1 and "Join" not in written_plans[-1]
     assert dict(tuples(hourly.read(1).groupBy("change").count())) == {"untouched": 24, "inserted": 6}
+
+
+def test_missing_days_are_shuffled_as_months(spark):
+    ends = [raw_row(time, precipitation=1.0) for time in ("2023-11-30T00:00", "2024-03-02T00:00")]
+    donor = raw_hours("2024-01-31", [{"precipitation": 0.5}] * 24, latitude=-2.421)
+    filled = fill_from_neighbours(rain_days(usable_readings(bronze_frame(spark, ends + donor), "chuva_mm")))
+    assert not any("data_medicao" in keys for keys in shuffles(executed_plan(filled)))
+    found = tuples(filled.orderBy("data_medicao").select("rain_hours", "donors", "estimate_mm"))
+    assert found == [(1, 0, None), *[(0, 0, None)] * 61, (0, 1, 12.0), *[(0, 0, None)] * 30, (1, 0, None)]
