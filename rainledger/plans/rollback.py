@@ -18,6 +18,10 @@ from rainledger.sources.stored import PART
 
 _WITHDRAWAL = "withdrawal"
 
+# A list of loads is broadcast only if its measured size is within this limit.
+_BROADCAST_LIMIT_BYTES = 64 * 2**20
+_BYTES_PER_LOAD = 128
+
 
 def faulty_loads(bronze: DataFrame) -> DataFrame:
     """The loads that hold an impossible measure."""
@@ -25,6 +29,13 @@ def faulty_loads(bronze: DataFrame) -> DataFrame:
     return bronze.where(broken).select(*LOAD).distinct()
 
 
+def _listed(loads: DataFrame) -> DataFrame:
+    """The distinct loads. A short list is sent to bronze's rows, so that they need no shuffle to meet it."""
+    listed = materialize(loads.select(*LOAD).distinct())
+    size = listed.agg(F.sum(F.zeroifnull(F.octet_length("_source")) + _BYTES_PER_LOAD)).first()[0]
+    return F.broadcast(listed) if (size or 0) <= _BROADCAST_LIMIT_BYTES else listed
+
+
 def _site_days(rows: DataFrame) -> DataFrame:
     """The sites and days that rows may have fed. The rows may be too broken for silver, so nothing fails here."""
     site = (f"{decimal_sql(axis, strict=False)} AS {axis.name}" for axis in (LATITUDE, LONGITUDE))
@@ -42,7 +53,7 @@ class Rollback:
     def withdraw(self, loads: DataFrame) -> None:
         """Withdraw each ``_source`` and ``_loaded_at``. Loads that bronze does not hold change nothing."""
         self._finish()
-        rows = materialize(with_keys(self._bronze.read(), loads, LOAD))
+        rows = materialize(with_keys(self._bronze.read(), _listed(loads), LOAD))
         if not self.withdrawn.exists or not rows.isEmpty():
             self._set_aside(rows, self.withdrawn.marks.get(_WITHDRAWAL, 0) + 1)
             self._finish()
@@ -73,7 +84,7 @@ class Rollback:
         number = self.withdrawn.marks.get(_WITHDRAWAL, 0)
         if self._bronze.marks.get(_WITHDRAWAL, 0) < number:
             kept = self.withdrawn.read([str(number)])
-            loads = materialize(kept.select(*LOAD).distinct())
+            loads = _listed(kept)
             if self.withdrawn.marks["bronze_version"] != self._bronze.version:
                 # More rows of the same loads may have arrived since the withdrawal was stopped.
                 present = with_keys(self._bronze.read(), loads, LOAD)

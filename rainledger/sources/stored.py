@@ -278,7 +278,8 @@ class StoredTable:
 
         holding = with_keys(placed(None).select(PART, *keys).distinct(), scope, keys)
         parts = holding.agg(F.collect_set(PART)).first()[0]
-        self.replace_parts(without_keys(placed(parts), scope, keys), parts, marks)
+        # Rows that keep the part of their file are already together.
+        self.replace_parts(without_keys(placed(parts), scope, keys), parts, marks, arranged=self._part is None)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None, scope: DataFrame | None = None

@@ -13,6 +13,8 @@ from rainledger.operators.frames import first_per_key_in_groups
 from rainledger.operators.readings import latest_readings, rain_days, usable_readings
 from rainledger.operators.silver import drop_reloads
 from rainledger.plans.incremental import HourlyTable
+from rainledger.plans.layers import Layers
+from rainledger.plans.rollback import Rollback, faulty_loads
 from rainledger.session import overridden
 from rainledger.sources.dataset import default_locations, read_bronze
 from rainledger.sources.stored import PART
@@ -175,3 +177,12 @@ def test_missing_days_are_shuffled_as_months(spark):
     assert not any("data_medicao" in keys for keys in shuffles(executed_plan(filled)))
     found = tuples(filled.orderBy("data_medicao").select("rain_hours", "donors", "estimate_mm"))
     assert found == [(1, 0, None), *[(0, 0, None)] * 61, (0, 1, 12.0), *[(0, 0, None)] * 30, (1, 0, None)]
+
+
+def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, warehouse, written_plans):
+    sound = rainy_hours(spark)
+    warehouse.bronze.append(sound.union(bronze_frame(spark, [raw_row(precipitation=-1.0, _source=None)])))
+    with overridden(spark, NO_BROADCAST):
+        Rollback(Layers(warehouse, default_locations(spark))).withdraw(faulty_loads(warehouse.bronze.read()))
+    assert shuffles(written_plans[-1]) == []
+    assert_same_rows(warehouse.bronze.read(), sound)
