@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rainledger.functions.decimals import decimal_sql
-from rainledger.operators.readings import keep_winners, usable_readings
+from rainledger.operators.frames import first_per_key_in_groups
+from rainledger.operators.readings import keep_winners, usable_readings, winners_first
 from rainledger.operators.series import with_trailing
-from rainledger.schema import LATITUDE, LONGITUDE, MEASURE_NAMES, SITE, SITE_HOUR
+from rainledger.schema import LATITUDE, LONGITUDE, MEASURE_NAMES, SITE, SITE_DAY, SITE_HOUR
 from rainledger.session import materialize
 
 # A site with more load times than this has its history cut into blocks instead of sorted in one task.
@@ -25,18 +26,19 @@ def build_versions(bronze: DataFrame, busy_site_loads: int = BUSY_SITE_LOADS) ->
 
     A load opens a version if any measure differs from the load before it. The last has no end.
     """
-    loads = keep_winners(usable_readings(bronze), (*SITE_HOUR, "_loaded_at"))
+    readings = usable_readings(bronze)
     load_times, site = _load_times(bronze), F.xxhash64(*SITE)
     counts = load_times.groupBy(site.alias("site")).count().where(F.col("count") > busy_site_loads)
     busiest = [row.site for row in counts.orderBy(F.desc("count")).take(_BLOCKS)]
     if not busiest:
-        return _versions(loads)
+        return _versions(readings)
 
     is_busy, seconds = site.isin(busiest), F.col("_loaded_at").cast("double")
     cutter = QuantileDiscretizer(numBuckets=_BLOCKS, relativeError=0.1 / _BLOCKS, inputCol="seconds", outputCol="block")
     blocks = cutter.fit(load_times.where(is_busy).withColumn("seconds", seconds))
-    in_blocks = blocks.transform(loads.where(is_busy).withColumn("seconds", seconds))
-    return _versions(loads.where(~is_busy)).unionByName(_versions_by_block(in_blocks))
+    loads = keep_winners(readings.where(is_busy), (*SITE_HOUR, "_loaded_at"))
+    in_blocks = blocks.transform(loads.withColumn("seconds", seconds))
+    return _versions(readings.where(~is_busy)).unionByName(_versions_by_block(in_blocks))
 
 
 def as_known_at(versions: DataFrame, instant: datetime.datetime) -> DataFrame:
@@ -65,8 +67,11 @@ def _published(changes: DataFrame, version: Column, valid_to: Column) -> DataFra
     )
 
 
-def _versions(loads: DataFrame) -> DataFrame:
-    history = Window.partitionBy(*SITE_HOUR).orderBy("_loaded_at")
+def _versions(readings: DataFrame) -> DataFrame:
+    # One shuffle both settles ties and orders the loads. Whole days compress better than scattered hours.
+    dated = readings.withColumn("data_medicao", F.col("medido_em").cast("date"))
+    loads = first_per_key_in_groups(dated, SITE_DAY, ["medido_em", "_loaded_at"], winners_first(readings))
+    history = Window.partitionBy(*SITE_DAY, "medido_em").orderBy("_loaded_at")
     changes = loads.withColumns(_opens_version(history)).where("opens")
     return _published(changes, F.row_number().over(history), F.lead("_loaded_at").over(history))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.climate.rainfall import yearly_maxima
 from rainledger.documents.observations import OBSERVED, measure_agreement
+from rainledger.history.versions import build_versions
 from rainledger.operators.frames import first_per_key_in_groups
 from rainledger.operators.readings import latest_readings, rain_days, usable_readings
 from rainledger.operators.silver import drop_reloads
@@ -24,7 +25,7 @@ from rainledger.streaming.alerts import DroughtAlerts, HeavyRainAlerts
 from rainledger.streaming.live import watch_folder
 from rainledger.streaming.replay import replay
 from rainledger.streaming.weather import DailyClimate
-from tests.support import assert_same_rows, bronze_frame, executed_plan, raw_hours, raw_row, tuples
+from tests.support import assert_same_rows, bronze_frame, executed_plan, instant, raw_hours, raw_row, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -186,3 +187,11 @@ def test_a_withdrawal_does_not_shuffle_the_rows_that_stay(spark, warehouse, writ
         Rollback(Layers(warehouse, default_locations(spark))).withdraw(faulty_loads(warehouse.bronze.read()))
     assert shuffles(written_plans[-1]) == []
     assert_same_rows(warehouse.bronze.read(), sound)
+
+
+def test_versions_take_one_shuffle(spark):
+    loads = [(1.0, "2024-02-01T00:00"), (2.0, "2024-02-01T00:00"), (2.0, "2024-02-02T00:00"), (1.0, "2024-02-03T00:00")]
+    rows = [raw_row(precipitation=rain, _loaded_at=instant(at)) for rain, at in loads]
+    versions = build_versions(bronze_frame(spark, rows))
+    assert len(shuffles(executed_plan(versions))) == 1
+    assert sorted(tuples(versions.select("version", "chuva_mm"))) == [(1, 2), (2, 1)]
