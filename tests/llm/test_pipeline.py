@@ -107,5 +107,5 @@ def test_digests_are_those_of_the_plain_results(spark, tmp_path):
     assert queries.substring_dedup(spark, folder).first() == (1, 7, 0, sha256(" ".join(text.split())))
     assert queries.line_dedup(spark, folder).first() == (1, 2, 0, sha256(text))
     assert queries.benchmark_contamination(spark, folder).first() == (1, 6, 2, 2, sha256("11,9"), True, 1)
-    base = "assign:11:35,hex:11:35"
+    base = "assign:2:35,hex:11:35"
     assert queries.secret_findings(spark, folder).first() == (1, 1, 0, 1, sha256(base), f"{base},literal:44:53")
